@@ -56,5 +56,6 @@ def quantile_bin(value: ColumnOrName, edges: Sequence[Decimal | float | Column])
 def quantile_label(
     value: ColumnOrName, edges: Sequence[Decimal | float], labels: Sequence[str]
 ) -> Column:
-    """The label of the value's :func:`quantile_bin`."""
-    return F.element_at(F.lit(list(labels)), quantile_bin(value, edges))
+    """The label of the value's :func:`quantile_bin`; null for null."""
+    # Not element_at: in ANSI mode that turns a null index into an element of a literal array.
+    return F.get(F.lit(list(labels)), quantile_bin(value, edges) - 1)

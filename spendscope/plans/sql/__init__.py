@@ -1,21 +1,31 @@
-"""What each exact report returns at the default as-of date, stated in plain SQL for DuckDB.
+"""What each exact report returns, stated in plain SQL for DuckDB.
 
 The statements favour clarity over speed, and the tests hold the Spark plans to them. In a file,
-``$name`` stands for the result of the statement of that name.
+``$as_of`` is the as-of date, ``$name`` the result of another statement, and ``$name(-3)`` that
+result three months earlier.
 """
 
 from __future__ import annotations
 
 import re
+from datetime import date
 from importlib.resources import files
 
+from spendscope.periods import DEFAULT_AS_OF, add_months
+
 
 def names() -> list[str]:
     found = (entry.name for entry in files(__name__).iterdir())
     return sorted(name.removesuffix(".sql") for name in found if name.endswith(".sql"))
 
 
-def statement(name: str) -> str:
+def statement(name: str, as_of: date = DEFAULT_AS_OF) -> str:
     """A self-contained statement over the source tables."""
+
+    def expand(use: re.Match) -> str:
+        if use["name"] == "as_of":
+            return f"DATE '{as_of}'"
+        return f"(\n{statement(use['name'], add_months(as_of, int(use['months'] or 0)))})"
+
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$([a-z_]+)", lambda use: f"(\n{statement(use[1])})", text)
+    return re.sub(r"\$(?P<name>[a-z_]+)(\((?P<months>[+-]\d+)\))?", expand, text)
