@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spendscope.churn.dataset import Dataset
 from spendscope.errors import ModelNotTrainedError, TrainingDataError
+from spendscope.functions.columns import computed_once
 from spendscope.operators.vectors import Scaling, as_vector
 
 BOOSTED_TREES, RANDOM_FOREST, LOGISTIC = "boosted_trees", "random_forest", "logistic"
@@ -59,7 +60,7 @@ class Classifier:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``churn_probability``, the probability of label 1, and the 0/1 ``predicted``."""
         vectors = rows.withColumn("features", _vector(self.features, self.scaling))
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = computed_once(vector_to_array(F.col("probability"))[1])
         return (
             self.model.transform(vectors)
             .select(*rows.columns, probability.alias("churn_probability"))

@@ -14,7 +14,7 @@ from spendscope.churn.classifiers import CANDIDATES, Classifier, fit_candidate
 from spendscope.churn.dataset import FOLDS, Dataset
 from spendscope.churn.model import ChurnModel
 from spendscope.errors import TrainingDataError
-from spendscope.execution import checkpoint, map_concurrently
+from spendscope.execution import checkpoint, map_concurrently, run_concurrently
 from spendscope.functions.numbers import or_zero, total
 from spendscope.operators.evaluation import classification_report, roc_auc
 from spendscope.operators.labels import literal_rows, union_all
@@ -51,9 +51,15 @@ def train_best_model(data: Dataset) -> ChurnModel:
             f"Training needs both labels, but {churned} of {customers} customers have churned"
         )
     spark = data.rows.sparkSession
-    classifiers = map_concurrently(spark, lambda name: fit_candidate(name, data), CANDIDATES)
-    metrics = hold_out_metrics(classifiers, data)
-    for row in cross_validate(data).collect():
+
+    def fit_and_test() -> tuple[list[Classifier], dict]:
+        fitted = map_concurrently(spark, lambda name: fit_candidate(name, data), CANDIDATES)
+        return fitted, hold_out_metrics(fitted, data)
+
+    (classifiers, metrics), folds = run_concurrently(
+        spark, fit_and_test, lambda: cross_validate(data).collect()
+    )
+    for row in folds:
         metrics[row.model].update(
             cv_mean=row.cv_mean, cv_std=row.cv_std, customer_count=customers, churned_count=churned
         )

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,8 @@ from spendscope.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Lookup tables here have a few narrow columns, so this many rows stay within tens of megabytes.
-MAX_BROADCAST_ROWS = 250_000
+# Lookup tables here have a few narrow columns, so this many rows take about 100 MB at most.
+MAX_BROADCAST_ROWS = 1_000_000
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -82,3 +82,8 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Like :func:`map_concurrently`, for actions that have nothing in common."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -1,4 +1,4 @@
-"""Accepting a column either as an expression or by name."""
+"""Helpers for handling columns of any type."""
 
 from __future__ import annotations
 
@@ -10,3 +10,12 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """The same value, fenced off from later filters. Select it as a column of its own.
+
+    Spark pushes a filter below the projection that it reads by copying the column's whole
+    expression for every mention. It cannot do so with a generated column.
+    """
+    return F.explode(F.array(value))

@@ -48,14 +48,27 @@ def latest_postings(transactions: DataFrame) -> DataFrame:
 def apply_updates(table: DataFrame, log: DataFrame, key: str) -> DataFrame:
     """The table after a change log: each logged key's rows give way to its newest entry.
 
-    Rows whose key is null or not in the log stay as they are. Null keys go around the join,
-    where they would all meet in one task.
+    Rows whose key is null or not in the log stay as they are.
     """
-    newest = latest_per_key(log, [key], "update_id")
-    keyless = table.where(F.col(key).isNull())
-    unchanged = table.where(F.col(key).isNotNull()).join(newest, key, "left_anti")
-    changed = newest.where(~is_deletion()).select(*table.columns)
-    return keyless.unionByName(unchanged).unionByName(changed)
+    unchanged = without_keys(table, log.select(key).distinct(), key)
+    return unchanged.unionByName(current_rows(log, key).select(*table.columns))
+
+
+def current_rows(log: DataFrame, key: str) -> DataFrame:
+    """Each key's newest log entry, unless that is a deletion."""
+    return latest_per_key(log, [key], "update_id").where(~is_deletion())
+
+
+def without_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or not among the given ones.
+
+    A shuffle would send all null keys to one task. Each is therefore joined under a hash of its
+    row, with a prefix that keeps it from matching any real key.
+    """
+    real = F.concat(F.lit("key "), F.col(key).cast("string"))
+    scattered = F.concat(F.lit("row "), F.xxhash64(*table.columns).cast("string"))
+    unwanted = keys.select(real.alias("_unwanted"))
+    return table.join(unwanted, F.coalesce(real, scattered) == F.col("_unwanted"), "left_anti")
 
 
 def log_extent(log: DataFrame) -> str:

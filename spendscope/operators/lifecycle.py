@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.dates import days_before, month_label, month_start, months_apart
-from spendscope.functions.numbers import money_total, percent, percent_of_total
+from spendscope.functions.numbers import money_total, or_zero, percent, percent_of_total
 from spendscope.operators.customers import credit_utilization, with_activity_rates
 from spendscope.operators.management import INACTIVITY_TIERS
 from spendscope.periods import TRAILING_DAYS, Period, trailing_year
@@ -56,60 +56,55 @@ def customer_snapshots(
 ) -> DataFrame:
     """Trailing-year metrics and the churn label of each customer at each of several dates.
 
-    The transactions are read once. They are first added up by the run of snapshots that they
-    count for, and only those subtotals are repeated for each snapshot.
+    No transaction is copied for the dates that it counts for. Each date has its own conditional
+    aggregates in one row per customer, and only that row is spread out over the dates.
     """
-    dates = sorted(set(snapshot_dates))
-    every_date = F.lit(dates)
-    day = F.col("transaction_date")
+    years = {f"year_{i}": trailing_year(end) for i, end in enumerate(sorted(set(snapshot_dates)))}
+    observed = Period(trailing_year(min(snapshot_dates)).first, max(snapshot_dates))
+    flagged = transactions.where(observed.covers("transaction_date")).withColumns(
+        {name: year.covers("transaction_date") for name, year in years.items()}
+    )
 
-    def dates_before(limit: Column) -> Column:
-        return sum((limit > snapshot).cast("int") for snapshot in dates)
+    def totals_in(name: str) -> Column:
+        amount = F.when(F.col(name), F.col("transaction_amount"))
+        day = F.when(F.col(name), F.col("transaction_date"))
+        totals = F.struct(
+            money_total(amount).alias("total_spend"),
+            F.count(amount).alias("transaction_count"),
+            F.min(day).alias("first_transaction"),
+            F.max(day).alias("last_transaction"),
+        )
+        return F.when(F.max(day).isNotNull(), totals)
 
-    observed = Period(trailing_year(dates[0]).first, dates[-1])
-    counts_for = F.slice(every_date, F.col("start") + 1, F.col("stop") - F.col("start"))
+    totals = flagged.groupBy("customer_id").agg(F.array(*map(totals_in, years)).alias("totals"))
+    categories = (
+        flagged.where(F.isnotnull("merchant_category"))
+        .groupBy("customer_id", "merchant_category")
+        .agg(*(F.bool_or(name).alias(name) for name in years))
+        .groupBy("customer_id")
+        .agg(F.array(*map(F.count_if, years)).alias("categories"))
+    )
+    every_date = F.lit([year.last for year in years.values()])
+    joined_on, position = F.col("customer_since_date"), F.col("position")
+    category_count = F.when(F.isnotnull("totals"), or_zero(F.get("categories", position)))
     statistics = (
-        transactions.where(observed.covers("transaction_date"))
-        .groupBy(
-            "customer_id",
-            "merchant_category",
-            dates_before(day).alias("start"),
-            dates_before(F.date_add(day, TRAILING_DAYS + 1)).alias("stop"),
-        )
-        .agg(
-            F.sum("transaction_amount").alias("spend"),
-            F.count("transaction_amount").alias("amounts"),
-            F.min(day).alias("first"),
-            F.max(day).alias("last"),
-        )
-        .repartition("customer_id")
-        .withColumn("snapshot_date", F.explode(counts_for))
-        .groupBy("customer_id", "snapshot_date")
-        .agg(
-            money_total("spend").alias("total_spend"),
-            F.sum("amounts").alias("transaction_count"),
-            F.count_distinct("merchant_category").alias("unique_categories"),
-            F.min("first").alias("first_transaction"),
-            F.max("last").alias("last_transaction"),
-        )
+        customers.join(totals, "customer_id", "left")
+        .join(categories, "customer_id", "left")
+        .select("*", F.posexplode(every_date).alias("position", "snapshot_date"))
+        .where(joined_on.isNull() | (joined_on <= F.col("snapshot_date")))
+        .withColumn("totals", F.get("totals", position))
+        .select("*", "totals.*", category_count.alias("unique_categories"))
     )
-    joined_on, snapshot_date = F.col("customer_since_date"), F.col("snapshot_date")
-    metrics = with_activity_rates(statistics, snapshot_date)
-    return (
-        customers.withColumn("snapshot_date", F.explode(every_date))
-        .where(joined_on.isNull() | (joined_on <= snapshot_date))
-        .join(metrics, ["snapshot_date", "customer_id"], "left")
-        .select(
-            "snapshot_date",
-            "customer_id",
-            "total_spend",
-            "transaction_count",
-            "unique_categories",
-            "recency_days",
-            "avg_monthly_spend",
-            credit_utilization().alias("credit_utilization"),
-            is_churned().alias("is_churned"),
-        )
+    return with_activity_rates(statistics, F.col("snapshot_date")).select(
+        "snapshot_date",
+        "customer_id",
+        "total_spend",
+        "transaction_count",
+        "unique_categories",
+        "recency_days",
+        "avg_monthly_spend",
+        credit_utilization().alias("credit_utilization"),
+        is_churned().alias("is_churned"),
     )
 
 

@@ -5,6 +5,8 @@ The exact functions sort every column they are given, so pass them only the colu
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -69,7 +71,7 @@ def with_rfm_scores(customers: DataFrame) -> DataFrame:
         F.expr(f"1 + (ranked_customers - 1) * {edge} DIV {SCORES}") for edge in range(1, SCORES)
     ]
     scores = _scores(
-        quantile_bin("recency_days", edges["recency_days"]),
+        quantile_bin("recency_days", [math.floor(edge) for edge in edges["recency_days"]]),
         quantile_bin("frequency_rank", rank_edges),
         quantile_bin("total_spend", edges["total_spend"]),
     )
@@ -94,10 +96,9 @@ def with_approximate_scores(
 
 def rfm_category(code: str, categories: Mapping[str, str] = CATEGORY_CODES) -> Column:
     """The marketing category of an RFM code; the first category that lists it wins."""
-    category = F.lit(OTHER_CATEGORY)
-    for name, codes in reversed(categories.items()):
-        category = F.when(F.col(code).isin(codes.split()), name).otherwise(category)
-    return category
+    names = {each: name for name, codes in reversed(categories.items()) for each in codes.split()}
+    lookup = F.from_json(F.lit(json.dumps(names)), "map<string,string>")
+    return F.coalesce(F.try_element_at(lookup, code), F.lit(OTHER_CATEGORY))
 
 
 def rfm_segments(customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

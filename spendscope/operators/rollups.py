@@ -11,6 +11,9 @@ from spendscope.functions.numbers import money_sum, money_total, ratio
 CUSTOMER_DIMENSIONS = ["customer_segment", "geographic_region"]
 DAILY_KEYS = ["transaction_date", *CUSTOMER_DIMENSIONS]
 
+# The cube's dimensions, and what each adds to the rollup level when it is left out.
+_LEVEL_WEIGHTS = {"month": 8, "customer_segment": 4, "geographic_region": 2, "merchant_category": 1}
+
 
 def spend_cube(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Spend and exact distinct customers for every subset of month, segment, region and category.
@@ -21,43 +24,37 @@ def spend_cube(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     has one segment and one region, so their counts simply add up over those two. Only month and
     category are rolled up per customer; the rest is done on the small totals.
     """
-    sums = [F.sum("amounts").alias("amounts"), F.sum("spend").alias("spend")]
-    level = F.grouping("month").cast("int") * 8 + F.grouping("merchant_category")
-    per_customer = (
+    sums = [F.sum("amounts").alias("amounts"), money_sum("spend").alias("spend")]
+    cell = ["rollup_level", *_LEVEL_WEIGHTS]
+    finest = (
         transactions.groupBy(
             "customer_id", month_start("transaction_date").alias("month"), "merchant_category"
         )
         .agg(
             F.count("transaction_amount").alias("amounts"),
-            F.sum("transaction_amount").alias("spend"),
+            money_sum("transaction_amount").alias("spend"),
         )
         .repartition("customer_id")
         .join(customers.select("customer_id", *CUSTOMER_DIMENSIONS), "customer_id")
+        .withColumn("rollup_level", F.lit(0))
     )
     totals = (
-        _roll_up(per_customer, ["customer_id", *CUSTOMER_DIMENSIONS], "month", "merchant_category")
-        .agg(level.alias("level"), *sums)
-        .groupBy("level", "month", "merchant_category", *CUSTOMER_DIMENSIONS)
+        _also_without(finest, "month", "merchant_category")
+        .groupBy("customer_id", *cell)
+        .agg(*sums)
+        .groupBy(*cell)
         .agg(F.count("*").alias("customers"), *sums)
     )
-    customer_level = F.grouping("customer_segment") * 4 + F.grouping("geographic_region") * 2
     return (
-        _roll_up(totals, ["level", "month", "merchant_category"], *CUSTOMER_DIMENSIONS)
+        _also_without(totals, *CUSTOMER_DIMENSIONS)
+        .groupBy(*cell)
         .agg(
-            customer_level.alias("customer_level"),
             F.sum("amounts").alias("transaction_count"),
             money_total("spend").alias("total_spend"),
             F.sum("customers").alias("active_customers"),
         )
-        .select(
-            (F.col("level") + F.col("customer_level")).alias("rollup_level"),
-            month_label("month").alias("transaction_month"),
-            *CUSTOMER_DIMENSIONS,
-            "merchant_category",
-            "transaction_count",
-            "total_spend",
-            "active_customers",
-        )
+        .withColumn("month", month_label("month"))
+        .withColumnRenamed("month", "transaction_month")
     )
 
 
@@ -89,7 +86,17 @@ def daily_spend(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_transaction_amount", mean_amount).drop("amount_count")
 
 
-def _roll_up(frame: DataFrame, kept: list[str], first: str, second: str):
-    """Group by the kept columns together with both, either and neither of two others."""
-    subsets = [[first, second], [first], [second], []]
-    return frame.groupingSets([kept + subset for subset in subsets], *kept, first, second)
+def _also_without(frame: DataFrame, *dimensions: str) -> DataFrame:
+    """Repeat each row with every subset of the dimensions set to null, and mark its level.
+
+    Unlike ``cube``, this keeps the frame's partitioning, so the next grouping can use it.
+    """
+    for dimension in dimensions:
+        weight = F.explode(F.lit([0, _LEVEL_WEIGHTS[dimension]]))
+        frame = frame.withColumn("weight", weight).withColumns(
+            {
+                dimension: F.when(F.col("weight") == 0, F.col(dimension)),
+                "rollup_level": F.col("rollup_level") + F.col("weight"),
+            }
+        )
+    return frame

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.dates import month_label, month_start
-from spendscope.functions.numbers import or_zero
+from spendscope.functions.numbers import as_money_total, or_zero
+from spendscope.schemas import MONEY
 
 # 2**14 buckets give distinct counts a standard error below one percent.
 HLL_LOG_BUCKETS = 14
@@ -46,22 +47,39 @@ def category_reach(summaries: DataFrame) -> DataFrame:
         "merchant_category",
         "period",
         "transaction_count",
-        or_zero(F.hll_sketch_estimate("customers")).alias("approx_customers"),
-        or_zero(F.hll_sketch_estimate("merchants")).alias("approx_merchants"),
+        _estimate("customers").alias("approx_customers"),
+        _estimate("merchants").alias("approx_merchants"),
     )
 
 
 def amount_percentiles(transactions: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """The exact extremes and the estimated median and tail of the amounts in each category."""
+    """The exact extremes and the estimated median and tail of the amounts in each category.
+
+    The sketch holds doubles. Each estimate is an amount that occurs, to fifteen digits.
+    """
     amount = F.col("transaction_amount")
-    estimates = F.percentile_approx(amount, list(PERCENTILES.values()), accuracy)
+    estimates = F.percentile_approx(amount.cast("double"), list(PERCENTILES.values()), accuracy)
+
+    def within_extremes(estimate: Column) -> Column:
+        clamped = F.greatest(F.min(amount), F.least(F.max(amount), as_money_total(estimate)))
+        return clamped.cast(MONEY.simpleString())
+
     return (
         transactions.where(amount.isNotNull())
         .groupBy("merchant_category")
         .agg(
             F.count("*").alias("transaction_count"),
             F.min(amount).alias("min_amount"),
-            *(estimates[position].alias(name) for position, name in enumerate(PERCENTILES)),
+            *(within_extremes(estimates[i]).alias(name) for i, name in enumerate(PERCENTILES)),
             F.max(amount).alias("max_amount"),
         )
     )
+
+
+def _estimate(sketch: str) -> Column:
+    """A sketch's distinct count, the same whatever order or partitions its rows came in.
+
+    Until it is first merged, a sketch estimates from the history of its updates. Merging it with
+    itself makes it estimate from its content alone.
+    """
+    return or_zero(F.hll_sketch_estimate(F.hll_union(sketch, sketch)))

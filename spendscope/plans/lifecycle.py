@@ -18,7 +18,7 @@ from spendscope.sources.versioned import VersionedTable
 HISTORY_MONTHS = 12
 
 # More snapshots in a pass mean fewer scans of the transactions, but more to redo after a stop.
-SNAPSHOTS_PER_PASS = 6
+SNAPSHOTS_PER_PASS = 12
 
 
 def cohort_activity(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -33,6 +33,8 @@ class Folder:
 
     def fingerprint(self) -> str:
         """Text that changes when files in the folder are added, removed or replaced."""
+        if not self.exists():
+            return self.path
         status = self._files.getFileStatus(self._entry(""))
         content = self._files.getContentSummary(status.getPath())
         facts = status.getModificationTime(), content.getFileCount(), content.getLength()

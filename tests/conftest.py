@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterator
+from logging.handlers import BufferingHandler
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from spendscope.churn.model import ModelStore
+from spendscope.plans.churn_training import churn_model_training
 from spendscope.session import build_session
 from tests.awkward import awkward_rows
 from tests.builders import AS_OF, write_sources
@@ -60,3 +65,21 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
+
+
+class TrainingRun(NamedTuple):
+    store: ModelStore
+    leaderboard: DataFrame
+    messages: list[str]
+
+
+@pytest.fixture(scope="session")
+def trained(spark, sample_dir, tmp_path_factory: pytest.TempPathFactory) -> TrainingRun:
+    """One full training run on the sample, shared by all tests that need a stored model."""
+    store = ModelStore(spark, str(tmp_path_factory.mktemp("model")))
+    logger, records = logging.getLogger("spendscope"), BufferingHandler(1000)
+    logger.setLevel(logging.INFO)
+    logger.addHandler(records)
+    leaderboard = churn_model_training(spark, sample_dir, store.path)
+    logger.removeHandler(records)
+    return TrainingRun(store, leaderboard, [record.getMessage() for record in records.buffer])
