@@ -72,8 +72,11 @@ def campaigns_summary(
 def processed_csv_roundtrip(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Hand the processed transactions over as CSV, and return them as a recipient reads them."""
+    """Hand the processed transactions over as CSV, and return them as a recipient reads them.
+
+    Every value and type comes back unchanged, except that empty text is read as null.
+    """
     processed = Portfolio(spark, source_dir, as_of).transactions_processed()
     output_dir = output_dir or fresh_folder(spark, "handover")
     write_csv(processed, output_dir, TRANSACTIONS_PROCESSED)
-    return read_csv(spark, output_dir, TRANSACTIONS_PROCESSED)
+    return read_csv(spark, output_dir, TRANSACTIONS_PROCESSED, empty_as_null=True)

@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams keep state per customer, which outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Checkpoint files are removed once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs repeat many small queries; with the default of 100 entries each is compiled again.

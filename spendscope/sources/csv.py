@@ -1,12 +1,13 @@
 """CSV folders that other tools can read, and that come back with their types and awkward text.
 
 Files are UTF-8 and comma-separated, start with a header and double the quotes inside quoted
-fields. The format has no way to tell empty text from null; both come back as null.
+fields. Null is an empty field and empty text a pair of quotes, though most tools read both as null.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,6 @@ def write_csv(frame: DataFrame, output_dir: str, table: Table) -> None:
         frame.select(*table.columns)
         .write.mode("overwrite")
         .options(**_DIALECT)
-        .option("emptyValue", "")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -49,7 +49,9 @@ def is_written(spark: SparkSession, output_dir: str, table: Table) -> bool:
     return Folder(spark, posixpath.join(output_dir, table.name)).exists(_COMPLETE_MARKER)
 
 
-def read_csv(spark: SparkSession, output_dir: str, table: Table) -> DataFrame:
+def read_csv(
+    spark: SparkSession, output_dir: str, table: Table, empty_as_null: bool = False
+) -> DataFrame:
     """Read a table written by :func:`write_csv`, with its declared schema.
 
     One file's header is checked at once. The other headers and every record are checked as
@@ -59,9 +61,11 @@ def read_csv(spark: SparkSession, output_dir: str, table: Table) -> DataFrame:
     if not folder.exists(_COMPLETE_MARKER):
         raise MissingTableError(f"Table {table.name} is missing or unfinished at {folder.path}")
     _check_header(spark, folder, table)
+    # An empty field is always null. Empty text is too, unless some other text stands for null.
+    null_text = "" if empty_as_null else uuid.uuid4().hex
     return (
         spark.read.schema(table.schema)
-        .options(**_DIALECT)
+        .options(**_DIALECT, nullValue=null_text)
         .csv(folder.path, multiLine=True, enforceSchema=False, mode="FAILFAST")
     )
 

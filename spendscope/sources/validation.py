@@ -36,7 +36,7 @@ def conform(frame: DataFrame, table: Table) -> DataFrame:
             problems.append(f"{field.name} is {actual}, not {declared}")
     if problems:
         raise SchemaError(f"Table {table.name} does not match its schema: {'; '.join(problems)}")
-    return frame.selectExpr(*map(_conversion, table.schema))
+    return frame.selectExpr(*(_conversion(field, found[field.name]) for field in table.schema))
 
 
 def _converts(actual: DataType, declared: DataType) -> bool:
@@ -46,8 +46,11 @@ def _converts(actual: DataType, declared: DataType) -> bool:
     return actual == declared or actual.typeName() in _ALSO_ACCEPTED.get(declared.typeName(), ())
 
 
-def _conversion(field: StructField) -> str:
-    value = f"CAST({field.name} AS {field.dataType.simpleString()})"
+def _conversion(field: StructField, actual: DataType) -> str:
+    value = field.name
+    # Even a needless cast can keep a filter on the column from reaching a database.
+    if actual != field.dataType:
+        value = f"CAST({value} AS {field.dataType.simpleString()})"
     if field.dataType == DOUBLE:
         value = f"nanvl({value}, NULL)"
     return f"{value} AS {field.name}"
