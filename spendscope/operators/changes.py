@@ -12,6 +12,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from spendscope.operators.key_sets import KeySet
+
 DELETE = "DELETE"
 
 
@@ -50,7 +52,7 @@ def apply_updates(table: DataFrame, log: DataFrame, key: str) -> DataFrame:
 
     Rows whose key is null or not in the log stay as they are.
     """
-    unchanged = without_keys(table, log.select(key).distinct(), key)
+    unchanged = KeySet(log, key).drop(table)
     return unchanged.unionByName(current_rows(log, key).select(*table.columns))
 
 
@@ -59,18 +61,6 @@ def current_rows(log: DataFrame, key: str) -> DataFrame:
     return latest_per_key(log, [key], "update_id").where(~is_deletion())
 
 
-def without_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is null or not among the given ones.
-
-    A shuffle would send all null keys to one task. Each is therefore joined under a hash of its
-    row, with a prefix that keeps it from matching any real key.
-    """
-    real = F.concat(F.lit("key "), F.col(key).cast("string"))
-    scattered = F.concat(F.lit("row "), F.xxhash64(*table.columns).cast("string"))
-    unwanted = keys.select(real.alias("_unwanted"))
-    return table.join(unwanted, F.coalesce(real, scattered) == F.col("_unwanted"), "left_anti")
-
-
 def log_extent(log: DataFrame) -> str:
     """Text that identifies a change log, which only ever grows, by its length and its ends."""
     return _describe(*_measure(log))

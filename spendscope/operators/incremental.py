@@ -7,13 +7,21 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.execution import checkpoint, fits_broadcast
-from spendscope.operators.changes import apply_updates
+from spendscope.operators.changes import current_rows
 from spendscope.operators.customers import SPEND_STATISTICS, enhance_customers, spend_statistics
 from spendscope.operators.extracts import approved_transactions
+from spendscope.operators.key_sets import KeySet
 from spendscope.operators.labels import union_all
 from spendscope.periods import Period, trailing_year
 
+_READ_COLUMNS = [
+    "transaction_id",
+    "customer_id",
+    "transaction_date",
+    "transaction_amount",
+    "merchant_category",
+]
+
 
 def advance_customers(
     stored: DataFrame,
@@ -36,41 +44,25 @@ def advance_customers(
     """
     if as_of < stored_as_of:
         raise ValueError(f"Cannot move the customers back from {stored_as_of} to {as_of}")
-    stale = checkpoint(
-        _stale_customers(stored, stored_as_of, customers, transactions, transaction_log, as_of)
-    )
-    # Without a broadcast this filter would shuffle raw rows by customer, hot customers included.
-    if fits_broadcast(stale):
-        stale = F.broadcast(stale)
-        transactions = transactions.join(stale, "customer_id", "left_semi")
-    current = apply_updates(transactions, transaction_log, "transaction_id")
-    recomputed = spend_statistics(approved_transactions(current, trailing_year(as_of)))
-
-    spenders = stored.where(F.col("last_transaction").isNotNull())
-    carried = spenders.select("customer_id", *SPEND_STATISTICS).join(
-        stale, "customer_id", "left_anti"
-    )
-    statistics = recomputed.join(stale, "customer_id").unionByName(carried)
-    return enhance_customers(customers, statistics, as_of)
-
-
-def _stale_customers(
-    stored: DataFrame,
-    stored_as_of: date,
-    customers: DataFrame,
-    transactions: DataFrame,
-    transaction_log: DataFrame,
-    as_of: date,
-) -> DataFrame:
-    """The ids of customers whose stored statistics may be wrong or missing at ``as_of``."""
-    logged_ids = transaction_log.select("transaction_id").distinct()
+    year = trailing_year(as_of)
+    logged = KeySet(transaction_log, "transaction_id")
     counted_before = approved_transactions(transactions, trailing_year(stored_as_of))
     days_gained = Period(stored_as_of + timedelta(days=1), as_of)
 
-    former_owners = counted_before.join(logged_ids, "transaction_id", "left_semi")
-    entering_period = approved_transactions(transactions, days_gained)
-    leaving_period = stored.where(F.col("first_transaction") < trailing_year(as_of).first)
+    new_owners = transaction_log
+    former_owners = logged.keep(counted_before.select("transaction_id", "customer_id"))
+    gaining_rows = approved_transactions(transactions, days_gained)
+    losing_rows = stored.where(F.col("first_transaction") < year.first)
     newly_active = customers.join(stored, "customer_id", "left_anti")
+    affected = [new_owners, former_owners, gaining_rows, losing_rows, newly_active]
+    stale = KeySet(union_all(rows.select("customer_id") for rows in affected), "customer_id")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return approved_transactions(rows, year).select(*_READ_COLUMNS)
 
-    causes = [transaction_log, former_owners, entering_period, leaving_period, newly_active]
-    return union_all(cause.select("customer_id") for cause in causes).dropna().distinct()
+    unchanged = logged.drop(stale.keep(counted(transactions)))
+    changed = counted(current_rows(transaction_log, "transaction_id"))
+    recomputed = spend_statistics(unchanged.unionByName(changed))
+    spenders = stored.where(F.col("last_transaction").isNotNull())
+    carried = stale.drop(spenders.select("customer_id", *SPEND_STATISTICS))
+    return enhance_customers(customers, recomputed.unionByName(carried), as_of)

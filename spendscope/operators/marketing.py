@@ -71,7 +71,10 @@ def spend_lift(
         contacts.where(starts.covers("start_date"))
         .where(known_customer & F.col("campaign_id").isNotNull())
         .groupBy("campaign_id", "customer_id")
-        .agg(F.min("start_date").alias("day"), _any_response().alias("responded"))
+        .agg(
+            F.min("start_date").alias("day"),
+            F.bool_or(F.col("response_flag").eqNullSafe(1)).alias("responded"),
+        )
     )
     start_days = contacted.select("customer_id", "day", F.lit(True).alias("is_start"))
     spending = transactions.where(observed.covers("transaction_date") & known_customer).select(
@@ -110,25 +113,31 @@ def retention_list(customers: DataFrame, contacts: DataFrame, as_of: date) -> Da
         .where(F.col("recency_days") > ACTIVE_DAYS)
         .select(*shown, INACTIVITY_TIERS.label("recency_days").alias("churn_risk_category"))
     )
+    # Only each campaign's latest contact matters, which leaves one row per customer and day.
+    start = F.col("start_date")
     attempts = (
-        contacts.where(F.col("start_date") <= as_of)
-        .groupBy(F.col("customer_id").alias("contacted_id"), "campaign_id", "start_date")
-        .agg(_any_response().alias("responded"))
+        contacts.where(start <= as_of)
+        .groupBy(F.col("customer_id").alias("contacted_id"), "campaign_id")
+        .agg(
+            F.max(start).alias("contacted_on"),
+            F.max(F.when(F.col("response_flag") == 1, start)).alias("responded_on"),
+        )
+        .groupBy("contacted_id", "contacted_on")
+        .agg(F.count("campaign_id").alias("campaigns"), F.max("responded_on").alias("responded_on"))
     )
-    since_last_transaction = (F.col("contacted_id") == F.col("customer_id")) & (
-        F.col("start_date") > F.col("last_transaction")
+    last_seen = F.col("last_transaction")
+    tried_since = (F.col("contacted_id") == F.col("customer_id")) & (
+        F.col("contacted_on") > last_seen
     )
-    tried = (
-        attempts.join(quiet, since_last_transaction)
-        .groupBy("customer_id")
+    return (
+        quiet.join(attempts, tried_since, "left")
+        .groupBy(*quiet.columns)
         .agg(
-            F.count_distinct("campaign_id").alias("campaigns_since"),
-            F.max("start_date").alias("last_contact"),
-            F.bool_or("responded").alias("responded_since"),
+            total("campaigns").alias("campaigns_since"),
+            F.max("contacted_on").alias("last_contact"),
+            (F.count_if(F.col("responded_on") > last_seen) > 0).alias("responded_since"),
         )
     )
-    untried = {"campaigns_since": 0, "responded_since": False}
-    return quiet.join(tried, "customer_id", "left").fillna(untried)
 
 
 def favourite_categories(customers: DataFrame, transactions: DataFrame, k: int = 3) -> DataFrame:
@@ -158,7 +167,3 @@ def favourite_categories(customers: DataFrame, transactions: DataFrame, k: int =
         )
         .where(F.col("category_rank") <= k)
     )
-
-
-def _any_response() -> Column:
-    return F.bool_or(F.col("response_flag").eqNullSafe(1))

@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope import schemas
+from spendscope import __version__, schemas
 from spendscope.execution import work_folder
 from spendscope.operators.campaigns import summarize_campaigns
 from spendscope.operators.customers import enhance_customers, spend_statistics
@@ -69,10 +69,10 @@ class Portfolio:
     def folder_for(self, purpose: str, *inputs: schemas.Table) -> str:
         """The default home of something that one job builds from the inputs and others reuse.
 
-        The path changes with the as-of date and with the inputs' files, so that a job never
-        picks up what was built from other data.
+        The path changes with the as-of date, the inputs' files and the library's version, so that
+        a job never picks up what was built from other data or by other rules.
         """
         files = [Folder(self.spark, table_path(self.source_dir, table)) for table in inputs]
-        identity = "\n".join([str(self.as_of), *(each.fingerprint() for each in files)])
+        identity = "\n".join([__version__, str(self.as_of), *map(Folder.fingerprint, files)])
         digest = hashlib.sha256(identity.encode()).hexdigest()[:16]
         return work_folder(self.spark, f"{purpose}-{digest}")
