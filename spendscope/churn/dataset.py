@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.churn.features import CANDIDATE_FEATURES, LABEL, FeatureEncoder
-from spendscope.execution import checkpoint
+from spendscope.execution import checkpoint, run_concurrently
 from spendscope.operators.ranking import rank_within
 from spendscope.operators.vectors import training_layout
 
@@ -42,7 +42,7 @@ def with_split(
 
 @dataclass(frozen=True)
 class Dataset:
-    """Checkpointed ``rows`` of customer id, label, features, split and fold, and their encoder."""
+    """Checkpointed ``rows`` of customer id, features, label, split and fold, and their encoder."""
 
     rows: DataFrame
     encoder: FeatureEncoder
@@ -59,9 +59,14 @@ class Dataset:
         seed: int = SEED,
     ) -> Dataset:
         customers = checkpoint(labelled_customers)
-        encoder = FeatureEncoder.fit(customers, candidates)
-        rows = with_split(encoder.encode(customers, "customer_id", label), label, test_share, seed)
-        return cls(training_layout(rows), encoder, label, seed)
+        encoder, split, count = run_concurrently(
+            customers.sparkSession,
+            lambda: FeatureEncoder.fit(customers, candidates),
+            lambda: with_split(customers.select("customer_id", label), label, test_share, seed),
+            customers.count,
+        )
+        rows = encoder.encode(customers, "customer_id").join(split, "customer_id")
+        return cls(training_layout(rows, count), encoder, label, seed)
 
     def fitting_rows(self, without_fold: int | None = None) -> DataFrame:
         """The training rows, optionally less one fold."""
@@ -70,7 +75,7 @@ class Dataset:
         return self.rows.where(F.col("fold") != without_fold)
 
     def held_out_rows(self, fold: int | None = None) -> DataFrame:
-        """The rows that judge a fit on :meth:`fitting_rows`: the test rows, or that fold."""
+        """The rows that :meth:`fitting_rows` leaves out: the test rows, or that fold."""
         if fold is None:
             return self.rows.where(F.col("split") == TEST)
         return self.rows.where(F.col("fold") == fold)

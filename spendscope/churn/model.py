@@ -76,7 +76,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._log = VersionLog(spark, path)
+        self._log = VersionLog(spark, path, "_models")
 
     def has_model(self) -> bool:
         return self._log.latest()[0] > 0
@@ -95,7 +95,7 @@ class ModelStore:
             "scaling": classifier.scaling and asdict(classifier.scaling),
             "metrics": model.metrics,
         }
-        self._log.commit(self._log.latest()[0] + 1, description)
+        self._log.append(description)
 
     def load(self) -> ChurnModel:
         """The model saved last.

@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.execution import checkpoint, map_concurrently
+from spendscope.execution import checkpoint, map_concurrently, run_concurrently
 from spendscope.functions.bands import quantile_bin
 from spendscope.functions.numbers import money_total, percent_of_total
 from spendscope.operators.overview import group_overview
@@ -64,8 +64,12 @@ def with_rfm_scores(customers: DataFrame) -> DataFrame:
     Frequency is scored by its rank, which spreads tied customers over the quintiles. Customers
     without transactions get null and do not move the edges.
     """
-    ranked = with_frequency_rank(customers)
-    edges = quantile_edges(ranked, ["recency_days", "total_spend"], SCORES)
+    stored = checkpoint(customers)
+    ranked, edges = run_concurrently(
+        customers.sparkSession,
+        lambda: with_frequency_rank(stored),
+        lambda: quantile_edges(stored, ["recency_days", "total_spend"], SCORES),
+    )
     # The ranks are 1 to n, so their edges follow from n alone.
     rank_edges = [
         F.expr(f"1 + (ranked_customers - 1) * {edge} DIV {SCORES}") for edge in range(1, SCORES)
@@ -150,9 +154,9 @@ def rfm_clusters(customers: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
         for axis, measure in axes.items()
     ]
     transacting = customers.where(F.col("recency_days").isNotNull())
-    points = training_layout(checkpoint(transacting.select("customer_id", *logarithms)))
+    points = checkpoint(transacting.select("customer_id", *logarithms))
     scaling = Scaling.fit(points, list(axes))
-    scaled = points.select("customer_id", *scaling.columns())
+    scaled = training_layout(points.select("customer_id", *scaling.columns()), scaling.row_count)
     if scaling.row_count == 0:
         return scaled.withColumn("cluster", F.lit(0))
     vectors = scaled.withColumn("features", as_vector(list(axes)))

@@ -59,7 +59,7 @@ def spend_cube(customers: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def daily_totals(customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Counts and spend per day, segment and region, in a form that :func:`add_daily_totals` adds."""
+    """Counts and spend per day, segment and region, in a form that can be added up."""
     return add_daily_totals(
         transactions.groupBy("customer_id", "transaction_date")
         .agg(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +32,17 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaling:
-        moments = [
-            F.expr(f"array(avg(`{name}`), stddev_pop(`{name}`), min(`{name}`))") for name in columns
-        ]
-        row_count, *found = rows.agg(F.count("*"), *moments).first()
-        means, deviations = {}, {}
-        for name, (mean, deviation, least) in zip(columns, found):
-            # The mean of a constant can be off in its last digit; the constant itself is not.
-            means[name] = mean if deviation else least or 0.0
-            deviations[name] = deviation or 1.0
-        return cls(means, deviations, row_count)
+        """Measure non-null numeric columns in one pass."""
+        if rows.isEmpty():
+            return cls(dict.fromkeys(columns, 0.0), dict.fromkeys(columns, 1.0), 0)
+        summary = Summarizer.metrics("count", "mean", "variance").summary(as_vector(columns))
+        count, means, sample_variances = rows.select(summary).first()[0]
+        deviations = [math.sqrt(each * (count - 1) / count) or 1.0 for each in sample_variances]
+        return cls(dict(zip(columns, means.tolist())), dict(zip(columns, deviations)), count)
 
     def standardize(self, name: str) -> Column:
-        return (F.col(name) - self.means[name]) / self.deviations[name]
+        mean, deviation = self.means[name], self.deviations[name]
+        return F.expr(f"(`{name}` - double('{mean}')) / double('{deviation}')")
 
     def columns(self) -> list[Column]:
         """All columns standardized, under their own names."""
@@ -55,13 +54,12 @@ def as_vector(columns: Sequence[ColumnOrName]) -> Column:
     return array_to_vector(F.array(*columns))
 
 
-def training_layout(rows: DataFrame, key: str = "customer_id") -> DataFrame:
+def training_layout(rows: DataFrame, row_count: int, key: str = "customer_id") -> DataFrame:
     """Checkpoint the rows in partitions and an order that follow from their key and number.
 
-    Learners sample by position within a partition, so a seed alone does not make them
-    repeatable. The rows are counted first; they should be cheap to read twice.
+    Learners sample by position within a partition, so a seed alone does not make them repeatable.
     """
-    count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, count // MIN_ROWS_PER_TASK), math.ceil(count / MAX_ROWS_PER_TASK))
+    worth_running = min(cores, row_count // MIN_ROWS_PER_TASK)
+    partitions = max(1, worth_running, math.ceil(row_count / MAX_ROWS_PER_TASK))
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))

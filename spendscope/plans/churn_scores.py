@@ -16,8 +16,7 @@ from spendscope.periods import DEFAULT_AS_OF
 from spendscope.plans.churn_training import churn_model_training, default_model_dir
 from spendscope.plans.maintenance import customers_enhanced_incremental
 from spendscope.plans.portfolio import Portfolio
-from spendscope.schemas import CUSTOMERS_ENHANCED
-from spendscope.sources.csv import read_csv
+from spendscope.plans.refresh import read_published
 
 
 def ensure_model(portfolio: Portfolio, model_dir: str | None = None) -> ModelStore:
@@ -40,7 +39,7 @@ def churn_scoring(
 def score_published(spark: SparkSession, published_dir: str, model_dir: str) -> DataFrame:
     """Score the customers that a portfolio refresh has published; fails without a stored model."""
     model = ModelStore(spark, model_dir).load()
-    customers = read_csv(spark, published_dir, CUSTOMERS_ENHANCED)
+    customers = read_published(spark, published_dir).customers
     return model.score(customers).select(*risk.SCORE_COLUMNS)
 
 

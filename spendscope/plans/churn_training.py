@@ -18,8 +18,8 @@ from spendscope.operators.vectors import Scaling
 from spendscope.periods import DEFAULT_AS_OF
 from spendscope.plans import tables
 from spendscope.plans.portfolio import Portfolio
-from spendscope.schemas import CARD_TRANSACTIONS, CUSTOMER_MASTER, CUSTOMERS_ENHANCED
-from spendscope.sources.csv import read_csv
+from spendscope.plans.refresh import read_published
+from spendscope.schemas import CARD_TRANSACTIONS, CUSTOMER_MASTER
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def train_on_published(
     exclude: tuple[str, ...] = (),
 ) -> DataFrame:
     """Run the churn model training on the customers that a portfolio refresh has published."""
-    customers = read_csv(spark, published_dir, CUSTOMERS_ENHANCED)
+    customers = read_published(spark, published_dir).customers
     return _train_and_store(customers, ModelStore(spark, model_dir), test_share, seed, exclude)
 
 

@@ -9,8 +9,10 @@ WITH outcomes AS (
     HAVING max(age) >= 61
 ), classes AS (
     SELECT class::VARCHAR AS row_name,
-           coalesce((SELECT avg((truth = class)::INTEGER) FROM outcomes WHERE guess = class), 0) AS p,
-           coalesce((SELECT avg((guess = class)::INTEGER) FROM outcomes WHERE truth = class), 0) AS r,
+           coalesce((SELECT avg((truth = class)::INTEGER) FROM outcomes WHERE guess = class), 0)
+               AS p,
+           coalesce((SELECT avg((guess = class)::INTEGER) FROM outcomes WHERE truth = class), 0)
+               AS r,
            (SELECT count(*) FROM outcomes WHERE truth = class) AS support
     FROM range(2) AS labels (class)
 ), measures AS (

@@ -27,7 +27,7 @@ WITH records AS (
            END AS created_timestamp,
            f[13] AS transaction_status
     FROM records
-), judged AS (
+), checked AS (
     SELECT line_id, file_name,
            CASE WHEN NOT whole THEN 'shape'
                 WHEN f[3] IS NOT NULL AND customer_id IS NULL THEN 'customer_id'
@@ -38,6 +38,6 @@ WITH records AS (
     FROM records
     JOIN typed USING (line_id)
 )
-SELECT judged.*, typed.* EXCLUDE (line_id)
-FROM judged
-LEFT JOIN typed ON typed.line_id = CASE WHEN reject_reason IS NULL THEN judged.line_id END
+SELECT checked.*, typed.* EXCLUDE (line_id)
+FROM checked
+LEFT JOIN typed ON typed.line_id = CASE WHEN reject_reason IS NULL THEN checked.line_id END

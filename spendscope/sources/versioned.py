@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +28,10 @@ Document = dict[str, Any]
 
 
 class VersionLog:
-    """The numbered JSON documents under ``path/_versions``."""
+    """Numbered JSON documents in the folder ``path/name``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, posixpath.join(path, "_versions"))
+    def __init__(self, spark: SparkSession, path: str, name: str = "_versions"):
+        self._folder = Folder(spark, posixpath.join(path, name))
 
     def latest(self) -> tuple[int, Document]:
         """The current version's number and document; 0 and nothing before the first."""
@@ -40,6 +40,10 @@ class VersionLog:
             return 0, {}
         return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
 
+    def append(self, document: Document) -> None:
+        """Publish a version that does not build on the one before it."""
+        self.commit(self.latest()[0] + 1, document)
+
     def commit(self, number: int, document: Document) -> None:
         """Publish a version, unless another job has taken its number."""
         if not self._folder.create_text(f"{number:012d}.json", json.dumps(document, indent=1)):
@@ -103,7 +107,7 @@ class VersionedTable:
         dropped = {f"{self._partition_by}={value}" for value in partitions}
         self._commit(rows, notes, keep=lambda folder: posixpath.basename(folder) not in dropped)
 
-    def _commit(self, rows: DataFrame, notes: Document, keep) -> None:
+    def _commit(self, rows: DataFrame, notes: Document, keep: Callable[[str], bool]) -> None:
         number, previous = self._log.latest()
         write = f"write=v{number + 1}-{uuid.uuid4().hex}"
         rows.write.parquet(posixpath.join(self.path, write), partitionBy=self._partition_by)

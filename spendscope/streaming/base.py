@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spendscope.errors import ConfigurationError
 from spendscope.periods import DEFAULT_AS_OF
 from spendscope.schemas import Table
+from spendscope.sources.files import Folder
 from spendscope.sources.parquet import read_arrivals
 from spendscope.sources.versioned import UpsertTable, VersionedTable
 
@@ -30,6 +32,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str, as_of: date = DEFAULT_AS_OF):
         self.spark = spark
         self.as_of = as_of
+        self.output_dir = output_dir
         self.table_dir = posixpath.join(output_dir, "table")
         self.checkpoint_dir = posixpath.join(output_dir, "checkpoint")
 
@@ -39,6 +42,7 @@ class StreamJob(ABC):
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``1 minute``, or else until the stream is drained."""
+        self._pin_as_of()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arrivals).option("checkpointLocation", self.checkpoint_dir)
         return writer.trigger(**trigger).start()
@@ -56,6 +60,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def _pin_as_of(self) -> None:
+        """Refuse to resume under another date, since earlier batches were filtered by the old."""
+        folder = Folder(self.spark, self.output_dir)
+        if not folder.exists("as_of"):
+            folder.create_text("as_of", str(self.as_of))
+        elif (begun := folder.read_text("as_of")) != str(self.as_of):
+            raise ConfigurationError(
+                f"The stream in {self.output_dir} runs as of {begun}; use a new folder for "
+                f"{self.as_of}"
+            )
+
 
 class AggregationJob(StreamJob):
     """A streaming aggregation whose changed rows are upserted into a table after each batch.

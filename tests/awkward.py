@@ -82,7 +82,7 @@ class _Maker:
         day = self.day()
         recorded = datetime.combine(day or self.as_of, time(23, 59, 59, 999999))
         return {
-            "transaction_id": self.pick([f"T{self.chance.randrange(500)}"] * 30 + [""], hot="T-hot"),
+            "transaction_id": self.pick([f"T{self.chance.randrange(500)}"] * 30 + [""], hot="hot"),
             "card_number_hash": self.pick(LABELS),
             "customer_id": self.owner(),
             "transaction_date": day,

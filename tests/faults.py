@@ -20,6 +20,7 @@ def stopping_before_version(number: int) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         commit(log, version, document)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(VersionLog, "commit", stop_or_commit)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -9,8 +9,10 @@ import pytest
 from spendscope import schemas
 from spendscope.errors import MissingTableError, ModelNotTrainedError, SchemaError
 from spendscope.plans import churn_scores, dashboard, management, refresh, review, sql, tables
+from spendscope.plans.portfolio import Portfolio
 from tests.builders import customer, days_ago, transaction, write_file, write_sources
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows, values
+from tests.faults import stopping_before_version
 
 
 @pytest.fixture(scope="module")
@@ -36,10 +38,28 @@ def test_a_refresh_after_a_stop_leaves_one_clean_copy(spark, awkward_dir, publis
     assert_matches_sql(totals, "portfolio_refresh", awkward_dir)
 
 
+def test_tables_count_as_published_only_when_all_are_done_for_the_date(spark, tmp_path):
+    source_dir = write_sources(tmp_path, card_transactions=[transaction(age=0), transaction(age=9)])
+    output_dir = str(tmp_path / "output")
+
+    def published_rows(as_of):
+        refresh.ensure_published(Portfolio(spark, source_dir, as_of), output_dir)
+        return refresh.read_published(spark, output_dir).transactions.count()
+
+    with stopping_before_version(2):
+        published_rows(days_ago(5))
+    with pytest.raises(MissingTableError, match="has not finished"):
+        refresh.read_published(spark, output_dir)
+    assert [published_rows(days_ago(age)) for age in (5, 0, 0)] == [1, 2, 2]
+    assert refresh.refresh_log(spark, output_dir).latest()[0] == 5
+
+
 def test_a_refresh_logs_its_extracts(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "spendscope")
     source_dir = write_sources(
-        tmp_path, card_transactions=[transaction(), transaction(age=400)], customer_master=[customer()]
+        tmp_path,
+        card_transactions=[transaction(), transaction(age=400)],
+        customer_master=[customer()],
     )
     refresh.portfolio_refresh(spark, source_dir)
     assert caplog.messages == [
@@ -60,10 +80,10 @@ def test_a_bad_source_fails_the_refresh_before_it_writes(spark, tmp_path, caplog
 
 
 def test_processed_transactions_take_a_date_range_and_replace_their_output(spark, tmp_path):
-    source_dir = write_sources(tmp_path, card_transactions=[transaction(n, n) for n in (1, 40, 500)])
-    output_dir = str(tmp_path / "output")
-    assert tables.transactions_processed(spark, source_dir, output_dir).count() == 2
-    older = tables.transactions_processed(spark, source_dir, output_dir, days_ago(41), days_ago(500))
+    transactions = [transaction(age, age) for age in (1, 40, 500)]
+    folders = write_sources(tmp_path, card_transactions=transactions), str(tmp_path / "output")
+    assert tables.transactions_processed(spark, *folders).count() == 2
+    older = tables.transactions_processed(spark, *folders, as_of=days_ago(41), since=days_ago(500))
     assert values(older, "customer_id") == [500]
 
 
@@ -85,8 +105,9 @@ def test_review_names_a_missing_source(spark, tmp_path):
 
 def test_dashboard_stores_fourteen_panels(spark, awkward_dir, trained, tmp_path):
     output_dir, model_dir = tmp_path / "panels", trained.store.path
+    unpublished = str(tmp_path / "csv")
     listing = dashboard.dashboard_refresh(
-        spark, awkward_dir, str(output_dir), published_dir=str(tmp_path / "csv"), model_dir=model_dir
+        spark, awkward_dir, str(output_dir), published_dir=unpublished, model_dir=model_dir
     )
     stored = {folder.name: spark.read.parquet(str(folder)) for folder in output_dir.iterdir()}
     assert len(stored) == 14

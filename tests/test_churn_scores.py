@@ -39,7 +39,8 @@ def test_every_active_customer_is_scored(scores, sample_dir):
 
 def test_band_distribution(run, scores):
     counts = Counter(row.churn_risk for row in scores)
-    expected = sorted(((band, counts[band]) for band in risk.RISK_BANDS.labels), key=lambda r: -r[1])
+    bands = [(band, counts[band]) for band in risk.RISK_BANDS.labels]
+    expected = sorted(bands, key=lambda band: -band[1])
     assert rows(run(churn_scores.churn_band_distribution)) == expected
 
 
@@ -61,7 +62,11 @@ def test_reports_on_odd_scores(spark):
         spark,
         "customer_id long, customer_segment string, total_spend int, recency_days int, "
         "churn_probability double, churn_risk string",
-        [(1, "A", 9, 1, 0.0, None), (2, "", None, None, 0.9, "High"), (3, None, -1, 70, 1.0, "High")],
+        [
+            (1, "A", 9, 1, 0.0, None),
+            (2, "", None, None, 0.9, "High"),
+            (3, None, -1, 70, 1.0, "High"),
+        ],
     )
     assert rows(risk.band_distribution(odd)) == [("High", 2), ("Low", 0), ("Medium", 0)]
     assert rows(risk.high_risk_by_segment(odd)) == []
@@ -89,8 +94,8 @@ def test_rescoring_flags_values_that_the_model_has_never_seen(run, sample_dir):
     columns = ", ".join(["customer_id", "recency_days", *ACCOUNT_CATEGORIES])
     later = stated_result("customers_enhanced_incremental", sample_dir).project(columns).fetchall()
     expected = [
-        (*row[:2], any((name, x or "nan") not in known for name, x in zip(ACCOUNT_CATEGORIES, row[2:])))
-        for row in later
+        (customer_id, recency, not known >= set(zip(ACCOUNT_CATEGORIES, [x or "nan" for x in own])))
+        for customer_id, recency, *own in later
     ]
     rescored = run(churn_scores.churn_rescoring).collect()
     assert_same_rows([row[:3] for row in rescored], expected)

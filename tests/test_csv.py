@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows, rows
 NOTES = schemas.Table("notes", schemas.struct(first=schemas.TEXT, n=schemas.INT, last=schemas.TEXT))
 
 # Deliberately troublesome text, made up for the test.
-TROUBLESOME = ['"', '""', "\\", '\\"', ",", "\n", "\r", "\r\n", " a ", "\t", "#a", "NA", "null", "\\N"]
+TROUBLESOME = ['"', '""', "\\", '\\"', ",", "\n", "\r", "\r\n", " a ", "\t", "#a", "NA", "null"]
 INVISIBLE = ["\N{BYTE ORDER MARK}", "\0", "a\0", "\x1a", "\x85", "\N{LINE SEPARATOR}", chr(0xFFFF)]
 
 
@@ -26,7 +26,7 @@ def write_notes(spark, folder, texts):
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text('a ,"\\\n\r#é商'), min_size=40, max_size=100))
-@example([*TROUBLESOME, *INVISIBLE, "", None, "long " * 300_000])
+@example([*TROUBLESOME, *INVISIBLE, "\\N", "", None, "long " * 300_000])
 def test_any_text_comes_back(spark, tmp_path_factory, texts):
     folder = tmp_path_factory.mktemp("csv")
     write_notes(spark, folder, texts)

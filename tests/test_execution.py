@@ -43,7 +43,8 @@ def test_only_small_frames_are_broadcast(spread_spark, monkeypatch):
     monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 10)
 
     def join_plan(size):
-        joined = spread_spark.range(99).join(execution.broadcast_if_small(spread_spark.range(size)), "id")
+        lookup = execution.broadcast_if_small(spread_spark.range(size))
+        joined = spread_spark.range(99).join(lookup, "id")
         return str(joined._jdf.queryExecution().executedPlan())
 
     assert "BroadcastHashJoin" in join_plan(10)

@@ -112,3 +112,11 @@ def test_a_running_job_keeps_its_table_current(spark, tmp_path):
 def test_streams_with_fixed_tables_ask_for_them(spark, tmp_path, stream):
     with pytest.raises(ConfigurationError, match="source"):
         Feed(spark, stream, tmp_path).run()
+
+
+def test_a_stream_does_not_resume_under_another_date(spark, tmp_path):
+    feed = Feed(spark, "transactions_processed", tmp_path)
+    feed.deliver([transaction()])
+    feed.run()
+    with pytest.raises(ConfigurationError, match="as of 2024-11-15"):
+        Feed(spark, "transactions_processed", tmp_path, as_of=days_ago(-1)).run()

@@ -23,7 +23,7 @@ TABLE = schemas.Table(
 
 
 def test_equivalent_types_are_converted_and_nan_becomes_null(spark):
-    columns = "extra int, score double, amount decimal(9,1), day timestamp_ntz, flag boolean, id int"
+    columns = "more int, score double, amount decimal(9,1), day timestamp_ntz, flag boolean, id int"
     found = tuples(spark, columns, [(0, float("nan"), "1.5", datetime(2024, 1, 2, 23), True, 7)])
     conformed = conform(found, TABLE)
     assert conformed.schema.simpleString() == TABLE.schema.simpleString()
