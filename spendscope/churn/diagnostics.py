@@ -1,17 +1,20 @@
-"""Which features give the churn label away, and which merely go with it."""
+"""Which features give the churn label away, which merely go with it, and which are drifting."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from spendscope.churn.classifiers import fit_logistic
 from spendscope.churn.features import LABEL
 from spendscope.churn.training import label_counts
-from spendscope.execution import checkpoint
+from spendscope.execution import broadcast_if_small, checkpoint
+from spendscope.functions.bands import Bands, quantile_bin
 from spendscope.operators.evaluation import roc_auc
 from spendscope.operators.labels import literal_rows, with_every_label
+from spendscope.operators.quantiles import exact_quantiles
 from spendscope.schemas import DOUBLE, TEXT, struct
 
 # The label is a threshold on this feature.
@@ -20,6 +23,10 @@ LEAKING_FEATURE = "recency_days"
 # The weights of correlated features settle long after the loss has stopped moving visibly.
 _CONVERGED = 1e-12
 
+# The customary reading of a population stability index.
+DRIFT_LEVELS = Bands({"moderate": 0.1, "major": 0.25}, includes_floor=True, otherwise="stable")
+DRIFT_BINS = 10
+
 
 def feature_auc(rows: DataFrame, features: list[str]) -> DataFrame:
     """The exact AUC of each feature used alone as a churn score.
@@ -51,3 +58,38 @@ def logistic_weights(rows: DataFrame, features: list[str]) -> DataFrame:
         ],
         struct(feature=TEXT, weight=DOUBLE, odds_ratio=DOUBLE),
     )
+
+
+def feature_drift(baseline: DataFrame, current: DataFrame, features: list[str]) -> DataFrame:
+    """Each feature's population stability index, ``psi``, and its ``drift`` level, worst first.
+
+    The index compares how the two sets of rows spread over the baseline's exact deciles. Half a
+    row is added to every count, so that a bin which one side leaves empty has a finite effect.
+    """
+
+    def long(rows: DataFrame, is_baseline: bool) -> DataFrame:
+        values = rows.unpivot([], features, "feature", "value")
+        return values.withColumn("is_baseline", F.lit(is_baseline))
+
+    def share(side: Column) -> Column:
+        count = F.count_if(side) + 0.5
+        return count / F.sum(count).over(Window.partitionBy("feature"))
+
+    before, was_before = long(checkpoint(baseline.select(*features)), True), F.col("is_baseline")
+    deciles = (
+        exact_quantiles(before, "feature", "value", DRIFT_BINS)
+        .groupBy("feature")
+        .pivot("edge", list(range(1, DRIFT_BINS)))
+        .max("lower")
+    )
+    edges = [F.col(edge) for edge in deciles.columns[1:]]
+    psi = F.sum((F.col("now") - F.col("then")) * F.log(F.col("now") / F.col("then")))
+    return (
+        before.unionByName(long(current, False))
+        .join(broadcast_if_small(deciles), "feature")
+        .groupBy("feature", quantile_bin("value", edges).alias("bin"))
+        .agg(share(was_before).alias("then"), share(~was_before).alias("now"))
+        .groupBy("feature")
+        .agg(psi.alias("psi"), DRIFT_LEVELS.label(psi).alias("drift"))
+        .orderBy(F.desc("psi"), "feature")
+    )

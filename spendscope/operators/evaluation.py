@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.functions.numbers import or_zero, ratio
+from spendscope.functions.numbers import or_zero, percent, ratio
+from spendscope.operators.ranking import rank_within
 
 _MEASURES = ["precision", "recall", "f1"]
 
@@ -57,7 +58,7 @@ def classification_report(
             actual.alias("support"),
         )
 
-    def row(name: str, measure, support: Column) -> Column:
+    def row(name: str, measure: Callable[[str], Column], support: Column) -> Column:
         measures = [measure(field).alias(field) for field in _MEASURES]
         return F.struct(F.lit(name).alias("row_name"), *measures, support.alias("support"))
 
@@ -85,6 +86,38 @@ def classification_report(
     )
 
 
+def gains_table(
+    frame: DataFrame, score: str, label: str, by: str, key: str = "customer_id"
+) -> DataFrame:
+    """How many of each group's positives lie in each tenth of its rows, highest scores first.
+
+    ``lift`` is a decile's rate of positives over the group's, and ``captured_pct`` the share of
+    the group's positives in it and the deciles before. Tied scores are ordered by the unique key.
+    """
+    ordered = frame.select(by, key, label, (-F.col(score)).alias("_descending"))
+    decile = F.expr("int((rank - 1) * 10 DIV group_size) + 1").alias("decile")
+    group = Window.partitionBy(by)
+    all_positives = F.sum("positives").over(group)
+    overall_rate = ratio(all_positives, F.sum("row_count").over(group))
+    captured = F.sum("positives").over(group.orderBy("decile"))
+    return (
+        rank_within(ordered, by, ["_descending", key])
+        .groupBy(by, decile)
+        .agg(
+            (-F.max("_descending")).alias("lowest_score"),
+            F.count("*").alias("row_count"),
+            F.sum(label).alias("positives"),
+        )
+        .withColumns(
+            {
+                "lift": ratio(ratio("positives", "row_count"), overall_rate),
+                "captured_pct": percent(captured, all_positives),
+            }
+        )
+        .orderBy(by, "decile")
+    )
+
+
 def _pairs(negatives: Column) -> Column:
     """Positives times a number of negatives; billions of each would overflow a bigint."""
     return F.col("positives").cast("decimal(19,0)") * negatives

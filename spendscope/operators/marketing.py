@@ -140,6 +140,22 @@ def retention_list(customers: DataFrame, contacts: DataFrame, as_of: date) -> Da
     )
 
 
+def single_card_customers(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Recently active customers who spend above the median, all of it on one card."""
+    shown = ["customer_id", "customer_segment", "primary_card_type", "total_spend", "recency_days"]
+    one_card = (
+        transactions.groupBy("customer_id")
+        .agg(F.count_distinct("card_number_hash").alias("cards"))
+        .where(F.col("cards") == 1)
+    )
+    return (
+        with_spend_quartile(customers.select(*shown))
+        .where(F.col("clv_quartile").isin(SPEND_QUARTILES[2:]))
+        .where(F.col("recency_days") <= ACTIVE_DAYS)
+        .join(one_card, "customer_id", "left_semi")
+    )
+
+
 def favourite_categories(customers: DataFrame, transactions: DataFrame, k: int = 3) -> DataFrame:
     """Each customer's ``k`` merchant categories with the highest positive net spend.
 

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope.churn import risk, training
+from spendscope.churn import diagnostics, risk, training
 from spendscope.churn.model import ModelStore
 from spendscope.periods import DEFAULT_AS_OF
 from spendscope.plans.churn_training import churn_model_training, default_model_dir
@@ -61,6 +61,21 @@ def churn_rescoring(
     )
 
 
+def churn_feature_drift(
+    spark: SparkSession,
+    source_dir: str,
+    model_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    until: date | None = None,
+) -> DataFrame:
+    """How far each of the model's features has drifted with the change logs: when to retrain."""
+    portfolio = Portfolio(spark, source_dir, as_of)
+    encoder = ensure_model(portfolio, model_dir).load().encoder
+    later = customers_enhanced_incremental(spark, source_dir, as_of=as_of, until=until)
+    baseline, current = encoder.encode(portfolio.customers_enhanced()), encoder.encode(later)
+    return diagnostics.feature_drift(baseline, current, encoder.features)
+
+
 def churn_band_distribution(
     spark: SparkSession, source_dir: str, model_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from spendscope.churn.dataset import SEED, TEST_SHARE, Dataset, with_split
 from spendscope.churn.features import CANDIDATE_FEATURES, LABEL, FeatureEncoder
 from spendscope.churn.model import ModelStore
 from spendscope.execution import checkpoint, fresh_folder
+from spendscope.operators.evaluation import gains_table
 from spendscope.operators.vectors import Scaling
 from spendscope.periods import DEFAULT_AS_OF
 from spendscope.plans import tables
@@ -179,6 +180,15 @@ def churn_early_warning(
     return early_warning.predict_outcomes(_outcomes(spark, source_dir, as_of))
 
 
+def churn_warning_gains(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The share of future churners in each decile of the early warning: how many to contact."""
+    warnings = churn_early_warning(spark, source_dir, as_of)
+    gains = gains_table(warnings, "churn_probability", early_warning.OUTCOME, "split")
+    return gains.withColumnsRenamed({"row_count": "customer_count", "positives": "churned_count"})
+
+
 def _labelled_customers(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
     return features.with_label(Portfolio(spark, source_dir, as_of).customers_enhanced())
 

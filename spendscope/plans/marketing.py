@@ -63,6 +63,15 @@ def high_value_retention_list(
     return marketing.retention_list(customers, contacts, as_of)
 
 
+def cross_sell_candidates(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Engaged, above-median spenders who use a single card, to be offered further ones."""
+    portfolio = Portfolio(spark, source_dir, as_of)
+    customers, transactions = portfolio.customers_enhanced(), portfolio.recent_transactions()
+    return marketing.single_card_customers(customers, transactions)
+
+
 def customer_top_categories(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

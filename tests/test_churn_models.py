@@ -200,3 +200,10 @@ def test_early_warning_is_no_worse_than_recency_alone(spark, large_dir):
     held_out = found.where("split = 'test'").toPandas()
     baseline = pairwise_auc(held_out.recency_days, held_out.will_churn)
     assert pairwise_auc(held_out.churn_probability, held_out.will_churn) >= baseline
+
+
+def test_the_top_decile_of_warnings_is_rich_in_churners(spark, sample_dir):
+    gains = by_key(churn_training.churn_warning_gains(spark, sample_dir).limit(10), "decile")
+    assert {row.split for row in gains.values()} == {"test"}
+    assert gains[1].lift > 1.5 > 0.5 > gains[10].lift
+    assert gains[10].captured_pct == 100

@@ -103,6 +103,12 @@ def test_rescoring_flags_values_that_the_model_has_never_seen(run, sample_dir):
     assert auc_against_the_label(rescored) >= 0.95
 
 
+def test_drift_is_measured_for_every_feature(run):
+    drift = by_key(run(churn_scores.churn_feature_drift), "feature", "psi")
+    assert sorted(drift) == sorted(CANDIDATE_FEATURES)
+    assert drift["recency_days"] > drift["annual_income"] > drift["spend_trend"] == 0
+
+
 def test_a_model_is_trained_only_when_none_is_stored(spark, trained, tmp_path, monkeypatch):
     trained_into = []
     monkeypatch.setattr(

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from spendscope.operators.evaluation import classification_report, roc_auc
+from spendscope.churn.diagnostics import feature_drift
+from spendscope.operators.evaluation import classification_report, gains_table, roc_auc
 from tests.builders import tuples
 from tests.compare import assert_same_rows, by_key, pairwise_auc, rows
 
@@ -46,3 +47,38 @@ def test_undefined_ratios_are_zero(spark):
     outcomes = tuples(spark, "predicted int, label int", [(0, 0)])
     report = by_key(classification_report(outcomes, "predicted", "label"), "row_name")
     assert tuple(report["1"]) == ("1", 0.0, 0.0, 0.0, 0)
+
+
+def test_gains_by_decile(spread_spark):
+    positives = {0, 1, 2, 19}
+    scored = [(n, "a", float(-(n // 4)), int(n in positives)) for n in range(20)]
+    frame = tuples(spread_spark, f"id int, {SCORES}", [*scored, (0, "none", 0.5, 0)])
+    gains = rows(gains_table(frame, "score", "label", "g", key="id"))
+    assert len(gains) == 11
+    assert gains[:3] == [
+        ("a", 1, 0.0, 2, 2, 5.0, 50.0),
+        ("a", 2, 0.0, 2, 1, 2.5, 75.0),
+        ("a", 3, -1.0, 2, 0, 0.0, 75.0),
+    ]
+    assert gains[-2:] == [("a", 10, -4.0, 2, 1, 2.5, 100.0), ("none", 1, 0.5, 1, 0, None, None)]
+
+
+def test_drift_equals_the_index_computed_in_memory(spread_spark):
+    def stability_index(then, now):
+        edges = np.sort(then)[[(len(then) - 1) * k // 10 for k in range(1, 10)]]
+        counts = np.array([np.bincount(edges.searchsorted(x), minlength=10) for x in (then, now)])
+        padded = counts[:, counts.any(0)] + 0.5
+        p, q = padded / padded.sum(1, keepdims=True)
+        return np.sum((q - p) * np.log(q / p))
+
+    chance = np.random.default_rng(9)
+    then = np.column_stack([chance.normal(size=(900, 2)), chance.integers(0, 3, 900), [1] * 900])
+    now = then[:500] + [1, 0, 0, 0]
+    names = ["shifted", "steady", "coded", "constant"]
+    columns = ", ".join(f"{name} double" for name in names)
+    frames = [tuples(spread_spark, columns, table.tolist()) for table in (then, now)]
+    expected = [
+        (name, stability_index(then[:, i], now[:, i]), "stable" if i else "major")
+        for i, name in enumerate(names)
+    ]
+    assert_same_rows(rows(feature_drift(*frames, names)), expected)
