@@ -112,9 +112,7 @@ def fit_random_forest(rows: DataFrame, features: list[str], label: str, seed: in
     return Classifier(RANDOM_FOREST, forest.fit(_examples(rows, features, label)), features)
 
 
-def fit_logistic(
-    rows: DataFrame, features: list[str], label: str, tolerance: float = 1e-6
-) -> Classifier:
+def fit_logistic(rows: DataFrame, features: list[str], label: str) -> Classifier:
     """Logistic regression on features standardized over these rows.
 
     It minimizes the summed log loss plus half the squared weights. Spark averages the loss
@@ -122,7 +120,7 @@ def fit_logistic(
     """
     scaling = Scaling.fit(rows, features)
     regression = LogisticRegression(
-        maxIter=1000, tol=tolerance, regParam=1 / scaling.row_count, standardization=False
+        maxIter=1000, regParam=1 / scaling.row_count, standardization=False
     )
     model = regression.fit(_examples(rows, features, label, scaling))
     return Classifier(LOGISTIC, model, features, scaling)

@@ -7,22 +7,20 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.churn.classifiers import fit_logistic
 from spendscope.churn.features import LABEL
+from spendscope.churn.newton import optimal_weights
 from spendscope.churn.training import label_counts
 from spendscope.execution import broadcast_if_small, checkpoint
 from spendscope.functions.bands import Bands, quantile_bin
 from spendscope.operators.evaluation import roc_auc
 from spendscope.operators.labels import literal_rows, with_every_label
 from spendscope.operators.quantiles import exact_quantiles
+from spendscope.operators.vectors import Scaling
 from spendscope.schemas import DOUBLE, TEXT, struct
 
 # The label is a threshold on this feature.
 LEAKING_FEATURE = "recency_days"
 
-# The weights of correlated features settle long after the loss has stopped moving visibly.
-_CONVERGED = 1e-12
-
 # The customary reading of a population stability index.
 DRIFT_LEVELS = Bands({"moderate": 0.1, "major": 0.25}, includes_floor=True, otherwise="stable")
 DRIFT_BINS = 10
@@ -48,8 +46,9 @@ def logistic_weights(rows: DataFrame, features: list[str]) -> DataFrame:
     customers, churned = label_counts(rows, LABEL)
     weights = {}
     if 0 < churned < customers:
-        model = fit_logistic(rows, features, LABEL, _CONVERGED).model
-        weights = dict(zip(features, model.coefficients.toArray()), intercept=model.intercept)
+        standardized = rows.select(LABEL, *Scaling.fit(rows, features).columns())
+        intercept, *fitted = optimal_weights(standardized).tolist()
+        weights = dict(zip(features, fitted), intercept=intercept)
     return literal_rows(
         rows.sparkSession,
         [

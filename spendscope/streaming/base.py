@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from typing import ClassVar
 
@@ -40,16 +41,24 @@ class StreamJob(ABC):
         """The Parquet files that land in a folder, as a stream with the source's schema."""
         return read_arrivals(self.spark, landing_dir, self.source, files_per_batch)
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``1 minute``, or else until the stream is drained."""
+    def start(
+        self, arrivals: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch at an interval such as ``1 minute``, or else until the stream is drained.
+
+        ``partitions`` takes the place of ``spark.sql.shuffle.partitions`` for this query. Unlike
+        a batch job, a stream with state pays for every partition in every batch, however empty,
+        and keeps the number that it first started with.
+        """
         self._pin_as_of()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arrivals).option("checkpointLocation", self.checkpoint_dir)
-        return writer.trigger(**trigger).start()
+        with _shuffle_partitions(arrivals.sparkSession, partitions):
+            return writer.trigger(**trigger).start()
 
-    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+    def catch_up(self, arrivals: DataFrame, partitions: int | None = None) -> DataFrame:
         """Take in everything that has arrived so far and return the :meth:`result`."""
-        self.start(arrivals).awaitTermination()
+        self.start(arrivals, partitions=partitions).awaitTermination()
         return self.result()
 
     @abstractmethod
@@ -112,3 +121,15 @@ def once_per_batch(
             store(batch, batch_id=batch_id)
 
     return guarded
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the setting just long enough for a starting query to take its copy."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(partitions or before))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -32,6 +32,7 @@ def follow_stream(
     as_of: date = DEFAULT_AS_OF,
     every: str | None = None,
     files_per_batch: int | None = None,
+    partitions: int | None = None,
     source_dir: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
@@ -53,5 +54,5 @@ def follow_stream(
         fixed["transactions"] = read_table(spark, source_dir, CARD_TRANSACTIONS)
 
     job = job_type(spark, output_dir, as_of=as_of, **fixed)
-    job.start(job.arrivals(landing_dir, files_per_batch), every).awaitTermination()
+    job.start(job.arrivals(landing_dir, files_per_batch), every, partitions).awaitTermination()
     return job.result()

@@ -8,6 +8,7 @@ from spendscope.churn.classifiers import CANDIDATES, Classifier, fit_candidate
 from spendscope.churn.dataset import Dataset
 from spendscope.churn.features import CANDIDATE_FEATURES, with_label
 from spendscope.churn.model import ModelStore
+from spendscope.churn.newton import optimal_weights
 from spendscope.errors import ModelNotTrainedError, TrainingDataError
 from spendscope.execution import checkpoint
 from spendscope.plans import churn_training
@@ -84,6 +85,16 @@ def test_feature_weights_reach_the_optimum(spark, request, source):
     assert found["spend_trend"].weight == 0
 
 
+def test_optimal_weights_leave_no_gradient_despite_an_outlier(spark):
+    chance = np.random.default_rng(4)
+    features = np.vstack([chance.normal(size=(600, 2)), [[4000, 4001]]])
+    labels = np.append(features[:-1, 0] > 0, 0).astype(int)
+    examples = tuples(spark, "y int, a double, b double", zip(labels, *features.T)).repartition(4)
+    intercept, *weights = optimal_weights(checkpoint(examples))
+    errors = (1 + np.tanh((features @ weights + intercept) / 2)) / 2 - labels
+    assert [errors.sum(), *(errors @ features + weights)] == pytest.approx([0, 0, 0], abs=1e-4)
+
+
 def test_boosting_goes_on_while_rows_are_misclassified(spark, dataset, monkeypatch):
     monkeypatch.setattr(classifiers, "TRIAL_BOOSTED_TREES", 2)
     monkeypatch.setattr(classifiers, "MAX_BOOSTED_TREES", 4)

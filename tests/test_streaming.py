@@ -120,3 +120,11 @@ def test_a_stream_does_not_resume_under_another_date(spark, tmp_path):
     feed.run()
     with pytest.raises(ConfigurationError, match="as of 2024-11-15"):
         Feed(spark, "transactions_processed", tmp_path, as_of=days_ago(-1)).run()
+
+
+def test_state_partitions_are_chosen_without_changing_the_session(spark, tmp_path):
+    feed = Feed(spark, "activity_spells", tmp_path, partitions=2)
+    feed.deliver([transaction()])
+    feed.run()
+    assert len(list((tmp_path / "output" / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
