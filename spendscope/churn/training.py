@@ -15,7 +15,7 @@ from spendscope.churn.dataset import FOLDS, Dataset
 from spendscope.churn.model import ChurnModel
 from spendscope.errors import TrainingDataError
 from spendscope.execution import checkpoint, map_concurrently, run_concurrently
-from spendscope.functions.numbers import or_zero, total
+from spendscope.functions.numbers import total
 from spendscope.operators.evaluation import classification_report, roc_auc
 from spendscope.operators.labels import literal_rows, union_all
 from spendscope.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, struct
@@ -31,6 +31,7 @@ _LEADERBOARD = struct(
     cv_std=DOUBLE,
     is_best=BOOLEAN,
 )
+_FOLDS = struct(model=TEXT, fold=INT, validation_rows=BIGINT, validation_churned=BIGINT, auc=DOUBLE)
 _REPORTS = struct(
     model=TEXT, row_name=TEXT, precision=DOUBLE, recall=DOUBLE, f1=DOUBLE, support=BIGINT
 )
@@ -93,30 +94,21 @@ def hold_out_metrics(classifiers: Sequence[Classifier], data: Dataset) -> dict[s
 def cross_validate(data: Dataset, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
     """Each candidate's AUC on each fold after a fit on the other folds, with mean and deviation.
 
-    The fits run side by side. A fold that lacks a label has no AUC.
+    The fits run side by side. A fold has no AUC if it lacks a label or holds all training rows.
     """
     spark = data.rows.sparkSession
-    trials = [{"model": name, "fold": fold} for name, fold in product(candidates, range(FOLDS))]
-
-    def run(trial: dict[str, Any]) -> DataFrame:
-        classifier = fit_candidate(trial["model"], data, without_fold=trial["fold"])
-        return checkpoint(_predict_unseen(classifier, data, trial["fold"]))
-
-    predictions = union_all(map_concurrently(spark, run, trials))
-    areas = roc_auc(predictions, "churn_probability", data.label, ["model", "fold"])
+    sizes = data.fitting_rows().groupBy("fold").agg(F.count("*"), total(data.label)).collect()
+    counts = {fold: (rows, churned) for fold, rows, churned in sizes}
+    measurable = [fold for fold, rows, churned in sizes if 0 < churned < rows and len(sizes) > 1]
+    areas = _fold_areas(data, list(product(candidates, measurable)))
+
+    folds = []
+    for name, fold in product(candidates, range(FOLDS)):
+        cells = (name, fold, *counts.get(fold, (0, 0)), areas.get((name, fold)))
+        folds.append(dict(zip(_FOLDS.fieldNames(), cells)))
     same_model = Window.partitionBy("model")
-    return (
-        literal_rows(spark, trials, struct(model=TEXT, fold=INT))
-        .join(areas, ["model", "fold"], "left")
-        .select(
-            "model",
-            "fold",
-            or_zero(F.col("positives") + F.col("negatives")).alias("validation_rows"),
-            or_zero("positives").alias("validation_churned"),
-            "auc",
-            F.avg("auc").over(same_model).alias("cv_mean"),
-            F.stddev_pop("auc").over(same_model).alias("cv_std"),
-        )
+    return literal_rows(spark, folds, _FOLDS).withColumns(
+        {"cv_mean": F.avg("auc").over(same_model), "cv_std": F.stddev_pop("auc").over(same_model)}
     )
 
 
@@ -135,6 +127,20 @@ def hold_out_reports(spark: SparkSession, model: ChurnModel) -> DataFrame:
     return literal_rows(spark, rows, _REPORTS)
 
 
+def _fold_areas(data: Dataset, trials: list[tuple[str, int]]) -> dict[tuple[str, int], float]:
+    """The AUC of each pair of candidate and fold."""
+    if not trials:
+        return {}
+
+    def run(trial: tuple[str, int]) -> DataFrame:
+        name, fold = trial
+        return checkpoint(_predict_unseen(fit_candidate(name, data, fold), data, fold))
+
+    predictions = union_all(map_concurrently(data.rows.sparkSession, run, trials))
+    areas = roc_auc(predictions, "churn_probability", data.label, ["model", "fold"])
+    return {(row.model, row.fold): row.auc for row in areas.collect()}
+
+
 def _predict_unseen(classifier: Classifier, data: Dataset, fold: int | None = None) -> DataFrame:
     return classifier.predict(data.held_out_rows(fold)).select(
         F.lit(classifier.name).alias("model"), "fold", data.label, "churn_probability", "predicted"

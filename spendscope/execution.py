@@ -18,8 +18,9 @@ from spendscope.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Lookup tables here have a few narrow columns, so this many rows take about 100 MB at most.
+# Lookup tables here have only a few columns, so these keep a broadcast to about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 32 * 2**20
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -62,8 +63,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Count a narrow frame and tell whether every executor can hold a copy."""
-    return frame.count() <= MAX_BROADCAST_ROWS
+    """Measure a narrow frame and tell whether every executor can hold a copy."""
+    lengths = [F.sum(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
+    rows, *text_bytes = frame.agg(F.count("*"), *lengths).first()
+    return rows <= MAX_BROADCAST_ROWS and sum(filter(None, text_bytes)) <= MAX_BROADCAST_TEXT_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -36,6 +36,9 @@ def advance_customers(
     Spend statistics are recomputed only for customers whose counted transactions have changed,
     and carried over for the rest. Rates, recency, utilization and tenure move for everyone.
 
+    If the changed transactions or customers are too many to broadcast, picking them out would
+    shuffle more rows than it saves, and everyone's statistics are recomputed instead.
+
     Args:
         stored: the enhanced customers at ``stored_as_of``.
         customers: the customers who are active now.
@@ -46,23 +49,26 @@ def advance_customers(
         raise ValueError(f"Cannot move the customers back from {stored_as_of} to {as_of}")
     year = trailing_year(as_of)
     logged = KeySet(transaction_log, "transaction_id")
-    counted_before = approved_transactions(transactions, trailing_year(stored_as_of))
-    days_gained = Period(stored_as_of + timedelta(days=1), as_of)
-
-    new_owners = transaction_log
-    former_owners = logged.keep(counted_before.select("transaction_id", "customer_id"))
-    gaining_rows = approved_transactions(transactions, days_gained)
-    losing_rows = stored.where(F.col("first_transaction") < year.first)
-    newly_active = customers.join(stored, "customer_id", "left_anti")
-    affected = [new_owners, former_owners, gaining_rows, losing_rows, newly_active]
-    stale = KeySet(union_all(rows.select("customer_id") for rows in affected), "customer_id")
 
     def counted(rows: DataFrame) -> DataFrame:
         return approved_transactions(rows, year).select(*_READ_COLUMNS)
 
-    unchanged = logged.drop(stale.keep(counted(transactions)))
+    def affected_customers() -> KeySet:
+        counted_before = approved_transactions(transactions, trailing_year(stored_as_of))
+        days_gained = Period(stored_as_of + timedelta(days=1), as_of)
+        former_owners = logged.keep(counted_before)
+        gaining_rows = approved_transactions(transactions, days_gained)
+        losing_rows = stored.where(F.col("first_transaction") < year.first)
+        newly_active = customers.join(stored, "customer_id", "left_anti")
+        causes = [transaction_log, former_owners, gaining_rows, losing_rows, newly_active]
+        return KeySet(union_all(rows.select("customer_id") for rows in causes), "customer_id")
+
     changed = counted(current_rows(transaction_log, "transaction_id"))
-    recomputed = spend_statistics(unchanged.unionByName(changed))
-    spenders = stored.where(F.col("last_transaction").isNotNull())
-    carried = stale.drop(spenders.select("customer_id", *SPEND_STATISTICS))
-    return enhance_customers(customers, recomputed.unionByName(carried), as_of)
+    current = logged.drop(counted(transactions)).unionByName(changed)
+    if logged.is_small and (affected := affected_customers()).is_small:
+        spenders = stored.where(F.col("last_transaction").isNotNull())
+        carried = affected.drop(spenders.select("customer_id", *SPEND_STATISTICS))
+        statistics = spend_statistics(affected.keep(current)).unionByName(carried)
+    else:
+        statistics = spend_statistics(current)
+    return enhance_customers(customers, statistics, as_of)

@@ -160,8 +160,9 @@ def rfm_clusters(customers: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
     if scaling.row_count == 0:
         return scaled.withColumn("cluster", F.lit(0))
     vectors = scaled.withColumn("features", as_vector(list(axes)))
-    model = KMeans(k=k, seed=seed, predictionCol="cluster", maxIter=100, tol=0.01).fit(vectors)
-    return model.transform(vectors).drop("features")
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=k, seed=seed, predictionCol="cluster", maxIter=100, tol=0.01, solver="row")
+    return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def _scores(recency_bin: Column, frequency_bin: Column, spend_bin: Column) -> dict[str, Column]:

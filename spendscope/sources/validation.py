@@ -14,7 +14,8 @@ _ALSO_ACCEPTED = {
     "integer": {"byte", "short", "boolean"},
     "double": {"float"},
     "string": {"varchar", "char"},
-    "date": {"timestamp_ntz"},
+    "date": {"timestamp_ntz", "timestamp"},
+    "timestamp_ntz": {"timestamp"},
 }
 
 
@@ -22,6 +23,7 @@ def conform(frame: DataFrame, table: Table) -> DataFrame:
     """The table's declared columns, in order and with their declared types.
 
     Other columns are dropped. NaN becomes null, because Spark orders it above every number.
+    Timestamps that carry a zone are taken at their local time in the session's.
 
     Raises:
         SchemaError: naming every column that is missing or has an unusable type.

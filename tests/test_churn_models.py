@@ -139,6 +139,17 @@ def test_cross_validation_with_too_few_churned_customers(spark, tmp_path):
     assert sorted(rows(has_auc)) == sorted(expected)
 
 
+def test_two_customers_are_enough_to_store_a_model_without_measures(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        card_transactions=[transaction(1, age=70), transaction(2, age=3)],
+        customer_master=[customer(1), customer(2)],
+    )
+    board = churn_training.churn_model_training(spark, folder, str(tmp_path / "model"))
+    expected = [(None, None, name == "boosted_trees") for name in CANDIDATES]
+    assert rows(board, "auc_score", "cv_mean", "is_best") == expected
+
+
 def test_training_keeps_the_earliest_of_the_best_models(trained, dataset):
     board = by_key(trained.leaderboard, "model")
     assert list(board) == CANDIDATES

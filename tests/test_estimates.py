@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.operators import sketches
+from spendscope.operators import rfm, sketches
 from spendscope.plans import segmentation, spending, sql
 from spendscope.plans.portfolio import Portfolio
 from spendscope.schemas import CARD_TRANSACTIONS
 from tests.builders import customer, frame, transaction, write_sources
-from tests.compare import assert_same_rows, rows, run_sql, stated_result
+from tests.compare import assert_same_rows, rows, run_sql, stated_result, values
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -89,7 +89,7 @@ def test_approximate_scores_cut_near_the_true_quintiles(spark, source_dir):
 def test_clusters_are_tight_and_settled(spark, large_dir):
     found = segmentation.rfm_clusters(spark, large_dir).toPandas().sort_values("customer_id")
     customers = stated_result("customers_enhanced", large_dir).df().dropna(subset="recency_days")
-    measures = customers.sort_values("customer_id")[segmentation.rfm.MEASURES].astype(float)
+    measures = customers.sort_values("customer_id")[rfm.MEASURES].astype(float)
     logarithms = np.log1p(measures.clip(lower=0).to_numpy())
     points = found[["recency_z", "frequency_z", "monetary_z"]].to_numpy()
     assert points == pytest.approx((logarithms - logarithms.mean(0)) / logarithms.std(0))
@@ -102,6 +102,17 @@ def test_clusters_are_tight_and_settled(spark, large_dir):
     assert ((points - means[cluster]) ** 2).sum() <= (points**2).sum() / 2
 
 
+def test_fewer_distinct_customers_than_clusters(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        card_transactions=[transaction(n, age=n % 3) for n in range(6)],
+        customer_master=map(customer, range(6)),
+    )
+    clusters = values(segmentation.rfm_clusters(spark, folder).orderBy("customer_id"), "cluster")
+    assert clusters[:3] == clusters[3:]
+    assert sorted(clusters[:3]) == [0, 1, 2]
+
+
 def test_clusters_of_identical_or_no_customers(spark, tmp_path, empty_dir):
     folder = write_sources(
         tmp_path,

@@ -51,6 +51,11 @@ def test_only_small_frames_are_broadcast(spread_spark, monkeypatch):
     assert "Broadcast" not in join_plan(11)
 
 
+def test_a_few_rows_of_long_text_are_not_small(spark):
+    assert execution.fits_broadcast(spark.range(40).selectExpr("repeat('x', 1024) AS text"))
+    assert not execution.fits_broadcast(spark.range(40).selectExpr("repeat('x', 1048576) AS text"))
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert execution.map_concurrently(spark, lambda n: spark.range(n).count(), [3, 1]) == [3, 1]
     with pytest.raises(ZeroDivisionError):
