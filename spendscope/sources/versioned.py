@@ -31,7 +31,8 @@ class VersionLog:
     """Numbered JSON documents in the folder ``path/name``."""
 
     def __init__(self, spark: SparkSession, path: str, name: str = "_versions"):
-        self._folder = Folder(spark, posixpath.join(path, name))
+        self.path = posixpath.join(path, name)
+        self._folder = Folder(spark, self.path)
 
     def latest(self) -> tuple[int, Document]:
         """The current version's number and document; 0 and nothing before the first."""
@@ -47,7 +48,7 @@ class VersionLog:
     def commit(self, number: int, document: Document) -> None:
         """Publish a version, unless another job has taken its number."""
         if not self._folder.create_text(f"{number:012d}.json", json.dumps(document, indent=1)):
-            raise ConcurrentWriteError(f"Version {number} already exists in {self._folder.path}")
+            raise ConcurrentWriteError(f"Version {number} already exists in {self.path}")
 
 
 class VersionedTable:

@@ -11,12 +11,12 @@ from spendscope.sources.versioned import VersionLog
 
 
 @contextmanager
-def stopping_before_version(number: int) -> Iterator[None]:
+def stopping_before_version(number: int, path: str = "") -> Iterator[None]:
     """Expect the block to stop with a version's files written but not yet committed."""
     commit = VersionLog.commit
 
     def stop_or_commit(log, version, document):
-        if version == number:
+        if version == number and log.path.startswith(path):
             raise RuntimeError("stopped by the test")
         commit(log, version, document)
 
