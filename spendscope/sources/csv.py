@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.errors import MissingTableError, SchemaError
 from spendscope.schemas import Table
-from spendscope.sources.files import Folder
+from spendscope.sources.files import Folder, replaceable_path
 
 _DIALECT = {
     "header": True,
@@ -40,7 +40,7 @@ def write_csv(frame: DataFrame, output_dir: str, table: Table) -> None:
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .csv(posixpath.join(output_dir, table.name))
+        .csv(replaceable_path(frame.sparkSession, output_dir, table.name))
     )
 
 

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from spendscope.errors import ConfigurationError
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
@@ -22,6 +24,10 @@ class Folder:
         """Whether the folder, or the named entry in it, exists."""
         return self._files.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        """Whether a plain file stands where the folder should be."""
+        return self._files.isFile(self._entry(""))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -65,3 +71,16 @@ class Folder:
         literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         glob = self._hadoop_path(posixpath.join(literal_path, pattern))
         return self._files.globStatus(glob) or []
+
+
+def replaceable_path(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The path of a table that is about to be written in place of earlier output.
+
+    Raises:
+        ConfigurationError: if something other than a table, finished or not, is in the way.
+    """
+    folder = Folder(spark, posixpath.join(output_dir, name))
+    holds_a_table = folder.last_name("{_SUCCESS,_temporary,part-*,*=*}")
+    if folder.is_file() or (folder.last_name("*") and not holds_a_table):
+        raise ConfigurationError(f"Will not replace {folder.path}, which does not hold a table")
+    return folder.path

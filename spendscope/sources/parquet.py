@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.errors import MissingTableError
 from spendscope.schemas import Table
+from spendscope.sources.files import replaceable_path
 from spendscope.sources.validation import conform
 
 
@@ -41,6 +42,6 @@ def read_arrivals(
 
 def write_table(frame: DataFrame, output_dir: str, name: str, *partition_by: str) -> DataFrame:
     """Write a frame to ``output_dir/name`` in place of earlier output; return the stored rows."""
-    path = posixpath.join(output_dir, name)
+    path = replaceable_path(frame.sparkSession, output_dir, name)
     frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)

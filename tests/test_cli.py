@@ -1,9 +1,11 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from spendscope import cli
 from spendscope.plans import sql
+from spendscope.plans.catalog import all_plans
 from tests.compare import assert_matches_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -16,6 +18,11 @@ def test_every_command_is_listed_with_its_purpose():
     assert {"portfolio_refresh", "rfm_summary"} <= set(cli.COMMANDS) & set(sql.names())
 
 
+def test_every_plan_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert [name for name in all_plans() if f"`{name}`" not in catalogue] == []
+
+
 def test_options_follow_the_plans_parameters():
     arguments = "churn_model_training --source-dir in --seed 7 --exclude recency_days".split()
     options = vars(cli.build_parser().parse_args(arguments))

@@ -6,7 +6,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from spendscope import schemas
-from spendscope.errors import MissingTableError, SchemaError
+from spendscope.errors import ConfigurationError, MissingTableError, SchemaError
 from spendscope.operators.labels import literal_rows
 from spendscope.sources.csv import is_written, read_csv, write_csv
 from tests.builders import frame
@@ -64,6 +64,15 @@ def test_writing_replaces_earlier_output(spark, tmp_path):
     assert rows(read_csv(spark, str(tmp_path), NOTES)) == []
 
 
+@pytest.mark.parametrize("foreign", ["notes", "notes/minutes.txt"])
+def test_writing_spares_what_is_not_a_table(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("keep me")
+    with pytest.raises(ConfigurationError, match="does not hold a table"):
+        write_notes(spark, tmp_path, ["a"])
+    assert (tmp_path / foreign).read_text() == "keep me"
+
+
 def test_missing_and_unfinished_folders_are_named(spark, tmp_path):
     with pytest.raises(MissingTableError, match="notes"):
         read_csv(spark, str(tmp_path), NOTES)
