@@ -32,17 +32,19 @@ def campaign_totals(contacts: DataFrame) -> DataFrame:
     is taken once: from the lowest customer id that has one, and then the lowest cost. That choice
     is the same whatever order the rows arrive in.
     """
+    tallies = contacts.dropna(subset=CAMPAIGN_KEYS).withColumn(
+        "identified", F.isnotnull("customer_id").cast("int")
+    )
+    # A stream allows only one aggregation.
+    if not contacts.isStreaming:
+        tallies = _merge_equal_costs(tallies)
     priced = F.when(F.col("campaign_cost").isNotNull(), F.struct("customer_id", "campaign_cost"))
-    return (
-        contacts.dropna(subset=CAMPAIGN_KEYS)
-        .groupBy(*CAMPAIGN_KEYS)
-        .agg(
-            F.count("customer_id").alias("total_customers"),
-            total("response_flag").alias("responses"),
-            total("conversion_flag").alias("conversions"),
-            F.min(priced)["campaign_cost"].alias("campaign_cost"),
-            money_total("revenue_generated").alias("revenue"),
-        )
+    return tallies.groupBy(*CAMPAIGN_KEYS).agg(
+        total("identified").alias("total_customers"),
+        total("response_flag").alias("responses"),
+        total("conversion_flag").alias("conversions"),
+        F.min(priced)["campaign_cost"].alias("campaign_cost"),
+        money_total("revenue_generated").alias("revenue"),
     )
 
 
@@ -75,5 +77,17 @@ def top_campaigns(summary: DataFrame, k: int = 10) -> DataFrame:
     return top_rows(summary.select(*CAMPAIGN_KEYS, *RATES), order, k, "roi_rank")
 
 
+def _merge_equal_costs(tallies: DataFrame) -> DataFrame:
+    """Add up a campaign's contacts that state the same cost, under their lowest customer id.
+
+    Taking the minimum of a struct makes Spark sort its input. This step needs only a hash table,
+    and leaves a row or two per campaign to be sorted.
+    """
+    summed = ["identified", "response_flag", "conversion_flag", "revenue_generated"]
+    return tallies.groupBy(*CAMPAIGN_KEYS, "campaign_cost", F.isnull("customer_id")).agg(
+        F.min("customer_id").alias("customer_id"), *(F.sum(name).alias(name) for name in summed)
+    )
+
+
 def _mean_rates() -> list[Column]:
     return [F.avg(rate).alias(f"avg_{rate}") for rate in RATES]

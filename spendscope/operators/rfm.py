@@ -5,7 +5,6 @@ The exact functions sort every column they are given, so pass them only the colu
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -100,9 +99,8 @@ def with_approximate_scores(
 
 def rfm_category(code: str, categories: Mapping[str, str] = CATEGORY_CODES) -> Column:
     """The marketing category of an RFM code; the first category that lists it wins."""
-    names = {each: name for name, codes in reversed(categories.items()) for each in codes.split()}
-    lookup = F.from_json(F.lit(json.dumps(names)), "map<string,string>")
-    return F.coalesce(F.try_element_at(lookup, code), F.lit(OTHER_CATEGORY))
+    listed = [F.when(F.col(code).isin(codes.split()), name) for name, codes in categories.items()]
+    return F.coalesce(*listed, F.lit(OTHER_CATEGORY))
 
 
 def rfm_segments(customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

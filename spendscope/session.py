@@ -17,7 +17,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Checkpoint files are removed once no DataFrame uses them.
+    # Checkpoint files are compressed, and removed once no DataFrame uses them.
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs repeat many small queries; with the default of 100 entries each is compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
