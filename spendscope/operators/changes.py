@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.operators.key_sets import KeySet
@@ -33,18 +34,17 @@ def latest_postings(transactions: DataFrame) -> DataFrame:
     """Keep each transaction's last recorded posting, with the number of its ``postings``.
 
     Postings recorded at the same moment are decided by their other columns, so row order plays
-    no part. Rows without an id cannot be matched to anything; all stay, and none is shuffled.
+    no part. Rows without an id cannot be matched to anything, and all stay.
     """
     key, recorded = "transaction_id", "created_timestamp"
     others = [column for column in transactions.columns if column not in (key, recorded)]
-    identified = (
-        transactions.where(F.col(key).isNotNull())
-        .groupBy(key)
+    alone, contested = _set_apart_repeats(transactions, key)
+    winners = (
+        contested.groupBy(key)
         .agg(F.max(F.struct(recorded, *others)).alias("latest"), F.count("*").alias("postings"))
         .select(key, "latest.*", "postings")
     )
-    anonymous = transactions.where(F.col(key).isNull())
-    return anonymous.withColumn("postings", F.lit(1).cast("bigint")).unionByName(identified)
+    return alone.withColumn("postings", F.lit(1).cast("bigint")).unionByName(winners)
 
 
 def apply_updates(table: DataFrame, log: DataFrame, key: str) -> DataFrame:
@@ -61,9 +61,42 @@ def current_rows(log: DataFrame, key: str) -> DataFrame:
     return latest_per_key(log, [key], "update_id").where(~is_deletion())
 
 
-def log_extent(log: DataFrame) -> str:
-    """Text that identifies a change log, which only ever grows, by its length and its ends."""
-    return _describe(*_measure(log))
+def daily_versions(table: DataFrame, log: DataFrame, key: str) -> DataFrame:
+    """Every state in which a key ended a day, valid from ``valid_from`` until before ``valid_to``.
+
+    The table, which has one row per key, gives the first versions; their ``valid_from`` is null.
+    So is the ``valid_to`` of those that still hold, and they equal :func:`apply_updates`. At the
+    end of a day the highest log position so far decides, and a deleted key has no version.
+    """
+    dated = log.withColumn("valid_from", F.to_date("updated_at"))
+    by_day = Window.partitionBy(key).orderBy("valid_from")
+    return (
+        latest_per_key(dated, [key, "valid_from"], "update_id")
+        .unionByName(table, allowMissingColumns=True)
+        .withColumn("newest_so_far", F.max("update_id").over(by_day))
+        .where(F.col("update_id").eqNullSafe(F.col("newest_so_far")))
+        .withColumn("valid_to", F.lead("valid_from").over(by_day))
+        .where(~is_deletion())
+        .select(*table.columns, "valid_from", "valid_to")
+    )
+
+
+class LogExtent(NamedTuple):
+    """What identifies a stretch of a change log: its length, its ends and the positions between."""
+
+    entries: int
+    first: int | None
+    last: int | None
+    checksum: int | None
+
+    def __str__(self) -> str:
+        return f"{self.entries} entries from {self.first} to {self.last} ({self.checksum})"
+
+
+def log_extent(log: DataFrame) -> LogExtent:
+    position = F.col("update_id")
+    measures = log.agg(F.count("*"), F.min(position), F.max(position), F.sum(F.hash(position)))
+    return LogExtent(*measures.first())
 
 
 def log_batches(log: DataFrame, count: int) -> dict[str, DataFrame]:
@@ -71,20 +104,26 @@ def log_batches(log: DataFrame, count: int) -> dict[str, DataFrame]:
 
     The batches' names stay the same for as long as the log does.
     """
-    entries, first, last = _measure(log)
-    if not entries:
+    whole = log_extent(log)
+    if not whole.entries:
         return {}
-    cuts = sorted({first + (last + 1 - first) * part // count for part in range(count + 1)})
-    whole = _describe(entries, first, last)
+    span = whole.last + 1 - whole.first
+    cuts = sorted({whole.first + span * part // count for part in range(count + 1)})
     return {
         f"{start}-{stop - 1} of {whole}": log.where(F.col("update_id").between(start, stop - 1))
         for start, stop in pairwise(cuts)
     }
 
 
-def _measure(log: DataFrame) -> Row:
-    return log.agg(F.count("*"), F.min("update_id"), F.max("update_id")).first()
+def _set_apart_repeats(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely share their key with no other, and the rest.
 
-
-def _describe(entries: int, first: int | None, last: int | None) -> str:
-    return f"{entries} entries from {first} to {last}"
+    Repeats are rare, so they are looked for among hashes of the keys, and the bulk of the wide
+    rows is never shuffled. If they are too many to broadcast, only null keys are set apart.
+    """
+    has_key = F.col(key).isNotNull()
+    hashed = frame.withColumn("_hash", F.when(has_key, F.xxhash64(key)))
+    repeated = KeySet(hashed.groupBy("_hash").count().where(F.col("count") > 1), "_hash")
+    if repeated.is_small:
+        return repeated.drop(hashed).drop("_hash"), repeated.keep(hashed).drop("_hash")
+    return frame.where(~has_key), frame.where(has_key)

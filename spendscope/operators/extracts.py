@@ -10,6 +10,7 @@ from spendscope.functions.text import is_exactly
 from spendscope.periods import ALL_TIME, Period, since_months_before
 
 APPROVED = "APPROVED"
+DECLINED = "DECLINED"
 ACTIVE = "ACTIVE"
 
 CAMPAIGN_MONTHS = 12

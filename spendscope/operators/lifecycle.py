@@ -1,18 +1,17 @@
-"""Customers over time: cohorts, month-end snapshots and moves between inactivity tiers."""
+"""Customers over time: churn, cohorts, sources of growth and moves between inactivity tiers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.dates import days_before, month_label, month_start, months_apart
-from spendscope.functions.numbers import money_total, or_zero, percent, percent_of_total
-from spendscope.operators.customers import credit_utilization, with_activity_rates
+from spendscope.functions.numbers import as_money_total, money_total, percent, percent_of_total
 from spendscope.operators.management import INACTIVITY_TIERS
-from spendscope.periods import Period, trailing_year
+from spendscope.periods import add_months
 
 # A customer has churned once more than this many days have passed without a transaction.
 CHURN_DAYS = 60
@@ -51,60 +50,43 @@ def cohort_activity(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def customer_snapshots(
-    customers: DataFrame, transactions: DataFrame, snapshot_dates: Sequence[date]
+def spend_bridge(
+    customers: DataFrame, transactions: DataFrame, as_of: date, months: int = 12
 ) -> DataFrame:
-    """Trailing-year metrics and the churn label of each customer at each of several dates.
+    """Explain each segment's growth over the previous period by who came, grew, shrank or left.
 
-    No transaction is copied for the dates that it counts for. Each date has its own conditional
-    aggregates in one row per customer, and only that row is spread out over the dates.
+    The two periods are the ``months`` up to the as-of date and the same number before them.
+    A customer who is absent from the earlier one has ``returned`` if they transacted before it,
+    and is otherwise ``new``. A segment's ``growth_points`` add up to its growth in percent.
+    Pass closed accounts too, or the segments will seem to have lost little.
     """
-    years = {f"year_{i}": trailing_year(end) for i, end in enumerate(sorted(set(snapshot_dates)))}
-    observed = Period(trailing_year(min(snapshot_dates)).first, max(snapshot_dates))
-    flagged = transactions.where(observed.covers("transaction_date")).withColumns(
-        {name: year.covers("transaction_date") for name, year in years.items()}
+    day, amount = F.col("transaction_date"), F.col("transaction_amount")
+    is_now, is_older = day > add_months(as_of, -months), day <= add_months(as_of, -2 * months)
+    is_before = ~is_now & ~is_older
+    before, now = money_total(F.when(is_before, amount)), money_total(F.when(is_now, amount))
+    direction = F.when(now > before, "grown").when(now < before, "shrunk").otherwise("unchanged")
+    movement = (
+        F.when(F.bool_or(is_before) & F.bool_or(is_now), direction)
+        .when(F.bool_or(is_before), "lost")
+        .when(F.bool_or(is_now) & F.bool_or(is_older), "returned")
+        .when(F.bool_or(is_now), "new")
     )
-
-    def totals_in(name: str) -> Column:
-        amount = F.when(F.col(name), F.col("transaction_amount"))
-        day = F.when(F.col(name), F.col("transaction_date"))
-        totals = F.struct(
-            money_total(amount).alias("total_spend"),
-            F.count(amount).alias("transaction_count"),
-            F.min(day).alias("first_transaction"),
-            F.max(day).alias("last_transaction"),
-        )
-        return F.when(F.max(day).isNotNull(), totals)
-
-    totals = flagged.groupBy("customer_id").agg(F.array(*map(totals_in, years)).alias("totals"))
-    categories = (
-        flagged.where(F.isnotnull("merchant_category"))
-        .groupBy("customer_id", "merchant_category")
-        .agg(*(F.bool_or(name).alias(name) for name in years))
+    change = as_money_total(F.col("spend_now") - F.col("spend_before"))
+    segment_before = F.sum("spend_before").over(Window.partitionBy("customer_segment"))
+    return (
+        transactions.where(day <= as_of)
         .groupBy("customer_id")
-        .agg(F.array(*map(F.count_if, years)).alias("categories"))
-    )
-    every_date = F.lit([year.last for year in years.values()])
-    joined_on, position = F.col("customer_since_date"), F.col("position")
-    category_count = F.when(F.isnotnull("totals"), or_zero(F.get("categories", position)))
-    statistics = (
-        customers.join(totals, "customer_id", "left")
-        .join(categories, "customer_id", "left")
-        .select("*", F.posexplode(every_date).alias("position", "snapshot_date"))
-        .where(joined_on.isNull() | (joined_on <= F.col("snapshot_date")))
-        .withColumn("totals", F.get("totals", position))
-        .select("*", "totals.*", category_count.alias("unique_categories"))
-    )
-    return with_activity_rates(statistics, F.col("snapshot_date")).select(
-        "snapshot_date",
-        "customer_id",
-        "total_spend",
-        "transaction_count",
-        "unique_categories",
-        "recency_days",
-        "avg_monthly_spend",
-        credit_utilization().alias("credit_utilization"),
-        is_churned().alias("is_churned"),
+        .agg(movement.alias("movement"), before.alias("before"), now.alias("now"))
+        .dropna(subset="movement")
+        .join(customers.select("customer_id", "customer_segment"), "customer_id")
+        .groupBy("customer_segment", "movement")
+        .agg(
+            F.count("*").alias("customer_count"),
+            money_total("before").alias("spend_before"),
+            money_total("now").alias("spend_now"),
+        )
+        .withColumns({"spend_change": change, "growth_points": percent(change, segment_before)})
+        .orderBy("customer_segment", "movement")
     )
 
 

@@ -52,6 +52,31 @@ def response_by_category(contacts: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def coverage_by(customers: DataFrame, contacts: DataFrame, dimension: str) -> DataFrame:
+    """How much marketing each named group of enhanced customers gets, against what it spends.
+
+    ``attention_gap`` is the group's share of spend less its share of contacts, in percentage
+    points. The most neglected group comes first.
+    """
+    per_customer = contacts.groupBy("customer_id").agg(
+        F.count("*").alias("contacts"), F.sum("conversion_flag").alias("conversions")
+    )
+    return (
+        customers.where(has_text(dimension))
+        .join(per_customer, "customer_id", "left")
+        .groupBy(dimension)
+        .agg(
+            F.count("*").alias("customer_count"),
+            percent(F.count("contacts"), F.count("*")).alias("contacted_pct"),
+            total("contacts").alias("contacts"),
+            percent(total("conversions"), F.sum("contacts")).alias("conversion_rate"),
+            money_total("total_spend").alias("total_spend"),
+        )
+        .withColumn("attention_gap", percent_of_total("total_spend") - percent_of_total("contacts"))
+        .orderBy(F.desc_nulls_last("attention_gap"), dimension)
+    )
+
+
 def spend_lift(
     contacts: DataFrame, transactions: DataFrame, as_of: date, days: int = LIFT_DAYS
 ) -> DataFrame:

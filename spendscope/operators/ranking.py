@@ -16,30 +16,37 @@ def rank_within(frame: DataFrame, group: str, order_by: Sequence[str]) -> DataFr
 
     A ``row_number`` window would send a whole group to one task. Here Spark sorts the rows into
     ranges, each range numbers its own rows, and the sizes of the earlier ranges are added on.
-    The sorted rows are checkpointed, so a retried task cannot see different ranges.
 
     ``group`` must not be null. End ``order_by`` with a unique key: it makes the ranks
     repeatable and lets Spark split a long run of ties over several ranges.
     """
     keys = [group, *order_by]
-    numbered = checkpoint(
-        frame.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
+    ranges = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return rank_in_place(ranges, group, run=F.spark_partition_id())
+
+
+def rank_in_place(frame: DataFrame, group: str, run: Column) -> DataFrame:
+    """Add ``rank`` and ``group_size`` to rows that already lie in order, without moving them.
+
+    A group's rows with the same value of ``run`` must follow each other within one partition,
+    and the values must rise in the order of the rows. The rows are checkpointed, so that a
+    retried task cannot see them in another order.
+    """
+    slot = F.monotonically_increasing_id()
+    numbered = checkpoint(frame.withColumns({"_run": run, "_slot": slot}))
     in_group = Window.partitionBy(group)
-    rows_through_range = F.sum("_rows").over(in_group.orderBy("_range"))
+    rows_through_run = F.sum("_rows").over(in_group.orderBy("_run"))
     shifts = (
-        numbered.groupBy(group, "_range")
+        numbered.groupBy(group, "_run")
         .agg(F.count("*").alias("_rows"), F.max("_slot").alias("_last_slot"))
         .select(
             group,
-            "_range",
-            (rows_through_range - F.col("_last_slot")).alias("_shift"),
+            "_run",
+            (rows_through_run - F.col("_last_slot")).alias("_shift"),
             F.sum("_rows").over(in_group).alias("group_size"),
         )
     )
-    return numbered.join(broadcast_if_small(shifts), [group, "_range"]).select(
+    return numbered.join(broadcast_if_small(shifts), [group, "_run"]).select(
         *frame.columns, (F.col("_slot") + F.col("_shift")).alias("rank"), "group_size"
     )
 

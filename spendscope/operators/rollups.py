@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.dates import month_label, month_start
-from spendscope.functions.numbers import money_sum, money_total, ratio
+from spendscope.functions.numbers import money_sum, money_total, percent, percent_of_total, ratio
+from spendscope.functions.text import is_exactly
+from spendscope.operators.extracts import APPROVED, DECLINED
 
 CUSTOMER_DIMENSIONS = ["customer_segment", "geographic_region"]
 DAILY_KEYS = ["transaction_date", *CUSTOMER_DIMENSIONS]
@@ -58,6 +60,34 @@ def spend_cube(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def transaction_mix(customers: DataFrame, attempts: DataFrame) -> DataFrame:
+    """How each segment's use divides among transaction types, and how often each is declined.
+
+    ``attempts`` are transactions of any status. Spend, its share within the segment and
+    ``using_customers`` cover the approved ones only.
+    """
+    approved = is_exactly("transaction_status", APPROVED)
+    return (
+        attempts.groupBy("customer_id", "transaction_type")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(is_exactly("transaction_status", DECLINED)).alias("declines"),
+            F.bool_or(approved).alias("uses"),
+            F.sum(F.when(approved, F.col("transaction_amount"))).alias("spend"),
+        )
+        .join(customers.select("customer_id", "customer_segment"), "customer_id")
+        .groupBy("customer_segment", "transaction_type")
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            percent(F.sum("declines"), F.sum("attempts")).alias("decline_rate"),
+            F.count_if("uses").alias("using_customers"),
+            money_total("spend").alias("total_spend"),
+        )
+        .withColumn("spend_share", percent_of_total("total_spend", "customer_segment"))
+        .orderBy("customer_segment", "transaction_type")
+    )
+
+
 def daily_totals(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Counts and spend per day, segment and region, in a form that can be added up."""
     return add_daily_totals(

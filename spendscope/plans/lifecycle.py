@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendscope.execution import fresh_folder
 from spendscope.operators import lifecycle, spells
+from spendscope.operators.snapshots import customer_snapshots
 from spendscope.periods import DEFAULT_AS_OF, Period, closed_month_ends
 from spendscope.plans.portfolio import Portfolio
 from spendscope.sources.versioned import VersionedTable
@@ -28,6 +29,14 @@ def cohort_activity(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_
     return lifecycle.cohort_activity(portfolio.customer_master, transactions)
 
 
+def spend_bridge(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, months: int = HISTORY_MONTHS
+) -> DataFrame:
+    """Each segment's yearly growth, split among new, returned, grown, shrunk and lost customers."""
+    portfolio = Portfolio(spark, source_dir)
+    return lifecycle.spend_bridge(portfolio.customer_master, portfolio.approved(), as_of, months)
+
+
 def activity_spells(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each customer's runs of transactions without a pause of over 60 days."""
     transactions = Portfolio(spark, source_dir).approved(Period(last=as_of))
@@ -80,7 +89,7 @@ class SnapshotStore:
     def rebuild(self, portfolio: Portfolio, dates: Sequence[date]) -> None:
         """Compute these snapshots in one pass and put them in place of any earlier ones."""
         customers, transactions = portfolio.active_customers(), portfolio.approved()
-        snapshots = lifecycle.customer_snapshots(customers, transactions, dates)
+        snapshots = customer_snapshots(customers, transactions, dates)
         complete = sorted(map(str, self.dates().union(dates)))
         self.table.replace_partitions(snapshots, dates, dates=complete)
 

@@ -46,6 +46,15 @@ def campaign_response_by_rfm(
     return marketing.response_by_category(portfolio.recent_contacts(), segments)
 
 
+def region_marketing_coverage(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The regions that get less marketing than their spend would warrant, to direct expansion."""
+    portfolio = Portfolio(spark, source_dir, as_of)
+    customers, contacts = portfolio.customers_enhanced(), portfolio.recent_contacts()
+    return marketing.coverage_by(customers, contacts, "geographic_region")
+
+
 def campaign_spend_lift(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

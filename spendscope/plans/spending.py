@@ -49,6 +49,15 @@ def spend_cube(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
     return rollups.spend_cube(portfolio.active_customers(), portfolio.recent_transactions())
 
 
+def segment_transaction_mix(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each segment's purchases, cash advances, fees, refunds and declines, for pricing reviews."""
+    portfolio = Portfolio(spark, source_dir)
+    attempts = portfolio.card_transactions.where(trailing_year(as_of).covers("transaction_date"))
+    return rollups.transaction_mix(portfolio.active_customers(), attempts)
+
+
 def segment_daily_spend(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

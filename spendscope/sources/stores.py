@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 from spendscope import schemas
 from spendscope.execution import checkpoint
 from spendscope.functions.dates import month_label
-from spendscope.operators.changes import apply_updates, current_rows, is_deletion, log_extent
+from spendscope.operators.changes import (
+    apply_updates,
+    current_rows,
+    is_deletion,
+    latest_per_key,
+    log_extent,
+)
 from spendscope.operators.file_lines import parse_transaction_lines
 from spendscope.operators.key_sets import KeySet
 from spendscope.sources.versioned import UpsertTable, VersionedTable
@@ -25,6 +32,9 @@ class TransactionStore:
     A few corrections can touch every month, so rewriting months on each merge would rewrite the
     table. A merge therefore only appends its entries, and readers apply them with a broadcast.
     Once they are too many for that, they are folded into the months that they touch.
+
+    The log position of each folded entry is kept, so logs can be merged in any order: an older
+    entry that turns up later neither undoes a correction nor revives a deleted transaction.
     """
 
     KEY = "transaction_id"
@@ -33,16 +43,19 @@ class TransactionStore:
         path = posixpath.join(output_dir, schemas.CARD_TRANSACTIONS.name)
         self.settled = VersionedTable(spark, posixpath.join(path, "settled"), partition_by="month")
         self.pending = VersionedTable(spark, posixpath.join(path, "pending"))
+        self.positions = VersionedTable(spark, posixpath.join(path, "positions"))
 
     def create_if_missing(self, transactions: DataFrame) -> None:
         if not self.settled.exists():
             self.settled.overwrite(self._with_month(transactions))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply a change log in one commit. Merge logs in the order that they were written."""
+        """Apply a change log, or any part of one, in one commit."""
         extent = log_extent(updates)
-        if self.pending.notes().get("merged") != extent:
-            self.pending.append(updates, merged=extent)
+        if not extent.entries:
+            return
+        if self.pending.notes().get("merged") != str(extent):
+            self.pending.append(self._not_superseded(updates, extent.first), merged=str(extent))
             log.info("Merged the log of %s", extent)
         changed = KeySet(self.pending.read(), self.KEY)
         if not changed.is_small:
@@ -54,6 +67,18 @@ class TransactionStore:
         settled = self.settled.read().drop("month")
         return settled if pending is None else apply_updates(settled, pending, self.KEY)
 
+    def _not_superseded(self, updates: DataFrame, first_position: int) -> DataFrame:
+        """Leave out entries whose transaction was settled at the same position or a later one."""
+        if not self.positions.exists():
+            return updates
+        # For a log that arrives in order, this filter skips all stored positions unread.
+        overlapping = self.positions.read().where(F.col("update_id") >= first_position)
+        settled = overlapping.toDF("settled_id", "settled_at")
+        superseded = (settled.settled_id == F.col(self.KEY)) & (
+            settled.settled_at >= F.col("update_id")
+        )
+        return latest_per_key(updates, [self.KEY], "update_id").join(settled, superseded, "anti")
+
     def _settle(self, changed: KeySet) -> None:
         """Fold the pending entries into the settled rows; a stop between the commits is safe."""
         pending, settled = self.pending.read(), self.settled.read()
@@ -64,6 +89,7 @@ class TransactionStore:
         added = self._with_month(current_rows(pending, self.KEY)).select(*kept.columns)
         # The join has mixed all months in every task; regroup them to avoid tiny files.
         self.settled.replace_partitions(kept.unionByName(added).hint("rebalance", "month"), months)
+        self.positions.append(pending.groupBy(self.KEY).agg(F.max("update_id").alias("update_id")))
         self.pending.overwrite(pending.limit(0))
         log.info("Settled the pending changes, rewriting %d months", len(months))
 
@@ -87,16 +113,18 @@ class CustomerStore:
         if not self.table.versions.exists():
             self.table.upsert(customer_master, F.lit(self._INITIAL_LOAD), applied=[])
 
-    def apply(self, name: str, batch: DataFrame) -> None:
-        """Upsert a batch, unless one of this name has been applied."""
+    def merge(self, updates: DataFrame, **notes: Any) -> None:
+        """Apply any part of the change log in one commit. Doing so again changes no customer."""
+        columns = schemas.CUSTOMER_MASTER.columns
+        self.table.upsert(updates, F.col("update_id"), is_deletion(), columns, **notes)
+
+    def merge_once(self, name: str, batch: DataFrame) -> None:
+        """Like :meth:`merge`, but spare the work if a batch of this name has been applied."""
         applied = self.table.versions.notes()["applied"]
         if name in applied:
             log.info("Batch %s is already applied", name)
-            return
-        columns = schemas.CUSTOMER_MASTER.columns
-        self.table.upsert(
-            batch, F.col("update_id"), is_deletion(), columns, applied=[*applied, name]
-        )
+        else:
+            self.merge(batch, applied=[*applied, name])
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -124,4 +152,8 @@ class FileStore:
         return rejected.unionByName(self.accepted.read(), allowMissingColumns=True)
 
     def _add(self, table: VersionedTable, rows: DataFrame) -> None:
-        table.append(rows.join(table.read(), self._LINE, "left_anti") if table.exists() else rows)
+        if table.exists():
+            # Only lines of the same files can be repeats, so the rest of the table is not shuffled.
+            earlier = KeySet(rows, "file_name").keep(table.read().select(*self._LINE))
+            rows = rows.join(earlier, self._LINE, "left_anti")
+        table.append(rows)

@@ -26,9 +26,15 @@ class StreamJob(ABC):
 
     Progress and state live in ``output_dir/checkpoint``. A job that is started again on the same
     folder, with the same as-of date, carries on where the last one stopped.
+
+    Attributes:
+        fixed_tables: the tables that the job reads as a batch; it takes each under its name.
+        uses_as_of: whether the as-of date affects the result.
     """
 
     source: ClassVar[Table]
+    fixed_tables: ClassVar[tuple[Table, ...]] = ()
+    uses_as_of: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, output_dir: str, as_of: date = DEFAULT_AS_OF):
         self.spark = spark
@@ -50,7 +56,8 @@ class StreamJob(ABC):
         a batch job, a stream with state pays for every partition in every batch, however empty,
         and keeps the number that it first started with.
         """
-        self._pin_as_of()
+        if self.uses_as_of:
+            self._pin_as_of()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arrivals).option("checkpointLocation", self.checkpoint_dir)
         with _shuffle_partitions(arrivals.sparkSession, partitions):

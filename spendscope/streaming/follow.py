@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spendscope.churn.model import ModelStore
 from spendscope.errors import ConfigurationError
 from spendscope.periods import DEFAULT_AS_OF
-from spendscope.schemas import CARD_TRANSACTIONS, CUSTOMER_MASTER
 from spendscope.sources.parquet import read_table
-from spendscope.streaming import jobs
+from spendscope.streaming import change_logs, jobs
 
 STREAMS = {
     "transactions_processed": jobs.ProcessedTransactions,
@@ -21,6 +20,8 @@ STREAMS = {
     "activity_spells": jobs.ActivitySpells,
     "segment_daily_spend": jobs.SegmentDailySpend,
     "churn_scoring": jobs.ChurnScores,
+    "transaction_merge": change_logs.MergedTransactions,
+    "customer_master_upsert": change_logs.CurrentCustomers,
 }
 
 
@@ -39,20 +40,21 @@ def follow_stream(
     """Keep a table current from the files that land in a folder, resuming where it left off.
 
     With ``every`` it runs until it is stopped; otherwise it ends once all files are taken in.
-    ``segment_daily_spend`` looks customers up in ``source_dir``, and ``churn_scoring`` needs that
-    folder's transactions and ``model_dir``.
+    ``source_dir`` holds the fixed tables that some streams need: the customers to look up, the
+    transactions behind a score, or the table that a change log starts from. ``churn_scoring``
+    also needs ``model_dir``.
     """
-    job_type, fixed = STREAMS[stream], {}
-    if job_type is jobs.SegmentDailySpend:
-        if not source_dir:
-            raise ConfigurationError(f"The stream {stream} needs a source folder")
-        fixed["customer_master"] = read_table(spark, source_dir, CUSTOMER_MASTER)
-    elif job_type is jobs.ChurnScores:
-        if not source_dir or not model_dir:
-            raise ConfigurationError(f"The stream {stream} needs a source and a model folder")
-        fixed["model"] = ModelStore(spark, model_dir).load()
-        fixed["transactions"] = read_table(spark, source_dir, CARD_TRANSACTIONS)
-
-    job = job_type(spark, output_dir, as_of=as_of, **fixed)
+    job_type = STREAMS[stream]
+    if job_type.fixed_tables and not source_dir:
+        raise ConfigurationError(f"The stream {stream} needs a source folder")
+    inputs = {table.name: read_table(spark, source_dir, table) for table in job_type.fixed_tables}
+    if job_type.uses_as_of:
+        inputs["as_of"] = as_of
+    if job_type is jobs.ChurnScores:
+        if not model_dir:
+            raise ConfigurationError(f"The stream {stream} needs a model folder")
+        inputs["model"] = ModelStore(spark, model_dir).load()
+
+    job = job_type(spark, output_dir, **inputs)
     job.start(job.arrivals(landing_dir, files_per_batch), every, partitions).awaitTermination()
     return job.result()

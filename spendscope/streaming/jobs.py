@@ -114,6 +114,7 @@ class SegmentDailySpend(StreamJob):
     """
 
     source = CARD_TRANSACTIONS
+    fixed_tables = (CUSTOMER_MASTER,)
 
     def __init__(
         self,
@@ -145,6 +146,7 @@ class ChurnScores(StreamJob):
     """Scores customer records as they arrive, with a trained model and fixed transactions."""
 
     source = CUSTOMER_MASTER
+    fixed_tables = (CARD_TRANSACTIONS,)
     columns = ["customer_id", "total_spend", "recency_days", "churn_probability", "churn_risk"]
 
     def __init__(
@@ -152,12 +154,12 @@ class ChurnScores(StreamJob):
         spark: SparkSession,
         output_dir: str,
         model: ChurnModel,
-        transactions: DataFrame,
+        card_transactions: DataFrame,
         as_of: date = DEFAULT_AS_OF,
     ):
         super().__init__(spark, output_dir, as_of)
         self._model = model
-        self._transactions = approved_transactions(transactions, trailing_year(as_of))
+        self._transactions = approved_transactions(card_transactions, trailing_year(as_of))
         self._scores = VersionedTable(spark, self.table_dir)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:

@@ -18,7 +18,8 @@ REPORTS = """
     customer_transaction_stats spend_trend rolling_credit_utilization spend_cube segment_daily_spend
     approx_amount_percentiles cohort_activity activity_spells inactivity_tier_projection
     source_quality_audit spend_reconciliation late_posting_restatement transaction_dedup
-    churn_feature_auc churn_rule_report
+    churn_feature_auc churn_rule_report spend_bridge segment_transaction_mix
+    region_marketing_coverage
 """.split()
 
 

@@ -10,7 +10,7 @@ from spendscope.plans.churn_scores import churn_scoring
 from spendscope.streaming import jobs
 from spendscope.streaming.follow import STREAMS, follow_stream
 from tests.awkward import awkward_rows
-from tests.builders import AS_OF, days_ago, transaction, write_file
+from tests.builders import AS_OF, customer, days_ago, transaction, update, write_file
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.faults import stopping_before_version
 
@@ -21,6 +21,8 @@ STATEMENTS = {
     "campaigns_summary": "campaigns_summary",
     "activity_spells": "activity_spells",
     "segment_daily_spend": "segment_daily_spend",
+    "transaction_merge": "transaction_merge",
+    "customer_master_upsert": "customer_master_upsert",
 }
 
 
@@ -108,7 +110,7 @@ def test_a_running_job_keeps_its_table_current(spark, tmp_path):
         query.stop()
 
 
-@pytest.mark.parametrize("stream", ["segment_daily_spend", "churn_scoring"])
+@pytest.mark.parametrize("stream", ["segment_daily_spend", "churn_scoring", "transaction_merge"])
 def test_streams_with_fixed_tables_ask_for_them(spark, tmp_path, stream):
     with pytest.raises(ConfigurationError, match="source"):
         Feed(spark, stream, tmp_path).run()
@@ -122,6 +124,15 @@ def test_a_stream_does_not_resume_under_another_date(spark, tmp_path):
         Feed(spark, "transactions_processed", tmp_path, as_of=days_ago(-1)).run()
 
 
+def test_a_change_log_resumes_on_any_day(spark, empty_dir, tmp_path):
+    feed = Feed(spark, "customer_master_upsert", tmp_path, source_dir=empty_dir)
+    feed.deliver([update(2, {"customer_id": 1}, "DELETE"), update(3, customer(2))])
+    feed.run()
+    feed.deliver([update(1, customer(1))])
+    feed.options["as_of"] = days_ago(-1)
+    assert rows(feed.run(), "customer_id") == [(2,)]
+
+
 def test_state_partitions_are_chosen_without_changing_the_session(spark, tmp_path):
     feed = Feed(spark, "activity_spells", tmp_path, partitions=2)
     feed.deliver([transaction()])
