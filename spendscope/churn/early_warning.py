@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from spendscope.churn.classifiers import LOGISTIC, fit_candidate
 from spendscope.churn.dataset import Dataset
 from spendscope.churn.features import CANDIDATE_FEATURES
+from spendscope.churn.model import ChurnModel
+from spendscope.churn.risk import SCORE_COLUMNS
 from spendscope.functions.numbers import ratio
 from spendscope.operators.customers import enhance_customers, spend_statistics
 from spendscope.operators.evaluation import classification_report
@@ -49,8 +51,7 @@ def rule_report(outcomes: DataFrame, idle_days: int = ACTIVE_DAYS) -> DataFrame:
 
 def predict_outcomes(outcomes: DataFrame) -> DataFrame:
     """Fit a logistic model on a stratified 80% of the customers and give all a probability."""
-    signals = _fading_signals()
-    data = Dataset.build(outcomes.withColumns(signals), OUTCOME, [*CANDIDATE_FEATURES, *signals])
+    data = _dataset(outcomes)
     return (
         fit_candidate(LOGISTIC, data)
         .predict(data.rows)
@@ -60,6 +61,24 @@ def predict_outcomes(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def forecast(outcomes: DataFrame, customers: DataFrame) -> DataFrame:
+    """Learn from past outcomes, and rate today's enhanced customers for the coming two months.
+
+    It is the model that :func:`predict_outcomes` back-tests, so it covers only customers who
+    transacted in the trailing year. ``spend_at_risk`` is that year's spend times the probability.
+    """
+    data = _dataset(outcomes)
+    model = ChurnModel(data.encoder, fit_candidate(LOGISTIC, data))
+    spenders = customers.where(F.col("recency_days").isNotNull()).withColumns(_fading_signals())
+    at_risk = F.col("total_spend") * F.col("churn_probability")
+    return model.score(spenders).select(*SCORE_COLUMNS, at_risk.alias("spend_at_risk"))
+
+
+def _dataset(outcomes: DataFrame) -> Dataset:
+    signals = _fading_signals()
+    return Dataset.build(outcomes.withColumns(signals), OUTCOME, [*CANDIDATE_FEATURES, *signals])
+
+
 def _fading_signals() -> dict[str, Column]:
     """Extra features, on the log scale where a linear model can use long-tailed counts."""
     idle, count = F.col("recency_days"), F.col("transaction_count")

@@ -37,11 +37,12 @@ _REPORTS = struct(
 )
 
 
-def train_best_model(data: Dataset) -> ChurnModel:
+def train_best_model(data: Dataset, cross_validation: bool = True) -> ChurnModel:
     """Fit every candidate and keep the one with the best hold-out AUC, the earlier on a tie.
 
-    The model's ``metrics`` hold, for each candidate, its :func:`hold_out_metrics`, its
-    cross-validated ``cv_mean`` and ``cv_std``, and the numbers of all and of churned customers.
+    The model's ``metrics`` hold, for each candidate, its :func:`hold_out_metrics` and the numbers
+    of all and of churned customers. ``cross_validation`` adds ``cv_mean`` and ``cv_std``. It takes
+    five more fits of each candidate and has no say in the choice.
 
     Raises:
         TrainingDataError: unless both labels occur.
@@ -58,12 +59,12 @@ def train_best_model(data: Dataset) -> ChurnModel:
         return fitted, hold_out_metrics(fitted, data)
 
     (classifiers, metrics), folds = run_concurrently(
-        spark, fit_and_test, lambda: cross_validate(data).collect()
+        spark, fit_and_test, lambda: cross_validate(data).collect() if cross_validation else []
     )
+    for measures in metrics.values():
+        measures.update(customer_count=customers, churned_count=churned)
     for row in folds:
-        metrics[row.model].update(
-            cv_mean=row.cv_mean, cv_std=row.cv_std, customer_count=customers, churned_count=churned
-        )
+        metrics[row.model].update(cv_mean=row.cv_mean, cv_std=row.cv_std)
     best = max(classifiers, key=lambda classifier: metrics[classifier.name]["auc_score"] or 0.0)
     log.info("Best model: %s, hold-out AUC %s", best.name, metrics[best.name]["auc_score"])
     return ChurnModel(data.encoder, best, metrics)

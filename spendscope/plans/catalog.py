@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from spendscope.plans import (
     churn_scores,
     churn_training,
+    churn_warnings,
     dashboard,
     lifecycle,
     maintenance,
@@ -40,6 +41,7 @@ MODULES = [
     maintenance,
     churn_training,
     churn_scores,
+    churn_warnings,
 ]
 
 

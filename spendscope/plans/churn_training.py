@@ -8,13 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.churn import diagnostics, early_warning, features, training
+from spendscope.churn import diagnostics, features, training
 from spendscope.churn.classifiers import BOOSTED_TREES, LOGISTIC, RANDOM_FOREST, fit_candidate
 from spendscope.churn.dataset import SEED, TEST_SHARE, Dataset, with_split
 from spendscope.churn.features import CANDIDATE_FEATURES, LABEL, FeatureEncoder
 from spendscope.churn.model import ModelStore
 from spendscope.execution import checkpoint, fresh_folder
-from spendscope.operators.evaluation import gains_table
 from spendscope.operators.vectors import Scaling
 from spendscope.periods import DEFAULT_AS_OF
 from spendscope.plans import tables
@@ -33,6 +32,7 @@ def churn_model_training(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     exclude: tuple[str, ...] = (),
+    cross_validation: bool = True,
 ) -> DataFrame:
     """Train and validate three churn classifiers, store the best, and compare them.
 
@@ -40,7 +40,8 @@ def churn_model_training(
     """
     model_dir = model_dir or default_model_dir(Portfolio(spark, source_dir, as_of))
     customers = tables.customers_enhanced(spark, source_dir, as_of=as_of)
-    return _train_and_store(customers, ModelStore(spark, model_dir), test_share, seed, exclude)
+    data = _training_data(customers, test_share, seed, exclude)
+    return _train_and_store(data, ModelStore(spark, model_dir), cross_validation)
 
 
 def train_on_published(
@@ -50,10 +51,11 @@ def train_on_published(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     exclude: tuple[str, ...] = (),
+    cross_validation: bool = True,
 ) -> DataFrame:
     """Run the churn model training on the customers that a portfolio refresh has published."""
-    customers = read_published(spark, published_dir).customers
-    return _train_and_store(customers, ModelStore(spark, model_dir), test_share, seed, exclude)
+    data = _training_data(read_published(spark, published_dir).customers, test_share, seed, exclude)
+    return _train_and_store(data, ModelStore(spark, model_dir), cross_validation)
 
 
 def default_model_dir(portfolio: Portfolio) -> str:
@@ -166,52 +168,27 @@ def churn_feature_weights(
     return diagnostics.logistic_weights(churn_features(spark, source_dir, as_of), honest)
 
 
-def churn_rule_report(
-    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """A back-test of 'idle for over 30 days' as a warning of churn two months later."""
-    return early_warning.rule_report(_outcomes(spark, source_dir, as_of))
-
-
-def churn_early_warning(
-    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Predict who stops spending from what was known two months earlier, free of label leaks."""
-    return early_warning.predict_outcomes(_outcomes(spark, source_dir, as_of))
-
-
-def churn_warning_gains(
-    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """The share of future churners in each decile of the early warning: how many to contact."""
-    warnings = churn_early_warning(spark, source_dir, as_of)
-    gains = gains_table(warnings, "churn_probability", early_warning.OUTCOME, "split")
-    return gains.withColumnsRenamed({"row_count": "customer_count", "positives": "churned_count"})
-
-
 def _labelled_customers(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
     return features.with_label(Portfolio(spark, source_dir, as_of).customers_enhanced())
 
 
-def _outcomes(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
-    portfolio = Portfolio(spark, source_dir)
-    return early_warning.with_outcomes(portfolio.active_customers(), portfolio.approved(), as_of)
-
-
 def _fit_and_predict(name: str, customers: DataFrame) -> DataFrame:
     data = Dataset.build(customers)
     predictions = fit_candidate(name, data).predict(data.rows)
     return predictions.select("customer_id", "split", LABEL, "churn_probability", "predicted")
 
 
-def _train_and_store(
-    customers: DataFrame, store: ModelStore, test_share: float, seed: int, exclude: tuple[str, ...]
-) -> DataFrame:
+def _training_data(
+    customers: DataFrame, test_share: float, seed: int, exclude: tuple[str, ...]
+) -> Dataset:
     if unknown := sorted(set(exclude) - set(CANDIDATE_FEATURES)):
         raise ValueError(f"Cannot exclude unknown features: {', '.join(unknown)}")
     candidates = [name for name in CANDIDATE_FEATURES if name not in exclude]
-    data = Dataset.build(features.with_label(customers), LABEL, candidates, test_share, seed)
-    model = training.train_best_model(data)
+    return Dataset.build(features.with_label(customers), LABEL, candidates, test_share, seed)
+
+
+def _train_and_store(data: Dataset, store: ModelStore, cross_validation: bool) -> DataFrame:
+    model = training.train_best_model(data, cross_validation)
     store.save(model)
     for row in model.feature_importance().where("in_top_ten").collect():
         log.info("Feature %d: %s (%.4f)", row.importance_rank, row.feature, row.importance)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendscope.churn import risk
 from spendscope.churn.model import ModelStore
-from spendscope.execution import checkpoint, fresh_folder
+from spendscope.execution import checkpoint, fresh_folder, run_concurrently
 from spendscope.operators import campaigns, overview, rfm
 from spendscope.operators.labels import union_all
 from spendscope.periods import DEFAULT_AS_OF
@@ -68,12 +68,13 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish the tables and train the churn model if either is missing, then store the panels."""
     portfolio = Portfolio(spark, source_dir, as_of)
-    return dashboard_panels(
+    tables_dir, model_store = run_concurrently(
         spark,
-        ensure_published(portfolio, published_dir),
-        ensure_model(portfolio, model_dir).path,
-        output_dir or fresh_folder(spark, "dashboard"),
+        lambda: ensure_published(portfolio, published_dir),
+        lambda: ensure_model(portfolio, model_dir),
     )
+    output_dir = output_dir or fresh_folder(spark, "dashboard")
+    return dashboard_panels(spark, tables_dir, model_store.path, output_dir)
 
 
 def dashboard_panels(

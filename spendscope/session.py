@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs repeat many small queries; with the default of 100 entries each is compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a copy of the session, which can then reuse that compiled code too.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

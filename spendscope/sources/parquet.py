@@ -13,9 +13,13 @@ from spendscope.sources.files import replaceable_path
 from spendscope.sources.validation import conform
 
 
+def source_name(table: Table) -> str:
+    """The name of the file or folder in which a source folder keeps a table."""
+    return f"{table.name}.parquet"
+
+
 def table_path(source_dir: str, table: Table) -> str:
-    """Where a source folder keeps a table: the file or folder ``NAME.parquet``."""
-    return posixpath.join(source_dir, f"{table.name}.parquet")
+    return posixpath.join(source_dir, source_name(table))
 
 
 def read_table(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:

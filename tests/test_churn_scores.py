@@ -111,14 +111,20 @@ def test_drift_is_measured_for_every_feature(run):
 
 def test_a_model_is_trained_only_when_none_is_stored(spark, trained, tmp_path, monkeypatch):
     trained_into = []
-    monkeypatch.setattr(
-        churn_scores, "churn_model_training", lambda *arguments: trained_into.append(arguments[2])
-    )
+
+    def record(spark, source_dir, model_dir, as_of, cross_validation):
+        trained_into.append(model_dir)
+
+    monkeypatch.setattr(churn_scores, "churn_model_training", record)
     for model_dir in (trained.store.path, str(tmp_path)):
         churn_scores.ensure_model(Portfolio(spark, "unused"), model_dir)
     assert trained_into == [str(tmp_path)]
 
 
+def test_a_model_trained_on_demand_scores_like_a_validated_one(spark, sample_dir, scores, tmp_path):
+    assert_same_rows(rows(churn_scores.churn_scoring(spark, sample_dir, str(tmp_path))), scores)
+
+
 def test_the_default_model_folder_follows_the_data_and_the_date(spark, tmp_path):
     folder = write_sources(tmp_path, customer_master=[customer(1)])
     first = default_model_dir(Portfolio(spark, folder))
