@@ -47,5 +47,7 @@ def read_arrivals(
 def write_table(frame: DataFrame, output_dir: str, name: str, *partition_by: str) -> DataFrame:
     """Write a frame to ``output_dir/name`` in place of earlier output; return the stored rows."""
     path = replaceable_path(frame.sparkSession, output_dir, name)
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    # A cluster set to dynamic overwrites would keep the partitions that this frame lacks.
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)

@@ -141,8 +141,10 @@ class FileStore:
 
     def load(self, lines: DataFrame) -> None:
         """Add each line to the table where it belongs, unless it is already there."""
-        parsed = checkpoint(parse_transaction_lines(lines))
-        good, bad = parsed.where(F.isnull("reject_reason")), parsed.dropna(subset="reject_reason")
+        rejected = F.isnotnull("reject_reason")
+        text_to_keep = F.when(rejected, F.col("line_text"))
+        parsed = checkpoint(parse_transaction_lines(lines).withColumn("line_text", text_to_keep))
+        good, bad = parsed.where(~rejected), parsed.where(rejected)
         self._add(self.accepted, good.select(*self._LINE, *schemas.CARD_TRANSACTIONS.columns))
         self._add(self.quarantine, bad.select(*self._LINE, "reject_reason", "line_text"))
 

@@ -79,7 +79,12 @@ def test_a_bad_source_fails_the_refresh_before_it_writes(spark, tmp_path, caplog
     assert not (tmp_path / "output").exists()
 
 
-def test_processed_transactions_take_a_date_range_and_replace_their_output(spark, tmp_path):
+@pytest.mark.parametrize("overwrite_mode", ["static", "dynamic"])
+def test_processed_transactions_take_a_date_range_and_replace_their_output(
+    spark, tmp_path, overwrite_mode
+):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", overwrite_mode)
     transactions = [transaction(age, age) for age in (1, 40, 500)]
     folders = write_sources(tmp_path, card_transactions=transactions), str(tmp_path / "output")
     assert tables.transactions_processed(spark, *folders).count() == 2

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from spendscope import schemas
+from spendscope import execution, schemas
 from spendscope.errors import ConfigurationError
 from spendscope.plans.churn_scores import churn_scoring
 from spendscope.streaming import jobs
@@ -124,6 +124,12 @@ def test_a_stream_does_not_resume_under_another_date(spark, tmp_path):
         Feed(spark, "transactions_processed", tmp_path, as_of=days_ago(-1)).run()
 
 
+def test_a_shuffled_log_can_be_settled_after_every_batch(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 0)
+    feed = Feed(spark, "transaction_merge", tmp_path, source_dir=awkward_dir)
+    assert_matches_sql(feed.run_through_interruptions(), "transaction_merge", awkward_dir)
+
+
 def test_a_change_log_resumes_on_any_day(spark, empty_dir, tmp_path):
     feed = Feed(spark, "customer_master_upsert", tmp_path, source_dir=empty_dir)
     feed.deliver([update(2, {"customer_id": 1}, "DELETE"), update(3, customer(2))])
