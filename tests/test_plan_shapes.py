@@ -6,7 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from spendscope.plans.catalog import all_plans
-from tests.builders import contact, customer, transaction, write_sources
+from spendscope.schemas import CARD_TRANSACTIONS
+from spendscope.sources.parquet import table_path
+from tests.builders import contact, customer, frame, transaction, write_sources
 
 HOT_ROWS = 30_000
 
@@ -43,9 +45,9 @@ def executed(spark, hot_key_dir):
     frame_type = type(spark.range(1))
     checkpoint, checkpointed = frame_type.checkpoint, []
 
-    def recording_checkpoint(frame):
-        checkpointed.append(frame)
-        return checkpoint(frame)
+    def recording_checkpoint(rows):
+        checkpointed.append(rows)
+        return checkpoint(rows)
 
     def run(name):
         session = spark.newSession()
@@ -54,8 +56,8 @@ def executed(spark, hot_key_dir):
         session.conf.set("spark.sql.shuffle.partitions", "2")
         result = all_plans()[name](session, hot_key_dir)
         result.collect()
-        frames = [frame for frame in list(checkpointed) if frame.sparkSession is session]
-        return [frame._jdf.queryExecution().executedPlan() for frame in [*frames, result]]
+        frames = [each for each in list(checkpointed) if each.sparkSession is session]
+        return [each._jdf.queryExecution().executedPlan() for each in [*frames, result]]
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(frame_type, "checkpoint", recording_checkpoint)
@@ -95,6 +97,16 @@ def test_scans_read_only_what_the_report_needs(executed):
     assert "EqualTo(status,ACTIVE)" in scans["customer_id", "status"]
 
 
+def test_days_outside_the_period_are_not_opened_in_a_partitioned_source(spark, tmp_path):
+    purchases = [transaction(age=age) for age in (-1, 0, 365, 366, None)]
+    by_day = frame(spark, CARD_TRANSACTIONS, purchases).write.partitionBy("transaction_date")
+    by_day.parquet(table_path(str(tmp_path), CARD_TRANSACTIONS))
+    extract = all_plans()["extract_transactions"](spark, str(tmp_path))
+    assert len(extract.collect()) == 2
+    (scan,) = nodes([extract._jdf.queryExecution().executedPlan()], "Scan parquet")
+    assert scan.metrics().apply("numFiles").value() == 2
+
+
 def test_a_top_ten_does_not_sort_everything(executed):
     assert list(nodes(executed["top_campaigns"], "TakeOrderedAndProject"))
     assert "rangepartitioning" not in executed["top_campaigns"][-1].toString()
