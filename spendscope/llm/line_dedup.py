@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from spendscope.functions.columns import computed_once
 from spendscope.llm.edit_distance import SIGNATURE_BITS_PER_EDIT, signature, within_edits
 from spendscope.llm.frames import map_rows, scratch_name, stored, task_count
 from spendscope.llm.texts import document_id, document_text
@@ -100,6 +101,34 @@ def dedup_lines(
     Null ids come last. Rows that repeat both id and text are one document and share its result;
     different texts under one id are ordered by their hash. No rows give no rows.
     """
+    judged, outcome, scratch = _judge(documents, max_edits, min_length)
+    return judged.withColumns(outcome).drop(*scratch)
+
+
+def drop_repeated_lines(
+    documents: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH
+) -> DataFrame:
+    """The documents as :func:`dedup_lines` leaves them, with just the columns that they came with.
+
+    A document is dropped if it had lines that were not blank and lost them all. A column
+    ``n_chars`` is brought up to date where the text has changed.
+    """
+    judged, outcome, scratch = _judge(documents, max_edits, min_length)
+    remaining = scratch_name("remaining")
+    cleaned = judged.withColumn(remaining, computed_once(outcome["text"]))
+    is_whole = F.octet_length(remaining).eqNullSafe(F.octet_length("text"))
+    updates = {"text": F.col(remaining)}
+    if count_type := dict(documents.dtypes).get("n_chars"):
+        recounted = F.length(remaining).cast(count_type)
+        updates["n_chars"] = F.when(is_whole, F.col("n_chars")).otherwise(recounted)
+    has_lines = F.btrim(remaining, F.lit(BLANK + "\n")) != ""
+    return cleaned.where(is_whole | has_lines).withColumns(updates).drop(remaining, *scratch)
+
+
+def _judge(
+    documents: DataFrame, max_edits: int, min_length: int
+) -> tuple[DataFrame, dict[str, Column], list[str]]:
+    """The documents with working columns, the outcome in terms of those, and their names."""
     if not 0 <= max_edits < min_length:
         raise ValueError("max_edits must be at least 0 and less than min_length")
     firsts = stored(_first_occurrences(documents, Segmenter(max_edits, min_length)), "lines")
@@ -121,8 +150,8 @@ def dedup_lines(
             F.collect_set(F.when(F.col("is_similar"), F.col("number"))).alias("similar"),
         ).alias(verdict)
     )
-    judged = keyed.join(verdicts, key, "left").withColumn(lines, _lines())
-    return judged.withColumns(_outcome(F.col(lines), F.col(verdict))).drop(key, verdict, lines)
+    judged = keyed.join(verdicts, key, "left").withColumn(lines, computed_once(_lines()))
+    return judged, _outcome(F.col(lines), F.col(verdict)), [key, verdict, lines]
 
 
 def _document_key() -> list[Column]:

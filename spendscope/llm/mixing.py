@@ -47,6 +47,24 @@ def plan_mix(
     others kept. Documents without words are used once. Repeated rows count separately. A hash of
     id, text and seed settles ties, so reruns agree. No rows give no rows.
     """
+    ranked, plan, scratch = _plan(documents, weights, budget, max_copies, seed)
+    return ranked.withColumns(plan).drop(*scratch)
+
+
+def mix(
+    documents: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 2, seed: int = 42
+) -> DataFrame:
+    """The mix itself: each row, with its columns unchanged, as often as :func:`plan_mix` says."""
+    ranked, plan, scratch = _plan(documents, weights, budget, max_copies, seed)
+    copy = scratch_name("copy")
+    repeated = ranked.withColumn(copy, F.explode(F.array_repeat(F.lit(0), plan["copies"])))
+    return repeated.drop(copy, *scratch)
+
+
+def _plan(
+    documents: DataFrame, weights: Weights, budget: float, max_copies: int, seed: int
+) -> tuple[DataFrame, dict[str, Column], list[str]]:
+    """The documents with working columns, the plan in terms of those, and their names."""
     if budget < 0 or max_copies < 1:
         raise ValueError("budget must not be negative and max_copies must be at least 1")
     key, ticket, share, place = map(scratch_name, ("key", "ticket", "share", "place"))
@@ -75,13 +93,7 @@ def plan_mix(
         **{name: own[name] for name in ("source_size", "target", "rate")},
         "copies": F.floor(own["rate"]).cast("int") + (F.col(place) <= own["up"]).cast("int"),
     }
-    return ranked.withColumns(planned).drop(key, ticket, share, place)
-
-
-def repeat_copies(plan: DataFrame) -> DataFrame:
-    """The mix itself: each row of :func:`plan_mix`, ``copies`` times."""
-    copy = scratch_name("copy")
-    return plan.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop(copy)
+    return ranked, planned, [key, ticket, share, place]
 
 
 def source_targets(sizes: np.ndarray, weights: np.ndarray, total: float, cap: float) -> np.ndarray:

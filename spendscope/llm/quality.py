@@ -114,6 +114,11 @@ def score_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
     return measured.select("doc_id", model.score_statistics(F.col("statistics")).alias("score"))
 
 
+def keep_good_documents(documents: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
+    """The rows, with all their columns, whose text scores at least ``threshold``."""
+    return documents.where(model.score_text(document_text()) >= threshold)
+
+
 def text_statistics(documents: DataFrame) -> DataFrame:
     """``(doc_id, statistics)``, with the numbers that ``STATISTICS`` names."""
     measured = map_texts(lambda texts: to_lists(_measure(texts)), document_text(), "array<double>")

@@ -16,10 +16,13 @@ from spendscope.errors import ConfigurationError
 from spendscope.llm import bpe
 from spendscope.llm.exact_dedup import exact_duplicates
 from spendscope.llm.labels import in_fold
+from spendscope.llm.language_model import score_documents
 from spendscope.llm.line_dedup import dedup_lines
 from spendscope.llm.mixing import plan_mix
-from spendscope.llm.quality import score_quality
+from spendscope.llm.neighbours import nearest_neighbours
+from spendscope.llm.quality import QualityModel, fit_quality, score_quality, text_statistics
 from spendscope.llm.simhash import near_duplicates
+from spendscope.llm.toxicity import score_toxicity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -37,6 +40,19 @@ MIX_MAX_COPIES = 2
 QUERY_ID_STEP = 50
 NEIGHBOURS = 5
 
+# What :func:`exact_dedup` returns, in SQL for DuckDB.
+EXACT_DEDUP_SQL = """
+WITH normalised AS (
+    SELECT doc_id,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    doc_id = keep_id AS kept, sha256(text) AS text_sha256
+FROM normalised
+WINDOW same AS (PARTITION BY text)
+"""
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(source_dir, f"{name}.parquet"))
@@ -69,6 +85,13 @@ def bpe_round_trip(
     )
 
 
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five of all others with the largest cosine to it."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return nearest_neighbours(embeddings, queries, NEIGHBOURS)
+
+
 def exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document with the one that stays among those of the same text, ignoring ASCII case."""
     return exact_duplicates(read_table(spark, source_dir, "documents")).drop("identity")
@@ -82,6 +105,12 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return _predictions(scores, held_out, QUALITY_THRESHOLD)
 
 
+def quality_model(spark: SparkSession, source_dir: str) -> QualityModel:
+    """The model behind :func:`quality_scores`, to be applied to other documents."""
+    labels = read_table(spark, source_dir, "labels").where(~in_fold(*QUALITY_HOLD_OUT))
+    return fit_quality(text_statistics(read_table(spark, source_dir, "documents")), labels)
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     documents = read_table(spark, source_dir, "documents")
@@ -96,6 +125,20 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A quarter of the labels is held out."""
+    held_out = in_fold(*TOXICITY_HOLD_OUT)
+    labels = read_table(spark, source_dir, "labels").where(~held_out)
+    scores = score_toxicity(read_table(spark, source_dir, "documents"), labels)
+    return _predictions(scores, held_out, TOXICITY_THRESHOLD)
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability under models learned from nine tenths of the corpus."""
+    documents = read_table(spark, source_dir, "documents")
+    return score_documents(documents, in_fold(*LANGUAGE_MODEL_HOLD_OUT))
+
+
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -15,6 +15,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 2**21
+MAX_REMEMBERED_WORDS = 300_000
+MAX_REMEMBERED_LENGTH = 64
+
+
+class Memo(dict):
+    """Looks up a function of words, and remembers its results within a bounded space."""
+
+    def __init__(self, function: Callable[[str], object]) -> None:
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, word: str) -> object:
+        result = self.function(word)
+        if len(self) >= MAX_REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= MAX_REMEMBERED_LENGTH:
+            self[word] = result
+        return result
 
 
 def document_id() -> Column:
