@@ -10,4 +10,4 @@ From the bottom up:
 * ``plans``      complete reports and jobs, each a function of a session and a source
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

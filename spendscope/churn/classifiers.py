@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -34,8 +35,7 @@ CANDIDATES = list(MODEL_TYPES)
 
 DECISION_THRESHOLD = 0.5
 
-MAX_BOOSTED_TREES = 100
-TRIAL_BOOSTED_TREES = 10
+BOOSTING_ROUNDS = 100
 
 # Enough split points for a tree to tell any two day counts of a year apart.
 DAY_LEVEL_BINS = 384
@@ -73,35 +73,34 @@ class Classifier:
         return dict(zip(self.features, map(abs, values.toArray().tolist())))
 
 
-def fit_candidate(name: str, data: Dataset, without_fold: int | None = None) -> Classifier:
-    """Fit one of the :data:`CANDIDATES` on a dataset's training rows."""
+def fit_candidate(
+    name: str, data: Dataset, without_fold: int | None = None, rounds: int = BOOSTING_ROUNDS
+) -> Classifier:
+    """Fit one of the :data:`CANDIDATES` on a dataset's training rows. Boosting takes ``rounds``."""
     rows, features = data.fitting_rows(without_fold), data.encoder.features
     if rows.isEmpty():
         raise TrainingDataError("There are no customers to train on")
-    if name == LOGISTIC:
-        return fit_logistic(rows, features, data.label)
-    fit = {BOOSTED_TREES: fit_boosted_trees, RANDOM_FOREST: fit_random_forest}[name]
-    return fit(rows, features, data.label, data.seed)
-
-
-def fit_boosted_trees(rows: DataFrame, features: list[str], label: str, seed: int) -> Classifier:
-    """Gradient-boosted trees with log loss, on unscaled features.
-
-    Every tree costs several passes over the rows, so a short ensemble is tried first. It is kept
-    if it already classifies every row correctly, since further trees have nothing left to fix.
-    """
-    examples = _examples(rows, features, label)
+    fits = {
+        BOOSTED_TREES: partial(fit_boosted_trees, seed=data.seed, rounds=rounds),
+        RANDOM_FOREST: partial(fit_random_forest, seed=data.seed),
+        LOGISTIC: fit_logistic,
+    }
+    return fits[name](rows, features, data.label)
+
+
+def fit_boosted_trees(
+    rows: DataFrame, features: list[str], label: str, seed: int, rounds: int = BOOSTING_ROUNDS
+) -> Classifier:
+    """Gradient-boosted trees with log loss, on unscaled features: one tree in each round."""
     booster = GBTClassifier(
+        maxIter=rounds,
         maxDepth=6,
         stepSize=0.3,
         maxBins=DAY_LEVEL_BINS,
         minInfoGain=1e-12,
         seed=seed,
     )
-    model = booster.setMaxIter(TRIAL_BOOSTED_TREES).fit(examples)
-    if not model.transform(examples).where(F.col("prediction") != F.col("label")).isEmpty():
-        model = booster.setMaxIter(MAX_BOOSTED_TREES).fit(examples)
-    return Classifier(BOOSTED_TREES, model, features)
+    return Classifier(BOOSTED_TREES, booster.fit(_examples(rows, features, label)), features)
 
 
 def fit_random_forest(rows: DataFrame, features: list[str], label: str, seed: int) -> Classifier:
@@ -119,6 +118,8 @@ def fit_logistic(rows: DataFrame, features: list[str], label: str) -> Classifier
     instead, hence the penalty of one over the number of rows.
     """
     scaling = Scaling.fit(rows, features)
+    if not scaling.row_count:
+        raise TrainingDataError("There are no customers to train on")
     regression = LogisticRegression(
         maxIter=1000, regParam=1 / scaling.row_count, standardization=False
     )

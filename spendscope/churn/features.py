@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.execution import checkpoint
@@ -18,6 +18,7 @@ from spendscope.functions.text import has_text
 from spendscope.operators.credit import UTILIZATION_CATEGORIES
 from spendscope.operators.lifecycle import is_churned
 from spendscope.operators.quantiles import quantile_edges
+from spendscope.operators.ranking import rank_within
 
 LABEL = "is_churned"
 
@@ -84,11 +85,13 @@ def build_code_book(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = [part for column in columns for part in (F.lit(column), _category(column))]
     categories = F.create_map(*pairs).cast("map<string,string>")
-    code = F.row_number().over(Window.partitionBy("feature").orderBy("category")) - 1
-    return (
+    counted = (
         customers.select(F.explode(categories).alias("feature", "category"))
         .groupBy("feature", "category")
-        .agg(code.alias("code"), F.count("*").alias("customer_count"))
+        .agg(F.count("*").alias("customer_count"))
+    )
+    return rank_within(counted, "feature", ["category"]).select(
+        "feature", "category", (F.col("rank") - 1).cast("int").alias("code"), "customer_count"
     )
 
 

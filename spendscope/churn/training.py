@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendscope.churn.classifiers import CANDIDATES, Classifier, fit_candidate
+from spendscope.churn.classifiers import BOOSTING_ROUNDS, CANDIDATES, Classifier, fit_candidate
 from spendscope.churn.dataset import FOLDS, Dataset
 from spendscope.churn.model import ChurnModel
 from spendscope.errors import TrainingDataError
@@ -37,12 +38,12 @@ _REPORTS = struct(
 )
 
 
-def train_best_model(data: Dataset, cross_validation: bool = True) -> ChurnModel:
+def train_best_model(data: Dataset, rounds: int = BOOSTING_ROUNDS) -> ChurnModel:
     """Fit every candidate and keep the one with the best hold-out AUC, the earlier on a tie.
 
-    The model's ``metrics`` hold, for each candidate, its :func:`hold_out_metrics` and the numbers
-    of all and of churned customers. ``cross_validation`` adds ``cv_mean`` and ``cv_std``. It takes
-    five more fits of each candidate and has no say in the choice.
+    The model's ``metrics`` hold, for each candidate, its :func:`hold_out_metrics`, the numbers of
+    all and of churned customers, and the ``cv_mean`` and ``cv_std`` of :func:`cross_validate`, which
+    have no say in the choice. Every boosted fit takes ``rounds`` rounds.
 
     Raises:
         TrainingDataError: unless both labels occur.
@@ -55,11 +56,12 @@ def train_best_model(data: Dataset, cross_validation: bool = True) -> ChurnModel
     spark = data.rows.sparkSession
 
     def fit_and_test() -> tuple[list[Classifier], dict]:
-        fitted = map_concurrently(spark, lambda name: fit_candidate(name, data), CANDIDATES)
+        fit = partial(fit_candidate, data=data, rounds=rounds)
+        fitted = map_concurrently(spark, fit, CANDIDATES)
         return fitted, hold_out_metrics(fitted, data)
 
     (classifiers, metrics), folds = run_concurrently(
-        spark, fit_and_test, lambda: cross_validate(data).collect() if cross_validation else []
+        spark, fit_and_test, lambda: cross_validate(data, rounds=rounds).collect()
     )
     for measures in metrics.values():
         measures.update(customer_count=customers, churned_count=churned)
@@ -70,9 +72,9 @@ def train_best_model(data: Dataset, cross_validation: bool = True) -> ChurnModel
     return ChurnModel(data.encoder, best, metrics)
 
 
-def train_model(name: str, data: Dataset) -> ChurnModel:
+def train_model(name: str, data: Dataset, rounds: int = BOOSTING_ROUNDS) -> ChurnModel:
     """Fit a single candidate and measure it on the hold-out rows."""
-    classifier = fit_candidate(name, data)
+    classifier = fit_candidate(name, data, rounds=rounds)
     return ChurnModel(data.encoder, classifier, hold_out_metrics([classifier], data))
 
 
@@ -92,7 +94,9 @@ def hold_out_metrics(classifiers: Sequence[Classifier], data: Dataset) -> dict[s
     return metrics
 
 
-def cross_validate(data: Dataset, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
+def cross_validate(
+    data: Dataset, candidates: Sequence[str] = CANDIDATES, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
     """Each candidate's AUC on each fold after a fit on the other folds, with mean and deviation.
 
     The fits run side by side. A fold has no AUC if it lacks a label or holds all training rows.
@@ -101,7 +105,7 @@ def cross_validate(data: Dataset, candidates: Sequence[str] = CANDIDATES) -> Dat
     sizes = data.fitting_rows().groupBy("fold").agg(F.count("*"), total(data.label)).collect()
     counts = {fold: (rows, churned) for fold, rows, churned in sizes}
     measurable = [fold for fold, rows, churned in sizes if 0 < churned < rows and len(sizes) > 1]
-    areas = _fold_areas(data, list(product(candidates, measurable)))
+    areas = _fold_areas(data, list(product(candidates, measurable)), rounds)
 
     folds = []
     for name, fold in product(candidates, range(FOLDS)):
@@ -128,14 +132,16 @@ def hold_out_reports(spark: SparkSession, model: ChurnModel) -> DataFrame:
     return literal_rows(spark, rows, _REPORTS)
 
 
-def _fold_areas(data: Dataset, trials: list[tuple[str, int]]) -> dict[tuple[str, int], float]:
+def _fold_areas(
+    data: Dataset, trials: list[tuple[str, int]], rounds: int
+) -> dict[tuple[str, int], float]:
     """The AUC of each pair of candidate and fold."""
     if not trials:
         return {}
 
     def run(trial: tuple[str, int]) -> DataFrame:
         name, fold = trial
-        return checkpoint(_predict_unseen(fit_candidate(name, data, fold), data, fold))
+        return checkpoint(_predict_unseen(fit_candidate(name, data, fold, rounds), data, fold))
 
     predictions = union_all(map_concurrently(data.rows.sparkSession, run, trials))
     areas = roc_auc(predictions, "churn_probability", data.label, ["model", "fold"])

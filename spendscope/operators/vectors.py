@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from spendscope.execution import checkpoint
 from spendscope.functions.columns import ColumnOrName
 
-# A learner passes over its rows many times, so tasks should be neither tiny nor huge.
-MIN_ROWS_PER_TASK = 5_000
+# A learner passes over its rows many times, so tasks should be neither tiny nor huge. Between these
+# sizes, the number of tasks and their size both grow with the square root of the rows.
+MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 500_000
 
 
@@ -59,7 +60,6 @@ def training_layout(rows: DataFrame, row_count: int, key: str = "customer_id") -
 
     Learners sample by position within a partition, so a seed alone does not make them repeatable.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worth_running = min(cores, row_count // MIN_ROWS_PER_TASK)
+    worth_running = math.isqrt(row_count // MIN_ROWS_PER_TASK)
     partitions = max(1, worth_running, math.ceil(row_count / MAX_ROWS_PER_TASK))
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))

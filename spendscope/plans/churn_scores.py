@@ -20,14 +20,11 @@ from spendscope.plans.refresh import read_published
 
 
 def ensure_model(portfolio: Portfolio, model_dir: str | None = None) -> ModelStore:
-    """The store of the portfolio's churn model, after training one if it holds none.
-
-    Cross-validation cannot change which model is stored, so a waiting report is spared it.
-    """
+    """The store of the portfolio's churn model, after the whole training if it holds none."""
     spark, source_dir = portfolio.spark, portfolio.source_dir
     store = ModelStore(spark, model_dir or default_model_dir(portfolio))
     if not store.has_model():
-        churn_model_training(spark, source_dir, store.path, portfolio.as_of, cross_validation=False)
+        churn_model_training(spark, source_dir, store.path, portfolio.as_of)
     return store
 
 

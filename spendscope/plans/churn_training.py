@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.churn import diagnostics, features, training
-from spendscope.churn.classifiers import BOOSTED_TREES, LOGISTIC, RANDOM_FOREST, fit_candidate
+from spendscope.churn.classifiers import (
+    BOOSTED_TREES,
+    BOOSTING_ROUNDS,
+    LOGISTIC,
+    RANDOM_FOREST,
+    fit_candidate,
+)
 from spendscope.churn.dataset import SEED, TEST_SHARE, Dataset, with_split
 from spendscope.churn.features import CANDIDATE_FEATURES, LABEL, FeatureEncoder
 from spendscope.churn.model import ModelStore
@@ -32,16 +38,17 @@ def churn_model_training(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     exclude: tuple[str, ...] = (),
-    cross_validation: bool = True,
+    rounds: int = BOOSTING_ROUNDS,
 ) -> DataFrame:
     """Train and validate three churn classifiers, store the best, and compare them.
 
-    The enhanced customers are stored first, and training reads that table.
+    The enhanced customers are stored first, and training reads that table. ``rounds`` is the number
+    of trees in the boosted model.
     """
     model_dir = model_dir or default_model_dir(Portfolio(spark, source_dir, as_of))
     customers = tables.customers_enhanced(spark, source_dir, as_of=as_of)
     data = _training_data(customers, test_share, seed, exclude)
-    return _train_and_store(data, ModelStore(spark, model_dir), cross_validation)
+    return _train_and_store(data, ModelStore(spark, model_dir), rounds)
 
 
 def train_on_published(
@@ -51,11 +58,11 @@ def train_on_published(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     exclude: tuple[str, ...] = (),
-    cross_validation: bool = True,
+    rounds: int = BOOSTING_ROUNDS,
 ) -> DataFrame:
     """Run the churn model training on the customers that a portfolio refresh has published."""
     data = _training_data(read_published(spark, published_dir).customers, test_share, seed, exclude)
-    return _train_and_store(data, ModelStore(spark, model_dir), cross_validation)
+    return _train_and_store(data, ModelStore(spark, model_dir), rounds)
 
 
 def default_model_dir(portfolio: Portfolio) -> str:
@@ -187,8 +194,8 @@ def _training_data(
     return Dataset.build(features.with_label(customers), LABEL, candidates, test_share, seed)
 
 
-def _train_and_store(data: Dataset, store: ModelStore, cross_validation: bool) -> DataFrame:
-    model = training.train_best_model(data, cross_validation)
+def _train_and_store(data: Dataset, store: ModelStore, rounds: int) -> DataFrame:
+    model = training.train_best_model(data, rounds)
     store.save(model)
     for row in model.feature_importance().where("in_top_ten").collect():
         log.info("Feature %d: %s (%.4f)", row.importance_rank, row.feature, row.importance)

@@ -11,6 +11,7 @@ from spendscope.churn.model import ModelStore
 from spendscope.churn.newton import optimal_weights
 from spendscope.errors import ModelNotTrainedError, TrainingDataError
 from spendscope.execution import checkpoint
+from spendscope.operators.vectors import training_layout
 from spendscope.plans import churn_training
 from spendscope.plans.portfolio import Portfolio
 from tests.builders import customer, transaction, tuples, write_sources
@@ -95,12 +96,24 @@ def test_optimal_weights_leave_no_gradient_despite_an_outlier(spark):
     assert [errors.sum(), *(errors @ features + weights)] == pytest.approx([0, 0, 0], abs=1e-4)
 
 
-def test_boosting_goes_on_while_rows_are_misclassified(spark, dataset, monkeypatch):
-    monkeypatch.setattr(classifiers, "TRIAL_BOOSTED_TREES", 2)
-    monkeypatch.setattr(classifiers, "MAX_BOOSTED_TREES", 4)
-    assert fit_candidate("boosted_trees", dataset).model.getNumTrees == 2
-    inseparable = tuples(spark, "x double, y int", [(0.0, 0), (0.0, 1), (1.0, 1)])
-    assert classifiers.fit_boosted_trees(inseparable, ["x"], "y", 1).model.getNumTrees == 4
+def test_boosting_takes_every_round_even_if_one_tree_separates_the_labels(trained, dataset):
+    assert trained.store.load().classifier.model.getNumTrees == classifiers.BOOSTING_ROUNDS == 100
+    assert fit_candidate("boosted_trees", dataset, rounds=3).model.getNumTrees == 3
+
+
+def test_a_forest_is_the_same_on_clusters_of_any_size(spark, monkeypatch):
+    noise = [(F.xxhash64("id", F.lit(name)) / 2.0**63).alias(name) for name in "abc"]
+    made_up = spark.range(20_000).select(F.col("id").alias("customer_id"), *noise)
+    labelled = made_up.withColumn("y", F.expr("int(a + b + c > 0)"))
+
+    def probabilities(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        laid_out = training_layout(labelled.repartition(cores), 20_000)
+        assert laid_out.rdd.getNumPartitions() == 3
+        forest = classifiers.fit_random_forest(laid_out, ["a", "b"], "y", seed=42)
+        return by_key(forest.predict(labelled.limit(200)), "customer_id", "churn_probability")
+
+    assert probabilities(2) == probabilities(4)
 
 
 def test_a_forest_is_repeatable_whatever_the_input_partitioning(customers, dataset):

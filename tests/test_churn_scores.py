@@ -6,6 +6,7 @@ import pytest
 
 from spendscope.churn import risk
 from spendscope.churn.features import ACCOUNT_CATEGORIES, CANDIDATE_FEATURES
+from spendscope.churn.model import ModelStore
 from spendscope.plans import churn_scores
 from spendscope.plans.churn_training import default_model_dir
 from spendscope.plans.portfolio import Portfolio
@@ -112,7 +113,7 @@ def test_drift_is_measured_for_every_feature(run):
 def test_a_model_is_trained_only_when_none_is_stored(spark, trained, tmp_path, monkeypatch):
     trained_into = []
 
-    def record(spark, source_dir, model_dir, as_of, cross_validation):
+    def record(spark, source_dir, model_dir, as_of):
         trained_into.append(model_dir)
 
     monkeypatch.setattr(churn_scores, "churn_model_training", record)
@@ -121,8 +122,11 @@ def test_a_model_is_trained_only_when_none_is_stored(spark, trained, tmp_path, m
     assert trained_into == [str(tmp_path)]
 
 
-def test_a_model_trained_on_demand_scores_like_a_validated_one(spark, sample_dir, scores, tmp_path):
+def test_training_on_demand_is_the_whole_training(spark, sample_dir, trained, scores, tmp_path):
     assert_same_rows(rows(churn_scores.churn_scoring(spark, sample_dir, str(tmp_path))), scores)
+    metrics = ModelStore(spark, str(tmp_path)).load().metrics
+    cv_means = {name: measures["cv_mean"] for name, measures in metrics.items()}
+    assert cv_means == pytest.approx(by_key(trained.leaderboard, "model", "cv_mean"))
 
 
 def test_the_default_model_folder_follows_the_data_and_the_date(spark, tmp_path):

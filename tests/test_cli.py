@@ -29,7 +29,7 @@ def test_options_follow_the_plans_parameters():
     assert (options["seed"], options["exclude"]) == (7, ["recency_days"])
     assert (date.today() - options["as_of"]).days <= 1
     assert "test_share" not in options
-    assert not cli.build_parser().parse_args([*arguments, "--no-cross-validation"]).cross_validation
+    assert cli.build_parser().parse_args([*arguments, "--rounds", "30"]).rounds == 30
 
 
 def test_a_report_is_printed_or_saved(spark, awkward_dir, tmp_path, capsys):
