@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.churn.features import LABEL
+from spendscope.churn.features import ENCODED, LABEL
 from spendscope.churn.newton import optimal_weights
 from spendscope.churn.training import label_counts
 from spendscope.execution import broadcast_if_small, checkpoint
@@ -62,8 +62,9 @@ def logistic_weights(rows: DataFrame, features: list[str]) -> DataFrame:
 def feature_drift(baseline: DataFrame, current: DataFrame, features: list[str]) -> DataFrame:
     """Each feature's population stability index, ``psi``, and its ``drift`` level, worst first.
 
-    The index compares how the two sets of rows spread over the baseline's exact deciles. Half a
-    row is added to every count, so that a bin which one side leaves empty has a finite effect.
+    The index compares how the two sets of rows spread over the baseline's exact deciles or, for an
+    encoded category, over its codes, of which unseen values have their own. Half a row is added to
+    every count, so that a bin which one side leaves empty has a finite effect.
     """
 
     def long(rows: DataFrame, is_baseline: bool) -> DataFrame:
@@ -82,11 +83,13 @@ def feature_drift(baseline: DataFrame, current: DataFrame, features: list[str])
         .max("lower")
     )
     edges = [F.col(edge) for edge in deciles.columns[1:]]
+    is_code = F.col("feature").isin(*ENCODED.values())
+    bin_of_value = F.when(is_code, F.col("value")).otherwise(quantile_bin("value", edges))
     psi = F.sum((F.col("now") - F.col("then")) * F.log(F.col("now") / F.col("then")))
     return (
         before.unionByName(long(current, False))
         .join(broadcast_if_small(deciles), "feature")
-        .groupBy("feature", quantile_bin("value", edges).alias("bin"))
+        .groupBy("feature", bin_of_value.alias("bin"))
         .agg(share(was_before).alias("then"), share(~was_before).alias("now"))
         .groupBy("feature")
         .agg(psi.alias("psi"), DRIFT_LEVELS.label(psi).alias("drift"))

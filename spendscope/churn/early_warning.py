@@ -7,20 +7,25 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.churn.classifiers import LOGISTIC, fit_candidate
+from spendscope.churn.classifiers import LOGISTIC, fit_candidate, fit_logistic
 from spendscope.churn.dataset import Dataset
-from spendscope.churn.features import CANDIDATE_FEATURES
+from spendscope.churn.features import CANDIDATE_FEATURES, FeatureEncoder
 from spendscope.churn.model import ChurnModel
 from spendscope.churn.risk import SCORE_COLUMNS
+from spendscope.execution import checkpoint
 from spendscope.functions.numbers import ratio
 from spendscope.operators.customers import enhance_customers, spend_statistics
 from spendscope.operators.evaluation import classification_report
 from spendscope.operators.lifecycle import CHURN_DAYS
 from spendscope.operators.management import ACTIVE_DAYS
-from spendscope.periods import Period, trailing_year
+from spendscope.operators.vectors import training_layout
+from spendscope.periods import TRAILING_DAYS, Period, trailing_year
 
 OUTCOME = "will_churn"
 
+# The days of silence after which even someone who bought today has churned.
+HORIZON_DAYS = CHURN_DAYS + 1
+
 
 def with_outcomes(customers: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
     """The enhanced customers as they stood at the cutoff, and whether they then fell silent.
@@ -28,7 +33,7 @@ def with_outcomes(customers: DataFrame, transactions: DataFrame, as_of: date) ->
     The cutoff is the latest day on which a customer could last transact and be churned by the
     as-of date. Only customers who transacted in the year before it are included.
     """
-    cutoff = as_of - timedelta(days=CHURN_DAYS + 1)
+    cutoff = as_of - timedelta(days=HORIZON_DAYS)
     known = transactions.where(trailing_year(cutoff).covers("transaction_date"))
     returned = (
         transactions.where(Period(cutoff + timedelta(days=1), as_of).covers("transaction_date"))
@@ -51,7 +56,7 @@ def rule_report(outcomes: DataFrame, idle_days: int = ACTIVE_DAYS) -> DataFrame:
 
 def predict_outcomes(outcomes: DataFrame) -> DataFrame:
     """Fit a logistic model on a stratified 80% of the customers and give all a probability."""
-    data = _dataset(outcomes)
+    data = Dataset.build(outcomes.withColumns(_fading_signals()), OUTCOME, _features())
     return (
         fit_candidate(LOGISTIC, data)
         .predict(data.rows)
@@ -64,19 +69,28 @@ def predict_outcomes(outcomes: DataFrame) -> DataFrame:
 def forecast(outcomes: DataFrame, customers: DataFrame) -> DataFrame:
     """Learn from past outcomes, and rate today's enhanced customers for the coming two months.
 
-    It is the model that :func:`predict_outcomes` back-tests, so it covers only customers who
-    transacted in the trailing year. ``spend_at_risk`` is that year's spend times the probability.
+    It is the kind of model that :func:`predict_outcomes` back-tests, fitted on all outcomes, so it
+    covers only customers who transacted in the trailing year.
     """
-    data = _dataset(outcomes)
-    model = ChurnModel(data.encoder, fit_candidate(LOGISTIC, data))
+    labelled = checkpoint(outcomes.withColumns(_fading_signals()))
+    encoder = FeatureEncoder.fit(labelled, _features())
+    rows = training_layout(encoder.encode(labelled, "customer_id", OUTCOME), labelled.count())
+    model = ChurnModel(encoder, fit_logistic(rows, encoder.features, OUTCOME))
     spenders = customers.where(F.col("recency_days").isNotNull()).withColumns(_fading_signals())
-    at_risk = F.col("total_spend") * F.col("churn_probability")
-    return model.score(spenders).select(*SCORE_COLUMNS, at_risk.alias("spend_at_risk"))
+    return with_spend_at_risk(model.score(spenders).select(*SCORE_COLUMNS))
+
+
+def with_spend_at_risk(scores: DataFrame) -> DataFrame:
+    """Add ``spend_at_risk``: the spend expected over the horizon, times the chance of losing it.
+
+    Spend is expected at the trailing year's daily pace. Net refunds put nothing at risk.
+    """
+    per_day = F.greatest(ratio("total_spend", F.lit(TRAILING_DAYS + 1)), F.lit(0.0))
+    return scores.withColumn("spend_at_risk", per_day * HORIZON_DAYS * F.col("churn_probability"))
 
 
-def _dataset(outcomes: DataFrame) -> Dataset:
-    signals = _fading_signals()
-    return Dataset.build(outcomes.withColumns(signals), OUTCOME, [*CANDIDATE_FEATURES, *signals])
+def _features() -> list[str]:
+    return [*CANDIDATE_FEATURES, *_fading_signals()]
 
 
 def _fading_signals() -> dict[str, Column]:

@@ -82,3 +82,12 @@ def test_drift_equals_the_index_computed_in_memory(spread_spark):
         for i, name in enumerate(names)
     ]
     assert_same_rows(rows(feature_drift(*frames, names)), expected)
+
+
+def test_a_small_category_that_turns_into_an_unseen_one_is_drift(spark):
+    feature, unseen = "customer_segment_encoded", 3.0
+    then, now = (
+        tuples(spark, f"{feature} double", zip([0.0] * 500 + [1.0] * 420 + [last] * 80))
+        for last in (2.0, unseen)
+    )
+    assert by_key(feature_drift(then, now, [feature]), "feature", "drift") == {feature: "major"}
