@@ -76,12 +76,17 @@ def money_deviation(amount: ColumnOrName) -> Column:
     partitioned or batched. Floating point takes over only if those sums exceed 38 digits.
     """
     amount = as_column(amount)
-    count, summed, squares = F.count(amount), F.sum(amount), F.try_sum(amount * amount)
+    exact = deviation_from_sums(F.count(amount), F.sum(amount), F.try_sum(amount * amount))
+    return F.coalesce(exact, F.stddev_samp(amount))
+
+
+def deviation_from_sums(count: Column, summed: Column, squares: Column) -> Column:
+    """The sample standard deviation of amounts from their exact sums; null beyond 38 digits."""
     spread = F.try_subtract(F.try_multiply(count, squares), F.try_multiply(summed, summed))
     variance_in_cents = ratio(
         F.try_multiply(spread, F.lit(100 * 100)), count.cast("double") * (count - 1)
     )
-    return F.coalesce(F.sqrt(variance_in_cents) / 100, F.stddev_samp(amount))
+    return F.sqrt(variance_in_cents) / 100
 
 
 def percent_of_total(value: ColumnOrName, *within: str) -> Column:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscope.functions.numbers import money_sum
 from spendscope.operators.key_sets import KeySet
 
 DELETE = "DELETE"
@@ -36,15 +37,25 @@ def latest_postings(transactions: DataFrame) -> DataFrame:
     Postings recorded at the same moment are decided by their other columns, so row order plays
     no part. Rows without an id cannot be matched to anything, and all stay.
     """
+    return reduce_postings(transactions).drop("posted_total")
+
+
+def reduce_postings(transactions: DataFrame) -> DataFrame:
+    """The :func:`latest_postings`, each with ``posted_total``: the amounts of all its postings."""
     key, recorded = "transaction_id", "created_timestamp"
     others = [column for column in transactions.columns if column not in (key, recorded)]
-    alone, contested = _set_apart_repeats(transactions, key)
     winners = (
-        contested.groupBy(key)
-        .agg(F.max(F.struct(recorded, *others)).alias("latest"), F.count("*").alias("postings"))
-        .select(key, "latest.*", "postings")
+        transactions.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(
+            F.max(F.struct(recorded, *others)).alias("latest"),
+            F.count("*").alias("postings"),
+            money_sum("transaction_amount").alias("posted_total"),
+        )
+        .select(key, "latest.*", "postings", "posted_total")
     )
-    return alone.withColumn("postings", F.lit(1).cast("bigint")).unionByName(winners)
+    alone = {"postings": F.lit(1), "posted_total": F.col("transaction_amount")}
+    return transactions.where(F.isnull(key)).withColumns(alone).unionByName(winners)
 
 
 def apply_updates(table: DataFrame, log: DataFrame, key: str) -> DataFrame:
@@ -113,17 +124,3 @@ def log_batches(log: DataFrame, count: int) -> dict[str, DataFrame]:
         f"{start}-{stop - 1} of {whole}": log.where(F.col("update_id").between(start, stop - 1))
         for start, stop in pairwise(cuts)
     }
-
-
-def _set_apart_repeats(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that surely share their key with no other, and the rest.
-
-    Repeats are rare, so they are looked for among hashes of the keys, and the bulk of the wide
-    rows is never shuffled. If they are too many to broadcast, only null keys are set apart.
-    """
-    has_key = F.col(key).isNotNull()
-    hashed = frame.withColumn("_hash", F.when(has_key, F.xxhash64(key)))
-    repeated = KeySet(hashed.groupBy("_hash").count().where(F.col("count") > 1), "_hash")
-    if repeated.is_small:
-        return repeated.drop(hashed).drop("_hash"), repeated.keep(hashed).drop("_hash")
-    return frame.where(~has_key), frame.where(has_key)

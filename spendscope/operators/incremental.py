@@ -1,18 +1,28 @@
-"""Moving the enhanced customers to a later date without recomputing everyone."""
+"""Moving spend statistics to a later date without aggregating the whole year again.
+
+The trailing year is kept as *cells*: partial statistics of one customer in one month, which merge
+into exactly the statistics of the transactions behind them.
+"""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.functions.dates import month_start
+from spendscope.functions.numbers import (
+    deviation_from_sums,
+    money_sum,
+    money_total,
+    ratio,
+    round_half_even,
+)
 from spendscope.operators.changes import current_rows
-from spendscope.operators.customers import SPEND_STATISTICS, enhance_customers, spend_statistics
 from spendscope.operators.extracts import approved_transactions
 from spendscope.operators.key_sets import KeySet
-from spendscope.operators.labels import union_all
-from spendscope.periods import Period, trailing_year
+from spendscope.periods import Period, month_end, trailing_year
 
 _READ_COLUMNS = [
     "transaction_id",
@@ -23,52 +33,90 @@ _READ_COLUMNS = [
 ]
 
 
-def advance_customers(
+def spend_cells(transactions: DataFrame) -> DataFrame:
+    """One cell for each customer and month that the transactions have."""
+    amount = F.col("transaction_amount")
+    return (
+        transactions.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", month_start("transaction_date").alias("month"))
+        .agg(
+            F.count(amount).alias("amounts"),
+            money_sum(amount).alias("spend"),
+            F.try_sum(amount * amount).alias("squares"),
+            F.var_pop(amount).alias("variance"),
+            F.min("transaction_date").alias("first_day"),
+            F.max("transaction_date").alias("last_day"),
+            F.collect_set("merchant_category").alias("categories"),
+        )
+    )
+
+
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Each customer's spend statistics, as ``customers.spend_statistics`` gives them."""
+    count, spend, has_amounts = F.sum("amounts"), money_sum("spend"), F.col("amounts") > 0
+    overflowed = F.bool_or(has_amounts & F.isnull("squares"))
+    exact = deviation_from_sums(count, spend, F.when(~overflowed, F.try_sum("squares")))
+
+    def add_scatter(so_far: Column, cell: Column) -> Column:
+        offset = ratio(cell["spend"], cell["amounts"]) - F.col("mean")
+        return so_far + cell["amounts"] * (cell["variance"] + offset * offset)
+
+    scatter = F.aggregate("parts", F.lit(0.0), add_scatter)
+    beyond_exact_sums = F.sqrt(ratio(scatter, F.col("transaction_count") - 1))
+    categories = F.array_distinct(F.flatten(F.collect_list("categories")))
+    merged = cells.groupBy("customer_id").agg(
+        money_total("spend").alias("total_spend"),
+        round_half_even(ratio(spend, count)).alias("avg_transaction_amount"),
+        count.alias("transaction_count"),
+        exact.alias("spend_volatility"),
+        F.min("first_day").alias("first_transaction"),
+        F.max("last_day").alias("last_transaction"),
+        F.size(categories).cast("bigint").alias("unique_categories"),
+        ratio(spend, count).alias("mean"),
+        F.collect_list(F.when(has_amounts, F.struct("amounts", "spend", "variance"))).alias("parts"),
+    )
+    volatility = round_half_even(F.coalesce("spend_volatility", beyond_exact_sums))
+    return merged.withColumn("spend_volatility", volatility).drop("mean", "parts")
+
+
+def advance_cells(
     stored: DataFrame,
     stored_as_of: date,
-    customers: DataFrame,
     transactions: DataFrame,
     transaction_log: DataFrame,
     as_of: date,
 ) -> DataFrame:
-    """The enhanced customers at ``as_of``, equal to a full rebuild from the changed sources.
+    """The cells of the year through ``as_of``, equal to a rebuild from the changed transactions.
 
-    Spend statistics are recomputed only for customers whose counted transactions have changed,
-    and carried over for the rest. Rates, recency, utilization and tenure move for everyone.
-
-    If the changed transactions or customers are too many to broadcast, picking them out would
-    shuffle more rows than it saves, and everyone's statistics are recomputed instead.
+    Only two kinds of cell are computed again: those in the months where the year's ends have moved,
+    and those that a logged transaction has entered or left. All others are carried over.
 
     Args:
-        stored: the enhanced customers at ``stored_as_of``.
-        customers: the customers who are active now.
+        stored: the cells of the year through ``stored_as_of``.
         transactions: the raw transactions, without the log's changes.
         transaction_log: every change to those transactions, whether or not ``stored`` has it.
     """
     if as_of < stored_as_of:
         raise ValueError(f"Cannot move the customers back from {stored_as_of} to {as_of}")
-    year = trailing_year(as_of)
-    logged = KeySet(transaction_log, "transaction_id")
+    year, day = trailing_year(as_of), timedelta(days=1)
+    in_both_years = Period(month_end(year.first) + day, stored_as_of.replace(day=1) - day)
+    is_inner = in_both_years.covers("transaction_date")
 
     def counted(rows: DataFrame) -> DataFrame:
-        return approved_transactions(rows, year).select(*_READ_COLUMNS)
-
-    def affected_customers() -> KeySet:
-        counted_before = approved_transactions(transactions, trailing_year(stored_as_of))
-        days_gained = Period(stored_as_of + timedelta(days=1), as_of)
-        former_owners = logged.keep(counted_before)
-        gaining_rows = approved_transactions(transactions, days_gained)
-        losing_rows = stored.where(F.col("first_transaction") < year.first)
-        newly_active = customers.join(stored, "customer_id", "left_anti")
-        causes = [transaction_log, former_owners, gaining_rows, losing_rows, newly_active]
-        return KeySet(union_all(rows.select("customer_id") for rows in causes), "customer_id")
-
-    changed = counted(current_rows(transaction_log, "transaction_id"))
-    current = logged.drop(counted(transactions)).unionByName(changed)
-    if logged.is_small and (affected := affected_customers()).is_small:
-        spenders = stored.where(F.col("last_transaction").isNotNull())
-        carried = affected.drop(spenders.select("customer_id", *SPEND_STATISTICS))
-        statistics = spend_statistics(affected.keep(current)).unionByName(carried)
-    else:
-        statistics = spend_statistics(current)
-    return enhance_customers(customers, statistics, as_of)
+        cell = _cell_key("transaction_date")
+        return approved_transactions(rows, year).select(*_READ_COLUMNS, cell)
+
+    inner, at_the_ends = (counted(transactions).where(side) for side in (is_inner, ~is_inner))
+    logged = KeySet(transaction_log, "transaction_id")
+    touched = KeySet(logged.keep(inner).unionByName(counted(transaction_log)), "cell")
+
+    unchanged_rows = logged.drop(touched.keep(inner).unionByName(at_the_ends))
+    changed_rows = counted(current_rows(transaction_log, "transaction_id"))
+    inner_cells = stored.where(in_both_years.covers("month")).select("*", _cell_key("month"))
+    carried = touched.drop(inner_cells).drop("cell")
+    return carried.unionByName(spend_cells(unchanged_rows.unionByName(changed_rows)))
+
+
+def _cell_key(day: str) -> Column:
+    """A hash that stands for a cell. Two cells that share one are merely recomputed together."""
+    return F.xxhash64("customer_id", month_start(day)).alias("cell")

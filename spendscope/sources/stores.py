@@ -21,7 +21,7 @@ from spendscope.operators.changes import (
 )
 from spendscope.operators.file_lines import parse_transaction_lines
 from spendscope.operators.key_sets import KeySet
-from spendscope.sources.versioned import UpsertTable, VersionedTable
+from spendscope.sources.versioned import COMPACT_SHARE, UpsertTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +30,8 @@ class TransactionStore:
     """The transaction table: settled rows stored by month, and the log entries merged since.
 
     A few corrections can touch every month, so rewriting months on each merge would rewrite the
-    table. A merge therefore only appends its entries, and readers apply them with a broadcast.
-    Once they are too many for that, they are folded into the months that they touch.
+    table. A merge therefore only appends its entries, however many, and readers leave out the rows
+    that those supersede. :meth:`compact` is a separate step that rewrites much-changed months.
 
     The log position of each folded entry is kept, so logs can be merged in any order: an older
     entry that turns up later neither undoes a correction nor revives a deleted transaction.
@@ -47,7 +47,7 @@ class TransactionStore:
 
     def create_if_missing(self, transactions: DataFrame) -> None:
         if not self.settled.exists():
-            self.settled.overwrite(self._with_month(transactions))
+            self.settled.overwrite(_with_month(transactions))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a change log, or any part of one, in one commit."""
@@ -57,9 +57,34 @@ class TransactionStore:
         if self.pending.notes().get("merged") != str(extent):
             self.pending.append(self._not_superseded(updates, extent.first), merged=str(extent))
             log.info("Merged the log of %s", extent)
-        changed = KeySet(self.pending.read(), self.KEY)
-        if not changed.is_small:
-            self._settle(changed)
+
+    def compact(self, share: float = COMPACT_SHARE) -> list[str]:
+        """Fold pending entries into the months of which they change at least ``share``; list those.
+
+        A transaction changes the month that it leaves and the one that it enters. Its entry stays
+        pending until both are folded. A stop between the commits is safe.
+        """
+        if not self.pending.exists():
+            return []
+        entries = checkpoint(latest_per_key(self.pending.read(), [self.KEY], "update_id"))
+        settled, changed = self.settled.read(), KeySet(entries, self.KEY)
+        incoming = _with_month(entries.where(~is_deletion())).select(*settled.columns)
+        # A correction may move a transaction to another date, so only its id can find it.
+        outgoing = changed.keep(settled)
+        touches = checkpoint(outgoing.union(incoming).select(self.KEY, "month").distinct())
+        sizes, changes = (dict(rows.groupBy("month").count().collect()) for rows in (settled, touches))
+        due = sorted(month for month in changes if changes[month] >= share * sizes.get(month, 0))
+
+        waiting = touches.where(~F.col("month").isin(due)).select(self.KEY)
+        if due:
+            kept = changed.drop(settled.where(F.col("month").isin(due)))
+            folded = kept.unionByName(incoming.join(waiting, self.KEY, "anti"))
+            # The joins have mixed all months in every task; regroup them to avoid tiny files.
+            self.settled.replace_partitions(folded.hint("rebalance", "month"), due)
+        self.positions.append(entries.join(waiting, self.KEY, "anti").select(self.KEY, "update_id"))
+        self.pending.overwrite(entries.join(waiting, self.KEY, "semi").select(*entries.columns))
+        log.info("Folded the pending changes into %d of %d changed months", len(due), len(changes))
+        return due
 
     def read(self) -> DataFrame:
         # Pending entries come first: if they are settled meanwhile, they merely apply twice.
@@ -79,25 +104,6 @@ class TransactionStore:
         )
         return latest_per_key(updates, [self.KEY], "update_id").join(settled, superseded, "anti")
 
-    def _settle(self, changed: KeySet) -> None:
-        """Fold the pending entries into the settled rows; a stop between the commits is safe."""
-        pending, settled = self.pending.read(), self.settled.read()
-        # A correction may move a transaction to another date, so only its id can find it.
-        touched = changed.keep(settled.select(self.KEY, "month")).select("month").distinct()
-        months = [row.month for row in touched.collect()]
-        kept = changed.drop(settled.where(F.col("month").isin(months)))
-        added = self._with_month(current_rows(pending, self.KEY)).select(*kept.columns)
-        # The join has mixed all months in every task; regroup them to avoid tiny files.
-        self.settled.replace_partitions(kept.unionByName(added).hint("rebalance", "month"), months)
-        self.positions.append(pending.groupBy(self.KEY).agg(F.max("update_id").alias("update_id")))
-        self.pending.overwrite(pending.limit(0))
-        log.info("Settled the pending changes, rewriting %d months", len(months))
-
-    @staticmethod
-    def _with_month(transactions: DataFrame) -> DataFrame:
-        month = F.coalesce(month_label("transaction_date"), F.lit("undated"))
-        return transactions.withColumn("month", month)
-
 
 class CustomerStore:
     """The customer master, which takes batches of its change log in any order."""
@@ -159,3 +165,8 @@ class FileStore:
             earlier = KeySet(rows, "file_name").keep(table.read().select(*self._LINE))
             rows = rows.join(earlier, self._LINE, "left_anti")
         table.append(rows)
+
+
+def _with_month(transactions: DataFrame) -> DataFrame:
+    month = F.coalesce(month_label("transaction_date"), F.lit("undated"))
+    return transactions.withColumn("month", month)

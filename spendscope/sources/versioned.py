@@ -2,7 +2,9 @@
 
 Spark writes each change to a new folder. A small numbered JSON file then names the folders that
 make up the table, and the highest number is the current version. A job that stops before that
-file appears has changed nothing. Each table takes one writer at a time.
+file appears has changed nothing. Each table takes one writer at a time. A second one is refused
+where a rename cannot replace a file, as on HDFS; on an object store the scheduler has to keep
+writers apart.
 
 Superseded folders stay where they are, since readers may still be using them;
 :meth:`VersionedTable.unused_folders` lists them for whoever manages the storage.
@@ -14,6 +16,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from operator import ge, gt
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendscope.errors import ConcurrentWriteError, MissingTableError
+from spendscope.execution import broadcast_if_small
 from spendscope.operators.changes import latest_per_key
 from spendscope.sources.files import Folder
 
 Document = dict[str, Any]
 
+# Stored rows are rewritten once changes amount to this share of them. So compaction writes about
+# five rows per change at most, however large the table.
+COMPACT_SHARE = 0.25
+# Beyond this many folders the changes are merged with each other, which leaves the base alone.
+MAX_CHANGE_FOLDERS = 16
+
 
 class VersionLog:
     """Numbered JSON documents in the folder ``path/name``."""
@@ -129,18 +139,20 @@ class VersionedTable:
 class UpsertTable:
     """A table with one row per key, in which a change costs only as much as its own rows.
 
-    Changes are appended with a sequence number, and readers see the highest per key. Their
-    order of arrival and any repeats therefore do not matter. Deletions are kept as markers, so
-    that an older change cannot bring a key back. After ``compact_after`` appends the table is
-    rewritten with only the rows that still count.
+    It is kept as a *base* with one row per key, and the *changes* appended since. Every row has a
+    sequence number and readers see the highest per key, so the order of arrival and any repeats do
+    not matter. Deletions are kept as markers, so that an older change cannot bring a key back.
+    Once the changes have more than ``compact_at`` times the rows of the base, they are folded in.
     """
 
+    _LAYER, _BASE, _CHANGES = "table_layer", "base", "changes"
+
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_at: float = COMPACT_SHARE
     ):
-        self.versions = VersionedTable(spark, path)
+        self.versions = VersionedTable(spark, path, partition_by=self._LAYER)
         self._keys = keys
-        self._compact_after = compact_after
+        self._compact_at = compact_at
 
     def upsert(
         self,
@@ -151,18 +163,50 @@ class UpsertTable:
         **notes: Any,
     ) -> None:
         """Insert or replace these columns of the rows; where ``deleted`` holds, remove the key."""
-        changes = rows.select(
+        batch = rows.select(
             *columns, sequence.cast("bigint").alias("_sequence"), F.lit(deleted).alias("_deleted")
         )
-        if len(self.versions.folders()) < self._compact_after:
-            self.versions.append(changes, **notes)
-        else:
-            merged = self._latest(self.versions.read().unionByName(changes))
-            self.versions.overwrite(merged, **notes)
+        if not self.versions.exists():
+            self.versions.overwrite(self._reduced(batch, self._BASE), **notes)
+            return
+        base_rows = self.versions.notes().get("base_rows") or self._layer(self._BASE).count()
+        batch = batch.withColumn(self._LAYER, F.lit(self._CHANGES))
+        self.versions.append(batch, base_rows=base_rows, **notes)
+
+        changes = self._layer(self._CHANGES)
+        if changes.count() > self._compact_at * base_rows:
+            self.compact()
+        elif len(self.versions.folders()) > MAX_CHANGE_FOLDERS:
+            self.versions.replace_partitions(self._reduced(changes, self._CHANGES), [self._CHANGES])
+
+    def compact(self) -> None:
+        """Fold the changes into the base, after which reading the table is a plain scan."""
+        self.versions.overwrite(self._reduced(self.versions.read(), self._BASE), base_rows=None)
 
     def read(self) -> DataFrame:
-        latest = self._latest(self.versions.read())
-        return latest.where(~F.col("_deleted")).drop("_sequence", "_deleted")
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self._keys, "_sequence")
+        """The current rows. Only the changes are reduced; the base is just filtered by them."""
+        stored = self.versions.read()
+        is_base = F.col(self._LAYER) == self._BASE
+        base, changes = stored.where(is_base), stored.where(~is_base)
+        oldest_change = changes.agg(F.min("_sequence")).first()[0]
+        if oldest_change is not None:
+            # For changes that arrive in order, this filter skips the whole base unread.
+            overtaking = base.where(F.col("_sequence") >= oldest_change)
+            fresh = self._unless_outdone(self._reduced(changes, self._CHANGES), overtaking, ge)
+            base = self._unless_outdone(base, changes, gt).unionByName(fresh)
+        return base.where(~F.col("_deleted")).drop("_sequence", "_deleted", self._LAYER)
+
+    def _layer(self, name: str) -> DataFrame:
+        return self.versions.read().where(F.col(self._LAYER) == name)
+
+    def _reduced(self, rows: DataFrame, layer: str) -> DataFrame:
+        return latest_per_key(rows, self._keys, "_sequence").withColumn(self._LAYER, F.lit(layer))
+
+    def _unless_outdone(
+        self, rows: DataFrame, rivals: DataFrame, beats: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        rival_keys = [F.col(key).alias(f"_rival_{key}") for key in self._keys]
+        best = rivals.groupBy(*rival_keys).agg(F.max("_sequence").alias("_rival"))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_rival_{key}")) for key in self._keys]
+        outdone = [*same_key, beats(F.col("_rival"), F.col("_sequence"))]
+        return rows.join(broadcast_if_small(best), outdone, "anti")

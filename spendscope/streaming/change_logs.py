@@ -13,6 +13,8 @@ from spendscope import schemas
 from spendscope.sources.stores import CustomerStore, TransactionStore
 from spendscope.streaming.base import StreamJob
 
+BATCHES_PER_COMPACTION = 50
+
 
 class ChangeLogJob(StreamJob):
     """Fills a store with a table's initial rows on the first start, then merges in each batch."""
@@ -32,7 +34,10 @@ class ChangeLogJob(StreamJob):
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         self.store.create_if_missing(self._initial_rows)
-        return arrivals.writeStream.foreachBatch(lambda batch, _: self.store.merge(batch))
+        return arrivals.writeStream.foreachBatch(self.take_batch)
+
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.merge(batch)
 
     def result(self) -> DataFrame:
         return self.store.read()
@@ -47,6 +52,12 @@ class MergedTransactions(ChangeLogJob):
     def __init__(self, spark: SparkSession, output_dir: str, card_transactions: DataFrame):
         super().__init__(spark, output_dir, TransactionStore, card_transactions)
 
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().take_batch(batch, batch_id)
+        # A running stream is the table's only writer, so compacting falls to it.
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            self.store.compact()
+
 
 class CurrentCustomers(ChangeLogJob):
     """The customer master, with new, edited and deleted accounts applied as they come."""

@@ -7,7 +7,7 @@ import pytest
 from spendscope import execution, schemas
 from spendscope.errors import ConfigurationError
 from spendscope.plans.churn_scores import churn_scoring
-from spendscope.streaming import jobs
+from spendscope.streaming import change_logs, jobs
 from spendscope.streaming.follow import STREAMS, follow_stream
 from tests.awkward import awkward_rows
 from tests.builders import AS_OF, customer, days_ago, transaction, update, write_file
@@ -126,6 +126,7 @@ def test_a_stream_does_not_resume_under_another_date(spark, tmp_path):
 
 def test_a_shuffled_log_can_be_settled_after_every_batch(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(change_logs, "BATCHES_PER_COMPACTION", 1)
     feed = Feed(spark, "transaction_merge", tmp_path, source_dir=awkward_dir)
     assert_matches_sql(feed.run_through_interruptions(), "transaction_merge", awkward_dir)
 
