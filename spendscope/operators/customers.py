@@ -20,22 +20,11 @@ from spendscope.functions.numbers import (
     round_half_even,
 )
 
-# The columns that can only be had by reading a customer's transactions.
-SPEND_STATISTICS = [
-    "total_spend",
-    "avg_transaction_amount",
-    "transaction_count",
-    "spend_volatility",
-    "first_transaction",
-    "last_transaction",
-    "unique_categories",
-]
-
 TREND_PERIODS = 3
 
 
 def spend_aggregates() -> list[Column]:
-    """The aggregates behind all :data:`SPEND_STATISTICS` but the count of distinct categories."""
+    """The aggregates behind all :func:`spend_statistics` but the count of distinct categories."""
     amount = F.col("transaction_amount")
     return [
         money_total(amount).alias("total_spend"),
@@ -48,11 +37,13 @@ def spend_aggregates() -> list[Column]:
 
 
 def spend_statistics(transactions: DataFrame) -> DataFrame:
-    """The :data:`SPEND_STATISTICS` of each customer id that occurs in the transactions."""
+    """Spend, ticket size, volatility, dates and categories of each customer in the transactions."""
+    # With a few dozen categories a set is small, and a distinct count would take a second shuffle.
+    categories = F.size(F.collect_set("merchant_category")).cast("bigint")
     return (
         transactions.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(*spend_aggregates(), F.count_distinct("merchant_category").alias("unique_categories"))
+        .agg(*spend_aggregates(), categories.alias("unique_categories"))
     )
 
 

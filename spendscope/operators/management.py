@@ -1,4 +1,4 @@
-"""The standing management reports, built straight from approved transactions.
+"""The standing management reports, built straight from approved transactions or their tallies.
 
 They follow SQL conventions: a null key is a group like any other, a sum without values is null,
 and nothing is rounded. Customers without a transaction in the period do not appear.
@@ -21,6 +21,7 @@ from spendscope.functions.numbers import (
     ratio,
     relative_change,
 )
+from spendscope.operators.tallies import count_of, mean_amount
 
 # A customer counts as active for this many days after a transaction.
 ACTIVE_DAYS = 30
@@ -44,9 +45,9 @@ def monthly_spend_growth(transactions: DataFrame) -> DataFrame:
     return (
         transactions.groupBy(month_start("transaction_date").alias("month"))
         .agg(
-            F.count("*").alias("transaction_count"),
+            count_of(transactions).alias("transaction_count"),
             money_sum("transaction_amount").alias("total_spend"),
-            mean("transaction_amount").alias("avg_transaction_amount"),
+            mean_amount(transactions).alias("avg_transaction_amount"),
             F.count_distinct("customer_id").alias("active_customers"),
         )
         .withColumn("spend_growth_pct", relative_change("total_spend", previous_spend) * 100)
@@ -59,9 +60,9 @@ def merchant_category_share(transactions: DataFrame) -> DataFrame:
     return (
         transactions.groupBy("merchant_category")
         .agg(
-            F.count("*").alias("transaction_count"),
+            count_of(transactions).alias("transaction_count"),
             money_sum("transaction_amount").alias("total_spend"),
-            mean("transaction_amount").alias("avg_transaction_amount"),
+            mean_amount(transactions).alias("avg_transaction_amount"),
             F.count_distinct("customer_id").alias("unique_customers"),
             F.count_distinct("merchant_name").alias("unique_merchants"),
         )
@@ -79,9 +80,9 @@ def customer_activity(customers: DataFrame, transactions: DataFrame, as_of: date
     totals = transactions.groupBy("customer_id").agg(
         money_sum("transaction_amount").alias("spend"),
         days_before(as_of, F.max("transaction_date")).alias("recency_days"),
-        F.count("*").alias("row_count"),
-        F.count("transaction_amount").alias("amount_count"),
-        F.count("transaction_id").alias("id_count"),
+        count_of(transactions).alias("row_count"),
+        count_of(transactions, "transaction_amount").alias("amount_count"),
+        count_of(transactions, "transaction_id").alias("id_count"),
     )
     return customers.join(totals, "customer_id")
 

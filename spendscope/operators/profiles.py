@@ -17,16 +17,17 @@ from spendscope.functions.text import has_text
 from spendscope.operators.labels import with_every_label
 from spendscope.operators.quantiles import quantile_edges
 from spendscope.operators.ranking import top_rows
+from spendscope.operators.tallies import count_of, mean_amount
 
 SPEND_QUARTILES = ["Q1", "Q2", "Q3", "Q4"]
 
 
-def ticket_aggregates() -> list[Column]:
+def ticket_aggregates(transactions: DataFrame) -> list[Column]:
     """Total, rounded mean and number of the transaction amounts."""
     return [
         money_total("transaction_amount").alias("total_spend"),
-        round_half_even(mean("transaction_amount")).alias("avg_transaction"),
-        F.count("transaction_amount").alias("transaction_count"),
+        round_half_even(mean_amount(transactions)).alias("avg_transaction"),
+        count_of(transactions, "transaction_amount").alias("transaction_count"),
     ]
 
 
@@ -34,7 +35,7 @@ def monthly_performance(transactions: DataFrame) -> DataFrame:
     """Spend, ticket size, transactions and distinct customers per month, oldest first."""
     return (
         transactions.groupBy(month_start("transaction_date").alias("transaction_month"))
-        .agg(*ticket_aggregates(), F.count_distinct("customer_id").alias("active_customers"))
+        .agg(*ticket_aggregates(transactions), _customers().alias("active_customers"))
         .withColumn("transaction_month", month_label("transaction_month"))
         .orderBy("transaction_month")
     )
@@ -45,7 +46,7 @@ def category_profile(transactions: DataFrame) -> DataFrame:
     return (
         transactions.where(has_text("merchant_category"))
         .groupBy("merchant_category")
-        .agg(*ticket_aggregates(), F.count_distinct("customer_id").alias("unique_customers"))
+        .agg(*ticket_aggregates(transactions), _customers().alias("unique_customers"))
         .withColumn("spend_percentage", _share("total_spend"))
         .orderBy(*_by_spend("merchant_category"))
     )
@@ -149,6 +150,10 @@ def _customer_profile(customers: DataFrame, dimension: str, **means: str) -> Dat
     )
 
 
+def _customers() -> Column:
+    return F.count_distinct("customer_id")
+
+
 def _share(column: str) -> Column:
     return round_half_even(percent_of_total(column), 1)
 

@@ -66,7 +66,10 @@ def dashboard_refresh(
     published_dir: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the tables and train the churn model if either is missing, then store the panels."""
+    """Publish the tables and train the churn model if either is missing, then store the panels.
+
+    Tables that were published for another date, or before the sources last changed, are missing.
+    """
     portfolio = Portfolio(spark, source_dir, as_of)
     tables_dir, model_store = run_concurrently(
         spark,

@@ -69,10 +69,13 @@ class Portfolio:
     def folder_for(self, purpose: str, *inputs: schemas.Table) -> str:
         """The default home of something that one job builds from the inputs and others reuse.
 
-        The path changes with the as-of date, the inputs' files and the library's version, so that
-        a job never picks up what was built from other data or by other rules.
+        The path follows their :meth:`fingerprint`, so that a job never picks up what was built from
+        other data or by other rules.
         """
+        return work_folder(self.spark, f"{purpose}-{self.fingerprint(*inputs)}")
+
+    def fingerprint(self, *inputs: schemas.Table) -> str:
+        """A digest that changes with the as-of date, the inputs' files and the library's version."""
         files = [Folder(self.spark, table_path(self.source_dir, table)) for table in inputs]
         identity = "\n".join([__version__, str(self.as_of), *map(Folder.fingerprint, files)])
-        digest = hashlib.sha256(identity.encode()).hexdigest()[:16]
-        return work_folder(self.spark, f"{purpose}-{digest}")
+        return hashlib.sha256(identity.encode()).hexdigest()[:16]

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.execution import checkpoint, fresh_folder, map_concurrently
+from spendscope.functions.dates import month_start
 from spendscope.operators import profiles
+from spendscope.operators.tallies import count_of, tally
 from spendscope.periods import DEFAULT_AS_OF
 from spendscope.plans.packs import write_reports
 from spendscope.plans.portfolio import Portfolio
-from spendscope.plans.refresh import ensure_published, read_published
+from spendscope.plans.refresh import default_published_dir, portfolio_refresh, read_published
 
 
 def monthly_performance(
@@ -58,19 +60,19 @@ def portfolio_review(
     as_of: date = DEFAULT_AS_OF,
     published_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the analysis tables if they are missing, then review them."""
-    published_dir = ensure_published(Portfolio(spark, source_dir, as_of), published_dir)
+    """Publish the analysis tables afresh, then review them."""
+    published_dir = published_dir or default_published_dir(Portfolio(spark, source_dir, as_of))
+    portfolio_refresh(spark, source_dir, published_dir, as_of)
     return review_published(spark, published_dir, output_dir or fresh_folder(spark, "review"))
 
 
 def review_published(spark: SparkSession, published_dir: str, output_dir: str) -> DataFrame:
     """Store the five profiles of the published tables and sum them up in one row."""
     published = read_published(spark, published_dir)
-    amounts = published.transactions.select(
-        "customer_id", "transaction_date", "merchant_category", "transaction_amount"
-    )
+    month = month_start("transaction_date").alias("month")
+    tallies = tally(published.transactions, "customer_id", "merchant_category", month)
     # Parsing CSV costs more than the profiles do, so each table is parsed once.
-    transactions, customers = map_concurrently(spark, checkpoint, [amounts, published.customers])
+    transactions, customers = map_concurrently(spark, checkpoint, [tallies, published.customers])
     reports = {
         "monthly_performance": lambda: profiles.monthly_performance(transactions),
         "segment_profile": lambda: profiles.segment_profile(customers),
@@ -87,8 +89,8 @@ def review_published(spark: SparkSession, published_dir: str, output_dir: str) -
         quartiles=stored["spend_quartile_profile"],
     )
     return insights.select(
-        transactions.agg(F.count("*")).scalar().alias("transaction_rows"),
+        transactions.agg(count_of(transactions)).scalar().alias("transaction_rows"),
         "customer_count",
-        published.campaigns.agg(F.count("*")).scalar().alias("campaign_rows"),
+        F.lit(published.campaigns.count()).cast("bigint").alias("campaign_rows"),
         *insights.drop("customer_count").columns,
     )

@@ -55,7 +55,7 @@ class MonthlyPerformance(AggregationJob):
         return (
             with_first_sightings(counted, "transaction_month", "customer_id")
             .groupBy(*self.keys)
-            .agg(*profiles.ticket_aggregates(), count_sightings().alias("active_customers"))
+            .agg(*profiles.ticket_aggregates(counted), count_sightings().alias("active_customers"))
         )
 
     def result(self) -> DataFrame:

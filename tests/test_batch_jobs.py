@@ -103,6 +103,26 @@ def test_review_stores_five_profiles(spark, awkward_dir, published_dir, tmp_path
     assert_stored_reports_match_sql(spark, tmp_path, awkward_dir, 5)
 
 
+def test_review_and_dashboard_notice_changed_sources(spark, trained, tmp_path):
+    published_dir, panels = str(tmp_path / "published"), tmp_path / "panels"
+
+    def sources(purchases):
+        tables = {"card_transactions": [transaction()] * purchases, "customer_master": [customer()]}
+        return write_sources(tmp_path / "sources", **tables)
+
+    source_dir = sources(1)
+    for run in (1, 2):
+        review.portfolio_review(spark, source_dir, published_dir=published_dir)
+        assert refresh.refresh_log(spark, published_dir).latest()[0] == 2 * run
+    reviewed = review.portfolio_review(spark, sources(2), published_dir=published_dir)
+    assert rows(reviewed, "transaction_rows", "total_spend") == [(2, 20)]
+
+    dashboard.dashboard_refresh(
+        spark, sources(3), str(panels), published_dir=published_dir, model_dir=trained.store.path
+    )
+    assert values(spark.read.parquet(str(panels / "portfolio_kpis")), "total_spend") == [30]
+
+
 def test_review_names_a_missing_source(spark, tmp_path):
     with pytest.raises(MissingTableError, match="card_transactions"):
         review.portfolio_review(spark, str(tmp_path))
