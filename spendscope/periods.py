@@ -22,6 +22,10 @@ class Period:
     first: date | None = None
     last: date | None = None
 
+    def __str__(self) -> str:
+        ends = [self.first and f"from {self.first}", self.last and f"through {self.last}"]
+        return " ".join(["all days", *filter(None, ends)])
+
     def covers(self, column: str) -> Column:
         """Whether a date column lies in the period. Only an unbounded period covers null."""
         day = F.col(column)

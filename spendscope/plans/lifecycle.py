@@ -19,7 +19,7 @@ from spendscope.sources.versioned import VersionedTable
 HISTORY_MONTHS = 12
 
 # More snapshots in a pass mean fewer scans of the transactions, but more to redo after a stop.
-SNAPSHOTS_PER_PASS = 12
+SNAPSHOTS_PER_PASS = 4
 
 
 def cohort_activity(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -64,14 +64,18 @@ def customer_snapshot_backfill(
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     months: int = HISTORY_MONTHS,
+    per_pass: int = SNAPSHOTS_PER_PASS,
 ) -> DataFrame:
-    """Store month-end snapshots of customer metrics and churn labels, adding only missing ones."""
+    """Store month-end snapshots of customer metrics and churn labels, adding only missing ones.
+
+    They are committed ``per_pass`` at a time, so a stop loses no more than that many.
+    """
     store = SnapshotStore(spark, output_dir or fresh_folder(spark, "snapshots"))
     portfolio = Portfolio(spark, source_dir)
     wanted = closed_month_ends(as_of, months)
     missing = sorted(set(wanted) - store.dates())
-    for start in range(0, len(missing), SNAPSHOTS_PER_PASS):
-        store.rebuild(portfolio, missing[start : start + SNAPSHOTS_PER_PASS])
+    for start in range(0, len(missing), per_pass):
+        store.rebuild(portfolio, missing[start : start + per_pass])
     return store.table.read().where(F.col("snapshot_date").isin(wanted))
 
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import date
 from typing import ClassVar
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendscope.errors import ConfigurationError
-from spendscope.periods import DEFAULT_AS_OF
+from spendscope.periods import ALL_TIME, Period, trailing_year
 from spendscope.schemas import Table
 from spendscope.sources.files import Folder
 from spendscope.sources.parquet import read_arrivals
@@ -25,47 +24,47 @@ class StreamJob(ABC):
     """Keeps ``output_dir/table`` current from a stream of :attr:`source` rows.
 
     Progress and state live in ``output_dir/checkpoint``. A job that is started again on the same
-    folder, with the same as-of date, carries on where the last one stopped.
+    folder, with the same period, carries on where the last one stopped. Only rows dated in the
+    period count; by default it has neither a start nor an end.
 
     Attributes:
         fixed_tables: the tables that the job reads as a batch; it takes each under its name.
-        uses_as_of: whether the as-of date affects the result.
+        report_period: gives the period that the job's batch report covers at an as-of date.
     """
 
     source: ClassVar[Table]
     fixed_tables: ClassVar[tuple[Table, ...]] = ()
-    uses_as_of: ClassVar[bool] = True
+    report_period: ClassVar[Callable[[date], Period]] = staticmethod(trailing_year)
 
-    def __init__(self, spark: SparkSession, output_dir: str, as_of: date = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, output_dir: str, period: Period = ALL_TIME):
         self.spark = spark
-        self.as_of = as_of
+        self.period = period
         self.output_dir = output_dir
         self.table_dir = posixpath.join(output_dir, "table")
         self.checkpoint_dir = posixpath.join(output_dir, "checkpoint")
 
-    def arrivals(self, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files that land in a folder, as a stream with the source's schema."""
-        return read_arrivals(self.spark, landing_dir, self.source, files_per_batch)
+    def arrivals(
+        self, landing_dir: str, files_per_batch: int | None = None, partitions: int | None = None
+    ) -> DataFrame:
+        """The Parquet files that land in a folder, as a stream with the source's schema.
 
-    def start(
-        self, arrivals: DataFrame, every: str | None = None, partitions: int | None = None
-    ) -> StreamingQuery:
-        """Run a batch at an interval such as ``1 minute``, or else until the stream is drained.
-
-        ``partitions`` takes the place of ``spark.sql.shuffle.partitions`` for this query. Unlike
+        ``partitions`` takes the place of ``spark.sql.shuffle.partitions`` for this stream. Unlike
         a batch job, a stream with state pays for every partition in every batch, however empty,
         and keeps the number that it first started with.
         """
-        if self.uses_as_of:
-            self._pin_as_of()
+        session = _with_partitions(self.spark, partitions) if partitions else self.spark
+        return read_arrivals(session, landing_dir, self.source, files_per_batch)
+
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run a batch at an interval such as ``1 minute``, or else until the stream is drained."""
+        self._pin_period()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arrivals).option("checkpointLocation", self.checkpoint_dir)
-        with _shuffle_partitions(arrivals.sparkSession, partitions):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
-    def catch_up(self, arrivals: DataFrame, partitions: int | None = None) -> DataFrame:
+    def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Take in everything that has arrived so far and return the :meth:`result`."""
-        self.start(arrivals, partitions=partitions).awaitTermination()
+        self.start(arrivals).awaitTermination()
         return self.result()
 
     @abstractmethod
@@ -76,15 +75,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def _pin_as_of(self) -> None:
-        """Refuse to resume under another date, since earlier batches were filtered by the old."""
+    def _pin_period(self) -> None:
+        """Refuse to resume with another period, since earlier batches were filtered by the old."""
         folder = Folder(self.spark, self.output_dir)
-        if not folder.exists("as_of"):
-            folder.create_text("as_of", str(self.as_of))
-        elif (begun := folder.read_text("as_of")) != str(self.as_of):
+        if not folder.exists("period"):
+            folder.create_text("period", str(self.period))
+        elif (begun := folder.read_text("period")) != str(self.period):
             raise ConfigurationError(
-                f"The stream in {self.output_dir} runs as of {begun}; use a new folder for "
-                f"{self.as_of}"
+                f"The stream in {self.output_dir} covers {begun}; use a new folder for "
+                f"{self.period}"
             )
 
 
@@ -130,13 +129,10 @@ def once_per_batch(
     return guarded
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the setting just long enough for a starting query to take its copy."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(partitions or before))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session with its own number of shuffle partitions."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    copy.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return copy

@@ -19,8 +19,6 @@ BATCHES_PER_COMPACTION = 50
 class ChangeLogJob(StreamJob):
     """Fills a store with a table's initial rows on the first start, then merges in each batch."""
 
-    uses_as_of = False
-
     def __init__(
         self,
         spark: SparkSession,

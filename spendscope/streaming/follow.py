@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.churn.model import ModelStore
 from spendscope.errors import ConfigurationError
-from spendscope.periods import DEFAULT_AS_OF
+from spendscope.periods import Period
 from spendscope.sources.parquet import read_table
 from spendscope.streaming import change_logs, jobs
 
@@ -30,7 +31,9 @@ def follow_stream(
     stream: str,
     landing_dir: str,
     output_dir: str,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date,
+    since: date | None = None,
+    until: date | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
     partitions: int | None = None,
@@ -40,6 +43,10 @@ def follow_stream(
     """Keep a table current from the files that land in a folder, resuming where it left off.
 
     With ``every`` it runs until it is stopped; otherwise it ends once all files are taken in.
+    It counts the rows dated from ``since`` through ``until``. Either end is open unless given, and
+    both are fixed for the stream's life. ``as_of`` drops no row: it is the day from which recency is
+    counted, and may differ from run to run.
+
     ``source_dir`` holds the fixed tables that some streams need: the customers to look up, the
     transactions behind a score, or the table that a change log starts from. ``churn_scoring``
     also needs ``model_dir``.
@@ -48,8 +55,8 @@ def follow_stream(
     if job_type.fixed_tables and not source_dir:
         raise ConfigurationError(f"The stream {stream} needs a source folder")
     inputs = {table.name: read_table(spark, source_dir, table) for table in job_type.fixed_tables}
-    if job_type.uses_as_of:
-        inputs["as_of"] = as_of
+    dates = {"as_of": as_of, "period": Period(since, until)}
+    inputs |= {name: dates[name] for name in inspect.signature(job_type).parameters if name in dates}
     if job_type is jobs.ChurnScores:
         if not model_dir:
             raise ConfigurationError(f"The stream {stream} needs a model folder")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,9 +12,9 @@ from spendscope.churn.model import ChurnModel
 from spendscope.execution import checkpoint
 from spendscope.functions.dates import month_label
 from spendscope.operators import campaigns, customers, profiles, rollups, spells
-from spendscope.operators.extracts import active_customers, approved_transactions, recent_contacts
+from spendscope.operators.extracts import CAMPAIGN_MONTHS, active_customers, approved_transactions
 from spendscope.operators.transactions import enrich_transactions
-from spendscope.periods import DEFAULT_AS_OF, Period, since_months_before, trailing_year
+from spendscope.periods import ALL_TIME, Period, since_months_before, trailing_year
 from spendscope.schemas import (
     CARD_TRANSACTIONS,
     CUSTOMER_MASTER,
@@ -31,7 +32,7 @@ class ProcessedTransactions(StreamJob):
     source = CARD_TRANSACTIONS
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        processed = enrich_transactions(approved_transactions(arrivals, trailing_year(self.as_of)))
+        processed = enrich_transactions(_counted(arrivals, self.period))
         files = processed.writeStream.format("parquet").option("path", self.table_dir)
         return files.partitionBy("transaction_month")
 
@@ -47,7 +48,7 @@ class MonthlyPerformance(AggregationJob):
     keys = ["transaction_month"]
 
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        counted = approved_transactions(arrivals, trailing_year(self.as_of)).select(
+        counted = _counted(arrivals, self.period).select(
             month_label("transaction_date").alias("transaction_month"),
             "customer_id",
             "transaction_amount",
@@ -63,19 +64,28 @@ class MonthlyPerformance(AggregationJob):
 
 
 class CustomerStatistics(AggregationJob):
-    """Spend statistics and activity rates of every account that transacts."""
+    """Spend statistics and activity rates of every account that transacts.
+
+    Recency is counted from ``as_of`` on reading, so that date may differ from run to run.
+    """
 
     source = CARD_TRANSACTIONS
     keys = ["customer_id"]
 
+    def __init__(self, spark: SparkSession, output_dir: str, as_of: date, period: Period = ALL_TIME):
+        super().__init__(spark, output_dir, period)
+        self.as_of = as_of
+
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        counted = approved_transactions(arrivals, trailing_year(self.as_of))
-        statistics = (
+        counted = _counted(arrivals, self.period)
+        return (
             with_first_sightings(counted.dropna(subset=self.keys), *self.keys, "merchant_category")
             .groupBy(*self.keys)
             .agg(*customers.spend_aggregates(), count_sightings().alias("unique_categories"))
         )
-        return customers.with_activity_rates(statistics, self.as_of)
+
+    def result(self) -> DataFrame:
+        return customers.with_activity_rates(super().result(), self.as_of)
 
 
 class CampaignsSummary(AggregationJob):
@@ -83,23 +93,29 @@ class CampaignsSummary(AggregationJob):
 
     source = MARKETING_CAMPAIGNS
     keys = campaigns.CAMPAIGN_KEYS
+    report_period = staticmethod(partial(since_months_before, months=CAMPAIGN_MONTHS))
 
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        return campaigns.summarize_campaigns(recent_contacts(arrivals, self.as_of))
+        return campaigns.summarize_campaigns(arrivals.where(self.period.covers("start_date")))
 
 
 class ActivitySpells(AggregationJob):
     """When customers lapse and come back.
 
     The table holds blocks of activity and spells are stitched on reading, so a late row that
-    bridges two spells needs no stored row to be taken back.
+    bridges two spells needs no stored row to be taken back, and ``as_of`` may differ between runs.
     """
 
     source = CARD_TRANSACTIONS
     keys = spells.BLOCK_KEYS
+    report_period = staticmethod(lambda as_of: Period(last=as_of))
+
+    def __init__(self, spark: SparkSession, output_dir: str, as_of: date, period: Period = ALL_TIME):
+        super().__init__(spark, output_dir, period)
+        self.as_of = as_of
 
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        return spells.activity_blocks(approved_transactions(arrivals, Period(last=self.as_of)))
+        return spells.activity_blocks(_counted(arrivals, self.period))
 
     def result(self) -> DataFrame:
         return spells.stitch_spells(super().result(), self.as_of)
@@ -115,15 +131,16 @@ class SegmentDailySpend(StreamJob):
 
     source = CARD_TRANSACTIONS
     fixed_tables = (CUSTOMER_MASTER,)
+    report_period = staticmethod(partial(since_months_before, months=12))
 
     def __init__(
         self,
         spark: SparkSession,
         output_dir: str,
         customer_master: DataFrame,
-        as_of: date = DEFAULT_AS_OF,
+        period: Period = ALL_TIME,
     ):
-        super().__init__(spark, output_dir, as_of)
+        super().__init__(spark, output_dir, period)
         self._customers = active_customers(customer_master)
         self._totals = VersionedTable(spark, self.table_dir)
 
@@ -134,7 +151,7 @@ class SegmentDailySpend(StreamJob):
                 totals = rollups.add_daily_totals(totals.unionByName(self._totals.read()))
             self._totals.overwrite(totals, **notes)
 
-        counted = approved_transactions(arrivals, since_months_before(self.as_of, 12))
+        counted = _counted(arrivals, self.period)
         needed = counted.select("customer_id", "transaction_date", "transaction_amount")
         return needed.writeStream.foreachBatch(once_per_batch(self._totals, add))
 
@@ -143,7 +160,7 @@ class SegmentDailySpend(StreamJob):
 
 
 class ChurnScores(StreamJob):
-    """Scores customer records as they arrive, with a trained model and fixed transactions."""
+    """Scores every customer record that arrives, as of the run's date, on fixed transactions."""
 
     source = CUSTOMER_MASTER
     fixed_tables = (CARD_TRANSACTIONS,)
@@ -155,9 +172,10 @@ class ChurnScores(StreamJob):
         output_dir: str,
         model: ChurnModel,
         card_transactions: DataFrame,
-        as_of: date = DEFAULT_AS_OF,
+        as_of: date,
     ):
-        super().__init__(spark, output_dir, as_of)
+        super().__init__(spark, output_dir)
+        self.as_of = as_of
         self._model = model
         self._transactions = approved_transactions(card_transactions, trailing_year(as_of))
         self._scores = VersionedTable(spark, self.table_dir)
@@ -175,3 +193,7 @@ class ChurnScores(StreamJob):
 
     def result(self) -> DataFrame:
         return self._scores.read()
+
+
+def _counted(arrivals: DataFrame, period: Period) -> DataFrame:
+    return approved_transactions(arrivals, period).dropna(subset="transaction_date")

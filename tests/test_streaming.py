@@ -30,7 +30,9 @@ class Feed:
     """Delivers files to a stream and runs it, with a new job object every time."""
 
     def __init__(self, spark, stream, folder, **options):
-        self.spark, self.stream, self.folder, self.options = spark, stream, folder, options
+        self.spark, self.stream, self.folder = spark, stream, folder
+        period = STREAMS[stream].report_period(AS_OF)
+        self.options = {"as_of": AS_OF, "since": period.first, "until": period.last, **options}
         self.table = STREAMS[stream].source
         self.deliveries = 0
 
@@ -116,12 +118,22 @@ def test_streams_with_fixed_tables_ask_for_them(spark, tmp_path, stream):
         Feed(spark, stream, tmp_path).run()
 
 
-def test_a_stream_does_not_resume_under_another_date(spark, tmp_path):
+def test_a_stream_does_not_resume_with_another_period(spark, tmp_path):
     feed = Feed(spark, "transactions_processed", tmp_path)
     feed.deliver([transaction()])
     feed.run()
-    with pytest.raises(ConfigurationError, match="as of 2024-11-15"):
-        Feed(spark, "transactions_processed", tmp_path, as_of=days_ago(-1)).run()
+    with pytest.raises(ConfigurationError, match="from 2023-11-16 through 2024-11-15"):
+        Feed(spark, "transactions_processed", tmp_path, until=days_ago(-1)).run()
+
+
+def test_a_stream_without_an_end_keeps_tomorrows_rows_and_resumes_later(spark, tmp_path):
+    feed = Feed(spark, "customer_stats", tmp_path)
+    feed.options = {"as_of": AS_OF, "partitions": 2}
+    feed.deliver([transaction(age=0), transaction(age=-1), transaction(age=None)])
+    assert rows(feed.run(), "transaction_count", "recency_days") == [(2, -1)]
+    feed.options["as_of"] = days_ago(-5)
+    feed.deliver([transaction(age=-2)])
+    assert rows(feed.run(), "transaction_count", "recency_days") == [(3, 3)]
 
 
 def test_a_shuffled_log_can_be_settled_after_every_batch(spark, awkward_dir, tmp_path, monkeypatch):
