@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.execution import MAX_BROADCAST_TEXT_BYTES
-from spendscope.llm.frames import stored, with_group_totals
+from spendscope.llm.frames import hot_keys, stored, with_group_totals
 from spendscope.llm.texts import document_id, document_text, lower_ascii, map_texts
 
 BLOCK_BYTES = 2048
@@ -122,14 +122,10 @@ def _with_names(units: DataFrame, max_hot_values: int) -> DataFrame:
     and broadcast to their rows.
     """
     hashed = units.withColumn("hash", F.xxhash64("value"))
-    counts = hashed.groupBy("hash").count()
-    hot_rows = counts.agg(F.sum("count") / max_hot_values).scalar()
-    is_hot = F.col("count") > F.greatest(hot_rows, F.lit(MIN_HOT_ROWS))
-    hot_hashes = counts.where(is_hot).select("hash").toArrow()
-    if not len(hot_hashes):
+    hot = hot_keys(hashed, "hash", max_hot_values, MIN_HOT_ROWS)
+    if hot is None:
         return units.withColumn("name", _sorted_name()).drop("value")
 
-    hot = F.broadcast(units.sparkSession.createDataFrame(hot_hashes))
     common, rare = (hashed.join(hot, "hash", how).drop("hash") for how in ("semi", "anti"))
     names = common.select("value").distinct().withColumn("name", -_sorted_name())
     named = rare.withColumn("name", _sorted_name())

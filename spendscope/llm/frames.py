@@ -37,6 +37,18 @@ def task_count(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_keys(rows: DataFrame, key: str, at_most: int, min_rows: int) -> DataFrame | None:
+    """The keys with over ``min_rows`` rows and over one in ``at_most`` of all, if there are any.
+
+    There cannot be ``at_most`` such keys, so the frame is marked for broadcast.
+    """
+    counts = rows.groupBy(key).count()
+    fair_share = counts.agg(F.sum("count") / at_most).scalar()
+    hot = counts.where(F.col("count") > F.greatest(fair_share, F.lit(min_rows))).select(key)
+    found = hot.toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(found)) if len(found) else None
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread_by: str, **totals: tuple[Callable[[str], Column], str]
 ) -> DataFrame:

@@ -15,13 +15,13 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from spendscope.functions.columns import computed_once
 from spendscope.llm.edit_distance import SIGNATURE_BITS_PER_EDIT, signature, within_edits
-from spendscope.llm.frames import map_rows, scratch_name, stored, task_count
+from spendscope.llm.frames import hot_keys, map_rows, scratch_name, stored, task_count
 from spendscope.llm.texts import document_id, document_text
 
 MAX_EDITS = 2
@@ -32,6 +32,9 @@ BLANK = " \t\v\f\r"
 # share one index and are probed together.
 SEGMENT_STEP = 8
 MAX_PART_CHARACTERS = 2**23
+SAMPLE_STEP = 64
+MIN_HOT_SAMPLES = 8
+MAX_HOT_BUCKETS = 100_000
 LAST_ID = 2**63 - 1
 
 
@@ -133,12 +136,13 @@ def _judge(
         raise ValueError("max_edits must be at least 0 and less than min_length")
     firsts = stored(_first_occurrences(documents, Segmenter(max_edits, min_length)), "lines")
     key, verdict, lines = map(scratch_name, ("key", "verdict", "lines"))
-    # Both joins below read this one shuffle of the texts.
     keyed = documents.withColumn(key, F.struct(*_document_key()))
 
     wanted = _candidates(firsts).groupBy(F.struct("order", "variant").alias(key))
     entries = F.collect_list(F.struct("number", "bucket", "is_indexed", "parts")).alias(verdict)
-    candidates = keyed.join(wanted.agg(entries), key).select(key, verdict, _lines().alias(lines))
+    # This join and the last one share a single shuffle of the documents.
+    joined = _unpruned(keyed.join(wanted.agg(entries), key))
+    candidates = joined.select(key, verdict, _lines().alias(lines))
     similar = _similar_lines(candidates.toDF("key", "entries", "lines"), max_edits)
 
     marks = firsts.select(*similar.columns, F.lit(False).alias("is_similar")).union(
@@ -154,6 +158,12 @@ def _judge(
     return judged, _outcome(F.col(lines), F.col(verdict)), [key, verdict, lines]
 
 
+def _unpruned(frame: DataFrame) -> DataFrame:
+    """Keep all columns in use up to here, as Spark reuses a shuffle only for the same columns."""
+    quoted = ("`" + name.replace("`", "``") + "`" for name in frame.columns)
+    return frame.observe(scratch_name("candidates"), *map(F.count, quoted))
+
+
 def _document_key() -> list[Column]:
     """Two numbers, never null, that identify a document and give its place in the corpus."""
     return [
@@ -178,25 +188,42 @@ def _first_occurrences(documents: DataFrame, segmenter: Segmenter) -> DataFrame:
 
 
 def _candidates(firsts: DataFrame) -> DataFrame:
-    """The entries of buckets in which a probe finds another line's segment.
+    """The entries of buckets in which a probe finds another line's segment, with their ``parts``.
 
-    A large bucket is cut into ``parts``. Their number grows with the root of its size, which
-    balances the copies made of each line against the work of one task.
+    Entries are shuffled once, to measure their buckets. The few buckets that would swamp a task are
+    spotted in a sample, and are measured just as exactly by partial sums instead.
     """
-    entries = firsts.withColumn("entry", F.explode("entries")).withColumns(
+    sample = firsts.where(F.pmod(F.xxhash64("variant", "number"), F.lit(SAMPLE_STEP)) == 0)
+    hot = hot_keys(_entries(sample), "bucket", MAX_HOT_BUCKETS, MIN_HOT_SAMPLES)
+    entries = _entries(firsts)
+    ordinary = entries if hot is None else entries.join(hot, "bucket", "anti")
+    in_bucket = (measure.over(Window.partitionBy("bucket")) for measure in _bucket_measures())
+    measured = ordinary.withColumn("parts", _parts(*in_bucket))
+    if hot is not None:
+        crowded = entries.join(hot, "bucket", "semi")
+        parts = crowded.groupBy("bucket").agg(_parts(*_bucket_measures()).alias("parts"))
+        measured = measured.unionByName(crowded.join(F.broadcast(parts), "bucket"))
+    return measured.where(F.col("parts").isNotNull())
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("entry", F.explode("entries")).withColumns(
         {"bucket": F.shiftright("entry", 1), "is_indexed": F.col("entry") % 2 == 1}
     )
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.sum("length").alias("characters"),
-        F.bool_or("is_indexed").alias("has_segment"),
-    )
-    parts = F.greatest(
-        F.floor(F.sqrt("size") / 8), F.ceil(F.col("characters") / MAX_PART_CHARACTERS)
-    )
-    shared = buckets.where("has_segment AND size > 1").select("bucket", parts.alias("parts"))
-    # With both sides stored, adaptive execution is free to split a hot bucket's join.
-    return entries.join(stored(shared, "line-buckets").hint("shuffle_hash"), "bucket")
+
+
+def _bucket_measures() -> list[Column]:
+    return [F.count("*"), F.sum("length"), F.max("is_indexed")]
+
+
+def _parts(size: Column, characters: Column, has_segment: Column) -> Column:
+    """How many parts to cut a bucket into; null if nothing in it needs comparing.
+
+    The number grows with the root of the size, which balances the copies made of each line against
+    the work of one task.
+    """
+    parts = F.greatest(F.floor(F.sqrt(size) / 8), F.ceil(characters / MAX_PART_CHARACTERS))
+    return F.when(has_segment & (size > 1), parts)
 
 
 def _similar_lines(candidates: DataFrame, max_edits: int) -> DataFrame:
