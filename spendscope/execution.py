@@ -75,6 +75,14 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def session_copy(spark: SparkSession) -> SparkSession:
+    """A session with the same cluster and settings, whose state does not affect the caller's."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -62,7 +62,8 @@ def merge_cells(cells: DataFrame) -> DataFrame:
         return so_far + cell["amounts"] * (cell["variance"] + offset * offset)
 
     scatter = F.aggregate("parts", F.lit(0.0), add_scatter)
-    beyond_exact_sums = F.sqrt(ratio(scatter, F.col("transaction_count") - 1))
+    freedom = F.col("transaction_count") - 1
+    beyond_exact_sums = F.when(freedom > 0, F.sqrt(scatter / freedom))
     categories = F.array_distinct(F.flatten(F.collect_list("categories")))
     merged = cells.groupBy("customer_id").agg(
         money_total("spend").alias("total_spend"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendscope.errors import ConfigurationError
+from spendscope.execution import session_copy
 from spendscope.periods import ALL_TIME, Period, trailing_year
 from spendscope.schemas import Table
 from spendscope.sources.files import Folder
@@ -52,7 +53,9 @@ class StreamJob(ABC):
         a batch job, a stream with state pays for every partition in every batch, however empty,
         and keeps the number that it first started with.
         """
-        session = _with_partitions(self.spark, partitions) if partitions else self.spark
+        session = session_copy(self.spark) if partitions else self.spark
+        if partitions:
+            session.conf.set("spark.sql.shuffle.partitions", str(partitions))
         return read_arrivals(session, landing_dir, self.source, files_per_batch)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -127,12 +130,3 @@ def once_per_batch(
             store(batch, batch_id=batch_id)
 
     return guarded
-
-
-def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """A copy of the session with its own number of shuffle partitions."""
-    copy = spark.newSession()
-    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
-    copy.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    return copy

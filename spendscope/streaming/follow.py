@@ -63,5 +63,5 @@ def follow_stream(
         inputs["model"] = ModelStore(spark, model_dir).load()
 
     job = job_type(spark, output_dir, **inputs)
-    job.start(job.arrivals(landing_dir, files_per_batch), every, partitions).awaitTermination()
+    job.start(job.arrivals(landing_dir, files_per_batch, partitions), every).awaitTermination()
     return job.result()
