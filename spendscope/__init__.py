@@ -6,6 +6,7 @@ From the bottom up:
 * ``operators``  DataFrame-to-DataFrame transformations and reports
 * ``sources``    reading and writing Parquet, CSV, JDBC and versioned tables
 * ``churn``      features, training, storage and scoring of the churn model
+* ``forecasts``  models of future spend and of campaign response
 * ``streaming``  tables kept current by Structured Streaming
 * ``plans``      complete reports and jobs, each a function of a session and a source
 """

@@ -41,7 +41,7 @@ BOOSTING_ROUNDS = 100
 DAY_LEVEL_BINS = 384
 
 # Tells Spark ML that there are two classes, even if some rows hold only one.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -137,5 +137,5 @@ def _examples(
     vector_size = {"ml_attr": {"num_attrs": len(features)}}
     return rows.select(
         _vector(features, scaling).alias("features", metadata=vector_size),
-        F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL),
+        F.col(label).cast("double").alias("label", metadata=BINARY_LABEL),
     )

@@ -21,6 +21,10 @@ class ConcurrentWriteError(SpendscopeError):
     """Another job changed a table while this one was writing to it."""
 
 
+class UnbalancedLedgerError(SpendscopeError):
+    """A written ledger does not add up to what went into it."""
+
+
 class TrainingDataError(SpendscopeError):
     """The rows at hand cannot train a classifier."""
 

@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscope.execution import checkpoint, fits_broadcast
 from spendscope.functions.numbers import money_sum
-from spendscope.operators.key_sets import KeySet
+from spendscope.operators.key_sets import KeySet, join_sides
 
 DELETE = "DELETE"
 
@@ -92,6 +93,23 @@ def daily_versions(table: DataFrame, log: DataFrame, key: str) -> DataFrame:
     )
 
 
+def with_version_on(rows: DataFrame, day: Column, versions: DataFrame, key: str) -> DataFrame:
+    """Add ``version``: the one of the key's :func:`daily_versions` that held on the day, or null.
+
+    A key has at most one version per day, so they travel as one list and no row is ever doubled.
+    """
+    described = F.struct(*versions.drop(key).columns)
+    histories = checkpoint(versions.groupBy(key).agg(F.collect_list(described).alias("_history")))
+    left, right, keys = join_sides(rows, histories, key, fits_broadcast(versions))
+
+    def holds(version: Column) -> Column:
+        has_begun = F.coalesce(version["valid_from"], day) <= day
+        return has_begun & (version["valid_to"].isNull() | (version["valid_to"] > day))
+
+    version = F.get(F.filter("_history", holds), 0)
+    return left.join(right, keys, "left").select(*rows.columns, version.alias("version"))
+
+
 class LogExtent(NamedTuple):
     """What identifies a stretch of a change log: its length, its ends and the positions between."""
 

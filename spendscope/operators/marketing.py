@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.dates import money_over_days
 from spendscope.functions.numbers import (
+    as_money_total,
     money_sum,
     money_total,
     percent,
@@ -77,6 +78,29 @@ def coverage_by(customers: DataFrame, contacts: DataFrame, dimension: str) -> Da
     )
 
 
+def with_spend_around(
+    events: DataFrame, day: str, transactions: DataFrame, **windows: tuple[int, int]
+) -> DataFrame:
+    """Add each customer's spend in windows of days, counted from the date in the column ``day``.
+
+    The dates are slotted into each customer's timeline of daily spend, so the work does not
+    multiply the customer's events by their transactions.
+    """
+    marks = events.select("customer_id", day, F.lit(True).alias("is_event"))
+    spending = transactions.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", F.col("transaction_date").alias(day), "transaction_amount"
+    )
+    sums = {name: money_over_days("spend", "customer_id", day, *own) for name, own in windows.items()}
+    around_events = (
+        spending.unionByName(marks, allowMissingColumns=True)
+        .groupBy("customer_id", day)
+        .agg(F.sum("transaction_amount").alias("spend"), F.bool_or("is_event").alias("is_event"))
+        .withColumns({name: as_money_total(spend) for name, spend in sums.items()})
+        .where("is_event")
+    )
+    return events.join(around_events.drop("spend", "is_event"), ["customer_id", day])
+
+
 def spend_lift(
     contacts: DataFrame, transactions: DataFrame, as_of: date, days: int = LIFT_DAYS
 ) -> DataFrame:
@@ -84,9 +108,6 @@ def spend_lift(
 
     One row per campaign for those who responded and one for the rest. It covers the campaigns of
     the last twelve months whose ``days`` have fully passed, and each customer once per campaign.
-
-    Start dates are slotted into each customer's timeline of daily spend, so the work does not
-    multiply the customer's campaigns by their transactions.
     """
     starts = Period(add_months(as_of, -CAMPAIGN_MONTHS), as_of - timedelta(days=days - 1))
     observed = Period(starts.first - timedelta(days=days), as_of)
@@ -101,24 +122,9 @@ def spend_lift(
             F.bool_or(F.col("response_flag").eqNullSafe(1)).alias("responded"),
         )
     )
-    start_days = contacted.select("customer_id", "day", F.lit(True).alias("is_start"))
-    spending = transactions.where(observed.covers("transaction_date") & known_customer).select(
-        "customer_id", F.col("transaction_date").alias("day"), "transaction_amount"
-    )
-    around_starts = (
-        spending.unionByName(start_days, allowMissingColumns=True)
-        .groupBy("customer_id", "day")
-        .agg(F.sum("transaction_amount").alias("spend"), F.bool_or("is_start").alias("is_start"))
-        .withColumns(
-            {
-                "before": money_over_days("spend", "customer_id", "day", -days, -1),
-                "after": money_over_days("spend", "customer_id", "day", 0, days - 1),
-            }
-        )
-        .where("is_start")
-    )
+    spending = transactions.where(observed.covers("transaction_date"))
     return (
-        contacted.join(around_starts, ["customer_id", "day"])
+        with_spend_around(contacted, "day", spending, before=(-days, -1), after=(0, days - 1))
         .groupBy("campaign_id", "responded")
         .agg(
             F.count("*").alias("customers"),

@@ -67,3 +67,10 @@ def closed_month_ends(as_of: date, count: int) -> list[date]:
     """The latest ``count`` month ends on or before the as-of date, oldest first."""
     open_month = as_of + timedelta(days=1)
     return [month_end(add_months(open_month, -back)) for back in range(count, 0, -1)]
+
+
+def month_starts(period: Period) -> list[date]:
+    """The first day of each month that a period with both ends reaches."""
+    first, last = period.first, period.last
+    count = (last.year - first.year) * 12 + last.month - first.month + 1
+    return [add_months(first.replace(day=1), ahead) for ahead in range(count)]

@@ -12,7 +12,9 @@ from spendscope.plans import (
     churn_scores,
     churn_training,
     churn_warnings,
+    close,
     dashboard,
+    forecasts,
     lifecycle,
     maintenance,
     management,
@@ -29,6 +31,7 @@ Plan = Callable[..., DataFrame]
 
 MODULES = [
     refresh,
+    close,
     tables,
     management,
     review,
@@ -42,20 +45,26 @@ MODULES = [
     churn_training,
     churn_scores,
     churn_warnings,
+    forecasts,
 ]
 
 
 def plans_in(module: ModuleType) -> dict[str, Plan]:
-    """A module's own public functions that start with ``(spark, source_dir)``."""
+    """A module's own public functions that need nothing but ``(spark, source_dir)``."""
     return {
         name: member
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "source_dir"]
+        and _required_parameters(member) == ["spark", "source_dir"]
     }
 
 
 def all_plans() -> dict[str, Plan]:
     return {name: plan for module in MODULES for name, plan in plans_in(module).items()}
+
+
+def _required_parameters(function: Plan) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

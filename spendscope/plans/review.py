@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from spendscope.execution import checkpoint, fresh_folder, map_concurrently
 from spendscope.functions.dates import month_start
 from spendscope.operators import profiles
+from spendscope.operators.campaigns import campaign_kpis
+from spendscope.operators.insights import insight_texts
 from spendscope.operators.tallies import count_of, tally
 from spendscope.periods import DEFAULT_AS_OF
 from spendscope.plans.packs import write_reports
@@ -66,6 +68,22 @@ def portfolio_review(
     return review_published(spark, published_dir, output_dir or fresh_folder(spark, "review"))
 
 
+def portfolio_insight_texts(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The review's eight key insights and the three campaign tiles as display text."""
+    portfolio = Portfolio(spark, source_dir, as_of)
+    customers = checkpoint(portfolio.customers_enhanced())
+    insights = profiles.portfolio_insights(
+        customers,
+        segments=profiles.segment_profile(customers),
+        regions=profiles.region_profile(customers),
+        categories=profiles.category_profile(portfolio.recent_transactions()),
+        quartiles=profiles.spend_quartile_profile(customers),
+    )
+    return insight_texts(insights, campaign_kpis(portfolio.campaigns_summary()))
+
+
 def review_published(spark: SparkSession, published_dir: str, output_dir: str) -> DataFrame:
     """Store the five profiles of the published tables and sum them up in one row."""
     published = read_published(spark, published_dir)

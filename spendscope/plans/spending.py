@@ -52,7 +52,7 @@ def spend_cube(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
 def segment_transaction_mix(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Each segment's purchases, cash advances, fees, refunds and declines, for pricing reviews."""
+    """Each segment's purchases, cash advances, fees, refunds and declines in the trailing year."""
     portfolio = Portfolio(spark, source_dir)
     attempts = portfolio.card_transactions.where(trailing_year(as_of).covers("transaction_date"))
     return rollups.transaction_mix(portfolio.active_customers(), attempts)

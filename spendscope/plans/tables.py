@@ -16,10 +16,11 @@ from spendscope.sources.parquet import write_table
 
 
 def extract_transactions(
-    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, since: date | None = None
 ) -> DataFrame:
-    """The approved transactions of the as-of date and the 365 days before it."""
-    return Portfolio(spark, source_dir, as_of).recent_transactions()
+    """The approved transactions from ``since``, by default 365 days back, through the as-of date."""
+    period = Period(since, as_of) if since else trailing_year(as_of)
+    return Portfolio(spark, source_dir).approved(period)
 
 
 def extract_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,8 +46,7 @@ def transactions_processed(
 
     They are dated from ``since`` through the as-of date; by default that is the trailing year.
     """
-    period = Period(since, as_of) if since else trailing_year(as_of)
-    processed = enrich_transactions(Portfolio(spark, source_dir).approved(period))
+    processed = enrich_transactions(extract_transactions(spark, source_dir, as_of, since))
     output_dir = output_dir or fresh_folder(spark, "tables")
     return write_table(processed, output_dir, TRANSACTIONS_PROCESSED.name, "transaction_month")
 

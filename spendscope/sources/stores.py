@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ from spendscope.operators.changes import (
     latest_per_key,
     log_extent,
 )
+from spendscope.operators.extracts import approved_transactions
 from spendscope.operators.file_lines import parse_transaction_lines
 from spendscope.operators.key_sets import KeySet
+from spendscope.periods import Period, month_starts
 from spendscope.sources.versioned import COMPACT_SHARE, UpsertTable, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -136,6 +139,35 @@ class CustomerStore:
         return self.table.read()
 
 
+class ExtractStore:
+    """The approved transactions, stored by month, in which any range of days can be replaced."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        path = posixpath.join(output_dir, "approved_transactions")
+        self.table = VersionedTable(spark, path, partition_by="month")
+
+    def load(self, transactions: DataFrame, first: date, last: date) -> None:
+        """Put a source's rows of these days in place of the stored ones, in one commit.
+
+        Only the months that the range reaches are written, and only its two end months are read.
+        """
+        if last < first:
+            raise ValueError(f"A range cannot run from {first} back to {last}")
+        days = Period(first, last)
+        months = [day.isoformat()[:7] for day in month_starts(days)]
+        in_range = days.covers("transaction_date")
+        rows = _with_month(approved_transactions(transactions, days))
+        if self.table.exists():
+            end_months = self.table.read().where(F.col("month").isin(months[0], months[-1]))
+            rows = rows.unionByName(end_months.where(~in_range))
+        self.table.replace_partitions(rows, months)
+        loaded = self.table.read().where(F.col("month").between(months[0], months[-1]) & in_range)
+        log.info("Extracted %d rows for %s", loaded.count(), days)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("month")
+
+
 class FileStore:
     """The typed table of accepted records, and the quarantine of rejected lines."""
 

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from spendscope import execution
 from spendscope.plans.catalog import all_plans
 from spendscope.schemas import CARD_TRANSACTIONS
 from spendscope.sources.parquet import table_path
@@ -24,6 +25,19 @@ REPORTS = """
     region_marketing_coverage
 """.split()
 
+CHANGE_LOG_JOBS = """
+    transaction_merge customer_master_upsert customers_enhanced_incremental portfolio_close
+    transaction_range_reload point_in_time_transactions
+""".split()
+
+# How often each job may scan the raw transactions.
+TRANSACTION_SCANS = {
+    "portfolio_refresh": 2,
+    "portfolio_report_pack": 2,
+    "portfolio_review": 2,
+    "customer_transaction_stats": 1,
+}
+
 
 @pytest.fixture(scope="module")
 def hot_key_dir(tmp_path_factory):
@@ -64,6 +78,29 @@ def executed(spark, hot_key_dir):
         return dict(zip(REPORTS, pool.map(run, REPORTS)))
 
 
+@pytest.fixture
+def planned(spark, awkward_dir, monkeypatch):
+    """Runs a job and gives the plans of all that it checkpoints, writes and returns, as text."""
+    session, frames = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    frame_type = type(session.range(1))
+
+    def recording(action):
+        return lambda rows: frames.append(rows) or action(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+
+    def run(name):
+        frames.append(all_plans()[name](session, awkward_dir))
+        return [each._jdf.queryExecution().executedPlan().toString() for each in frames]
+
+    return run
+
+
 def nodes(plans, name_start):
     for plan in plans:
         if plan.nodeName().startswith(name_start):
@@ -110,3 +147,22 @@ def test_days_outside_the_period_are_not_opened_in_a_partitioned_source(spark, t
 def test_a_top_ten_does_not_sort_everything(executed):
     assert list(nodes(executed["top_campaigns"], "TakeOrderedAndProject"))
     assert "rangepartitioning" not in executed["top_campaigns"][-1].toString()
+
+
+@pytest.mark.parametrize("name", TRANSACTION_SCANS)
+def test_transactions_are_not_scanned_again_and_again(planned, name):
+    plans = "".join(planned(name))
+    assert plans.count("card_transactions.parquet") == TRANSACTION_SCANS[name]
+    assert plans.count("/transactions_processed") == (name == "portfolio_review")
+
+
+@pytest.mark.parametrize("name", ["customer_transaction_stats", "transaction_dedup"])
+def test_one_pass_with_one_shuffle_is_enough(planned, name):
+    (plan,) = planned(name)
+    assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", CHANGE_LOG_JOBS)
+def test_a_log_beyond_the_broadcast_bound_is_joined_by_key(planned, monkeypatch, name):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", -1)
+    assert not re.search("Broadcast|Cartesian|Python|InArrow", "".join(planned(name)))
