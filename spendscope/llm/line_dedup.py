@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from spendscope.functions.columns import computed_once
 from spendscope.llm.edit_distance import SIGNATURE_BITS_PER_EDIT, signature, within_edits
 from spendscope.llm.frames import hot_keys, map_rows, scratch_name, stored, task_count
-from spendscope.llm.texts import document_id, document_text
+from spendscope.llm.texts import document_key, document_text
 
 MAX_EDITS = 2
 MIN_LENGTH = 24
@@ -32,10 +33,22 @@ BLANK = " \t\v\f\r"
 # share one index and are probed together.
 SEGMENT_STEP = 8
 MAX_PART_CHARACTERS = 2**23
+# Hot buckets are spotted among every 64th line. That picks their route, and changes no result.
 SAMPLE_STEP = 64
 MIN_HOT_SAMPLES = 8
 MAX_HOT_BUCKETS = 100_000
-LAST_ID = 2**63 - 1
+
+
+class TileLine(NamedTuple):
+    """A line of one ``part`` of a bucket, sent to be compared with the lines of an ``other``."""
+
+    order: int
+    variant: int
+    number: int
+    part: int
+    other: int
+    is_indexed: bool
+    line: bytes
 
 
 @dataclass(frozen=True)
@@ -136,7 +149,7 @@ def _judge(
         raise ValueError("max_edits must be at least 0 and less than min_length")
     firsts = stored(_first_occurrences(documents, Segmenter(max_edits, min_length)), "lines")
     key, verdict, lines = map(scratch_name, ("key", "verdict", "lines"))
-    keyed = documents.withColumn(key, F.struct(*_document_key()))
+    keyed = documents.withColumn(key, document_key())
 
     wanted = _candidates(firsts).groupBy(F.struct("order", "variant").alias(key))
     entries = F.collect_list(F.struct("number", "bucket", "is_indexed", "parts")).alias(verdict)
@@ -164,22 +177,15 @@ def _unpruned(frame: DataFrame) -> DataFrame:
     return frame.observe(scratch_name("candidates"), *map(F.count, quoted))
 
 
-def _document_key() -> list[Column]:
-    """Two numbers, never null, that identify a document and give its place in the corpus."""
-    return [
-        F.coalesce(document_id(), F.lit(LAST_ID)).alias("order"),
-        F.xxhash64(document_id(), document_text()).alias("variant"),
-    ]
-
-
 def _lines() -> Column:
     return F.split(document_text(), "\n")
 
 
 def _first_occurrences(documents: DataFrame, segmenter: Segmenter) -> DataFrame:
     """One row per distinct line. Copies are merged before the shuffle, and no text is moved."""
+    texts = documents.select(document_key(), document_text().cast("binary")).toDF("key", "text")
     lines = map_rows(
-        documents.select(*_document_key(), document_text().cast("binary").alias("text")),
+        texts.select("key.*", "text"),
         segmenter.describe_lines,
         "order long, variant long, number int, length int, digest binary, entries array<long>",
     )
@@ -237,42 +243,41 @@ def _similar_lines(candidates: DataFrame, max_edits: int) -> DataFrame:
     )
     copies = lines.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tile = F.least("part", "other") * F.col("parts") + F.greatest("part", "other")
+    columns = ["bucket", "tile", *TileLine._fields]
     tiles = (
-        copies.select(
-            "bucket", tile.alias("tile"), "order", "variant", "number",
-            "part", "other", "is_indexed", "line",
-        )
+        copies.withColumn("tile", tile)
+        .select(*columns)
         .repartition(task_count(candidates), "bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "order", "variant", "number")
     )
 
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, members in groupby(rows, itemgetter(0, 1)):
-            yield from _verify_tile(list(members), max_edits)
+            yield from _verify_tile([TileLine(*row[2:]) for row in members], max_edits)
 
     return map_rows(tiles, verify, "order long, variant long, number int")
 
 
-def _verify_tile(rows: list[tuple], max_edits: int) -> Iterator[tuple]:
+def _verify_tile(rows: list[TileLine], max_edits: int) -> Iterator[tuple]:
     """Look for one earlier partner of each line; a crowd of near copies never yields its pairs."""
-    *_, parts, others, indexed, encoded = zip(*rows)
-    lines = [line.decode(errors="replace") for line in encoded]
-    parts, indexed = np.array(parts), np.array(indexed)
+    lines = [row.line.decode(errors="replace") for row in rows]
+    parts = np.array([row.part for row in rows])
+    indexed = np.array([row.is_indexed for row in rows])
     lengths = np.array([len(line) for line in lines])
     low, high = np.array([signature(line) for line in lines]).T.copy()
-    for at in range(1, len(rows)):
+    for at, row in enumerate(rows[1:], 1):
         changed = np.bitwise_count(low[:at] ^ low[at]) + np.bitwise_count(high[:at] ^ high[at])
         close = np.flatnonzero(changed <= SIGNATURE_BITS_PER_EDIT * max_edits)
         if not len(close):
             continue
         close = close[
-            (parts[close] == others[at])
-            & (indexed[close] | indexed[at])
+            (parts[close] == row.other)
+            & (indexed[close] | row.is_indexed)
             & (np.abs(lengths[close] - lengths[at]) <= max_edits)
         ]
         likeliest_first = close[np.argsort(changed[close], kind="stable")]
         if any(within_edits(lines[earlier], lines[at], max_edits) for earlier in likeliest_first):
-            yield rows[at][2:5]
+            yield row.order, row.variant, row.number
 
 
 def _outcome(lines: Column, verdict: Column) -> dict[str, Column]:

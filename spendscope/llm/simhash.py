@@ -60,16 +60,15 @@ def drop_near_duplicates(
     It is the row with the least id. Hashes of the rows settle ties among repeated or null ids.
     """
     key, place = scratch_name("key"), scratch_name("place")
-    identity = F.struct(document_id(), F.xxhash64(document_text()).alias("variant"))
     fingerprint = simhash(document_text(), shingle_words).alias("fingerprint")
-    prints = stored(documents.select(document_id(), identity.alias(key), fingerprint), "prints")
-    groups = fingerprint_groups(prints, max_distance)
-    members = prints.join(groups, "fingerprint").where("doc_id <=> component_id")
+    prints = documents.select(document_id(), document_key().alias(key), fingerprint)
+    prints = stored(prints, "fingerprints")
+    members = prints.join(fingerprint_groups(prints, max_distance), "fingerprint")
     keepers = members.groupBy("root").agg(F.min(key).alias(key)).select(key)
 
-    whole_row = F.xxhash64(F.struct(documents["*"]).cast("string"))
-    kept = documents.withColumn(key, identity).join(keepers, key, "semi")
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(whole_row)))
+    kept = documents.withColumn(key, document_key()).join(keepers, key, "semi")
+    repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct(documents["*"]).cast("string")))
+    numbered = kept.withColumn(place, F.row_number().over(repeats))
     return numbered.where(F.col(place) == 1).drop(key, place)
 
 

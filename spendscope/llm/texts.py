@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LAST_ID = 2**63 - 1
 PIECE_BYTES = 2**21
 MAX_REMEMBERED_WORDS = 300_000
 MAX_REMEMBERED_LENGTH = 64
@@ -45,6 +46,17 @@ def document_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def document_key() -> Column:
+    """A struct that identifies a document and sorts it, even if its id is null or repeated.
+
+    Null ids come last, and different texts under one id are ordered by a hash. Its type is the one
+    that it has after being stored, so a join on it leaves the rows grouped by it.
+    """
+    order = F.coalesce(document_id(), F.lit(LAST_ID))
+    key = F.struct(order, F.xxhash64(document_id(), document_text()))
+    return key.cast("struct<order: long, variant: long>")
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array],
     text: Column,
