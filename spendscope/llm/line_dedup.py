@@ -97,8 +97,10 @@ class Segmenter:
                     xxh3_64_intdigest(line[start:end].encode(), segment) >> 2 << 1 | is_indexed
                     for start, end, segment, is_indexed in by_length[len(line)]
                 ]
+                # A repetitive line can hit one bucket twice, and would then meet itself there.
+                by_bucket = {entry >> 1: entry for entry in sorted(entries)}
                 digest = blake2b(encoded, digest_size=16).digest()
-                yield order, variant, number, len(line), digest, entries
+                yield order, variant, number, len(line), digest, [*by_bucket.values()]
 
 
 def dedup_lines(

@@ -1,8 +1,8 @@
 """Near-duplicate detection by SimHash fingerprints and BK-trees.
 
-Fingerprints within ``k`` bits agree on one of ``k + 1`` blocks of bits. So the distinct fingerprints
-are sharded by each block in turn, every shard gets a BK-tree, and a fingerprint searches only the
-trees of its own shards. No link is lost, and no fingerprint meets the whole corpus.
+Fingerprints within ``k`` bits agree on one of ``k + 1`` blocks of bits. So the distinct ones are
+sharded by each block in turn, every shard gets a BK-tree, and a fingerprint searches only the trees
+of its own shards. No link is lost, and no fingerprint meets the whole corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from spendscope.llm.bk_tree import BITS, BKTree
 from spendscope.llm.components import connected_components
 from spendscope.llm.frames import scratch_name, stored, task_count, with_group_totals
-from spendscope.llm.texts import document_id, document_text, map_texts
+from spendscope.llm.texts import document_id, document_key, document_text, map_texts
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -132,7 +132,7 @@ def _links(nodes: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
     parents = F.arrow_udf(_build_trees, "array<int>")("members")
     forest = stored(parts.withColumn("parents", parents), "bk-trees")
 
-    probes = forest.select("shard", F.col("part").alias("probing"), F.col("members").alias("probes"))
+    probes = forest.select("shard", "part", "members").toDF("shard", "probing", "probes")
     trees = F.broadcast(forest) if forest_nodes <= MAX_BROADCAST_NODES else forest.hint("merge")
     visits = probes.join(trees, "shard").where("probing <= part")
 
