@@ -43,7 +43,7 @@ class ChatTemplate:
             raise ValueError("Every mark that ends a text must hold a control string")
         if min(map(len, self.control_strings)) < 2:
             raise ValueError("A control string needs two characters to be escaped")
-        parts = [(re.escape(control[0]), re.escape(control[1:])) for control in self.control_strings]
+        parts = [(re.escape(each[0]), re.escape(each[1:])) for each in self.control_strings]
         self._unescaped = re.compile("|".join(rf"{head}(?=\\*{rest})" for head, rest in parts))
         self._escaped = re.compile("|".join(rf"{head}\\(?=\\*{rest})" for head, rest in parts))
 

@@ -56,7 +56,7 @@ ROWS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class FourierMap:
-    """Features whose dot products approximate a Gaussian kernel, and a constant for the intercept."""
+    """Features whose dot products approximate a Gaussian kernel, and a 1 for the intercept."""
 
     means: np.ndarray
     frequencies: np.ndarray
@@ -76,7 +76,7 @@ class FourierMap:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge weights and the knots of the calibration curve. Its size does not depend on the data."""
+    """Ridge weights and the knots of the calibration curve. Its size is bounded for any data."""
 
     features: FourierMap
     weights: np.ndarray

@@ -13,7 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -149,7 +149,7 @@ def _learn_lexicon(restored: DataFrame, max_terms: int) -> Lexicon:
                 yield from ((term, uses * label, uses) for term, uses in terms.items())
 
     partials = map_rows(restored, count_uses, "term string, toxic long, total long")
-    sums = partials.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    sums = partials.groupBy("term").sum("toxic", "total").toDF(*partials.columns)
     terms = stored(sums.where("toxic > 1"), "toxic-terms")
     overall = terms.where(F.col("term") == ANY_WORD).first()
     base_rate = overall.toxic / overall.total if overall else 0.0

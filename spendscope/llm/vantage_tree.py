@@ -63,7 +63,8 @@ class VantageTree(NamedTuple):
             vantages[node] = members[-1]
             distances = _chord(directions[members] @ directions[members[-1]])
             by_distance = distances.argsort(kind="stable")
-            order[span], radii[node] = members[by_distance], distances[by_distance[len(members) // 2]]
+            order[span] = members[by_distance]
+            radii[node] = distances[by_distance[len(members) // 2]]
         return cls(ids[order], vectors[order], order.argsort()[vantages], radii)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> Nearest:

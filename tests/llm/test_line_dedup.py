@@ -109,7 +109,10 @@ def test_odd_rows(spark):
 
     assert_same_rows(
         rows(found, "doc_id", "text", "n_lines", "repeated_lines", "similar_lines", "lines"),
-        [*(expected(*row) for row in ODD_ROWS), (20, f"{line}\n\n\nok\nOK", 8, [4, 6], [2], "extra")],
+        [
+            *(expected(*row) for row in ODD_ROWS),
+            (20, f"{line}\n\n\nok\nOK", 8, [4, 6], [2], "extra"),
+        ],
     )
 
 

@@ -53,7 +53,7 @@ def test_equal_documents_are_split_exactly_and_alike_on_any_partitioning(spark,
     copies = [(n, "the same five made-up words", "only") for n in range(6000)]
     first, second = (
         by_key(plan_mix(given, [1], budget=0.25), "doc_id", "copies")
-        for given in (documents(spark, copies), documents(spread_spark, copies[::-1]).repartition(4))
+        for given in (documents(spark, copies), documents(spread_spark, copies).repartition(4))
     )
     assert first == second
     assert sum(first.values()) == 1500

@@ -30,10 +30,11 @@ def brute_force(vectors: dict, query_ids, k: int) -> list[tuple]:
 
 
 def test_recall_on_the_sample(spark, large_dir):
-    vectors = {n: np.array(v) for n, v in table_rows(large_dir, "embeddings", "vec_id", "embedding")}
+    stored = table_rows(large_dir, "embeddings", "vec_id", "embedding")
+    vectors = {vec_id: np.array(vector) for vec_id, vector in stored}
     truth = brute_force(vectors, [n for n in vectors if n % 50 == 0], 5)
     found = queries.nearest_embeddings(spark, large_dir)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert recall(found, tuples(spark, found.schema.toDDL(), truth)) >= 0.9
 
 

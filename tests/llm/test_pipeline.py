@@ -54,7 +54,8 @@ def test_the_mix_is_half_again_as_large_and_is_tokenized_whole(outputs):
     )
     assert after == pytest.approx(1.5 * before, rel=0.002)
     encoded = outputs["bpe_encoding"].collect()
-    assert sorted(row.doc_id for row in encoded) == sorted(values(outputs["source_mixing"], "doc_id"))
+    mixed_ids = values(outputs["source_mixing"], "doc_id")
+    assert sorted(row.doc_id for row in encoded) == sorted(mixed_ids)
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in encoded)
 
 

@@ -67,7 +67,7 @@ def test_odd_rows_and_labels(spark):
     assert all(round(scores[doc_id]) == label for doc_id, label in LABELS)
 
 
-@pytest.mark.parametrize("given, score", [([], 0.5), ([(100, 1)], 1.0), ([(100, 0), (101, 0)], 0.0)])
+@pytest.mark.parametrize("given, score", [([], 0.5), ([(100, 1)], 1), ([(100, 0), (101, 0)], 0)])
 def test_labels_that_tell_nothing_apart_give_one_score(spark, given, score):
     found = score_quality(documents(spark, PROSE), labels(spark, given))
     assert set(values(found, "score")) == {score}

@@ -64,13 +64,16 @@ def test_a_tree_finds_exactly_what_lies_within_the_radius(radius):
     assert sorted(zip(probe, node)) == list(map(tuple, expected))
 
 
-@pytest.mark.parametrize("broadcast_nodes, max_distance", [(simhash.MAX_BROADCAST_NODES, 2), (0, 3)])
+@pytest.mark.parametrize(
+    "broadcast_nodes, max_distance", [(simhash.MAX_BROADCAST_NODES, 2), (0, 3)]
+)
 def test_chains_cross_shards_and_parts(spread_spark, monkeypatch, broadcast_nodes, max_distance):
     monkeypatch.setattr(simhash, "MAX_BROADCAST_NODES", broadcast_nodes)
     prints = list(zip(random.Random(1).sample(range(500), 500), wandering_prints(500)))
-    given = tuples(spread_spark, "doc_id long, fingerprint long", [(n, signed(v)) for n, v in prints])
+    as_longs = [(doc_id, signed(value)) for doc_id, value in prints]
+    given = tuples(spread_spark, "doc_id long, fingerprint long", as_longs)
     found = fingerprint_groups(given, max_distance, tree_size=16)
-    expected = {signed(value): least for value, least in component_ids(prints, max_distance).items()}
+    expected = {signed(value): n for value, n in component_ids(prints, max_distance).items()}
     assert by_key(found, "fingerprint", "component_id") == expected
 
 

@@ -81,7 +81,8 @@ def test_the_character_model_is_a_distribution_in_every_context(spark, model):
 
 def test_disguised_insults_score_like_plain_ones(spark, model):
     texts = [f"{prose(1)} {each} {prose(2)} {each}" for pair in DISGUISES.items() for each in pair]
-    scored = documents(spark, enumerate(texts)).withColumn("score", model.score_text(document_text()))
+    given = documents(spark, enumerate(texts))
+    scored = given.withColumn("score", model.score_text(document_text()))
     scores = values(scored, "score")
     assert scores[::2] == scores[1::2]
     assert min(scores) > 0.9
