@@ -42,8 +42,8 @@ def train_best_model(data: Dataset, rounds: int = BOOSTING_ROUNDS) -> ChurnModel
     """Fit every candidate and keep the one with the best hold-out AUC, the earlier on a tie.
 
     The model's ``metrics`` hold, for each candidate, its :func:`hold_out_metrics`, the numbers of
-    all and of churned customers, and the ``cv_mean`` and ``cv_std`` of :func:`cross_validate`, which
-    have no say in the choice. Every boosted fit takes ``rounds`` rounds.
+    all and of churned customers, and the ``cv_mean`` and ``cv_std`` of :func:`cross_validate`,
+    which have no say in the choice. Every boosted fit takes ``rounds`` rounds.
 
     Raises:
         TrainingDataError: unless both labels occur.

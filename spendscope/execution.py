@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ MAX_BROADCAST_TEXT_BYTES = 32 * 2**20
 
 MAX_CONCURRENT_JOBS = 8
 
+# The frames that do nothing but read a checkpoint.
+_CHECKPOINTED: WeakSet[DataFrame] = WeakSet()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -55,11 +59,23 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
+    if frame in _CHECKPOINTED:
+        return frame
     spark = frame.sparkSession
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _CHECKPOINTED.add(stored)
+    return stored
+
+
+def checkpoint_columns(frame: DataFrame, *columns: str) -> DataFrame:
+    """Some columns to be read many times. If the caller has checkpointed the frame, that serves."""
+    narrow = frame.select(*columns)
+    if frame in _CHECKPOINTED:
+        _CHECKPOINTED.add(narrow)
+    return checkpoint(narrow)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -65,6 +65,7 @@ def merge_cells(cells: DataFrame) -> DataFrame:
     freedom = F.col("transaction_count") - 1
     beyond_exact_sums = F.when(freedom > 0, F.sqrt(scatter / freedom))
     categories = F.array_distinct(F.flatten(F.collect_list("categories")))
+    moments = F.struct("amounts", "spend", "variance")
     merged = cells.groupBy("customer_id").agg(
         money_total("spend").alias("total_spend"),
         round_half_even(ratio(spend, count)).alias("avg_transaction_amount"),
@@ -74,7 +75,7 @@ def merge_cells(cells: DataFrame) -> DataFrame:
         F.max("last_day").alias("last_transaction"),
         F.size(categories).cast("bigint").alias("unique_categories"),
         ratio(spend, count).alias("mean"),
-        F.collect_list(F.when(has_amounts, F.struct("amounts", "spend", "variance"))).alias("parts"),
+        F.collect_list(F.when(has_amounts, moments)).alias("parts"),
     )
     volatility = round_half_even(F.coalesce("spend_volatility", beyond_exact_sums))
     return merged.withColumn("spend_volatility", volatility).drop("mean", "parts")

@@ -90,7 +90,7 @@ def with_spend_around(
     spending = transactions.where(F.col("customer_id").isNotNull()).select(
         "customer_id", F.col("transaction_date").alias(day), "transaction_amount"
     )
-    sums = {name: money_over_days("spend", "customer_id", day, *own) for name, own in windows.items()}
+    sums = {name: money_over_days("spend", "customer_id", day, *windows[name]) for name in windows}
     around_events = (
         spending.unionByName(marks, allowMissingColumns=True)
         .groupBy("customer_id", day)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.execution import broadcast_if_small, checkpoint
+from spendscope.execution import broadcast_if_small, checkpoint_columns
 from spendscope.functions import formats
 from spendscope.functions.numbers import as_money_total, mean, money_total, percent
 from spendscope.functions.text import has_text
@@ -71,7 +71,7 @@ def spend_histogram(customers: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
     A bin holds its lower bound, and the last one its upper bound too. Spends are assigned in
     exact arithmetic. If they are all equal there is one bin, and without any there is none.
     """
-    spends = checkpoint(customers.select("total_spend").where(F.col("total_spend").isNotNull()))
+    spends = checkpoint_columns(customers, "total_spend").where(F.col("total_spend").isNotNull())
     lowest, highest = spends.agg(F.min("total_spend"), F.max("total_spend")).first()
     if lowest == highest:
         bins = 0 if lowest is None else 1
@@ -101,7 +101,7 @@ def spend_histogram(customers: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
 def box_stats(frame: DataFrame, group: str, value: str) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers of a value in each named group."""
     number = F.col(value)
-    values = checkpoint(frame.where(has_text(group) & number.isNotNull()).select(group, value))
+    values = checkpoint_columns(frame, group, value).where(has_text(group) & number.isNotNull())
     quartiles = ["q1", "median", "q3"]
     boxes = (
         exact_quantiles(values, group, value, 4)

@@ -12,7 +12,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.execution import checkpoint, map_concurrently, run_concurrently
+from spendscope.execution import checkpoint, checkpoint_columns, map_concurrently, run_concurrently
 from spendscope.functions.bands import quantile_bin
 from spendscope.functions.numbers import money_total, percent_of_total
 from spendscope.operators.overview import group_overview
@@ -106,7 +106,7 @@ def rfm_category(code: str, categories: Mapping[str, str] = CATEGORY_CODES) -> C
 def rfm_segments(customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each customer's id, RFM code and ``customer_category``, followed by the ``keep`` columns."""
     needed = dict.fromkeys(["customer_id", *MEASURES, *keep])
-    return with_rfm_scores(customers.select(*needed)).select(
+    return with_rfm_scores(checkpoint_columns(customers, *needed)).select(
         "customer_id", "rfm_score", rfm_category("rfm_score").alias("customer_category"), *keep
     )
 

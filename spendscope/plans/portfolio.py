@@ -75,7 +75,7 @@ class Portfolio:
         return work_folder(self.spark, f"{purpose}-{self.fingerprint(*inputs)}")
 
     def fingerprint(self, *inputs: schemas.Table) -> str:
-        """A digest that changes with the as-of date, the inputs' files and the library's version."""
+        """A digest of the as-of date, the state of the inputs' files and the library's version."""
         files = [Folder(self.spark, table_path(self.source_dir, table)) for table in inputs]
         identity = "\n".join([__version__, str(self.as_of), *map(Folder.fingerprint, files)])
         return hashlib.sha256(identity.encode()).hexdigest()[:16]

@@ -18,7 +18,7 @@ from spendscope.sources.parquet import write_table
 def extract_transactions(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, since: date | None = None
 ) -> DataFrame:
-    """The approved transactions from ``since``, by default 365 days back, through the as-of date."""
+    """The approved transactions from ``since``, or 365 days back, through the as-of date."""
     period = Period(since, as_of) if since else trailing_year(as_of)
     return Portfolio(spark, source_dir).approved(period)
 

@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from spendscope import schemas
 from spendscope.execution import checkpoint
 from spendscope.functions.dates import month_label
-from spendscope.operators.changes import (
-    apply_updates,
-    current_rows,
-    is_deletion,
-    latest_per_key,
-    log_extent,
-)
+from spendscope.operators.changes import apply_updates, is_deletion, latest_per_key, log_extent
 from spendscope.operators.extracts import approved_transactions
 from spendscope.operators.file_lines import parse_transaction_lines
 from spendscope.operators.key_sets import KeySet
@@ -75,7 +69,7 @@ class TransactionStore:
         # A correction may move a transaction to another date, so only its id can find it.
         outgoing = changed.keep(settled)
         touches = checkpoint(outgoing.union(incoming).select(self.KEY, "month").distinct())
-        sizes, changes = (dict(rows.groupBy("month").count().collect()) for rows in (settled, touches))
+        sizes, changes = _rows_by_month(settled), _rows_by_month(touches)
         due = sorted(month for month in changes if changes[month] >= share * sizes.get(month, 0))
 
         waiting = touches.where(~F.col("month").isin(due)).select(self.KEY)
@@ -202,3 +196,7 @@ class FileStore:
 def _with_month(transactions: DataFrame) -> DataFrame:
     month = F.coalesce(month_label("transaction_date"), F.lit("undated"))
     return transactions.withColumn("month", month)
+
+
+def _rows_by_month(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy("month").count().collect())

@@ -44,8 +44,8 @@ def follow_stream(
 
     With ``every`` it runs until it is stopped; otherwise it ends once all files are taken in.
     It counts the rows dated from ``since`` through ``until``. Either end is open unless given, and
-    both are fixed for the stream's life. ``as_of`` drops no row: it is the day from which recency is
-    counted, and may differ from run to run.
+    both are fixed for the stream's life. ``as_of`` drops no row: it is the day from which recency
+    is counted, and may differ from run to run.
 
     ``source_dir`` holds the fixed tables that some streams need: the customers to look up, the
     transactions behind a score, or the table that a change log starts from. ``churn_scoring``
@@ -56,7 +56,7 @@ def follow_stream(
         raise ConfigurationError(f"The stream {stream} needs a source folder")
     inputs = {table.name: read_table(spark, source_dir, table) for table in job_type.fixed_tables}
     dates = {"as_of": as_of, "period": Period(since, until)}
-    inputs |= {name: dates[name] for name in inspect.signature(job_type).parameters if name in dates}
+    inputs |= {name: dates[name] for name in dates.keys() & inspect.signature(job_type).parameters}
     if job_type is jobs.ChurnScores:
         if not model_dir:
             raise ConfigurationError(f"The stream {stream} needs a model folder")

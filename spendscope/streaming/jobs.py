@@ -72,7 +72,9 @@ class CustomerStatistics(AggregationJob):
     source = CARD_TRANSACTIONS
     keys = ["customer_id"]
 
-    def __init__(self, spark: SparkSession, output_dir: str, as_of: date, period: Period = ALL_TIME):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, as_of: date, period: Period = ALL_TIME
+    ):
         super().__init__(spark, output_dir, period)
         self.as_of = as_of
 
@@ -110,7 +112,9 @@ class ActivitySpells(AggregationJob):
     keys = spells.BLOCK_KEYS
     report_period = staticmethod(lambda as_of: Period(last=as_of))
 
-    def __init__(self, spark: SparkSession, output_dir: str, as_of: date, period: Period = ALL_TIME):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, as_of: date, period: Period = ALL_TIME
+    ):
         super().__init__(spark, output_dir, period)
         self.as_of = as_of
 

@@ -32,7 +32,8 @@ def closed(spark, tmp_path_factory):
             *[transaction(amount=1, transaction_id=None, transaction_status="DECLINED")] * 2,
         ],
         transaction_file_lines=[
-            {"line_id": n, "file_name": "day.csv", "line_text": text} for n, text in enumerate(LINES)
+            {"line_id": number, "file_name": "day.csv", "line_text": text}
+            for number, text in enumerate(LINES)
         ],
         transaction_updates=[
             update(1, transaction(2, -10, 90, transaction_id="B")),
@@ -73,7 +74,8 @@ def test_the_old_tables_stay_until_a_close_has_balanced_and_finished(spark, clos
         entries, superseded = consolidate(postings, log)
         return entries.dropna(subset="transaction_id"), superseded
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(UnbalancedLedgerError, match="3 rows"):
+    refused = pytest.raises(UnbalancedLedgerError, match="3 rows")
+    with pytest.MonkeyPatch.context() as patch, refused:
         patch.setattr(ledger, "consolidate", lose_rows)
         portfolio_close(spark, str(output_dir.parent / "sources"), str(output_dir))
     with stopping_before_version(2):

@@ -27,7 +27,7 @@ def test_each_cutoff_has_its_own_years_and_customers(spark, tmp_path):
     source_dir = write_sources(
         tmp_path,
         card_transactions=[
-            *(transaction(n, age, amount) for age, amount in amounts_by_age.items() for n in (1, 2, 9)),
+            *(transaction(n, *purchase) for purchase in amounts_by_age.items() for n in (1, 2, 9)),
             transaction(3, 5, None),
         ],
         customer_master=[customer(1), customer(2, status="CLOSED"), customer(3), customer(4)],
@@ -69,7 +69,7 @@ def test_an_offer_sees_only_the_year_before_its_start(spark, tmp_path):
         ],
     )
     found = campaign_response_model(spark, source_dir)
-    assert sorted(rows(found, "campaign_id", "customer_id", "split", "responded", "prior_spend")) == [
+    assert sorted(rows(found.drop("start_date", "response_probability"))) == [
         (7, 1, "train", 1, 6),
         (7, 2, "train", 0, 0),
         (8, 1, "test", 0, 12),
@@ -80,6 +80,7 @@ def test_an_offer_sees_only_the_year_before_its_start(spark, tmp_path):
 @pytest.mark.parametrize("source", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("plan", [customer_value_forecast, campaign_response_model])
 def test_every_row_gets_a_finite_forecast(spark, request, plan, source):
-    forecasts = np.array([row[-1] for row in plan(spark, request.getfixturevalue(source)).collect()])
+    found = plan(spark, request.getfixturevalue(source)).collect()
+    forecasts = np.array([row[-1] for row in found])
     assert (np.isfinite(forecasts) & (forecasts >= 0)).all()
     assert (len(forecasts) > 0) == (source == "awkward_dir")

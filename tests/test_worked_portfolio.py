@@ -71,7 +71,10 @@ CONTACTS = [
 # 608.8, 228.3, 121.76 and 6088, and utilization is 100, 20, 7.5, 4 and 20 per cent.
 EXPECTED = {
     "campaign_kpis": [(50.0, 125 / 3, 75.0)],
-    "campaign_type_performance": [("Cashback", 100.0, 100.0, -50.0), ("Retention", 25.0, 12.5, 200.0)],
+    "campaign_type_performance": [
+        ("Cashback", 100.0, 100.0, -50.0),
+        ("Retention", 25.0, 12.5, 200.0),
+    ],
     "channel_performance": [("Email", 75.0, 62.5, 75.0), ("SMS", 0.0, 0.0, None)],
     "top_campaigns": [
         (1, 1, "Spring", "Retention", "Email", 50.0, 25.0, 200.0),
@@ -93,8 +96,14 @@ EXPECTED = {
         ("Travel", 3, 600, 200.0, 2, 1, 600 / 20.7),
         ("Food", 3, 550, 550 / 3, 3, 2, 550 / 20.7),
     ],
-    "region_performance": [("South", 3, 1700, 1700 / 6, 6, 1700 / 3), ("North", 2, 300, 100.0, 3, 150.0)],
-    "region_profile": [("South", 3, 1700, 566.67, 2146.02, 10.5), ("North", 3, 300, 150.0, 1826.4, 60.0)],
+    "region_performance": [
+        ("South", 3, 1700, 1700 / 6, 6, 1700 / 3),
+        ("North", 2, 300, 100.0, 3, 150.0),
+    ],
+    "region_profile": [
+        ("South", 3, 1700, 566.67, 2146.02, 10.5),
+        ("North", 3, 300, 150.0, 1826.4, 60.0),
+    ],
     "region_overview": [("North", 3, 300, 1826.4), ("South", 3, 1700, 2146.02)],
     "segment_overview": [("Retail", 4, 1000), ("Trade", 2, 1000)],
     "customer_value_tier": [
@@ -170,7 +179,7 @@ EXPECTED = {
         ("before_window", 1, 99_000),
         ("inactive_customer", 1, 70),
         ("reported", 9, 2000),
-        *((empty, 0, 0) for empty in ("no_date", "after_window", "no_customer", "unknown_customer")),
+        *((empty, 0, 0) for empty in "no_date after_window no_customer unknown_customer".split()),
     ],
     "late_posting_restatement": [
         ("2024-05", 1, 0, 500, 0, 500, 0, None),
@@ -255,7 +264,8 @@ def test_customers_roll_from_tier_to_tier(report):
 def test_the_projection_repeats_last_years_moves(report):
     # Of Retail's three moves from Active, two led to Low Risk; its one from there led on down.
     retail = report("inactivity_tier_projection").where("customer_segment = 'Retail'")
-    ahead = [by_key(retail.where(f"months_ahead = {n}"), "tier", "expected_customers") for n in (0, 1)]
+    months = (retail.where(F.col("months_ahead") == n) for n in (0, 1))
+    ahead = [by_key(month, "tier", "expected_customers") for month in months]
     assert ahead[0] == {"Active": 2, "Low Risk": 1, "Medium Risk": 0, "High Risk": 0}
     assert ahead[1] == pytest.approx(
         {"Active": 2 / 3, "Low Risk": 4 / 3, "Medium Risk": 1, "High Risk": 0}
@@ -271,13 +281,15 @@ def test_an_empty_portfolio_shows_only_its_size_and_spend(spark, empty_dir):
 def test_reports_agree_with_each_other(spark, request, source):
     names = ["portfolio_kpis", "spend_reconciliation", "rfm_summary", "rfm_migration", "spend_cube"]
     source_dir = request.getfixturevalue(source)
-    kpis, buckets, categories, moves, cube = (all_plans()[name](spark, source_dir) for name in names)
+    reports = (all_plans()[name](spark, source_dir) for name in names)
+    kpis, buckets, categories, moves, cube = reports
     customers, spend, *_ = kpis.first()
     assert by_key(buckets, "bucket", "amount")["reported"] == spend
     assert rows(categories.groupBy().sum("customer_count", "total_spend")) == [(customers, spend)]
     arrivals = dict(moves.groupBy("to_category").sum("customer_count").collect())
     assert arrivals == by_key(categories, "customer_category", "customer_count")
-    assert dict(cube.groupBy("rollup_level").sum("total_spend").collect()) == dict.fromkeys(range(16), spend)
+    spend_by_level = dict(cube.groupBy("rollup_level").sum("total_spend").collect())
+    assert spend_by_level == dict.fromkeys(range(16), spend)
 
 
 def test_the_cube_counts_a_customer_once_in_each_cell(report):
