@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.llm.frames import scratch_name
 from spendscope.llm.texts import document_text, flat_bytes, map_texts
 
 # Cuts a text into the words that are encoded separately; it belongs to the 50k rank files.
@@ -73,30 +74,27 @@ class Vocabulary:
         found = self.pairs.searchsorted(wanted)
         return np.where(self.pairs[found] == wanted, self.merged_ids[found], NO_MERGE)
 
+    def spell(self, id_lists: pa.Array) -> Iterator[pa.Array]:
+        """The bytes that each list of ids stands for, a few lists at a time."""
+        for first in range(0, len(id_lists), DECODE_ROWS):
+            lists = id_lists[first : first + DECODE_ROWS]
+            ids = lists.flatten()
+            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
+            tokens = self.tokens.take(pc.if_else(is_known, ids, None))
+            offsets = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
+            spelled = pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null())
+            yield pc.binary_join(spelled, b"")
+
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``: the tokens of each match of ``pattern`` in the whole ``text``.
 
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are
     read as U+FFFD. Every row is encoded on its own, repeated or not. A column ``token_ids`` is
-    replaced, others are kept as they are, and no rows give no rows.
+    replaced, others are kept as they are, and no rows give no rows. What counts as a letter or a
+    number follows the Unicode version of the ``regex`` package.
     """
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("The split pattern must have no capturing groups")
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        numbers: dict[str, int] = defaultdict(count().__next__)
-        by_text = []
-        for text in texts.to_pylist():
-            words = splitter.findall(text.decode(errors="replace"), concurrent=False)
-            by_text.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-        by_word = replay_merges(pa.array(list(numbers), pa.string()), vocabulary)
-        in_order = by_word.take(np.concatenate(by_text))
-        first_words = np.cumsum([0, *map(len, by_text)])
-        return pa.ListArray.from_arrays(in_order.offsets.take(first_words), in_order.values)
-
-    ids = map_texts(encode_texts, document_text(), "array<int>", REPLAY_BYTES)
+    ids = map_texts(_encoder(vocabulary, pattern), document_text(), "array<int>", REPLAY_BYTES)
     return documents.withColumn("token_ids", ids)
 
 
@@ -106,24 +104,52 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     It is null where the list is null or holds a null or unknown id. A column ``decoded`` is
     replaced, others are kept as they are, and no rows give no rows.
     """
-    tokens = vocabulary.tokens
 
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for first in range(0, len(batch), DECODE_ROWS):
-                lists = batch[first : first + DECODE_ROWS]
-                ids = lists.flatten()
-                is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-                offsets = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
-                spelled = pa.ListArray.from_arrays(
-                    offsets, tokens.take(pc.if_else(is_known, ids, None)), mask=lists.is_null()
-                )
-                yield pc.binary_join(spelled, b"")
+            yield from vocabulary.spell(batch)
 
     decoded = F.arrow_udf(decode_ids, "binary")(F.col("token_ids").cast("array<int>"))
     return encoded.withColumn("decoded", decoded)
 
 
+def round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """The result of :func:`encode` and then :func:`decode`, from a single Python worker."""
+    encoder, both = _encoder(vocabulary, pattern), scratch_name("both")
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        decoded = pa.concat_arrays(list(vocabulary.spell(ids)))
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    returns = "struct<token_ids: array<int>, decoded: binary>"
+    results = map_texts(there_and_back, document_text(), returns, REPLAY_BYTES)
+    fields = {name: F.col(both)[name] for name in ("token_ids", "decoded")}
+    return documents.withColumn(both, results).withColumns(fields).drop(both)
+
+
+def _encoder(vocabulary: Vocabulary, pattern: str) -> Callable[[pa.Array], pa.Array]:
+    splitter = regex.compile(pattern)
+    if splitter.groups:
+        raise ValueError("The split pattern must have no capturing groups")
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        by_text = []
+        for text in texts:
+            words = splitter.findall(text.as_py().decode(errors="replace"), concurrent=False)
+            by_text.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+        distinct = pa.array(list(numbers), pa.string())
+        numbers.clear()
+        in_order = replay_merges(distinct, vocabulary).take(np.concatenate(by_text))
+        first_words = np.cumsum([0, *map(len, by_text)])
+        return pa.ListArray.from_arrays(in_order.offsets.take(first_words), in_order.values)
+
+    return encode_texts
+
+
 def replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The list of token ids of each word.
 

@@ -44,7 +44,8 @@ NEIGHBOURS = 5
 EXACT_DEDUP_SQL = """
 WITH normalised AS (
     SELECT doc_id,
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS text
     FROM documents
 )
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -75,12 +76,12 @@ def bpe_round_trip(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, source_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    documents = read_table(spark, source_dir, "documents")
+    ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return bpe.round_trip(documents, load_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(ids_as_text, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -140,5 +141,5 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
