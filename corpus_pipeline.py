@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids``, ``n_tokens`` and whether decoding gives the text back."""
-    vocabulary = queries.load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, queries.load_vocabulary())
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trips": F.col("decoded") == document_text().cast("binary"),
