@@ -17,15 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.llm.frames import scratch_name, stored
+from spendscope.llm.frames import scratch_name, stored, task_count
 from spendscope.llm.texts import document_id, document_text, word_count
 
 # A few numbers per source are collected and broadcast; more sources than this are refused.
 MAX_SOURCES = 500_000
 MAX_NEWTON_STEPS = 100
 TOLERANCE = 1e-6
-# Documents of one source and size are ranked in 2**12 slices, so copies never meet in one task.
-SLICE_BITS = 12
+# At this tilt even a document of one word has the rate 0.
 VANISHING_TILT = -1000.0
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -69,14 +68,11 @@ def _plan(
         raise ValueError("budget must not be negative and max_copies must be at least 1")
     key, ticket, share, place = map(scratch_name, ("key", "ticket", "share", "place"))
     keyed = documents.withColumn(ticket, F.xxhash64(F.lit(seed), document_id(), document_text()))
-    keyed = keyed.withColumn(
-        key,
-        F.struct(
-            F.col("source").cast("string").alias("source"),
-            word_count(document_text()).alias("size"),
-            F.shiftright(ticket, 64 - SLICE_BITS).alias("slice"),
-        ),
-    )
+    # Documents of one source and size are ranked by ticket in as many slices as there are tasks, so
+    # copies never meet in one. Slices are ranges of tickets, so their number changes no rank.
+    own_slice = F.shiftright(ticket, 64 - task_count(documents).bit_length())
+    cell = F.struct("source", word_count(document_text()), own_slice)
+    keyed = keyed.withColumn(key, cell.cast("struct<source: string, size: long, slice: long>"))
     counted = keyed.select(f"{key}.*").groupBy("source", "size", "slice").count()
     slices = stored(counted, "mix-slices")
     sizes = slices.groupBy("source", "size").agg(F.sum("count").alias("documents"))
