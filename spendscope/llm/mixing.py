@@ -168,16 +168,23 @@ def _round_source(rates: pa.Table) -> pa.Table:
     """
     rates = rates.sort_by([("size", "descending")])
     sizes, documents = (rates[name].to_numpy() for name in ("size", "documents"))
-    # Rounding hides the last bits of the tilt, which depend on the order of summation.
     whole = np.floor(rates["rate"].to_numpy())
+    # Rounding hides the last bits of the tilt, which depend on the order of summation.
     fractions = (rates["rate"].to_numpy() - whole).round(9)
-    owed = rates["target"][0].as_py() - math.fsum(sizes * documents * (whole + fractions))
-    rounded_up = []
-    for size, count, fraction in zip(sizes.tolist(), documents.tolist(), fractions.tolist()):
-        owed += size * count * fraction
-        rounded_up.append(min(max(round(round(owed / size, 6)), 0), count) if fraction else 0)
-        owed -= size * rounded_up[-1]
-    return rates.append_column("up", pa.array(rounded_up, pa.int64()))
+    missing = rates["target"][0].as_py() - math.fsum(sizes * documents * whole)
+    planned, possible = (sizes * documents * share for share in (fractions, fractions > 0))
+    planned_later, possible_later = (words.sum() - words.cumsum() for words in (planned, possible))
+
+    rounded_up = np.zeros(len(rates), np.int64)
+    for at in np.flatnonzero(fractions):
+        ideal = round((missing - planned_later[at]) / sizes[at], 6)
+        choices = np.clip([math.floor(ideal), math.ceil(ideal)], 0, documents[at])
+        left = missing - choices * sizes[at]
+        # The nearer choice wins, unless it leaves more than shorter documents can make up for.
+        beyond_repair = np.abs(left - left.clip(0, possible_later[at]))
+        best = np.lexsort([np.abs(choices - ideal), beyond_repair])[0]
+        rounded_up[at], missing = choices[best], left[best]
+    return rates.append_column("up", [rounded_up])
 
 
 def _slice_shares(slices: DataFrame, quotas: DataFrame) -> DataFrame:
