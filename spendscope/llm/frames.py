@@ -37,6 +37,15 @@ def task_count(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unpruned(frame: DataFrame) -> DataFrame:
+    """Keep all rows and columns in use up to here, so that later steps can share a shuffle below.
+
+    Spark would give each step its own narrower shuffle, but it never optimizes past an observation.
+    """
+    quoted = ("`" + name.replace("`", "``") + "`" for name in frame.columns)
+    return frame.observe(scratch_name("unpruned"), *map(F.count, quoted))
+
+
 def hot_keys(rows: DataFrame, key: str, at_most: int, min_rows: int) -> DataFrame | None:
     """The keys with over ``min_rows`` rows and over one in ``at_most`` of all, if there are any.
 

@@ -1,106 +1,23 @@
-"""Line deduplication by a segment-partition edit join (Pass-Join; Li et al., 2011).
+"""Line deduplication: removing the lines that equal, or are a few edits from, an earlier one.
 
-Cut a line into ``k + 1`` segments, and ``k`` edits leave one of them intact and close to its place.
-So each distinct line is indexed under its segments, and probes the index with the few substrings
-that could be a segment of a line of about its length. Lines that meet in a bucket of the index are
-verified by their edit distance.
+The search is ``edit_join``. This module fetches the texts that it has to verify, and rewrites the
+documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from hashlib import blake2b
-from itertools import groupby
-from operator import itemgetter
-from typing import NamedTuple
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from spendscope.functions.columns import computed_once
-from spendscope.llm.edit_distance import SIGNATURE_BITS_PER_EDIT, signature, within_edits
-from spendscope.llm.frames import hot_keys, map_rows, scratch_name, stored, task_count
+from spendscope.llm import edit_join
+from spendscope.llm.frames import scratch_name, stored, unpruned
 from spendscope.llm.texts import document_key, document_text
 
 MAX_EDITS = 2
 MIN_LENGTH = 24
 
 BLANK = " \t\v\f\r"
-# Segment lengths are rounded down to a multiple of this, so that lines of about the same length
-# share one index and are probed together.
-SEGMENT_STEP = 8
-MAX_PART_CHARACTERS = 2**23
-# Hot buckets are spotted among every 64th line. That picks their route, and changes no result.
-SAMPLE_STEP = 64
-MIN_HOT_SAMPLES = 8
-MAX_HOT_BUCKETS = 100_000
-
-
-class TileLine(NamedTuple):
-    """A line of one ``part`` of a bucket, sent to be compared with the lines of an ``other``."""
-
-    order: int
-    variant: int
-    number: int
-    part: int
-    other: int
-    is_indexed: bool
-    line: bytes
-
-
-@dataclass(frozen=True)
-class Segmenter:
-    """Which substrings of a line are indexed, and which probe the index."""
-
-    max_edits: int
-    min_length: int
-
-    def segment_length(self, length: int) -> int:
-        even = length // (self.max_edits + 1)
-        return even - even % SEGMENT_STEP or even
-
-    def substrings(self, length: int) -> list[tuple[int, int, int, bool]]:
-        """``(start, end, segment, is_indexed)`` for a line, against partners that are no longer.
-
-        The first half of the segments is laid out from the line's start and the rest from its
-        end; characters left over belong to the middle segment but not to its key. Some intact
-        segment has no more edits on either side than it has segments there, which bounds its shift.
-        """
-        if length < self.min_length:
-            return []
-        partners = range(max(self.min_length, length - self.max_edits), length + 1)
-        found = []
-        for size in sorted({self.segment_length(partner) for partner in partners}):
-            for before in range(self.max_edits + 1):
-                after = self.max_edits - before
-                place = before * size if before <= after else length - (after + 1) * size
-                reach = min(before, after)
-                for start in range(place - reach, place + reach + 1):
-                    is_own = start == place and size == self.segment_length(length)
-                    found.append((start, start + size, before, is_own))
-        return found
-
-    def describe_lines(self, documents: Iterator[tuple]) -> Iterator[tuple]:
-        """Each line's place, length, digest and entries: a bucket, with ``is_indexed`` as bit 0."""
-        by_length: dict[int, list[tuple[int, int, int, bool]]] = {}
-        for order, variant, text in documents:
-            for number, encoded in enumerate(text.split(b"\n")):
-                if not encoded.strip():
-                    continue
-                line = encoded.decode(errors="replace")
-                if len(line) not in by_length:
-                    by_length[len(line)] = self.substrings(len(line))
-                entries = [
-                    xxh3_64_intdigest(line[start:end].encode(), segment) >> 2 << 1 | is_indexed
-                    for start, end, segment, is_indexed in by_length[len(line)]
-                ]
-                # A repetitive line can hit one bucket twice, and would then meet itself there.
-                by_bucket = {entry >> 1: entry for entry in sorted(entries)}
-                digest = blake2b(encoded, digest_size=16).digest()
-                yield order, variant, number, len(line), digest, [*by_bucket.values()]
 
 
 def dedup_lines(
@@ -149,16 +66,14 @@ def _judge(
     """The documents with working columns, the outcome in terms of those, and their names."""
     if not 0 <= max_edits < min_length:
         raise ValueError("max_edits must be at least 0 and less than min_length")
-    firsts = stored(_first_occurrences(documents, Segmenter(max_edits, min_length)), "lines")
+    texts = documents.select(document_key(), document_text().cast("binary")).toDF("key", "text")
+    distinct = edit_join.distinct_lines(texts.select("key.*", "text"), max_edits, min_length)
+    firsts = stored(distinct, "lines")
+
     key, verdict, lines = map(scratch_name, ("key", "verdict", "lines"))
     keyed = documents.withColumn(key, document_key())
-
-    wanted = _candidates(firsts).groupBy(F.struct("order", "variant").alias(key))
-    entries = F.collect_list(F.struct("number", "bucket", "is_indexed", "parts")).alias(verdict)
-    # This join and the last one share a single shuffle of the documents.
-    joined = _unpruned(keyed.join(wanted.agg(entries), key))
-    candidates = joined.select(key, verdict, _lines().alias(lines))
-    similar = _similar_lines(candidates.toDF("key", "entries", "lines"), max_edits)
+    candidates = _with_line(edit_join.candidates(firsts), keyed, key)
+    similar = edit_join.with_earlier_partner(candidates, max_edits)
 
     marks = firsts.select(*similar.columns, F.lit(False).alias("is_similar")).union(
         similar.withColumn("is_similar", F.lit(True))
@@ -173,113 +88,18 @@ def _judge(
     return judged, _outcome(F.col(lines), F.col(verdict)), [key, verdict, lines]
 
 
-def _unpruned(frame: DataFrame) -> DataFrame:
-    """Keep all columns in use up to here, as Spark reuses a shuffle only for the same columns."""
-    quoted = ("`" + name.replace("`", "``") + "`" for name in frame.columns)
-    return frame.observe(scratch_name("candidates"), *map(F.count, quoted))
+def _with_line(places: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """Add the ``line`` at each place. The rewriting then reuses this shuffle of the documents."""
+    wanted = scratch_name("wanted")
+    in_document = F.collect_list(F.struct(*places.drop("order", "variant").columns)).alias(wanted)
+    by_document = places.groupBy(F.struct("order", "variant").alias(key)).agg(in_document)
+    split = unpruned(keyed.join(by_document, key)).select(key, wanted, _lines().alias("lines"))
+    with_line = F.transform(wanted, lambda at: at.withField("line", F.col("lines")[at["number"]]))
+    return split.select(f"{key}.*", F.inline(with_line))
 
 
 def _lines() -> Column:
-    return F.split(document_text(), "\n")
-
-
-def _first_occurrences(documents: DataFrame, segmenter: Segmenter) -> DataFrame:
-    """One row per distinct line. Copies are merged before the shuffle, and no text is moved."""
-    texts = documents.select(document_key(), document_text().cast("binary")).toDF("key", "text")
-    lines = map_rows(
-        texts.select("key.*", "text"),
-        segmenter.describe_lines,
-        "order long, variant long, number int, length int, digest binary, entries array<long>",
-    )
-    first = F.min(F.struct("order", "variant", "number", "length", "entries"))
-    return lines.groupBy("digest").agg(first.alias("first")).select("first.*")
-
-
-def _candidates(firsts: DataFrame) -> DataFrame:
-    """The entries of buckets in which a probe finds another line's segment, with their ``parts``.
-
-    Entries are shuffled once, to measure their buckets. The few buckets that would swamp a task are
-    spotted in a sample, and are measured just as exactly by partial sums instead.
-    """
-    sample = firsts.where(F.pmod(F.xxhash64("variant", "number"), F.lit(SAMPLE_STEP)) == 0)
-    hot = hot_keys(_entries(sample), "bucket", MAX_HOT_BUCKETS, MIN_HOT_SAMPLES)
-    entries = _entries(firsts)
-    ordinary = entries if hot is None else entries.join(hot, "bucket", "anti")
-    in_bucket = (measure.over(Window.partitionBy("bucket")) for measure in _bucket_measures())
-    measured = ordinary.withColumn("parts", _parts(*in_bucket))
-    if hot is not None:
-        crowded = entries.join(hot, "bucket", "semi")
-        parts = crowded.groupBy("bucket").agg(_parts(*_bucket_measures()).alias("parts"))
-        measured = measured.unionByName(crowded.join(F.broadcast(parts), "bucket"))
-    return measured.where(F.col("parts").isNotNull())
-
-
-def _entries(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("entry", F.explode("entries")).withColumns(
-        {"bucket": F.shiftright("entry", 1), "is_indexed": F.col("entry") % 2 == 1}
-    )
-
-
-def _bucket_measures() -> list[Column]:
-    return [F.count("*"), F.sum("length"), F.max("is_indexed")]
-
-
-def _parts(size: Column, characters: Column, has_segment: Column) -> Column:
-    """How many parts to cut a bucket into; null if nothing in it needs comparing.
-
-    The number grows with the root of the size, which balances the copies made of each line against
-    the work of one task.
-    """
-    parts = F.greatest(F.floor(F.sqrt(size) / 8), F.ceil(characters / MAX_PART_CHARACTERS))
-    return F.when(has_segment & (size > 1), parts)
-
-
-def _similar_lines(candidates: DataFrame, max_edits: int) -> DataFrame:
-    """The places of lines with an earlier partner. A *tile* compares two parts of a bucket."""
-    with_text = F.transform(
-        "entries",
-        lambda entry: entry.withField("line", F.col("lines")[entry["number"]].cast("binary")),
-    )
-    lines = candidates.select("key.*", F.inline(with_text)).withColumn(
-        "part", F.pmod(F.xxhash64("variant", "number"), F.col("parts"))
-    )
-    copies = lines.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tile = F.least("part", "other") * F.col("parts") + F.greatest("part", "other")
-    columns = ["bucket", "tile", *TileLine._fields]
-    tiles = (
-        copies.withColumn("tile", tile)
-        .select(*columns)
-        .repartition(task_count(candidates), "bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "order", "variant", "number")
-    )
-
-    def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, members in groupby(rows, itemgetter(0, 1)):
-            yield from _verify_tile([TileLine(*row[2:]) for row in members], max_edits)
-
-    return map_rows(tiles, verify, "order long, variant long, number int")
-
-
-def _verify_tile(rows: list[TileLine], max_edits: int) -> Iterator[tuple]:
-    """Look for one earlier partner of each line; a crowd of near copies never yields its pairs."""
-    lines = [row.line.decode(errors="replace") for row in rows]
-    parts = np.array([row.part for row in rows])
-    indexed = np.array([row.is_indexed for row in rows])
-    lengths = np.array([len(line) for line in lines])
-    low, high = np.array([signature(line) for line in lines]).T.copy()
-    for at, row in enumerate(rows[1:], 1):
-        changed = np.bitwise_count(low[:at] ^ low[at]) + np.bitwise_count(high[:at] ^ high[at])
-        close = np.flatnonzero(changed <= SIGNATURE_BITS_PER_EDIT * max_edits)
-        if not len(close):
-            continue
-        close = close[
-            (parts[close] == row.other)
-            & (indexed[close] | row.is_indexed)
-            & (np.abs(lengths[close] - lengths[at]) <= max_edits)
-        ]
-        likeliest_first = close[np.argsort(changed[close], kind="stable")]
-        if any(within_edits(lines[earlier], lines[at], max_edits) for earlier in likeliest_first):
-            yield row.order, row.variant, row.number
+    return F.split(F.make_valid_utf8(document_text()), "\n")
 
 
 def _outcome(lines: Column, verdict: Column) -> dict[str, Column]:

@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -6,11 +8,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from spendscope.llm import edit_join
 from spendscope.llm.edit_distance import SIGNATURE_BITS_PER_EDIT, signature, within_edits
-from spendscope.llm.line_dedup import Segmenter, dedup_lines, drop_repeated_lines
+from spendscope.llm.line_dedup import dedup_lines, drop_repeated_lines
+from spendscope.llm.segments import entries, even_substrings, substrings, telling_sizes
 from tests.compare import assert_same_rows, by_key, rows
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
+TEMPLATE = "This made-up page was generated by the server {} for you"
+
 
 def edit_distance(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
@@ -55,16 +61,18 @@ def test_the_banded_scan_agrees_with_the_full_table(first, second, limit):
 
 @pytest.mark.parametrize("max_edits", range(6))
 def test_no_filter_loses_a_pair_within_the_limit(max_edits):
-    chance, segmenter = random.Random(max_edits), Segmenter(max_edits, max_edits + 1)
+    chance = random.Random(max_edits)
 
-    def keys(line, only_indexed):
-        found = segmenter.substrings(len(line))
-        return {(line[a:b], segment) for a, b, segment, indexed in found if indexed >= only_indexed}
+    def is_found(indexed, probing, choose):
+        stored, probes = (entries(line, choose(len(line))) for line in (indexed, probing))
+        return any(probe | 1 in stored for probe in probes)
 
     for _ in range(3000):
         line = "".join(chance.choices("abcdefghijklmnop", k=chance.randint(12, 130)))
         shorter, longer = sorted([line, edited(line, max_edits, chance)], key=len)
-        assert keys(shorter, True) & keys(longer, False)
+        assert is_found(shorter, longer, lambda n: even_substrings(n, max_edits, max_edits + 1))
+        cuts = sorted(chance.sample(range(1, len(shorter) + 1), max_edits + 1))
+        assert is_found(longer, shorter, partial(substrings, sizes=np.diff([0, *cuts]).tolist()))
         changed = np.bitwise_count(signature(shorter) ^ signature(longer)).sum()
         assert changed <= SIGNATURE_BITS_PER_EDIT * max_edits
         assert within_edits(shorter, longer, max_edits) and within_edits(longer, shorter, max_edits)
@@ -84,15 +92,27 @@ def test_the_join_agrees_with_comparing_every_pair(spread_spark, max_edits, min_
     assert by_key(found, "doc_id", "text") == brute_force(texts, max_edits, min_length)
 
 
-def test_a_hot_bucket_is_split_without_losing_a_pair(spark):
-    chance = random.Random(5)
-    codes = ["".join(chance.choices("abcdefgh", k=6)) for _ in range(640)]
-    header = "This made-up page was generated by the server named "
-    found = dedup_lines(documents(spark, enumerate(header + code for code in codes)))
-    kept_codes = brute_force(dict(enumerate(codes)), max_edits=2, min_length=3)
-    expected = {doc_id: code and header + code for doc_id, code in kept_codes.items()}
-    assert by_key(found, "doc_id", "text") == expected
-    assert 100 < sum(map(bool, expected.values())) < 540
+def test_crowded_buckets_are_broken_up_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "CROWDED_PARTS", 3)
+    chance, texts, expected = random.Random(5), {}, {}
+    # The larger crowd is indexed a second time, and the smaller is cut into tiles as it is.
+    for template, size in [(TEMPLATE, 700), (TEMPLATE.upper(), 300)]:
+        ids = range(len(texts), len(texts) + size)
+        codes = {n: "".join(chance.choices("abcdefgh", k=chance.randint(5, 7))) for n in ids}
+        texts |= {n: template.format(code) for n, code in codes.items()}
+        kept_codes = brute_force(codes, max_edits=2, min_length=3)
+        expected |= {n: code and template.format(code) for n, code in kept_codes.items()}
+    assert by_key(dedup_lines(documents(spark, texts.items())), "doc_id", "text") == expected
+    assert 200 < sum(map(bool, expected.values())) < 800
+
+
+def test_fitted_segments_reach_into_the_part_of_a_template_that_varies():
+    chance = random.Random(6)
+    lines = [TEMPLATE.format(chance.randrange(10**11, 10**12)) for _ in range(20_000)]
+    chosen = substrings(len(lines[0]), telling_sizes(lines[:256], len(lines[0]), segments=3))
+    buckets = Counter(entry >> 1 for line in lines for entry in entries(line, chosen))
+    assert max(buckets.values()) < 30
+    assert telling_sizes([], 24, segments=3) == [1, 1, 1]
 
 
 def test_odd_rows(spark):
