@@ -27,7 +27,9 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     ``counts`` has one ``(gram, count)`` per gram of the training text. Further grams may be asked
     for by giving them a count of 0. No key is hot: a node has at most 256 children or bytes.
     """
-    decisions = _decisions(counts)
+    grams = counts.withColumn("context", F.shiftright("gram", 8))
+    steps = [F.struct(path.alias("path"), bit.alias("bit")) for path, bit in _decisions()]
+    decisions = grams.select("context", "count", F.inline(F.array(*steps)))
     leaves = decisions.groupBy("context", "path").agg(
         F.sum(F.col("count") * (1 - F.col("bit"))).alias("zeros"),
         F.sum(F.col("count") * F.col("bit")).alias("ones"),
@@ -39,24 +41,19 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
         nodes = parents.agg(*sums, F.sum("log_weighted").alias("log_split"))
         levels.append(stored(_weighted(nodes), "context-nodes"))
 
-    predictions = _mix_from_root(levels[::-1])
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(F.col("zero"))
-    by_gram = decisions.join(predictions, ["context", "path"]).groupBy("gram")
-    return by_gram.agg(F.sum(F.log10(chance)).alias("log10"))
+    chances = F.map_from_entries(F.collect_list(F.struct("path", F.array("zero", "one"))))
+    by_context = _mix_from_root(levels[::-1]).groupBy("context").agg(chances.alias("chances"))
+    log10 = sum(F.log10(F.col("chances")[path][bit]) for path, bit in _decisions())
+    return grams.join(by_context, "context").select("gram", log10.alias("log10"))
 
 
-def _decisions(counts: DataFrame) -> DataFrame:
-    """Eight rows per gram. A path starts with a 1, which tells its length."""
-    marked = F.col("gram").bitwiseAND(255) + 256
-    steps = [
-        F.struct(
-            F.shiftright(marked, left + 1).alias("path"),
-            F.shiftright(marked, left).bitwiseAND(1).alias("bit"),
-        )
+def _decisions() -> list[tuple[Column, Column]]:
+    """The eight paths and bits of a gram's byte. A path starts with a 1, which tells its length."""
+    marked = F.col("gram").bitwiseAND(255).cast("int") + 256
+    return [
+        (F.shiftright(marked, left + 1), F.shiftright(marked, left).bitwiseAND(1))
         for left in range(8)
     ]
-    context = F.shiftright("gram", 8).alias("context")
-    return counts.select("gram", "count", context, F.inline(F.array(*steps)))
 
 
 def _weighted(nodes: DataFrame) -> DataFrame:

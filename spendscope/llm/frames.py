@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from spendscope.execution import fresh_folder
 
 ROWS_PER_BATCH = 256
+MAX_BUCKETS = 100_000
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -27,6 +28,17 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def stored_in_buckets(frame: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Like :func:`stored`, but the result can be grouped or joined by ``key`` without a shuffle."""
+    spark, name = frame.sparkSession, scratch_name("bucketed")
+    writer = frame.write.bucketBy(min(task_count(frame), MAX_BUCKETS), key)
+    writer.saveAsTable(name, "parquet", path=fresh_folder(spark, purpose), compression="zstd")
+    table = spark.table(name)
+    # Bucketing needs a name in the catalog only this long. The table is external: its files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def scratch_name(purpose: str) -> str:
     """A column name that cannot clash with any of the caller's."""
     return f"{purpose}_{uuid.uuid4().hex[:12]}"

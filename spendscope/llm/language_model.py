@@ -1,10 +1,10 @@
 """Language-model scores of documents: context-tree weighting over bytes, and a unigram baseline.
 
-Both models grow with the corpus, so neither is broadcast. Instead the documents are dealt into
+Both models grow with the corpus, so neither is broadcast. Instead the documents are stored in
 blocks of bounded size. A block reports its distinct words and byte grams, with their training
 counts. The models are built from those reports, and each block is sent back just the entries that
-it named. What is shuffled is thus a block's vocabulary, never a row per word or byte, and even the
-commonest word has only one row per block.
+it named. What is shuffled is thus a block's vocabulary, never its texts or a row per word or byte,
+and even the commonest word has only one row per block.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscope.functions.numbers import total
 from spendscope.llm.context_tree import gram_probabilities
-from spendscope.llm.frames import stored, task_count
+from spendscope.llm.frames import stored, stored_in_buckets
 from spendscope.llm.texts import (
     document_id,
     document_text,
@@ -33,7 +34,9 @@ DEPTH = 3
 MAX_DEPTH = 6
 SMOOTHING = 0.1
 BLOCK_BYTES = 2**24
-GRAMS_AT_ONCE = 2**20
+# What a row is taken to weigh besides its text.
+ROW_BYTES = 64
+GRAMS_AT_ONCE = 2**19
 
 # UTF-8 never uses this byte. It fills the context before a text, and is coded as its end.
 BOUNDARY = b"\xff"
@@ -73,31 +76,31 @@ def score_documents(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         document_text().cast("binary").alias("text"),
     )
-    blocks, ends = _in_blocks(texts, block_bytes)
+    blocks = stored_in_buckets(texts.withColumn("block", _block(block_bytes)), "blocks", "block")
     reports = blocks.groupBy("block").applyInArrow(
-        lambda block: _report(block, depth), "block int, word binary, gram long, count long"
+        lambda block: _report(block, depth), "block long, word binary, gram long, count long"
     )
     reports = stored(reports, "block-vocabularies")
-    word_counts, gram_counts = (_totals(reports, key) for key in ("word", "gram"))
-    words, distinct = word_counts.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
-    tokens = (words or 0) + ends
-    mass = tokens + smoothing * (distinct + (ends > 0) + 1)
 
-    word_answers = reports.select("block", "word").join(word_counts.hint("shuffle_hash"), "word")
-    gram_answers = reports.select("block", "gram").join(
-        gram_probabilities(gram_counts, depth).hint("shuffle_hash"), "gram"
+    word_answers = stored(_word_answers(reports), "word-counts")
+    ends = blocks.where(~F.col("held_out")).count()
+    words, distinct = word_answers.where("is_first").agg(total("count"), F.count("*")).first()
+    tokens = words + ends
+    mass = tokens + smoothing * (distinct + (ends > 0) + 1)
+    answers = word_answers.drop("is_first").unionByName(
+        _gram_answers(reports, depth), allowMissingColumns=True
     )
-    answers = word_answers.unionByName(gram_answers, allowMissingColumns=True)
 
     def score(block: pa.Table, entries: pa.Table) -> pa.Table:
         lowered = lower_ascii(block["text"].combine_chunks())
         known_words = entries.select(["word", "count"]).drop_null()
+        known_grams = entries.select(["gram", "log10"]).drop_null()
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "held_out": block["held_out"],
                 **_unigram_scores(lowered, known_words, ends, smoothing, mass),
-                "score": _byte_scores(lowered, entries.select(["gram", "log10"]).drop_null(), depth),
+                "score": _byte_scores(lowered, known_grams, depth),
                 "n_bytes": pc.binary_length(lowered).cast(pa.int64()),
             }
         )
@@ -115,18 +118,36 @@ def score_documents(
     )
 
 
-def _in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The texts dealt into numbered blocks, and how many of them are training texts."""
-    row_bytes = F.length("text") + 64
-    size, training = texts.agg(F.sum(row_bytes), F.count_if(~F.col("held_out"))).first()
-    count = max(math.ceil((size or 0) / block_bytes), task_count(texts))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    return texts.withColumn("block", block).repartitionById(count, "block"), training
+def _block(block_bytes: int) -> Column:
+    """Numbers runs of about ``block_bytes`` in each partition, where the rows already lie."""
+
+    def run_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        passed = 0
+        for lengths in batches:
+            ends = passed + np.cumsum(lengths.to_numpy(), dtype=np.int64)
+            passed = ends.max(initial=passed)
+            yield pa.array(ends // block_bytes)
+
+    run = F.arrow_udf(run_numbers, "long").asNondeterministic()(F.length("text") + ROW_BYTES)
+    return F.shiftleft(F.spark_partition_id().cast("long"), 32) + run
+
+
+def _word_answers(reports: DataFrame) -> DataFrame:
+    """The training count of each known word of each block. ``is_first`` marks one row per word."""
+    same_word = Window.partitionBy("word")
+    counted = reports.where(F.isnotnull("word")).select(
+        "block",
+        "word",
+        F.sum("count").over(same_word).alias("count"),
+        (F.col("block") == F.min("block").over(same_word)).alias("is_first"),
+    )
+    return counted.where(F.col("count") > 0)
 
 
-def _totals(reports: DataFrame, key: str) -> DataFrame:
-    named = reports.where(F.col(key).isNotNull())
-    return stored(named.groupBy(key).agg(F.sum("count").alias("count")), f"{key}-counts")
+def _gram_answers(reports: DataFrame, depth: int) -> DataFrame:
+    named = reports.where(F.isnotnull("gram"))
+    counts = stored(named.groupBy("gram").agg(F.sum("count").alias("count")), "gram-counts")
+    return named.select("block", "gram").join(gram_probabilities(counts, depth), "gram")
 
 
 def _report(block: pa.Table, depth: int) -> pa.Table:
@@ -179,13 +200,13 @@ def _byte_scores(texts: pa.Array, entries: pa.Table, depth: int) -> np.ndarray:
 def _unigram_scores(
     texts: pa.Array, entries: pa.Table, ends: int, smoothing: float, mass: float
 ) -> dict[str, np.ndarray]:
-    known, counts = entries["word"].combine_chunks(), entries["count"].to_numpy()
+    known, counts = entries["word"].combine_chunks(), np.append(entries["count"].to_numpy(), 0)
     log10 = np.log10((counts + smoothing) / mass)
     end_log10 = math.log10((ends + smoothing) / mass)
     totals = []
     for piece in pieces(texts):
         words, owners = split_words(piece)
-        entry = pc.index_in(words, known).to_numpy()
+        entry = pc.index_in(words, known).fill_null(len(known)).to_numpy()
         totals.append(
             [
                 np.bincount(owners, minlength=len(piece)) + 1,
