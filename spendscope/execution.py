@@ -93,10 +93,8 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 def session_copy(spark: SparkSession) -> SparkSession:
     """A session with the same cluster and settings, whose state does not affect the caller's."""
-    copy = spark.newSession()
-    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
-    return copy
+    # Unlike ``newSession``, a clone keeps the settings that were made after the session started.
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
 
 
 def map_concurrently(

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from spendscope import schemas
+from spendscope.churn.classifiers import fit_logistic
 from spendscope.errors import MissingTableError, ModelNotTrainedError, SchemaError
 from spendscope.plans import churn_scores, dashboard, management, refresh, review, sql, tables
 from spendscope.plans.portfolio import Portfolio
-from tests.builders import customer, days_ago, transaction, write_file, write_sources
+from tests.builders import customer, days_ago, transaction, tuples, write_file, write_sources
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows, values
 from tests.faults import stopping_before_version
 
@@ -167,3 +168,8 @@ def test_scoring_published_customers_needs_a_model(spark, awkward_dir, published
     from_csv = churn_scores.score_published(spark, published_dir, trained.store.path)
     from_sources = churn_scores.churn_scoring(spark, awkward_dir, trained.store.path)
     assert_same_rows(rows(from_csv), rows(from_sources))
+
+
+def test_a_refresh_leaves_the_session_able_to_apply_a_logistic_model(spark, published_dir):
+    examples = tuples(spark, "x double, y int", [(0.0, 0), (1.0, 1)])
+    assert values(fit_logistic(examples, ["x"], "y").predict(examples), "predicted") == [0, 1]

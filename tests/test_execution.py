@@ -60,3 +60,16 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert execution.map_concurrently(spark, lambda n: spark.range(n).count(), [3, 1]) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         execution.run_concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_a_session_copy_has_the_settings_but_not_the_state(spread_spark):
+    copy = execution.session_copy(spread_spark)
+    assert copy.conf.getAll == spread_spark.conf.getAll
+    copy.conf.set("spark.sql.shuffle.partitions", "3")
+    assert spread_spark.conf.get("spark.sql.shuffle.partitions") == "5"
+
+
+def test_columns_of_a_checkpoint_are_not_checkpointed_again(spark, monkeypatch):
+    stored = execution.checkpoint(spark.range(3).selectExpr("id", "-id AS other"))
+    monkeypatch.setattr(type(stored), "checkpoint", None)
+    assert execution.checkpoint(execution.checkpoint_columns(stored, "other")).columns == ["other"]
