@@ -13,7 +13,6 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +47,8 @@ SYMBOL_OF = {letter: number for number, letter in enumerate(" " + string.ascii_l
 SYMBOLS_AT_ONCE = 2**21
 # Letters, none twice in a row, leave nothing to choose.
 SINGLE_PATH = re.compile(r"(?!.*(.)\1)([^\W\d_]+)[.,;:?]?")
+# One character repeated, or letters of which none is, or any other character.
+RUNS = re.compile(r"((.)\2+|(?:([^\W\d_])(?!\3))+|.)", re.DOTALL)
 # Three or more characters that stand alone. Their spaces are part of the lattice.
 SPACED_OUT = re.compile(r"(?<= )\S(?: \S){2,}(?=[^\w\s]*(?: |$))")
 JOINER = "\0"
@@ -75,16 +76,15 @@ class CharacterModel:
         A state is the last three symbols of the current word. It keeps its best cost and the
         letters on its best path, as a linked list.
         """
-        costs, states = self.costs, {0: (0.0, None)}
+        costs, symbol_of, states = self.costs, SYMBOL_OF.get, {0: (0.0, None)}
         for readings in _lattice(span):
             reached: dict[int, tuple] = {}
             for start, (so_far, path) in states.items():
                 for letters, channel_cost in readings:
                     context, cost = start, so_far + channel_cost
                     for letter in letters:
-                        gram = context * SYMBOLS + SYMBOL_OF.get(letter, OTHER_LETTER)
-                        if gram:
-                            cost += costs[gram]
+                        gram = context * SYMBOLS + symbol_of(letter, OTHER_LETTER)
+                        cost += costs[gram] if gram else 0.0
                         context = 0 if letter == " " else gram % CONTEXTS
                     if context not in reached or cost < reached[context][0]:
                         reached[context] = (cost, (letters, path))
@@ -112,6 +112,9 @@ class Restorer:
         spans = SPACED_OUT.sub(lambda found: found[0].replace(" ", JOINER), lowered).split()
         return " ".join(filter(None, map(self._words.__getitem__, spans)))
 
+    def restore_all(self, texts: pa.Array) -> list[str]:
+        return [self.restore(text.decode(errors="replace")) for text in texts.to_pylist()]
+
 
 def fit_character_model(documents: DataFrame) -> CharacterModel:
     """Count the character 4-grams of all words in the corpus."""
@@ -136,12 +139,7 @@ def fit_character_model(documents: DataFrame) -> CharacterModel:
 def restored_text(text: Column, model: CharacterModel) -> Column:
     """The likeliest words of a whole text, in lower case and without digits or punctuation."""
     restorer = Restorer(model)
-
-    def restore(texts: pa.Array) -> pa.Array:
-        restored = [restorer.restore(text.decode(errors="replace")) for text in texts.to_pylist()]
-        return pa.array(restored, pa.string())
-
-    return map_texts(restore, text, "string")
+    return map_texts(lambda texts: pa.array(restorer.restore_all(texts)), text, "string")
 
 
 def _grams(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -161,32 +159,45 @@ def _grams(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _lattice(span: str) -> Iterator[list[tuple[str, float]]]:
-    """For each run of one character, what it may stand for and at what cost; then a last gap."""
-    runs = [(character, len(list(run))) for character, run in groupby(span)]
+    """For each run in a span, what it may stand for and at what cost; then a last gap."""
+    runs = [run for run, *_ in RUNS.findall(span)]
     has_letters = any(map(str.isalpha, span))
-    for at, (character, length) in enumerate(runs):
+    for at, run in enumerate(runs):
+        character = run[0]
         if character.isalpha() or unicodedata.category(character).startswith("M"):
-            yield _repetitions(character, length, 0.0) if length > 1 else [(character, 0.0)]
+            is_repeat = run[1:2] == character
+            yield _repetitions(character, len(run), 0.0) if is_repeat else [(run, 0.0)]
         elif unicodedata.category(character) == "Cf":
             yield [("", 0.0)]
         elif not has_letters:
             yield [(" ", 0.0)]
         else:
-            is_inner = 0 < at < len(runs) - 1
-            is_spacer = character in SPACERS
-            readings = [(" ", INNER_GAP_COST if is_inner and not is_spacer else 0.0)]
-            if is_inner and is_spacer:
-                nearby = runs[max(at - 2, 0) : at] + runs[at + 1 : at + 3]
-                if any(other == character for other, _ in nearby):
-                    readings = [("", SPACER_COST), (" ", INNER_GAP_COST)]
-                else:
-                    readings.append(("", LONE_SPACER_COST))
-            for letter in LEET.get(character, ""):
-                readings += _repetitions(letter, length, LEET_COST)
-            yield readings
+            yield _symbol_readings(runs, at)
     yield [(" ", 0.0)]
 
 
+def _symbol_readings(runs: list[str], at: int) -> list[tuple[str, float]]:
+    """A symbol among letters ends a word, spaces one out, or is written for a letter."""
+    symbol, letters = runs[at][0], LEET.get(runs[at][0], "")
+    if at in (0, len(runs) - 1):
+        readings = [(" ", 0.0)]
+        letters = "" if symbol in SPACERS else letters
+    elif symbol not in SPACERS:
+        readings = [(" ", INNER_GAP_COST)]
+    elif _spaces_out(symbol, runs[max(at - 2, 0) : at][::-1], runs[at + 1 : at + 3]):
+        readings = [("", SPACER_COST), (" ", INNER_GAP_COST)]
+    else:
+        readings = [(" ", 0.0), ("", LONE_SPACER_COST)]
+    for letter in letters:
+        readings += _repetitions(letter, len(runs[at]), LEET_COST)
+    return readings
+
+
+def _spaces_out(spacer: str, *sides: list[str]) -> bool:
+    """Whether the spacer comes again, on some side, after a single character."""
+    return any(len(side) == 2 and len(set(side[0])) == 1 and side[1][0] == spacer for side in sides)
+
+
 def _repetitions(letter: str, length: int, cost: float) -> list[tuple[str, float]]:
     """A letter written twice is usually meant so, and one written more often hardly ever."""
     if length == 1:

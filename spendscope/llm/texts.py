@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 LAST_ID = 2**63 - 1
 PIECE_BYTES = 2**21
-MAX_REMEMBERED_WORDS = 300_000
+MAX_REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_LENGTH = 64
 
 

@@ -21,7 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.execution import broadcast_if_small
-from spendscope.llm.deobfuscation import CharacterModel, fit_character_model, restored_text
+from spendscope.llm.deobfuscation import (
+    CharacterModel,
+    Restorer,
+    fit_character_model,
+    restored_text,
+)
 from spendscope.llm.frames import map_rows, stored, task_count
 from spendscope.llm.labels import binary_labels
 from spendscope.llm.texts import Memo, document_id, document_text, map_texts
@@ -80,13 +85,13 @@ class ToxicityModel:
 
     def score_text(self, text: Column) -> Column:
         """The probability that a text, which must not be null, is toxic."""
-        lexicon, weights = self.lexicon, self.weights
+        restorer, lexicon, weights = Restorer(self.characters), self.lexicon, self.weights
 
-        def score(restored: pa.Array) -> pa.Array:
-            evidence = np.array([lexicon.evidence(text.decode()) for text in restored.to_pylist()])
+        def score(texts: pa.Array) -> pa.Array:
+            evidence = np.array([lexicon.evidence(words) for words in restorer.restore_all(texts)])
             return pa.array(_sigmoid((evidence * weights).sum(axis=1)))
 
-        return map_texts(score, restored_text(text, self.characters), "double")
+        return map_texts(score, text, "double")
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
