@@ -20,8 +20,12 @@ from spendscope.llm.texts import to_lists, to_matrix
 from spendscope.llm.vantage_tree import VantageTree
 
 PRUNING_FACTOR = 2.0
-# The components in one shard of the index, or in one block of queries: 2 MB of doubles.
-SHARD_VALUES = 2**18
+# The components in one shard of the index, or in one block of queries: 0.5 to 32 MB of doubles.
+# Between these, size and number both grow with the root of the data, since larger parts mean fewer
+# copies to shuffle, and more parts mean more tasks.
+MIN_SHARD_VALUES = 2**16
+SHARD_VALUES = 2**22
+QUERIES_AT_ONCE = 4096
 
 INDEX_SCHEMA = (
     "length int, shards int, shard int, "
@@ -79,10 +83,14 @@ def search_index(
         query_ids, sought = _distinct_vectors(block)
         tree = VantageTree(*(shard[name][0].values.to_numpy() for name in VantageTree._fields))
         tree = tree._replace(vectors=tree.vectors.reshape(len(tree.ids), -1))
-        nearest = tree.search(query_ids, sought, k, factor)
-        found = np.isfinite(nearest.scores)
-        columns = [query_ids[found.nonzero()[0]], nearest.ids[found], nearest.scores[found]]
-        return pa.table(columns, schema=FOUND)
+        cuts = range(QUERIES_AT_ONCE, len(query_ids), QUERIES_AT_ONCE)
+        results = []
+        for ids, some in zip(np.split(query_ids, cuts), np.split(sought, cuts)):
+            nearest = tree.search(ids, some, k, factor)
+            found = np.isfinite(nearest.scores)
+            columns = [ids[found.nonzero()[0]], nearest.ids[found], nearest.scores[found]]
+            results.append(pa.table(columns, schema=FOUND))
+        return pa.concat_tables(results)
 
     visit = ["length", "shard", "block"]
     # A visit is much work for its bytes, so the tasks are not left to be merged by size.
@@ -125,7 +133,9 @@ def _in_parts(vectors: DataFrame, part_values: int) -> DataFrame:
     has_direction = F.exists("embedding", lambda value: value != 0)
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
     sized = usable.withColumn("length", F.size("embedding"))
-    parts = F.least(F.ceil(F.sum("length") / part_values), F.count("*")).cast("int")
+    values = F.sum("length")
+    wanted = F.ceil(F.greatest(values / part_values, F.sqrt(values / MIN_SHARD_VALUES)))
+    parts = F.least(wanted, F.count("*")).cast("int")
     counts = broadcast_if_small(sized.groupBy("length").agg(parts.alias("parts")))
     part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
     return sized.join(counts, "length").withColumn("part", part)
