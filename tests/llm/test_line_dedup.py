@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from functools import partial
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from spendscope.llm import edit_join
 from spendscope.llm.edit_distance import SIGNATURE_BITS_PER_EDIT, signature, within_edits
 from spendscope.llm.line_dedup import dedup_lines, drop_repeated_lines
+from spendscope.llm.queries import read_table
 from spendscope.llm.segments import entries, even_substrings, substrings, telling_sizes
 from tests.compare import assert_same_rows, by_key, rows
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
@@ -144,5 +146,12 @@ def test_documents_that_lose_every_line_can_be_dropped(spark):
     assert by_key(found, "doc_id", "n_chars") == {0: -1, 2: 3, 3: -1, 4: -1}
 
 
+def test_the_documents_are_shuffled_only_once(spread_spark, sample_dir):
+    found = dedup_lines(read_table(spread_spark, sample_dir, "documents"))
+    found.collect()
+    ran = found._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[doc_id", ran)) == 1
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
