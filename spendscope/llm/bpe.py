@@ -28,7 +28,7 @@ from spendscope.llm.texts import document_text, flat_bytes, map_texts
 # Cuts a text into the words that are encoded separately; it belongs to the 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REPLAY_BYTES = 2**23
+REPLAY_BYTES = 2**22
 DECODE_ROWS = 256
 NO_MERGE = -1
 
