@@ -36,8 +36,8 @@ def dedup_lines(
     Null ids come last. Rows that repeat both id and text are one document and share its result;
     different texts under one id are ordered by their hash. No rows give no rows.
     """
-    judged, outcome, scratch = _judge(documents, max_edits, min_length)
-    return judged.withColumns(outcome).drop(*scratch)
+    marked, outcome, scratch = _mark_lines(documents, max_edits, min_length)
+    return marked.withColumns(outcome).drop(*scratch)
 
 
 def drop_repeated_lines(
@@ -48,9 +48,9 @@ def drop_repeated_lines(
     A document is dropped if it had lines that were not blank and lost them all. A column
     ``n_chars`` is brought up to date where the text has changed.
     """
-    judged, outcome, scratch = _judge(documents, max_edits, min_length)
+    marked, outcome, scratch = _mark_lines(documents, max_edits, min_length)
     remaining = scratch_name("remaining")
-    cleaned = judged.withColumn(remaining, computed_once(outcome["text"]))
+    cleaned = marked.withColumn(remaining, computed_once(outcome["text"]))
     is_whole = F.octet_length(remaining).eqNullSafe(F.octet_length("text"))
     updates = {"text": F.col(remaining)}
     if count_type := dict(documents.dtypes).get("n_chars"):
@@ -60,7 +60,7 @@ def drop_repeated_lines(
     return cleaned.where(is_whole | has_lines).withColumns(updates).drop(remaining, *scratch)
 
 
-def _judge(
+def _mark_lines(
     documents: DataFrame, max_edits: int, min_length: int
 ) -> tuple[DataFrame, dict[str, Column], list[str]]:
     """The documents with working columns, the outcome in terms of those, and their names."""
@@ -70,7 +70,7 @@ def _judge(
     distinct = edit_join.distinct_lines(texts.select("key.*", "text"), max_edits, min_length)
     firsts = stored(distinct, "lines")
 
-    key, verdict, lines = map(scratch_name, ("key", "verdict", "lines"))
+    key, numbers, lines = map(scratch_name, ("key", "numbers", "lines"))
     keyed = documents.withColumn(key, document_key())
     candidates = _with_line(edit_join.candidates(firsts), keyed, key)
     similar = edit_join.with_earlier_partner(candidates, max_edits)
@@ -78,14 +78,14 @@ def _judge(
     marks = firsts.select(*similar.columns, F.lit(False).alias("is_similar")).union(
         similar.withColumn("is_similar", F.lit(True))
     )
-    verdicts = marks.groupBy(F.struct("order", "variant").alias(key)).agg(
+    by_document = marks.groupBy(F.struct("order", "variant").alias(key)).agg(
         F.struct(
             F.collect_list(F.when(~F.col("is_similar"), F.col("number"))).alias("first"),
             F.collect_set(F.when(F.col("is_similar"), F.col("number"))).alias("similar"),
-        ).alias(verdict)
+        ).alias(numbers)
     )
-    judged = keyed.join(verdicts, key, "left").withColumn(lines, computed_once(_lines()))
-    return judged, _outcome(F.col(lines), F.col(verdict)), [key, verdict, lines]
+    marked = keyed.join(by_document, key, "left").withColumn(lines, computed_once(_lines()))
+    return marked, _outcome(F.col(lines), F.col(numbers)), [key, numbers, lines]
 
 
 def _with_line(places: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
@@ -102,9 +102,9 @@ def _lines() -> Column:
     return F.split(F.make_valid_utf8(document_text()), "\n")
 
 
-def _outcome(lines: Column, verdict: Column) -> dict[str, Column]:
+def _outcome(lines: Column, numbers: Column) -> dict[str, Column]:
     nothing = F.array().cast("array<int>")
-    first, similar = (F.coalesce(verdict[name], nothing) for name in ("first", "similar"))
+    first, similar = (F.coalesce(numbers[name], nothing) for name in ("first", "similar"))
     filled = F.array_compact(
         F.transform(lines, lambda line, at: F.when(F.btrim(line, F.lit(BLANK)) != "", at))
     )
