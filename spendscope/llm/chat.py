@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.llm.chat_template import ChatTemplate
@@ -31,7 +31,7 @@ MAX_PART_CHARACTERS = 2**19
 
 TRANSCRIPT_SCHEMA = (
     "conv_id long, page long, part int, n_turns long, formatted string, "
-    "loss_spans array<struct<start: long, end: long>>"
+    "loss_spans array<struct<start: long, end: long>>, is_whole boolean"
 )
 
 
@@ -59,7 +59,8 @@ def format_chats(events: DataFrame, template: ChatTemplate | None = None) -> Dat
     the ranges of code points in it that hold the assistant's texts, without their marks. A
     conversation is one row unless its turns leave a page of 128 or its text passes half a million
     characters. It then continues, at the start of a turn, in rows ordered by page and part. Every
-    row begins with the template's start mark and can be trained on by itself.
+    row begins with the template's start mark and can be trained on by itself. ``is_whole`` marks
+    the rows that are sure to be their conversation's only one.
 
     A null role or text is empty. Null turns come last, as do events without ``seq`` in their turn,
     and rows without ``conv_id`` are one conversation. Events with the same ``seq`` apply in the
@@ -74,23 +75,30 @@ def format_chats(events: DataFrame, template: ChatTemplate | None = None) -> Dat
     )
     log = events.where(kind.isin(*EVENT_KINDS)).select(
         conv_id.alias("conv_id"),
-        F.shiftright(turn, PAGE_BITS).alias("page"),
+        _page().alias("page"),
         turn.alias("turn"),
         seq.alias("seq"),
         (F.array_position(F.lit(list(EVENT_KINDS)), kind) - 1).alias("kind"),
         F.make_valid_utf8(role).alias("role"),
         F.make_valid_utf8(text).alias("text"),
     )
-    in_order = log.repartition("conv_id", "page").sortWithinPartitions(
-        *map(F.asc_nulls_last, log.columns)
+    # Each first page is told whether its conversation has events elsewhere.
+    elsewhere = log.where(~F.col("page").eqNullSafe(0)).select("conv_id").distinct()
+    notices = elsewhere.withColumns({"page": F.col("conv_id") * 0, "continues": F.lit(True)})
+    in_order = (
+        log.join(notices.hint("merge"), ["conv_id", "page"], "left")
+        .repartition("conv_id", "page")
+        .sortWithinPartitions(*map(F.asc_nulls_last, log.columns))
     )
 
     def transcripts(rows: Iterator[tuple]) -> Iterator[tuple]:
         distinct = (row for row, _ in groupby(rows))
-        for place, page in groupby(distinct, itemgetter(0, 1)):
-            messages = (message for message in _fold(page) if not message.is_deleted)
-            for part, rendered in enumerate(_render(messages, template)):
-                yield *place, part, *rendered
+        for (conv_id, page, continues), of_page in groupby(distinct, itemgetter(0, 1, -1)):
+            is_only_page = page == 0 and conv_id is not None and not continues
+            messages = (message for message in _fold(of_page) if not message.is_deleted)
+            for part, (n_turns, formatted, spans) in enumerate(_render(messages, template)):
+                is_whole = is_only_page and part == 0 and len(formatted) < MAX_PART_CHARACTERS
+                yield conv_id, page, part, n_turns, formatted, spans, is_whole
 
     return map_rows(in_order, transcripts, TRANSCRIPT_SCHEMA)
 
@@ -99,17 +107,24 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     """A log for finished ``(conv_id, turn, role, text)`` rows, in which each row is a message.
 
     Rows that share a turn all stay, repeated ones too, in the order of role and text.
+    They are shuffled by page, so that :func:`format_chats` need not move them again.
     """
-    same_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
+    typed = turns.withColumns({name: F.col(name).cast("long") for name in ("conv_id", "turn")})
+    paged = typed.repartition("conv_id", _page())
+    same_turn = Window.partitionBy("conv_id", _page(), "turn").orderBy("role", "text")
     seq = F.row_number().over(same_turn).cast("long").alias("seq")
-    return turns.select("conv_id", "turn", seq, F.lit("message").alias("kind"), "role", "text")
+    return paged.select("conv_id", "turn", seq, F.lit("message").alias("kind"), "role", "text")
+
+
+def _page() -> Column:
+    return F.shiftright(F.col("turn").cast("long"), PAGE_BITS)
 
 
 def _fold(events: Iterable[tuple]) -> Iterator[Message]:
     """The final messages of sorted events. Only one message is held at a time."""
     for _, of_turn in groupby(events, itemgetter(2)):
         message = Message()
-        for number, (*_, kind, role, text) in enumerate(of_turn):
+        for number, (*_, kind, role, text, _) in enumerate(of_turn):
             if number and EVENT_KINDS[kind] == "message":
                 yield message
                 message = Message()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
@@ -13,37 +13,56 @@ from pyspark.sql import functions as F
 from spendscope.llm.chat_template import ChatTemplate
 from spendscope.llm.frames import map_rows
 
-DIGEST_SCHEMA = (
-    "conv_id long, n_turns long, turns_sha256 string, "
-    "loss_chars long, loss_sha256 string, formatted_chars long"
+DIGESTS = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
+PART = "formatted string, loss_spans array<struct<start: long, end: long>>"
 
 
 def transcript_digests(transcripts: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """One row per conversation of ``chat.format_chats``, from its formatted text and mask alone.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn that the template reads
-    back. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A SHA-256
-    cannot be merged from pieces, so a conversation's parts stream through one task, in order.
+    back. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask.
+
+    A conversation of one row is digested where it lies. A SHA-256 cannot be merged from pieces, so
+    the parts of a longer one are shuffled and stream through one task, in order.
     """
     template = template or ChatTemplate()
 
-    def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter(0)):
-            turns, loss = sha256(), sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for _, formatted, spans in parts:
-                formatted_chars += len(formatted)
-                for role, text in template.read_turns(formatted):
-                    n_turns += 1
-                    turns.update(f"{role}\n{text}\n".encode())
-                for span in spans:
-                    learned = template.unescape(formatted[span["start"] : span["end"]])
-                    loss_chars += len(learned)
-                    loss.update(learned.encode())
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
-    in_order = transcripts.repartition("conv_id").sortWithinPartitions(
+    def digest_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *place, is_whole, formatted, spans in rows:
+            if is_whole:
+                yield *place, _digests([(formatted, spans)], template), None, None
+            else:
+                yield *place, None, formatted, spans
+
+    def digest_rest(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, ready), parts in groupby(rows, itemgetter(0, 1)):
+            found = ready.values() if ready else _digests(map(itemgetter(2, 3), parts), template)
+            yield conv_id, *found
+
+    lightened = map_rows(
+        transcripts.select("conv_id", "page", "part", "is_whole", "formatted", "loss_spans"),
+        digest_whole,
+        f"conv_id long, page long, part int, ready struct<{DIGESTS}>, {PART}",
+    )
+    in_order = lightened.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("page"), "part"
     )
-    return map_rows(in_order.select("conv_id", "formatted", "loss_spans"), digests, DIGEST_SCHEMA)
+    return map_rows(in_order.drop("page", "part"), digest_rest, f"conv_id long, {DIGESTS}")
+
+
+def _digests(parts: Iterable[tuple[str, list[dict]]], template: ChatTemplate) -> tuple:
+    turns, loss = sha256(), sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for formatted, spans in parts:
+        formatted_chars += len(formatted)
+        for role, text in template.read_turns(formatted):
+            n_turns += 1
+            turns.update(f"{role}\n{text}\n".encode())
+        for span in spans:
+            learned = template.unescape(formatted[span["start"] : span["end"]])
+            loss_chars += len(learned)
+            loss.update(learned.encode())
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars

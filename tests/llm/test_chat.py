@@ -105,5 +105,16 @@ def test_a_huge_conversation_is_cut_into_parts_and_read_back_whole(spread_spark)
     assert (found.loss_chars, found.loss_sha256) == (len(learned), digest(learned))
 
 
+def test_only_a_conversation_of_one_row_is_marked_whole(spread_spark):
+    turns_of = {1: [0, 127], 2: [0, 128], 3: [-1, 0], 4: [0, None], None: [0, 500]}
+    said = [(conv, turn, "user", f"{turn}") for conv, turns in turns_of.items() for turn in turns]
+    transcripts = format_chats(turns_as_events(tuples(spread_spark, TURNS, said)))
+    assert rows(transcripts.where("is_whole"), "conv_id") == [(1,)]
+    assert by_key(transcript_digests(transcripts), "conv_id", "turns_sha256") == {
+        conv: digest("".join(f"user\n{turn}\n" for turn in turns))
+        for conv, turns in turns_of.items()
+    }
+
+
 def test_no_events(spark):
     assert transcript_digests(format_chats(tuples(spark, EVENTS, []))).collect() == []
