@@ -1,15 +1,16 @@
 """Near-duplicate detection by SimHash fingerprints and BK-trees.
 
-Fingerprints within ``k`` bits agree on one of ``k + 1`` blocks of bits. So the distinct ones are
-sharded by each block in turn, every shard gets a BK-tree, and a fingerprint searches only the trees
-of its own shards. No link is lost, and no fingerprint meets the whole corpus.
+Cut into ``k + m`` blocks of bits, fingerprints within ``k`` bits agree on some ``m`` blocks (Manku
+et al., 2007). So the distinct ones are sharded by each choice of ``m`` blocks in turn, every shard
+gets a BK-tree, and a fingerprint searches only the trees of its own shards. No link is lost, and
+``m`` grows with the corpus, so that the shards do not.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -126,9 +127,11 @@ def _links(nodes: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
     The trees are broadcast to the probes if the forest's counted size allows. A larger forest never
     leaves the executors: each tree is shuffled to the tasks that probe it.
     """
-    forest_nodes = nodes.count() * (max_distance + 1)
+    count = nodes.count()
+    masks = shard_masks(count, max_distance, tree_size)
+    forest_nodes = count * len(masks)
     shards = max(1, math.ceil(2 * forest_nodes / tree_size))
-    parts = _shard_parts(nodes, max_distance + 1, shards, tree_size)
+    parts = _shard_parts(nodes, masks, shards, tree_size)
     parents = F.arrow_udf(_build_trees, "array<int>")("members")
     forest = stored(parts.withColumn("parents", parents), "bk-trees")
 
@@ -147,15 +150,29 @@ def _links(nodes: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
     return spread.select("probes", "members", "parents").mapInArrow(search, "a long, b long")
 
 
-def _shard_parts(nodes: DataFrame, blocks: int, shards: int, tree_size: int) -> DataFrame:
+def shard_masks(count: int, max_distance: int, tree_size: int = TREE_SIZE) -> list[int]:
+    """Signed masks, of which any ``max_distance`` differing bits leave at least one untouched.
+
+    Wider masks let fewer of ``count`` fingerprints agree by chance, but more masks are needed. The
+    width is the one with the fewest tree searches: at distance 2, three masks of 21 bits serve up
+    to some four billion fingerprints, and six of 32 bits up to some five trillion.
+    """
+
+    def searches(agreeing: int) -> float:
+        sharing_a_key = count / 2 ** (BITS * agreeing // (max_distance + agreeing))
+        return math.comb(max_distance + agreeing, agreeing) * (1 + sharing_a_key / tree_size)
+
+    agreeing = min(range(1, BITS - max_distance + 1), key=searches)
+    n_blocks = max_distance + agreeing
+    edges = [BITS * block // n_blocks for block in range(n_blocks + 1)]
+    blocks = [2**high - 2**low for low, high in pairwise(edges)]
+    unsigned = np.fromiter(map(sum, combinations(blocks, agreeing)), np.uint64)
+    return unsigned.view(np.int64).tolist()
+
+
+def _shard_parts(nodes: DataFrame, masks: list[int], shards: int, tree_size: int) -> DataFrame:
     """``(shard, part, members)``. A crowded shard is cut into parts of about ``tree_size``."""
-    edges = [BITS * block // blocks for block in range(blocks + 1)]
-    keys = [
-        F.xxhash64(
-            F.lit(low), F.shiftrightunsigned(F.shiftleft("fingerprint", low), BITS - (high - low))
-        )
-        for low, high in pairwise(edges)
-    ]
+    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     own_shards = F.array_distinct(F.array(*(F.pmod(key, F.lit(shards)) for key in keys)))
     placed = nodes.withColumn("shard", F.explode(own_shards))
     sizes = stored(placed.groupBy("shard").count(), "shard-sizes")

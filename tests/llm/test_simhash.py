@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -77,6 +78,25 @@ def test_chains_cross_shards_and_parts(spread_spark, monkeypatch, broadcast_node
     assert by_key(found, "fingerprint", "component_id") == expected
 
 
+@pytest.mark.parametrize("max_distance", [0, 2, 3])
+@pytest.mark.parametrize("count", [0, 10**6, 10**11, 10**13])
+def test_masks_lose_no_link_and_keep_shards_small(count, max_distance):
+    masks = [mask % 2**64 for mask in simhash.shard_masks(count, max_distance)]
+    for flipped in map(sum, combinations([1 << bit for bit in range(64)], max_distance)):
+        assert any(not mask & flipped for mask in masks)
+    assert count / 2 ** min(map(int.bit_count, masks)) < 4 * simhash.TREE_SIZE
+
+
+def test_the_masks_of_a_huge_corpus_give_the_same_groups(spark, monkeypatch):
+    wide = simhash.shard_masks(10**11, 2)
+    monkeypatch.setattr(simhash, "shard_masks", lambda *_: wide)
+    prints = list(enumerate(wandering_prints(200)))
+    given = tuples(spark, "doc_id long, fingerprint long", [(n, signed(at)) for n, at in prints])
+    expected = {signed(value): n for value, n in component_ids(prints).items()}
+    found = fingerprint_groups(given, tree_size=16)
+    assert by_key(found, "fingerprint", "component_id") == expected
+
+
 def test_a_path_and_a_star_each_collapse_to_their_least_node(spark):
     path, star = [(n + 1, n) for n in range(20)], [(n, 500) for n in range(100, 400)]
     links = tuples(spark, "a long, b long", [*path, *star, *star, (900, 900)])
