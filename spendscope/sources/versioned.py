@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendscope.errors import ConcurrentWriteError, MissingTableError
-from spendscope.execution import broadcast_if_small
+from spendscope.execution import checkpoint, fits_broadcast
 from spendscope.operators.changes import latest_per_key
+from spendscope.operators.key_filter import KeyFilter
 from spendscope.sources.files import Folder
 
 Document = dict[str, Any]
@@ -206,7 +207,10 @@ class UpsertTable:
         self, rows: DataFrame, rivals: DataFrame, beats: Callable[[Column, Column], Column]
     ) -> DataFrame:
         rival_keys = [F.col(key).alias(f"_rival_{key}") for key in self._keys]
-        best = rivals.groupBy(*rival_keys).agg(F.max("_sequence").alias("_rival"))
+        best = checkpoint(rivals.groupBy(*rival_keys).agg(F.max("_sequence").alias("_rival")))
         same_key = [F.col(key).eqNullSafe(F.col(f"_rival_{key}")) for key in self._keys]
         outdone = [*same_key, beats(F.col("_rival"), F.col("_sequence"))]
-        return rows.join(broadcast_if_small(best), outdone, "anti")
+        if fits_broadcast(best):
+            return rows.join(F.broadcast(best), outdone, "anti")
+        unrivalled, possible = KeyFilter(best.drop("_rival").toDF(*self._keys)).split(rows)
+        return unrivalled.union(possible.join(best, outdone, "anti"))

@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendscope import execution
+from spendscope.operators.key_filter import KeyFilter
 from spendscope.operators.key_sets import KeySet
+from spendscope.sources.versioned import UpsertTable
 from tests.builders import tuples
 from tests.compare import by_key, values
 
@@ -16,7 +18,7 @@ def table(spread_spark):
     return spread_spark.range(ROWS, numPartitions=40).selectExpr("'same' AS payload", key)
 
 
-@pytest.mark.parametrize("broadcast_limit", [execution.MAX_BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("broadcast_limit", [execution.MAX_BROADCAST_ROWS, 1, 0])
 def test_keep_and_drop_divide_the_rows(spread_spark, table, monkeypatch, broadcast_limit):
     monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", broadcast_limit)
     listed = [("hot",), ("hot",), ("1",), ("absent",), (None,)]
@@ -31,3 +33,28 @@ def test_a_large_set_spreads_hot_and_null_keys_over_tasks(spread_spark, table, m
     kept = KeySet(tuples(spread_spark, "k string", [("1",)]), "k").drop(table)
     tasks = kept.select("k", F.spark_partition_id().alias("task")).distinct().groupBy("k").count()
     assert min(values(tasks.where("k IS NULL OR k = 'hot'"), "count")) > 1
+
+
+def test_a_filter_passes_all_its_keys_and_few_others(spark):
+    keys = range(0, ROWS, 10)
+    absent, possible = KeyFilter(spark.range(0, ROWS, 10)).split(spark.range(ROWS))
+    passed = set(values(possible, "id"))
+    assert passed >= set(keys)
+    assert len(passed) - len(keys) < 0.05 * ROWS
+    assert sorted([*passed, *values(absent, "id")]) == list(range(ROWS))
+
+
+def test_a_filter_rules_out_no_key_of_another_type(spark):
+    narrower = spark.range(100).selectExpr("int(id) AS id")
+    absent, possible = KeyFilter(spark.range(10)).split(narrower)
+    assert (absent.count(), possible.count()) == (0, 100)
+
+
+def test_an_upsert_table_filters_by_changes_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 10)
+    stored = UpsertTable(spark, str(tmp_path / "table"), ["id"])
+    stored.upsert(spark.range(1000).withColumn("state", F.lit("old")), F.lit(1))
+    changes = spark.range(950, 1050).withColumn("state", F.lit("new"))
+    stored.upsert(changes, F.lit(2), deleted=F.col("id") < 960)
+    expected = dict.fromkeys(range(950), "old") | dict.fromkeys(range(960, 1050), "new")
+    assert sorted(stored.read().collect()) == sorted(expected.items())
