@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.execution import fresh_folder
-from spendscope.operators import credit, customers, rollups, sketches
-from spendscope.periods import DEFAULT_AS_OF, since_months_before, trailing_year
+from spendscope.operators import credit, customers, habits, rollups, sketches
+from spendscope.periods import DEFAULT_AS_OF, Period, since_months_before, trailing_year
 from spendscope.plans.management import REPORT_MONTHS
 from spendscope.plans.portfolio import Portfolio
 from spendscope.sources.parquet import write_table
 
+REVIEWED_DAYS = 30
+
 
 def customer_transaction_stats(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
@@ -58,6 +60,31 @@ def segment_transaction_mix(
     return rollups.transaction_mix(portfolio.active_customers(), attempts)
 
 
+def merchant_concentration(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """How far each category's trailing-year spend rests on a few merchants, for partner offers."""
+    return habits.merchant_concentration(Portfolio(spark, source_dir, as_of).recent_transactions())
+
+
+def regular_merchants(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each account's month-after-month merchants of the trailing year, and which have stopped."""
+    transactions = Portfolio(spark, source_dir, as_of).recent_transactions()
+    return habits.regular_merchants(transactions, as_of)
+
+
+def unusual_spend_days(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The days among the last thirty on which an account was charged far more than usual."""
+    first = as_of - timedelta(days=REVIEWED_DAYS - 1)
+    with_baseline = Period(first - timedelta(days=habits.BASELINE_DAYS), as_of)
+    transactions = Portfolio(spark, source_dir).approved(with_baseline)
+    return habits.unusual_spend_days(transactions, Period(first, as_of))
+
+
 def segment_daily_spend(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

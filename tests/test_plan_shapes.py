@@ -22,7 +22,7 @@ REPORTS = """
     approx_amount_percentiles cohort_activity activity_spells inactivity_tier_projection
     source_quality_audit spend_reconciliation late_posting_restatement transaction_dedup
     churn_feature_auc churn_rule_report spend_bridge segment_transaction_mix
-    region_marketing_coverage
+    region_marketing_coverage merchant_concentration regular_merchants unusual_spend_days
 """.split()
 
 CHANGE_LOG_JOBS = """
