@@ -1,7 +1,8 @@
 """The operators applied, with production settings, to the tables of a source folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``embeddings`` (vec_id, embedding), each as ``NAME.parquet``.
+toxic), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text), each
+as ``NAME.parquet``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendscope.errors import ConfigurationError
 from spendscope.llm import bpe
+from spendscope.llm.chat import format_chats, turns_as_events
 from spendscope.llm.exact_dedup import exact_duplicates
 from spendscope.llm.labels import in_fold
 from spendscope.llm.language_model import score_documents
@@ -140,6 +142,11 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_documents(documents, in_fold(*LANGUAGE_MODEL_HOLD_OUT))
 
 
+def chat_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each conversation rendered for training, with the spans of its loss mask."""
+    return format_chats(turns_as_events(read_table(spark, source_dir, "conversations")))
+
+
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
