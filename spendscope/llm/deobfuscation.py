@@ -19,7 +19,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from spendscope.llm.texts import Memo, document_text, flat_bytes, lower_ascii, map_texts, pieces
+from spendscope.llm.texts import (
+    Memo,
+    document_text,
+    flat_bytes,
+    lower_ascii,
+    map_texts,
+    pieces,
+    split_words,
+)
 
 # The letters that digits and symbols are commonly written for.
 LEET = {
@@ -50,7 +58,7 @@ SINGLE_PATH = re.compile(r"(?!.*(.)\1)([^\W\d_]+)[.,;:?]?")
 # One character repeated, or letters of which none is, or any other character.
 RUNS = re.compile(r"((.)\2+|(?:([^\W\d_])(?!\3))+|.)", re.DOTALL)
 # Three or more characters that stand alone. Their spaces are part of the lattice.
-SPACED_OUT = re.compile(r"(?<= )\S(?: \S){2,}(?=[^\w\s]*(?: |$))")
+SPACED_OUT = re.compile(r" (\S \S(?: \S)+)(?=[^\w\s]*(?: |$))")
 JOINER = "\0"
 
 
@@ -102,18 +110,26 @@ class Restorer:
     def __init__(self, model: CharacterModel) -> None:
         def words_of(span: str) -> str:
             plain = SINGLE_PATH.fullmatch(span)
-            return plain[2] if plain else model.decode(span.replace(JOINER, " "))
+            if plain:
+                return plain[2]
+            decoded = (model.decode(part.replace(JOINER, " ")) for part in span.split())
+            return " ".join(filter(None, decoded))
 
         self._words = Memo(words_of)
 
     def restore(self, text: str) -> str:
         """The text's words in lower case, separated by single spaces."""
-        lowered = " " + unicodedata.normalize("NFKC", text).lower().replace("\n", "  ")
-        spans = SPACED_OUT.sub(lambda found: found[0].replace(" ", JOINER), lowered).split()
-        return " ".join(filter(None, map(self._words.__getitem__, spans)))
+        return self.restore_all(pa.array([text.encode()]))[0].as_py()
 
-    def restore_all(self, texts: pa.Array) -> list[str]:
-        return [self.restore(text.decode(errors="replace")) for text in texts.to_pylist()]
+    def restore_all(self, texts: pa.Array) -> pa.Array:
+        """Like :meth:`restore`, for an array of binary texts."""
+        spans, owners = split_words(pa.array(map(_as_spans, texts.to_pylist()), pa.string()))
+        spans = spans.view(pa.string()).dictionary_encode()
+        distinct = map(self._words.__getitem__, spans.dictionary.to_numpy(zero_copy_only=False))
+        words = pa.array(distinct, pa.string()).take(spans.indices)
+        has_words = pc.binary_length(words).to_numpy() > 0
+        bounds = owners[has_words].searchsorted(np.arange(len(texts) + 1))
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, words.filter(has_words)), " ")
 
 
 def fit_character_model(documents: DataFrame) -> CharacterModel:
@@ -138,8 +154,14 @@ def fit_character_model(documents: DataFrame) -> CharacterModel:
 
 def restored_text(text: Column, model: CharacterModel) -> Column:
     """The likeliest words of a whole text, in lower case and without digits or punctuation."""
-    restorer = Restorer(model)
-    return map_texts(lambda texts: pa.array(restorer.restore_all(texts)), text, "string")
+    return map_texts(Restorer(model).restore_all, text, "string")
+
+
+def _as_spans(text: bytes) -> str:
+    """The text in lower case, with each spaced-out word tied into one span."""
+    lowered = unicodedata.normalize("NFKC", text.decode(errors="replace")).lower()
+    padded = " " + lowered.replace("\n", "  ")
+    return SPACED_OUT.sub(lambda found: " " + found[1].replace(" ", JOINER), padded)
 
 
 def _grams(texts: pa.Array) -> Iterator[np.ndarray]:

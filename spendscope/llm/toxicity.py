@@ -11,12 +11,13 @@ from __future__ import annotations
 import heapq
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +28,9 @@ from spendscope.llm.deobfuscation import (
     fit_character_model,
     restored_text,
 )
-from spendscope.llm.frames import map_rows, stored, task_count
+from spendscope.llm.frames import ROWS_PER_BATCH, map_rows, stored, task_count
 from spendscope.llm.labels import binary_labels
-from spendscope.llm.texts import Memo, document_id, document_text, map_texts
+from spendscope.llm.texts import Memo, document_id, document_text, map_texts, split_words
 
 MAX_TRAINING_DOCUMENTS = 30_000
 MAX_LEXICON_TERMS = 20_000
@@ -55,16 +56,32 @@ class Lexicon:
 
     def __init__(self, counts: dict[str, tuple[int, int]], base_rate: float) -> None:
         self.counts, self.base_rate = counts, base_rate
+        self._listed = pa.array(list(counts), pa.string())
         self._listed_terms = Memo(lambda word: tuple(filter(counts.__contains__, _terms(word))))
 
-    def evidence(self, restored: str, own_label: int | None = None) -> list[float]:
-        """A text's greatest word strengths, their sum scaled by length, its log length, and 1.
+    def evidence(self, restored: pa.Array, own_labels: Iterable[int] | None = None) -> np.ndarray:
+        """For each text: its greatest word strengths, their scaled sum, its log length, and 1.
 
-        For a training text, ``own_label`` takes its uses out of the counts again. Otherwise every
-        rare word of a toxic text would look like a reliable sign.
+        For training texts, ``own_labels`` take each one's uses out of the counts again. Otherwise
+        every rare word of a toxic text would look like a reliable sign.
         """
-        words = restored.split()
-        hits = list(filter(self._listed_terms.__getitem__, words))
+        words, owners = split_words(restored)
+        words = words.view(pa.string())
+        is_hit = self._have_listed_terms(words)
+        hits = words.filter(is_hit).to_pylist()
+        bounds = owners[is_hit].searchsorted(np.arange(len(restored) + 1))
+        by_text = (hits[first:end] for first, end in pairwise(bounds))
+        lengths = np.bincount(owners, minlength=len(restored))
+        return np.array(list(map(self._weigh, by_text, lengths, own_labels or repeat(None))))
+
+    def _have_listed_terms(self, words: pa.Array) -> np.ndarray:
+        coded = words.dictionary_encode()
+        terms = [pc.utf8_slice_codeunits(coded.dictionary, 0, length) for length in STEM_LENGTHS]
+        terms.append(pc.binary_join_element_wise(coded.dictionary, " ", ""))
+        found = pc.is_in(pa.concat_arrays(terms), self._listed).to_numpy(zero_copy_only=False)
+        return found.reshape(len(terms), -1).any(axis=0)[coded.indices.to_numpy()]
+
+    def _weigh(self, hits: list[str], length: int, own_label: int | None) -> list[float]:
         own = Counter(term for word in set(hits) for term in self._listed_terms[word])
         lifts = {}
         for term, uses in own.items():
@@ -74,7 +91,7 @@ class Lexicon:
             lifts[term] = max(_cautious_share(toxic, total) - self.base_rate, 0.0)
         strengths = [max(map(lifts.get, self._listed_terms[word])) for word in hits]
         strongest = heapq.nlargest(STRONGEST_WORDS, strengths + [0.0] * STRONGEST_WORDS)
-        return [*strongest, sum(strengths) / math.sqrt(len(words) + 1), math.log1p(len(words)), 1.0]
+        return [*strongest, sum(strengths) / math.sqrt(length + 1), math.log1p(length), 1.0]
 
 
 @dataclass(frozen=True)
@@ -88,7 +105,7 @@ class ToxicityModel:
         restorer, lexicon, weights = Restorer(self.characters), self.lexicon, self.weights
 
         def score(texts: pa.Array) -> pa.Array:
-            evidence = np.array([lexicon.evidence(words) for words in restorer.restore_all(texts)])
+            evidence = lexicon.evidence(restorer.restore_all(texts))
             return pa.array(_sigmoid((evidence * weights).sum(axis=1)))
 
         return map_texts(score, text, "double")
@@ -124,7 +141,9 @@ def fit_toxicity(
     lexicon = _learn_lexicon(restored, max_terms)
 
     def left_out_evidence(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return (([*lexicon.evidence(text, own), own],) for text, own in rows)
+        while some := list(islice(rows, ROWS_PER_BATCH)):
+            texts, own = zip(*some)
+            yield from zip(np.column_stack([lexicon.evidence(pa.array(texts), own), own]).tolist())
 
     examples = map_rows(restored, left_out_evidence, "example array<double>").toArrow()
     table = np.array(sorted(examples["example"].to_pylist())).reshape(-1, EVIDENCE_SIZE + 1)

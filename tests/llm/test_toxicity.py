@@ -3,12 +3,13 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendscope.llm import deobfuscation, queries
 from spendscope.llm.deobfuscation import Restorer, fit_character_model
 from spendscope.llm.texts import document_text
-from spendscope.llm.toxicity import fit_toxicity, score_toxicity
+from spendscope.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
 from tests.builders import tuples
 from tests.compare import by_key, pairwise_auc, rows, values
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose, table_rows
@@ -79,6 +80,22 @@ def test_the_character_model_is_a_distribution_in_every_context(spark, model):
         assert np.allclose(chances.sum(axis=1), 1, atol=1e-5)
 
 
+def test_texts_restored_together_stay_apart(model):
+    texts = ["", "l o", "s e r", "2015", "g00d\u2028f3llow", " "]
+    restorer = Restorer(model.characters)
+    together = restorer.restore_all(pa.array([text.encode() for text in texts])).to_pylist()
+    assert together == [restorer.restore(text) for text in texts]
+    assert together[3:] == ["", "good fellow", ""]
+
+
+def test_a_stem_matches_longer_words_and_a_word_only_itself():
+    lexicon = Lexicon({"stüp": (90, 100), "ox ": (90, 100)}, base_rate=0.1)
+    texts = ["stüpid", "stüp", "an ox", "stü", "oxen", "unstüp", ""]
+    evidence = lexicon.evidence(pa.array(texts))
+    assert (evidence[:, 0] > 0).tolist() == [True] * 3 + [False] * 4
+    assert np.expm1(evidence[:, -2]) == pytest.approx([1, 1, 2, 1, 1, 1, 0])
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     texts = [f"{prose(1)} {each} {prose(2)} {each}" for pair in DISGUISES.items() for each in pair]
     given = documents(spark, enumerate(texts))
