@@ -1,5 +1,6 @@
 import random
 from hashlib import sha256
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -53,6 +54,25 @@ def test_runs_of_one_token_merge_from_the_left(vocabulary, library, words):
     assert replayed.to_pylist() == [library.encode_ordinary(word) for word in words]
 
 
+def test_texts_split_alike_around_every_kind_of_white_space(spark, vocabulary, library):
+    spaces = [chr(point) for point in range(0x3100) if chr(point).isspace()]
+    sides = ["", "a", "'s", "é", "€", *spaces]
+    texts = [f"{before} {after}{end}" for before, after, end in product(sides, sides, ["", "b"])]
+    for row in bpe.encode(documents(spark, enumerate(texts)), vocabulary).collect():
+        assert row.token_ids == library.encode_ordinary(row.text)
+
+
+def test_another_pattern_sees_whole_texts(spark, vocabulary, library):
+    given = documents(spark, [(1, "in a  house"), (2, None)])
+    expected = [token for word in ("in a", "  ho", "use") for token in library.encode(word)]
+    assert values(bpe.encode(given, vocabulary, r".{1,4}"), "token_ids") == [expected, []]
+
+
+def test_only_empty_texts(spark, vocabulary):
+    found = bpe.round_trip(documents(spark, [(1, ""), (2, None)]), vocabulary)
+    assert rows(found, "token_ids", "decoded") == [([], b"")] * 2
+
+
 def test_lists_that_are_not_token_ids_decode_to_null(spark, vocabulary):
     lists = [[64], None, [], [64, None], [-1], [len(vocabulary.tokens)], [65, 64]]
     encoded = spark.createDataFrame(pa.table({"token_ids": lists})).coalesce(1)
