@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
@@ -18,8 +18,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.churn.boosted_model import as_spark_model
+from spendscope.churn.boosting import boost
 from spendscope.churn.dataset import Dataset
 from spendscope.errors import ModelNotTrainedError, TrainingDataError
+from spendscope.execution import map_concurrently
 from spendscope.functions.columns import computed_once
 from spendscope.operators.vectors import Scaling, as_vector
 
@@ -37,9 +40,6 @@ DECISION_THRESHOLD = 0.5
 
 BOOSTING_ROUNDS = 100
 
-# Enough split points for a tree to tell any two day counts of a year apart.
-DAY_LEVEL_BINS = 384
-
 # Tells Spark ML that there are two classes, even if some rows hold only one.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -92,21 +92,32 @@ def fit_boosted_trees(
     rows: DataFrame, features: list[str], label: str, seed: int, rounds: int = BOOSTING_ROUNDS
 ) -> Classifier:
     """Gradient-boosted trees with log loss, on unscaled features: one tree in each round."""
-    booster = GBTClassifier(
-        maxIter=rounds,
-        maxDepth=6,
-        stepSize=0.3,
-        maxBins=DAY_LEVEL_BINS,
-        minInfoGain=1e-12,
-        seed=seed,
-    )
-    return Classifier(BOOSTED_TREES, booster.fit(_examples(rows, features, label)), features)
+    return fit_boosted_subsets(rows, features, label, [F.lit(True)], seed, rounds)[0]
+
+
+def fit_boosted_subsets(
+    rows: DataFrame,
+    features: list[str],
+    label: str,
+    subsets: Sequence[Column],
+    seed: int,
+    rounds: int = BOOSTING_ROUNDS,
+) -> list[Classifier]:
+    """:func:`fit_boosted_trees` on the rows that meet each condition, in shared passes."""
+    spark = rows.sparkSession
+    ensembles = boost(rows, features, label, subsets, seed, rounds)
+    convert = partial(as_spark_model, spark, feature_count=len(features), seed=seed)
+    models = map_concurrently(spark, convert, ensembles)
+    return [Classifier(BOOSTED_TREES, model, features) for model in models]
 
 
 def fit_random_forest(rows: DataFrame, features: list[str], label: str, seed: int) -> Classifier:
-    """A forest of 100 trees, on unscaled features."""
+    """A forest of 100 trees, on unscaled features.
+
+    Each row remembers its node in every tree, so that no level walks the trees from their roots.
+    """
     forest = RandomForestClassifier(
-        numTrees=100, maxDepth=8, featureSubsetStrategy="sqrt", seed=seed
+        numTrees=100, maxDepth=8, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
     )
     return Classifier(RANDOM_FOREST, forest.fit(_examples(rows, features, label)), features)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ TEST_SHARE = 0.2
 FOLDS = 5
 SEED = 42
 
+# Where a pass does little with each row, a smaller task costs more to start than to run.
+MIN_ROWS_PER_LIGHT_TASK = 12_000
+
 
 def with_split(
     rows: DataFrame, label: str = LABEL, test_share: float = TEST_SHARE, seed: int = SEED
@@ -68,6 +71,12 @@ class Dataset:
         rows = encoder.encode(customers, "customer_id").join(split, "customer_id")
         return cls(training_layout(rows, count), encoder, label, seed)
 
+    def in_larger_tasks(self) -> Dataset:
+        """The same rows in fewer partitions, for learners that make a hundred light passes."""
+        count = self.rows.count()
+        rows = training_layout(self.rows, count, min_rows_per_task=MIN_ROWS_PER_LIGHT_TASK)
+        return replace(self, rows=rows)
+
     def fitting_rows(self, without_fold: int | None = None) -> DataFrame:
         """The training rows, optionally less one fold."""
         if without_fold is None:

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+import math
+from collections.abc import Mapping, Sequence
 from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendscope.churn.classifiers import BOOSTING_ROUNDS, CANDIDATES, Classifier, fit_candidate
+from spendscope.churn.classifiers import (
+    BOOSTED_TREES,
+    BOOSTING_ROUNDS,
+    CANDIDATES,
+    RANDOM_FOREST,
+    Classifier,
+    fit_boosted_subsets,
+    fit_candidate,
+)
 from spendscope.churn.dataset import FOLDS, Dataset
 from spendscope.churn.model import ChurnModel
 from spendscope.errors import TrainingDataError
@@ -23,6 +31,9 @@ from spendscope.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, struct
 
 log = logging.getLogger(__name__)
 
+# A candidate's name and the fold that its fit leaves out, if any.
+Trial = tuple[str, int | None]
+
 _LEADERBOARD = struct(
     model=TEXT,
     customer_count=BIGINT,
@@ -53,15 +64,13 @@ def train_best_model(data: Dataset, rounds: int = BOOSTING_ROUNDS) -> ChurnModel
         raise TrainingDataError(
             f"Training needs both labels, but {churned} of {customers} customers have churned"
         )
-    spark = data.rows.sparkSession
-
-    def fit_and_test() -> tuple[list[Classifier], dict]:
-        fit = partial(fit_candidate, data=data, rounds=rounds)
-        fitted = map_concurrently(spark, fit, CANDIDATES)
-        return fitted, hold_out_metrics(fitted, data)
-
-    (classifiers, metrics), folds = run_concurrently(
-        spark, fit_and_test, lambda: cross_validate(data, rounds=rounds).collect()
+    left_out = [None, *_measurable(_fold_counts(data))]
+    fitted = fit_trials(data, list(product(CANDIDATES, left_out)), rounds)
+    classifiers = [fitted[name, None] for name in CANDIDATES]
+    metrics, folds = run_concurrently(
+        data.rows.sparkSession,
+        lambda: hold_out_metrics(classifiers, data),
+        lambda: cross_validate(data, fitted=fitted).collect(),
     )
     for measures in metrics.values():
         measures.update(customer_count=customers, churned_count=churned)
@@ -78,6 +87,47 @@ def train_model(name: str, data: Dataset, rounds: int = BOOSTING_ROUNDS) -> Chur
     return ChurnModel(data.encoder, classifier, hold_out_metrics([classifier], data))
 
 
+def fit_trials(
+    data: Dataset, trials: Sequence[Trial], rounds: int = BOOSTING_ROUNDS
+) -> dict[Trial, Classifier]:
+    """Fit a classifier for each trial, in an order that keeps the cores busy and the cache small.
+
+    A forest caches hundreds of numbers for every row, so only as many grow at once as it takes to
+    fill the cluster. The other learners follow side by side. Beside a forest, each of their many
+    short passes would queue behind its long tasks. All boosted fits share their passes.
+    """
+    spark = data.rows.sparkSession
+
+    def fit_together(group: Sequence[Trial], laid_out: Dataset) -> dict[Trial, Classifier]:
+        def fit(trial: Trial) -> Classifier:
+            name, fold = trial
+            return fit_candidate(name, laid_out, fold, rounds)
+
+        return dict(zip(group, map_concurrently(spark, fit, group)))
+
+    def fit_boosted() -> dict[Trial, Classifier]:
+        if not boosted:
+            return {}
+        subsets = [F.lit(True) if fold is None else F.col("fold") != fold for _, fold in boosted]
+        rows, features = data.fitting_rows(), data.encoder.features
+        models = fit_boosted_subsets(rows, features, data.label, subsets, data.seed, rounds)
+        return dict(zip(boosted, models))
+
+    def fit_others() -> dict[Trial, Classifier]:
+        return fit_together(others, data.in_larger_tasks()) if others else {}
+
+    forests = [(name, fold) for name, fold in trials if name == RANDOM_FOREST]
+    boosted = [(name, fold) for name, fold in trials if name == BOOSTED_TREES]
+    others = [trial for trial in trials if trial not in forests + boosted]
+    at_once = math.ceil(spark.sparkContext.defaultParallelism / data.rows.rdd.getNumPartitions())
+    fitted = {}
+    for first in range(0, len(forests), at_once):
+        fitted |= fit_together(forests[first : first + at_once], data)
+    for found in run_concurrently(spark, fit_boosted, fit_others):
+        fitted |= found
+    return fitted
+
+
 def label_counts(rows: DataFrame, label: str) -> tuple[int, int]:
     """The number of rows, and of those labelled 1."""
     return tuple(rows.agg(F.count("*"), total(label)).first())
@@ -95,17 +145,21 @@ def hold_out_metrics(classifiers: Sequence[Classifier], data: Dataset) -> dict[s
 
 
 def cross_validate(
-    data: Dataset, candidates: Sequence[str] = CANDIDATES, rounds: int = BOOSTING_ROUNDS
+    data: Dataset,
+    candidates: Sequence[str] = CANDIDATES,
+    rounds: int = BOOSTING_ROUNDS,
+    fitted: Mapping[Trial, Classifier] | None = None,
 ) -> DataFrame:
     """Each candidate's AUC on each fold after a fit on the other folds, with mean and deviation.
 
-    The fits run side by side. A fold has no AUC if it lacks a label or holds all training rows.
+    A fold has no AUC if it lacks a label or holds all training rows. A caller that has made the
+    fits already, with :func:`fit_trials`, passes them as ``fitted``.
     """
     spark = data.rows.sparkSession
-    sizes = data.fitting_rows().groupBy("fold").agg(F.count("*"), total(data.label)).collect()
-    counts = {fold: (rows, churned) for fold, rows, churned in sizes}
-    measurable = [fold for fold, rows, churned in sizes if 0 < churned < rows and len(sizes) > 1]
-    areas = _fold_areas(data, list(product(candidates, measurable)), rounds)
+    counts = _fold_counts(data)
+    areas = {}
+    if trials := list(product(candidates, _measurable(counts))):
+        areas = _fold_areas(data, trials, fitted or fit_trials(data, trials, rounds))
 
     folds = []
     for name, fold in product(candidates, range(FOLDS)):
@@ -132,16 +186,26 @@ def hold_out_reports(spark: SparkSession, model: ChurnModel) -> DataFrame:
     return literal_rows(spark, rows, _REPORTS)
 
 
+def _fold_counts(data: Dataset) -> dict[int, tuple[int, int]]:
+    """The number of rows, and of those labelled 1, in each fold that has any."""
+    sizes = data.fitting_rows().groupBy("fold").agg(F.count("*"), total(data.label)).collect()
+    return {fold: (rows, churned) for fold, rows, churned in sizes}
+
+
+def _measurable(counts: Mapping[int, tuple[int, int]]) -> list[int]:
+    """The folds that hold both labels and leave other rows to fit on."""
+    with_both_labels = [fold for fold, (rows, churned) in counts.items() if 0 < churned < rows]
+    return with_both_labels if len(counts) > 1 else []
+
+
 def _fold_areas(
-    data: Dataset, trials: list[tuple[str, int]], rounds: int
-) -> dict[tuple[str, int], float]:
+    data: Dataset, trials: Sequence[Trial], fitted: Mapping[Trial, Classifier]
+) -> dict[Trial, float]:
     """The AUC of each pair of candidate and fold."""
-    if not trials:
-        return {}
 
-    def run(trial: tuple[str, int]) -> DataFrame:
-        name, fold = trial
-        return checkpoint(_predict_unseen(fit_candidate(name, data, fold, rounds), data, fold))
+    def run(trial: Trial) -> DataFrame:
+        _, fold = trial
+        return checkpoint(_predict_unseen(fitted[trial], data, fold))
 
     predictions = union_all(map_concurrently(data.rows.sparkSession, run, trials))
     areas = roc_auc(predictions, "churn_probability", data.label, ["model", "fold"])

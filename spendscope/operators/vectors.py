@@ -55,11 +55,16 @@ def as_vector(columns: Sequence[ColumnOrName]) -> Column:
     return array_to_vector(F.array(*columns))
 
 
-def training_layout(rows: DataFrame, row_count: int, key: str = "customer_id") -> DataFrame:
+def training_layout(
+    rows: DataFrame,
+    row_count: int,
+    key: str = "customer_id",
+    min_rows_per_task: int = MIN_ROWS_PER_TASK,
+) -> DataFrame:
     """Checkpoint the rows in partitions and an order that follow from their key and number.
 
     Learners sample by position within a partition, so a seed alone does not make them repeatable.
     """
-    worth_running = math.isqrt(row_count // MIN_ROWS_PER_TASK)
+    worth_running = math.isqrt(row_count // min_rows_per_task)
     partitions = max(1, worth_running, math.ceil(row_count / MAX_ROWS_PER_TASK))
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
