@@ -5,10 +5,8 @@ Spark ML takes finished trees only from a saved model, so they are written in th
 
 from __future__ import annotations
 
-import json
-import posixpath
-import uuid
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -16,11 +14,11 @@ from pyspark.sql import SparkSession
 
 from spendscope.churn import boosting
 from spendscope.churn.boosting import Node
+from spendscope.churn.saved_models import metadata, write_part
 from spendscope.execution import fresh_folder
 
 _MODEL_CLASS = "org.apache.spark.ml.classification.GBTClassificationModel"
 _TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
-_FORMAT_VERSION = "4.1.0"
 
 _NODE = (
     "struct<id: int, prediction: double, impurity: double, impurityStats: array<double>, "
@@ -43,15 +41,11 @@ def as_spark_model(
         "minInfoGain": boosting.MIN_GAIN,
         "seed": seed,
     }
-
-    def write(part: str, rows: list[dict], kind: str, schema: str) -> None:
-        frame = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema)
-        frame.write.save(posixpath.join(folder, part), kind)
-
-    whole = _metadata(_MODEL_CLASS, settings, numFeatures=feature_count, numTrees=len(trees))
+    write = partial(write_part, spark, folder)
+    whole = metadata(_MODEL_CLASS, settings, numFeatures=feature_count, numTrees=len(trees))
     weights, nodes = [], []
     for position, tree in enumerate(trees):
-        own, weight = _metadata(_TREE_CLASS, {}), boosting.tree_weight(position)
+        own, weight = metadata(_TREE_CLASS, {}), boosting.tree_weight(position)
         weights.append({"treeID": position, "metadata": own, "weights": weight})
         nodes += [{"treeID": position, "nodeData": node} for node in _node_records(tree)]
     write("metadata", [{"value": whole}], "text", "value string")
@@ -60,11 +54,6 @@ def as_spark_model(
     return GBTClassificationModel.read().session(spark).load(folder)
 
 
-def _metadata(class_name: str, settings: dict[str, Any], **extras: int) -> str:
-    header = {"class": class_name, "uid": uuid.uuid4().hex, "sparkVersion": _FORMAT_VERSION}
-    return json.dumps(dict(header, timestamp=0, paramMap=settings, defaultParamMap={}, **extras))
-
-
 def _node_records(tree: Node) -> Iterator[dict[str, Any]]:
     nodes = tree.nodes()
     numbers = {id(node): number for number, node in enumerate(nodes)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from spendscope.churn.boosted_model import as_spark_model
 from spendscope.churn.boosting import boost
 from spendscope.churn.dataset import Dataset
+from spendscope.churn.newton import optimal_subset_weights
+from spendscope.churn.saved_models import as_logistic_model
 from spendscope.errors import ModelNotTrainedError, TrainingDataError
 from spendscope.execution import map_concurrently
 from spendscope.functions.columns import computed_once
@@ -131,13 +134,44 @@ def fit_logistic(rows: DataFrame, features: list[str], label: str) -> Classifier
     scaling = Scaling.fit(rows, features)
     if not scaling.row_count:
         raise TrainingDataError("There are no customers to train on")
-    regression = LogisticRegression(
-        maxIter=1000, regParam=1 / scaling.row_count, standardization=False
-    )
+    regression = LogisticRegression(**_logistic_settings(scaling))
     model = regression.fit(_examples(rows, features, label, scaling))
     return Classifier(LOGISTIC, model, features, scaling)
 
 
+def fit_logistic_subsets(
+    rows: DataFrame, features: list[str], label: str, subsets: Sequence[Column]
+) -> list[Classifier]:
+    """The optimum that :func:`fit_logistic` seeks, for the rows that meet each condition.
+
+    All the fits share a few passes of Newton's method. A subset that lacks a label has no finite
+    optimum, and is left to :func:`fit_logistic`, which needs no search for it.
+    """
+    spark = rows.sparkSession
+    labels = [F.when(subset, F.col(label)) for subset in subsets]
+    has_both = rows.agg(*(F.min(own) < F.max(own) for own in labels)).first()
+    mixed = {fit: subset for fit, subset in enumerate(subsets) if has_both[fit]}
+    optima = {}
+    if mixed:
+        members = map(rows.where, mixed.values())
+        scalings = map_concurrently(spark, partial(Scaling.fit, columns=features), members)
+        found = optimal_subset_weights(rows, features, label, [*mixed.values()], scalings)
+        optima = dict(zip(mixed, zip(found, scalings)))
+
+    def as_classifier(fit: int) -> Classifier:
+        if fit not in optima:
+            return fit_logistic(rows.where(subsets[fit]), features, label)
+        weights, scaling = optima[fit]
+        model = as_logistic_model(spark, weights, _logistic_settings(scaling))
+        return Classifier(LOGISTIC, model, features, scaling)
+
+    return map_concurrently(spark, as_classifier, range(len(subsets)))
+
+
+def _logistic_settings(scaling: Scaling) -> dict[str, Any]:
+    return {"maxIter": 1000, "regParam": 1 / scaling.row_count, "standardization": False}
+
+
 def _vector(features: list[str], scaling: Scaling | None) -> Column:
     return as_vector(scaling.columns() if scaling else features)
 

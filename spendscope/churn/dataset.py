@@ -72,7 +72,7 @@ class Dataset:
         return cls(training_layout(rows, count), encoder, label, seed)
 
     def in_larger_tasks(self) -> Dataset:
-        """The same rows in fewer partitions, for learners that make a hundred light passes."""
+        """The same rows in fewer partitions, for learners that make many light passes."""
         count = self.rows.count()
         rows = training_layout(self.rows, count, min_rows_per_task=MIN_ROWS_PER_LIGHT_TASK)
         return replace(self, rows=rows)

@@ -1,20 +1,23 @@
-"""Penalized logistic regression by Newton's method, for when the weights themselves matter.
+"""Penalized logistic regression by Newton's method, for several subsets of the same rows at once.
 
 Spark ML's solver soon predicts well, but a few huge customers make the spend features nearly
 collinear, and it then takes hundreds of passes to settle the weights: the more, the larger the
 portfolio. With twenty features the whole curvature matrix is cheap to add up in a pass, and
-about ten passes reach the optimum.
+ten to twenty passes reach the optimum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from spendscope.churn.passes import add_up, cached_tables
 from spendscope.errors import TrainingDataError
+from spendscope.operators.vectors import Scaling
 
 MAX_PASSES = 100
 WEIGHT_TOLERANCE = 1e-5
@@ -22,46 +25,94 @@ WEIGHT_TOLERANCE = 1e-5
 # A rise of the loss by less than this share is noise from the order of summation.
 _LOSS_NOISE = 1e-12
 
+# A task works through its rows in slices, which keeps its temporary arrays small.
+_ROWS_PER_SLICE = 2_000
+
 
 def optimal_weights(examples: DataFrame) -> np.ndarray:
     """The intercept and weights that minimize summed log loss plus half the squared weights.
 
-    The first column is the 0/1 label and the others are features. The frame is read once in every
-    pass, so it should be checkpointed.
+    The first column is the 0/1 label and the others are features.
     """
-    size = len(examples.columns)
-    penalty = np.diag([0.0] + [1.0] * (size - 1))
-    weights, step, best_loss = np.zeros(size), np.zeros(size), np.inf
-    for _ in range(MAX_PASSES):
-        trial = weights - step
-        loss, gradient, curvature = _add_up(examples, trial)
-        loss += trial @ penalty @ trial / 2
-        if loss > best_loss * (1 + _LOSS_NOISE):
-            step /= 2
-            continue
-        weights, best_loss = trial, loss
-        step = np.linalg.solve(curvature + penalty, gradient + penalty @ weights)
-        if np.abs(step).max() < WEIGHT_TOLERANCE:
-            return weights - step
+    label, *features = examples.columns
+    as_given = Scaling(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0), 0)
+    return optimal_subset_weights(examples, features, label, [F.lit(True)], [as_given])[0]
+
+
+def optimal_subset_weights(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    subsets: Sequence[Column],
+    scalings: Sequence[Scaling],
+) -> list[np.ndarray]:
+    """The :func:`optimal_weights` of the rows that meet each condition, in shared passes.
+
+    Each subset must hold both labels, and has its features standardized by its own scaling.
+    """
+    scales = [
+        np.array([[measure[name] for name in features] for measure in (own.means, own.deviations)])
+        for own in scalings
+    ]
+    searches = [_Search(1 + len(features)) for _ in subsets]
+    tables = cached_tables(rows, [label, *features, *subsets])
+    try:
+        for _ in range(MAX_PASSES):
+            trials = {fit: each.trial for fit, each in enumerate(searches) if not each.is_settled}
+            for fit, sums in zip(trials, _measure(tables, trials, scales)):
+                searches[fit].advance(*sums)
+            if all(each.is_settled for each in searches):
+                return [each.trial for each in searches]
+    finally:
+        tables.unpersist()
     raise TrainingDataError(f"The logistic weights did not settle in {MAX_PASSES} passes")
 
 
-def _add_up(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log loss and its first two derivatives over all rows, in one pass."""
-    size = len(weights)
-
-    def add_up_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + size + size**2)
-        for batch in batches:
-            labels, *features = (column.to_numpy() for column in batch.columns)
-            design = np.column_stack([np.ones(len(labels)), *features])
-            margins = design @ weights
-            fitted = (1 + np.tanh(margins / 2)) / 2
-            loss = np.sum(np.logaddexp(0, margins) - labels * margins)
-            curvature = (design.T * (fitted * (1 - fitted))) @ design
-            sums += np.concatenate([[loss], (fitted - labels) @ design, curvature.ravel()])
-        yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
-
-    partial = examples.mapInArrow(add_up_partition, "cell bigint, value double")
-    sums = np.array([value for _, value in sorted(partial.groupBy("cell").sum("value").collect())])
-    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
+class _Search:
+    """One fit's best weights so far, and the step that it tries next."""
+
+    def __init__(self, size: int):
+        self._penalty = np.diag([0.0] + [1.0] * (size - 1))
+        self._weights, self._step, self._loss = np.zeros(size), np.zeros(size), np.inf
+        self.is_settled = False
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self._weights - self._step
+
+    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        """Go on from the trial weights, given the sums at them, or halve a step that overshot."""
+        trial, penalty = self.trial, self._penalty
+        loss += trial @ penalty @ trial / 2
+        if loss > self._loss * (1 + _LOSS_NOISE):
+            self._step /= 2
+            return
+        self._weights, self._loss = trial, loss
+        self._step = np.linalg.solve(curvature + penalty, gradient + penalty @ trial)
+        self.is_settled = np.abs(self._step).max() < WEIGHT_TOLERANCE
+
+
+def _measure(
+    tables: RDD, trials: Mapping[int, np.ndarray], scales: Sequence[np.ndarray]
+) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """The log loss and its first two derivatives at each fit's trial weights, in one pass."""
+    size = 1 + scales[0].shape[1]
+    shape = (len(trials), 1 + size + size**2)
+
+    def measure_partition(table: np.ndarray) -> np.ndarray:
+        sums = np.zeros(shape)
+        for first in range(0, len(table), _ROWS_PER_SLICE):
+            rows = table[first : first + _ROWS_PER_SLICE]
+            for own, (fit, weights) in zip(sums, trials.items()):
+                members, (means, deviations) = rows[rows[:, size + fit] == 1], scales[fit]
+                labels, features = members[:, 0], (members[:, 1:size] - means) / deviations
+                design = np.column_stack([np.ones(len(labels)), features])
+                margins = design @ weights
+                fitted = (1 + np.tanh(margins / 2)) / 2
+                loss = np.sum(np.logaddexp(0, (1 - 2 * labels) * margins))
+                curvature = (design.T * (fitted * (1 - fitted))) @ design
+                own += np.concatenate([[loss], (fitted - labels) @ design, curvature.ravel()])
+        return sums
+
+    sums = add_up(tables.map(measure_partition), shape[0] * shape[1])
+    return [(own[0], own[1 : 1 + size], own[1 + size :].reshape(size, size)) for own in sums]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 from typing import Any
 
@@ -15,10 +16,12 @@ from spendscope.churn.classifiers import (
     BOOSTED_TREES,
     BOOSTING_ROUNDS,
     CANDIDATES,
+    LOGISTIC,
     RANDOM_FOREST,
     Classifier,
     fit_boosted_subsets,
     fit_candidate,
+    fit_logistic_subsets,
 )
 from spendscope.churn.dataset import FOLDS, Dataset
 from spendscope.churn.model import ChurnModel
@@ -94,36 +97,33 @@ def fit_trials(
 
     A forest caches hundreds of numbers for every row, so only as many grow at once as it takes to
     fill the cluster. The other learners follow side by side. Beside a forest, each of their many
-    short passes would queue behind its long tasks. All boosted fits share their passes.
+    short passes would queue behind its long tasks. All boosted fits share their passes, and so do
+    all logistic fits.
     """
     spark = data.rows.sparkSession
 
-    def fit_together(group: Sequence[Trial], laid_out: Dataset) -> dict[Trial, Classifier]:
-        def fit(trial: Trial) -> Classifier:
-            name, fold = trial
-            return fit_candidate(name, laid_out, fold, rounds)
+    def fit_alone(trial: Trial) -> Classifier:
+        name, fold = trial
+        return fit_candidate(name, data, fold, rounds)
 
-        return dict(zip(group, map_concurrently(spark, fit, group)))
-
-    def fit_boosted() -> dict[Trial, Classifier]:
-        if not boosted:
-            return {}
-        subsets = [F.lit(True) if fold is None else F.col("fold") != fold for _, fold in boosted]
-        rows, features = data.fitting_rows(), data.encoder.features
-        models = fit_boosted_subsets(rows, features, data.label, subsets, data.seed, rounds)
-        return dict(zip(boosted, models))
-
-    def fit_others() -> dict[Trial, Classifier]:
-        return fit_together(others, data.in_larger_tasks()) if others else {}
+    def fit_shared(name: str) -> dict[Trial, Classifier]:
+        group = [trial for trial in trials if trial[0] == name]
+        subsets = [F.lit(True) if fold is None else F.col("fold") != fold for _, fold in group]
+        fits = {
+            BOOSTED_TREES: partial(fit_boosted_subsets, seed=data.seed, rounds=rounds),
+            LOGISTIC: fit_logistic_subsets,
+        }
+        rows = (data.in_larger_tasks() if name == LOGISTIC else data).fitting_rows()
+        return dict(zip(group, fits[name](rows, data.encoder.features, data.label, subsets)))
 
     forests = [(name, fold) for name, fold in trials if name == RANDOM_FOREST]
-    boosted = [(name, fold) for name, fold in trials if name == BOOSTED_TREES]
-    others = [trial for trial in trials if trial not in forests + boosted]
+    others = sorted({name for name, _ in trials} - {RANDOM_FOREST})
     at_once = math.ceil(spark.sparkContext.defaultParallelism / data.rows.rdd.getNumPartitions())
     fitted = {}
     for first in range(0, len(forests), at_once):
-        fitted |= fit_together(forests[first : first + at_once], data)
-    for found in run_concurrently(spark, fit_boosted, fit_others):
+        group = forests[first : first + at_once]
+        fitted |= zip(group, map_concurrently(spark, fit_alone, group))
+    for found in map_concurrently(spark, fit_shared, others):
         fitted |= found
     return fitted
 
