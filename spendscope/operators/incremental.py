@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.execution import checkpoint
 from spendscope.functions.dates import month_start
 from spendscope.functions.numbers import (
     deviation_from_sums,
@@ -112,8 +113,10 @@ def advance_cells(
     logged = KeySet(transaction_log, "transaction_id")
     touched = KeySet(logged.keep(inner).unionByName(counted(transaction_log)), "cell")
 
-    unchanged_rows = logged.drop(touched.keep(inner).unionByName(at_the_ends))
-    changed_rows = counted(current_rows(transaction_log, "transaction_id"))
+    stale = touched.keep(inner).unionByName(at_the_ends).drop("cell")
+    # Dropping many keys reads the rows three times, and each would search the transactions anew.
+    unchanged_rows = logged.drop(stale if logged.is_small else checkpoint(stale))
+    changed_rows = counted(current_rows(transaction_log, "transaction_id")).drop("cell")
     inner_cells = stored.where(in_both_years.covers("month")).select("*", _cell_key("month"))
     carried = touched.drop(inner_cells).drop("cell")
     return carried.unionByName(spend_cells(unchanged_rows.unionByName(changed_rows)))

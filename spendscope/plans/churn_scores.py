@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.churn import diagnostics, risk, training
 from spendscope.churn.model import ModelStore
+from spendscope.execution import run_concurrently
 from spendscope.periods import DEFAULT_AS_OF
 from spendscope.plans.churn_training import churn_model_training, default_model_dir
 from spendscope.plans.maintenance import customers_enhanced_incremental
@@ -55,8 +56,11 @@ def churn_rescoring(
 
     The model stays that of ``as_of``; ``until`` defaults to one month later.
     """
-    model = ensure_model(Portfolio(spark, source_dir, as_of), model_dir).load()
-    customers = customers_enhanced_incremental(spark, source_dir, as_of=as_of, until=until)
+    model, customers = run_concurrently(
+        spark,
+        lambda: ensure_model(Portfolio(spark, source_dir, as_of), model_dir).load(),
+        lambda: customers_enhanced_incremental(spark, source_dir, as_of=as_of, until=until),
+    )
     return model.score(customers).select(
         "customer_id", "recency_days", "has_unseen_value", "churn_probability", "churn_risk"
     )

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from spendscope import execution
+from spendscope.operators import key_sets
 from spendscope.plans.catalog import all_plans
 from spendscope.schemas import CARD_TRANSACTIONS
 from spendscope.sources.parquet import table_path
@@ -166,3 +167,9 @@ def test_one_pass_with_one_shuffle_is_enough(planned, name):
 def test_a_log_beyond_the_broadcast_bound_is_joined_by_key(planned, monkeypatch, name):
     monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", -1)
     assert not re.search("Broadcast|Cartesian|Python|InArrow", "".join(planned(name)))
+
+
+def test_a_large_log_does_not_repeat_the_search_for_stale_cells(planned, monkeypatch):
+    monkeypatch.setattr(key_sets, "fits_broadcast", lambda keys: False)
+    plans = "".join(planned("customers_enhanced_incremental"))
+    assert plans.count("card_transactions.parquet") == 4
