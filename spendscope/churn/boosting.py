@@ -15,10 +15,12 @@ from functools import partial
 from itertools import chain
 
 import numpy as np
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.churn.passes import add_up, cached, cached_tables
+
 # Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -82,12 +84,8 @@ def boost(
     if rounds < 1:
         raise ValueError(f"Boosting needs at least one round, not {rounds}")
     width = len(features)
-    columns = [column.cast("double") for column in [*map(F.col, [*features, label]), *subsets]]
     sizes = tuple(rows.agg(*map(F.count_if, subsets)).first())
 
-    def as_table(partition: Iterable[tuple]) -> Iterator[np.ndarray]:
-        yield np.fromiter(chain.from_iterable(partition), float).reshape(-1, width + 1 + len(sizes))
-
     def as_blocks(table: np.ndarray) -> list[Block]:
         blocks = []
         for fit, own_points in enumerate(points):
@@ -96,17 +94,17 @@ def boost(
             blocks.append((bins, 2 * values[width].astype(np.int8) - 1, np.zeros(bins.shape[1])))
         return blocks
 
-    previous = blocks = _cached(rows.select(*columns).rdd.mapPartitions(as_table))
+    previous = blocks = cached_tables(rows, [*features, label, *subsets])
     try:
         points = _all_split_points(previous, width, sizes, seed)
-        blocks = _cached(previous.map(as_blocks))
+        blocks = cached(previous.map(as_blocks))
         ensembles, cached_rounds = [[] for _ in subsets], 0
         for done in range(rounds):
             if done - cached_rounds == ROUNDS_PER_CACHE:
                 previous.unpersist()
                 latest = [trees[cached_rounds:] for trees in ensembles]
                 advanced = blocks.map(partial(_advance, latest, cached_rounds))
-                previous, blocks, cached_rounds = blocks, _cached(advanced), done
+                previous, blocks, cached_rounds = blocks, cached(advanced), done
             latest = [trees[cached_rounds:] for trees in ensembles]
             current = blocks.map(partial(_advance, latest, cached_rounds))
             for trees, tree in zip(ensembles, _grow(current, points, is_first=not done)):
@@ -127,10 +125,6 @@ def variance(sums: np.ndarray) -> np.ndarray:
     return (squares - total * total / count) / count
 
 
-def _cached(items: RDD) -> RDD:
-    return items.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _subset(table: np.ndarray, width: int, fit: int) -> np.ndarray:
     return table[table[:, width + 1 + fit] == 1]
 
@@ -187,7 +181,8 @@ def _grow(blocks: RDD, points: list[list[np.ndarray]], is_first: bool) -> list[N
     while growing := [
         (node, own) for root, own in zip(roots, points) for node in root.nodes() if node.is_open
     ]:
-        histograms = blocks.map(partial(_histograms, roots, is_first)).treeReduce(np.add)
+        size = 3 * len(growing) * len(points[0]) * DAY_LEVEL_BINS
+        histograms = add_up(blocks.map(partial(_histograms, roots, is_first)), size)
         for (node, own), histogram in zip(growing, histograms):
             _split(node, histogram, own)
     return roots

@@ -115,3 +115,16 @@ def test_larger_tasks_hold_the_same_rows(dataset):
     merged = dataset.in_larger_tasks().rows
     assert (dataset.rows.rdd.getNumPartitions(), merged.rdd.getNumPartitions()) == (2, 1)
     assert merged.collect() == sorted(dataset.rows.collect())
+
+
+def test_a_boosting_round_needs_no_shuffle(spark, made_up):
+    context, rounds = spark.sparkContext, 8
+    in_many_tasks = training_layout(made_up, 9_000, min_rows_per_task=100)
+    context.setLocalProperty("spark.jobGroup.id", "boosted rounds")
+    try:
+        boosting.boost(in_many_tasks, FEATURES, "clear", [F.lit(True)], 42, rounds)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = sorted(tracker.getJobIdsForGroup("boosted rounds"))[-rounds:]
+    assert [len(tracker.getJobInfo(job).stageIds) for job in jobs] == [1] * rounds
