@@ -34,12 +34,19 @@ def exact_quantiles(frame: DataFrame, group: str, value: str, parts: int) -> Dat
     values = frame.select(group, F.col(value).alias("value")).dropna()
     bracketed = values.join(broadcast_if_small(_brackets(values, group, parts)), group)
 
-    number = F.col("value").cast("double")
-    side = F.when(number < F.col("low"), -1).when(number > F.col("high"), 1).otherwise(0)
-    # Each value inside a bracket is a cell of its own; all those on one side of it share a cell.
-    cells = bracketed.groupBy(
-        group, "edge", "value_count", side.alias("side"), F.when(side == 0, F.col("value"))
-    ).agg(F.count("*").alias("size"), F.min("value").alias("least"), F.max("value").alias("most"))
+    number, edges = F.col("value").cast("double"), range(parts - 1)
+    entered = sum(((number >= F.col("lows")[edge]).cast("int") for edge in edges), F.lit(0))
+    passed = sum(((number > F.col("highs")[edge]).cast("int") for edge in edges), F.lit(0))
+    # Each value inside a bracket is a cell of its own; all those between two brackets share a cell.
+    cells = (
+        bracketed.groupBy(
+            group, "value_count", passed.alias("passed"), F.when(entered > passed, F.col("value"))
+        )
+        .agg(
+            F.count("*").alias("size"), F.min("value").alias("least"), F.max("value").alias("most")
+        )
+        .withColumn("edge", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
+    )
 
     in_order = Window.partitionBy(group, "edge").orderBy("least")
     step = ((F.col("value_count") - 1) * F.col("edge") % parts).alias("step")
@@ -82,13 +89,11 @@ def _brackets(values: DataFrame, group: str, parts: int) -> DataFrame:
         F.count("*").alias("value_count"),
         F.percentile_approx(F.col("value").cast("double"), probes, SKETCH_ACCURACY).alias("at"),
     )
-    edge = F.col("edge")
-    return sketched.withColumn("edge", F.explode(F.sequence(F.lit(1), F.lit(parts - 1)))).select(
+    return sketched.select(
         group,
-        "edge",
         "value_count",
-        F.element_at("at", edge).alias("low"),
-        F.element_at("at", edge + len(shares)).alias("high"),
+        F.slice("at", 1, len(shares)).alias("lows"),
+        F.slice("at", 1 + len(shares), len(shares)).alias("highs"),
     )
 
 

@@ -75,8 +75,11 @@ def churn_feature_drift(
 ) -> DataFrame:
     """How far each of the model's features has drifted with the change logs: when to retrain."""
     portfolio = Portfolio(spark, source_dir, as_of)
-    encoder = ensure_model(portfolio, model_dir).load().encoder
-    later = customers_enhanced_incremental(spark, source_dir, as_of=as_of, until=until)
+    encoder, later = run_concurrently(
+        spark,
+        lambda: ensure_model(portfolio, model_dir).load().encoder,
+        lambda: customers_enhanced_incremental(spark, source_dir, as_of=as_of, until=until),
+    )
     baseline, current = encoder.encode(portfolio.customers_enhanced()), encoder.encode(later)
     return diagnostics.feature_drift(baseline, current, encoder.features)
 

@@ -96,3 +96,15 @@ def test_edges_of_money_are_exact_where_doubles_are_not(spark):
     edges = quantile_edges(tuples(spark, "x decimal(28,2), y int", cents), ["x", "y"], 4)
     expected = [Decimal(f"9999999999999999.{digits}") for digits in (1025, 105, 1075)]
     assert edges == {"x": expected, "y": []}
+
+
+def test_a_value_is_tallied_once_however_many_edges_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    deciles = exact_quantiles(session.range(2_002).selectExpr("id % 2 AS g", "id"), "g", "id", 10)
+    found = sorted(row.lower for row in deciles.collect() if row.g == 0)
+    assert found == list(range(200, 2_000, 200))
+    plan = deciles._jdf.queryExecution().executedPlan()
+    while "Join" not in plan.nodeName():
+        plan = plan.children().head()
+    assert plan.metrics().apply("numOutputRows").value() == 2_002
