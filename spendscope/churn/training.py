@@ -96,9 +96,9 @@ def fit_trials(
     """Fit a classifier for each trial, in an order that keeps the cores busy and the cache small.
 
     A forest caches hundreds of numbers for every row, so only as many grow at once as it takes to
-    fill the cluster. The other learners follow side by side. Beside a forest, each of their many
-    short passes would queue behind its long tasks. All boosted fits share their passes, and so do
-    all logistic fits.
+    fill the cluster. The other learners run beside them, so that their many short passes take the
+    cores left idle at the end of each level. All boosted fits share their passes, and so do all
+    logistic fits.
     """
     spark = data.rows.sparkSession
 
@@ -116,14 +116,17 @@ def fit_trials(
         rows = (data.in_larger_tasks() if name == LOGISTIC else data).fitting_rows()
         return dict(zip(group, fits[name](rows, data.encoder.features, data.label, subsets)))
 
-    forests = [(name, fold) for name, fold in trials if name == RANDOM_FOREST]
-    others = sorted({name for name, _ in trials} - {RANDOM_FOREST})
+    def fit_forests() -> dict[Trial, Classifier]:
+        forests = [(name, fold) for name, fold in trials if name == RANDOM_FOREST]
+        grown = []
+        for first in range(0, len(forests), at_once):
+            grown += map_concurrently(spark, fit_alone, forests[first : first + at_once])
+        return dict(zip(forests, grown))
+
     at_once = math.ceil(spark.sparkContext.defaultParallelism / data.rows.rdd.getNumPartitions())
+    others = [partial(fit_shared, name) for name in {name for name, _ in trials} - {RANDOM_FOREST}]
     fitted = {}
-    for first in range(0, len(forests), at_once):
-        group = forests[first : first + at_once]
-        fitted |= zip(group, map_concurrently(spark, fit_alone, group))
-    for found in map_concurrently(spark, fit_shared, others):
+    for found in run_concurrently(spark, fit_forests, *others):
         fitted |= found
     return fitted
 

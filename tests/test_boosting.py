@@ -128,3 +128,16 @@ def test_a_boosting_round_needs_no_shuffle(spark, made_up):
     tracker = context.statusTracker()
     jobs = sorted(tracker.getJobIdsForGroup("boosted rounds"))[-rounds:]
     assert [len(tracker.getJobInfo(job).stageIds) for job in jobs] == [1] * rounds
+
+
+def test_the_other_learners_do_not_wait_for_the_forests(dataset, monkeypatch):
+    all_started = threading.Barrier(3, timeout=60)
+
+    def fit(*arguments, **settings):
+        all_started.wait()
+        return ["fitted"]
+
+    for learner in ("fit_candidate", "fit_boosted_subsets", "fit_logistic_subsets"):
+        monkeypatch.setattr(training, learner, fit)
+    trials = list(product(classifiers.CANDIDATES, [None]))
+    assert set(training.fit_trials(dataset, trials)) == set(trials)
