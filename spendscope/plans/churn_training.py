@@ -39,14 +39,15 @@ def churn_model_training(
     seed: int = SEED,
     exclude: tuple[str, ...] = (),
     rounds: int = BOOSTING_ROUNDS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train and validate three churn classifiers, store the best, and compare them.
 
-    The enhanced customers are stored first, and training reads that table. ``rounds`` is the number
-    of trees in the boosted model.
+    The enhanced customers are stored first, in ``output_dir`` if given, and training reads that
+    table. ``rounds`` is the number of trees in the boosted model.
     """
     model_dir = model_dir or default_model_dir(Portfolio(spark, source_dir, as_of))
-    customers = tables.customers_enhanced(spark, source_dir, as_of=as_of)
+    customers = tables.customers_enhanced(spark, source_dir, output_dir, as_of)
     data = _training_data(customers, test_share, seed, exclude)
     return _train_and_store(data, ModelStore(spark, model_dir), rounds)
 

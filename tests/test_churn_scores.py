@@ -7,7 +7,7 @@ import pytest
 from spendscope.churn import risk
 from spendscope.churn.features import ACCOUNT_CATEGORIES, CANDIDATE_FEATURES
 from spendscope.churn.model import ModelStore
-from spendscope.plans import churn_scores
+from spendscope.plans import churn_scores, churn_training
 from spendscope.plans.churn_training import default_model_dir
 from spendscope.plans.portfolio import Portfolio
 from tests.builders import customer, days_ago, tuples, write_sources
@@ -136,3 +136,16 @@ def test_the_default_model_folder_follows_the_data_and_the_date(spark, tmp_path)
     assert default_model_dir(Portfolio(spark, folder, days_ago(1))) != first
     write_sources(tmp_path, customer_master=[customer(1), customer(2)])
     assert default_model_dir(Portfolio(spark, folder)) != first
+
+
+def test_scoring_reads_the_customers_that_its_training_stored(
+    spark, sample_dir, trained, scores, tmp_path, monkeypatch
+):
+    def store_known_model(data, store, rounds):
+        store.save(trained.store.load())
+
+    monkeypatch.setattr(churn_training, "_training_data", lambda *arguments: None)
+    monkeypatch.setattr(churn_training, "_train_and_store", store_known_model)
+    found = churn_scores.churn_scoring(spark, sample_dir, str(tmp_path))
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"customers_enhanced"}
+    assert_same_rows(rows(found), scores)
