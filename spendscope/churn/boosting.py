@@ -37,8 +37,11 @@ SPLIT_POINT_ROWS = DAY_LEVEL_BINS**2
 # A pass applies the latest trees anew; after this many rounds they join the cached margins.
 ROUNDS_PER_CACHE = 10
 
-# One fit's rows in one partition: their bins by feature, their labels as -1 or 1, their margins.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+SIGNS = (-1, 1)
+
+# One fit's rows in one partition: their bins by feature, their labels as signs, their margins, and
+# their number by label, feature and bin.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass
@@ -91,7 +94,8 @@ def boost(
         for fit, own_points in enumerate(points):
             values = _subset(table, width, fit).T
             bins = np.array(list(map(np.searchsorted, own_points, values)), np.uint16)
-            blocks.append((bins, 2 * values[width].astype(np.int8) - 1, np.zeros(bins.shape[1])))
+            signs = 2 * values[width].astype(np.int8) - 1
+            blocks.append((bins, signs, np.zeros(len(signs)), _tally(bins, signs)))
         return blocks
 
     previous = blocks = cached_tables(rows, [*features, label, *subsets])
@@ -163,15 +167,21 @@ def _split_points(parts: Iterable[np.ndarray]) -> np.ndarray:
     return midpoints[kept]
 
 
+def _tally(bins: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """The number of rows by label, feature and bin."""
+    count = partial(np.bincount, minlength=DAY_LEVEL_BINS)
+    return np.array([list(map(count, bins[:, signs == sign])) for sign in SIGNS], np.uint32)
+
+
 def _advance(latest: list[list[Node]], first: int, blocks: list[Block]) -> list[Block]:
     """Add each fit's latest trees, which start at position ``first``, to its margins."""
     advanced = []
-    for trees, (bins, signs, margins) in zip(latest, blocks):
+    for trees, (bins, signs, margins, tallies) in zip(latest, blocks):
         margins = margins.copy()
         for position, tree in enumerate(trees, first):
             for leaf, rows in tree.route(bins, np.arange(len(signs))):
                 margins[rows] += leaf.prediction * tree_weight(position)
-        advanced.append((bins, signs, margins))
+        advanced.append((bins, signs, margins, tallies))
     return advanced
 
 
@@ -189,15 +199,21 @@ def _grow(blocks: RDD, points: list[list[np.ndarray]], is_first: bool) -> list[N
 
 
 def _histograms(roots: list[Node], is_first: bool, blocks: list[Block]) -> np.ndarray:
-    """For each open node, the three sums of its targets by feature and bin."""
+    """For each open node, the three sums of its targets by feature and bin.
+
+    While the rows of each label share a margin, they share a target too, and a root's sums follow
+    from the tallies.
+    """
     histograms = []
-    for root, (bins, signs, margins) in zip(roots, blocks):
+    for root, (bins, signs, margins, tallies) in zip(roots, blocks):
+        if root.is_open and (shared := _shared_margins(signs, margins)) is not None:
+            targets = _targets(np.array(SIGNS), shared, is_first)[:, None, None]
+            histograms.append([(tallies * targets**power).sum(axis=0) for power in range(3)])
+            continue
         for leaf, rows in root.route(bins, np.arange(len(signs))):
             if not leaf.is_open:
                 continue
-            targets = signs[rows].astype(float)
-            if not is_first:
-                targets = 4 * targets / (1 + np.exp(2 * targets * margins[rows]))
+            targets = _targets(signs[rows], margins[rows], is_first)
             terms = (None, targets, targets * targets)
             histogram = np.empty((len(terms), len(bins), DAY_LEVEL_BINS))
             for feature, own in enumerate(bins if leaf is root else bins.take(rows, axis=1)):
@@ -207,6 +223,20 @@ def _histograms(roots: list[Node], is_first: bool, blocks: list[Block]) -> np.nd
     return np.array(histograms)
 
 
+def _shared_margins(signs: np.ndarray, margins: np.ndarray) -> np.ndarray | None:
+    """Each label's margin, or ``None`` if the rows of a label differ in theirs."""
+    by_label = [margins.compress(signs == sign) for sign in SIGNS]
+    if any((own != own[:1]).any() for own in by_label):
+        return None
+    return np.array([own[0] if len(own) else 0.0 for own in by_label])
+
+
+def _targets(signs: np.ndarray, margins: np.ndarray, is_first: bool) -> np.ndarray:
+    """What a tree is fitted to: at first the labels, then the slope of the log loss."""
+    labels = signs.astype(float)
+    return labels if is_first else 4 * labels / (1 + np.exp(2 * labels * margins))
+
+
 def _split(node: Node, histogram: np.ndarray, points: list[np.ndarray]) -> None:
     """Close a node, giving it the split that removes most variance if that is enough."""
     left = histogram.cumsum(axis=2)

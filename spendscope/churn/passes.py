@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from spendscope.functions.columns import ColumnOrName, as_column
 
@@ -16,18 +16,25 @@ MAX_FETCHED_BYTES = 64 * 2**20
 
 
 def cached(items: RDD) -> RDD:
-    return items.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep arrays as they are, so that no pass has to decompress them."""
+    return items.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def cached_tables(rows: DataFrame, columns: Sequence[ColumnOrName]) -> RDD:
     """Non-null columns as one array of doubles in each partition. The caller unpersists them."""
     width = len(columns)
 
-    def as_table(partition: Iterable[tuple]) -> Iterator[np.ndarray]:
-        yield np.fromiter(chain.from_iterable(partition), float).reshape(-1, width)
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = np.column_stack([own.to_numpy(zero_copy_only=False) for own in batch.columns])
+            yield pa.record_batch([pa.array([table.tobytes()])], ["packed"])
+
+    def as_table(partition: Iterable[Row]) -> Iterator[np.ndarray]:
+        yield np.frombuffer(b"".join(row.packed for row in partition)).reshape(-1, width)
 
     numbers = rows.select(*(as_column(column).cast("double") for column in columns))
-    return cached(numbers.rdd.mapPartitions(as_table))
+    packed = numbers.toDF(*map(str, range(width))).mapInArrow(pack, "packed binary")
+    return cached(packed.rdd.mapPartitions(as_table))
 
 
 def add_up(arrays: RDD, size: int) -> np.ndarray:

@@ -216,6 +216,8 @@ def _fold_areas(
 
 
 def _predict_unseen(classifier: Classifier, data: Dataset, fold: int | None = None) -> DataFrame:
-    return classifier.predict(data.held_out_rows(fold)).select(
+    # Every task unpacks the model, and a partition has only about a fold's share of these rows.
+    tasks = math.ceil(data.rows.rdd.getNumPartitions() / FOLDS)
+    return classifier.predict(data.held_out_rows(fold).coalesce(tasks)).select(
         F.lit(classifier.name).alias("model"), "fold", data.label, "churn_probability", "predicted"
     )

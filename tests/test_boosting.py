@@ -2,8 +2,10 @@
 
 import threading
 import time
+from dataclasses import replace
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
@@ -141,3 +143,32 @@ def test_the_other_learners_do_not_wait_for_the_forests(dataset, monkeypatch):
         monkeypatch.setattr(training, learner, fit)
     trials = list(product(classifiers.CANDIDATES, [None]))
     assert set(training.fit_trials(dataset, trials)) == set(trials)
+
+
+def test_a_round_does_not_recount_rows_whose_label_gives_their_margin(monkeypatch):
+    bins = np.random.default_rng(7).integers(9, size=(3, 500)).astype(np.uint16)
+    signs = np.where(bins[1] > 5, 1, -1).astype(np.int8)
+    shared, tallies = np.where(signs > 0, 1.25, -0.5), boosting._tally(bins, signs)
+    one_apart = shared + (np.arange(500) == 499)
+
+    def counted(margins):
+        targets = 4 * signs / (1 + np.exp(2 * signs * margins))
+        return np.array([[np.bincount(own, targets**n, 384) for own in bins] for n in range(3)])
+
+    def found(margins):
+        return boosting._histograms([boosting.Node()], False, [(bins, signs, margins, tallies)])[0]
+
+    assert found(one_apart) == pytest.approx(counted(one_apart), rel=1e-12)
+    expected = counted(shared)
+    monkeypatch.setattr(np, "bincount", lambda *_: pytest.fail("The rows were counted again"))
+    assert found(shared) == pytest.approx(expected, rel=1e-12)
+
+
+def test_validation_does_not_unpack_a_model_for_every_partition(made_up, dataset):
+    [classifier] = classifiers.fit_boosted_subsets(made_up, FEATURES, "clear", [F.lit(True)], 42, 1)
+    data = replace(dataset, rows=training_layout(made_up, 9_000, min_rows_per_task=90))
+    found = training._predict_unseen(classifier, data, fold=3)
+    expected = classifier.predict(data.held_out_rows(3))
+    assert (expected.rdd.getNumPartitions(), found.rdd.getNumPartitions()) == (10, 2)
+    columns = found.columns[1:]
+    assert sorted(found.select(columns).collect()) == sorted(expected.select(columns).collect())

@@ -20,3 +20,17 @@ def test_small_sums_are_added_without_a_shuffle(spark, monkeypatch, limit, stage
     assert sums.tolist() == [4950, 100]
     [job] = context.statusTracker().getJobIdsForGroup(group)
     assert len(context.statusTracker().getJobInfo(job).stageIds) == stages
+
+
+def test_a_table_holds_its_partition_in_order_however_many_batches_bring_it(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = session.range(60, numPartitions=3).where("id >= 20")
+    tables = passes.cached_tables(rows, ["id", rows.id % 2 == 0, "id"])
+    try:
+        assert tables.getStorageLevel().deserialized
+        found = tables.collect()
+    finally:
+        tables.unpersist()
+    assert [table.shape for table in found] == [(0, 3), (20, 3), (20, 3)]
+    assert found[2].tolist() == [[n, n % 2 == 0, n] for n in range(40, 60)]
