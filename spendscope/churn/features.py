@@ -138,8 +138,13 @@ class FeatureEncoder:
             ENCODED[column]: F.coalesce(ENCODED[column], F.lit(sizes.get(column, 0)))
             for column in categories
         }
-        return coded.withColumns({"has_unseen_value": unseen, **next_free}).select(
-            *keep, *(finite_or_zero(feature).alias(feature) for feature in self.features)
+        # Spark puts all features into one method, which the JVM compiles only if it is short.
+        numbers = [
+            next_free[name].cast("double") if name in next_free else finite_or_zero(name)
+            for name in self.features
+        ]
+        return coded.withColumn("has_unseen_value", unseen).select(
+            *keep, *(number.alias(name) for name, number in zip(self.features, numbers))
         )
 
     def _look_up_codes(
@@ -175,5 +180,6 @@ def _category(column: str) -> Column:
 
 
 def _position(column: str, categories: list[str]) -> Column:
-    position = F.array_position(F.lit(categories).cast("array<string>"), _category(column))
-    return F.nullifzero(position) - 1
+    positions = F.lit(list(range(len(categories)))).cast("array<int>")
+    codes = F.map_from_arrays(F.lit(categories).cast("array<string>"), positions)
+    return F.try_element_at(codes, _category(column))
