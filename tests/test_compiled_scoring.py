@@ -10,7 +10,10 @@ from spendscope.churn.features import FeatureEncoder
 from spendscope.churn.model import ChurnModel
 from spendscope.churn.saved_models import as_logistic_model
 from spendscope.plans import tables
-from tests.builders import customer, transaction, write_sources
+from spendscope.plans.portfolio import Portfolio
+from spendscope.sources.versioned import VersionedTable
+from spendscope.streaming.jobs import ChurnScores
+from tests.builders import AS_OF, customer, transaction, write_sources
 
 # HotSpot interprets any method with more bytes than this.
 MAX_COMPILED_BYTES = 8_000
@@ -44,3 +47,22 @@ def longest_method(explained: str) -> int:
 def test_stored_customers_are_scored_by_compiled_code(model, customers, capsys):
     model.score(customers).explain("codegen")
     assert 0 < longest_method(capsys.readouterr().out) <= MAX_COMPILED_BYTES
+
+
+def test_arriving_customers_are_scored_by_compiled_code(
+    spark, source_dir, model, tmp_path, monkeypatch, capsys
+):
+    append = VersionedTable.append
+
+    def explain_and_append(table, scores, **notes):
+        # An adaptive plan has its code only once it has run.
+        scores.collect()
+        scores.explain("codegen")
+        append(table, scores, **notes)
+
+    monkeypatch.setattr(VersionedTable, "append", explain_and_append)
+    portfolio, landing_dir = Portfolio(spark, source_dir), str(tmp_path / "landing")
+    portfolio.customer_master.write.parquet(landing_dir)
+    job = ChurnScores(spark, str(tmp_path / "output"), model, portfolio.card_transactions, AS_OF)
+    assert job.catch_up(job.arrivals(landing_dir)).count() == 14
+    assert 0 < longest_method(capsys.readouterr().out) <= MAX_COMPILED_BYTES
