@@ -8,6 +8,7 @@ rules are those of ``GBTClassifier``, and the outcome is an ordinary Spark ML mo
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -37,6 +38,9 @@ SPLIT_POINT_ROWS = DAY_LEVEL_BINS**2
 # A pass applies the latest trees anew; after this many rounds they join the cached margins.
 ROUNDS_PER_CACHE = 10
 
+# A partition's tallies take about 60 kB for each fit, however many rows it has.
+PARTITIONS_PER_TALLY_TASK = 64
+
 SIGNS = (-1, 1)
 
 # One fit's rows in one partition: their bins by feature, their labels as signs, their margins, and
@@ -102,9 +106,9 @@ def boost(
     try:
         points = _all_split_points(previous, width, sizes, seed)
         blocks = cached(previous.map(as_blocks))
-        ensembles, cached_rounds = [[] for _ in subsets], 0
-        for done in range(rounds):
-            if done - cached_rounds == ROUNDS_PER_CACHE:
+        ensembles, cached_rounds = _boost_on_tallies(blocks, points, rounds), 0
+        for done in range(len(ensembles[0]), rounds):
+            if done - cached_rounds >= ROUNDS_PER_CACHE:
                 previous.unpersist()
                 latest = [trees[cached_rounds:] for trees in ensembles]
                 advanced = blocks.map(partial(_advance, latest, cached_rounds))
@@ -173,6 +177,49 @@ def _tally(bins: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return np.array([list(map(count, bins[:, signs == sign])) for sign in SIGNS], np.uint32)
 
 
+def _boost_on_tallies(blocks: RDD, points: list[list[np.ndarray]], rounds: int) -> list[list[Node]]:
+    """The first trees of every fit, for as long as no split parts two rows with the same label.
+
+    Until then the rows of a label share a margin, so a pass needs only their tallies, and its cost
+    does not grow with the rows. If one feature gives the label away, that lasts to the last round.
+    """
+    ensembles, margins = [[] for _ in points], np.zeros((len(points), len(SIGNS)))
+    cells = len(points) * len(points[0]) * DAY_LEVEL_BINS
+    spread = cached(blocks.map(lambda own: np.array([tallies for *_, tallies in own])))
+    tasks = math.ceil(blocks.getNumPartitions() / PARTITIONS_PER_TALLY_TASK)
+    gathered = cached(spread.coalesce(tasks))
+    try:
+        totals = add_up(spread.map(lambda tallies: tallies.astype(float)), len(SIGNS) * cells)
+        for done in range(rounds):
+            roots = [Node() for _ in points]
+            measure = partial(_tallied_histogram, margins=margins.copy(), is_first=not done)
+            histograms = add_up(gathered.map(measure), 3 * cells)
+            for root, histogram, own in zip(roots, histograms, points):
+                _split(root, histogram, own)
+            predictions = list(map(_label_predictions, roots, totals))
+            if None in predictions:
+                break
+            margins += np.array(predictions) * tree_weight(done)
+            for trees, root in zip(ensembles, roots):
+                trees.append(root)
+        return ensembles
+    finally:
+        gathered.unpersist()
+        spread.unpersist()
+
+
+def _label_predictions(root: Node, tallies: np.ndarray) -> list[float] | None:
+    """What a root predicts for each label, or ``None`` if it parts a label's rows or must grow."""
+    if not root.children:
+        return [root.prediction for _ in SIGNS]
+    sides = np.split(tallies[:, root.feature], [root.last_left_bin + 1], axis=1)
+    on_left, on_right = (side.any(axis=1) for side in sides)
+    left, right = root.children
+    if left.is_open or right.is_open or (on_left & on_right).any():
+        return None
+    return np.where(on_left, left.prediction, right.prediction).tolist()
+
+
 def _advance(latest: list[list[Node]], first: int, blocks: list[Block]) -> list[Block]:
     """Add each fit's latest trees, which start at position ``first``, to its margins."""
     advanced = []
@@ -207,8 +254,7 @@ def _histograms(roots: list[Node], is_first: bool, blocks: list[Block]) -> np.nd
     histograms = []
     for root, (bins, signs, margins, tallies) in zip(roots, blocks):
         if root.is_open and (shared := _shared_margins(signs, margins)) is not None:
-            targets = _targets(np.array(SIGNS), shared, is_first)[:, None, None]
-            histograms.append([(tallies * targets**power).sum(axis=0) for power in range(3)])
+            histograms.append(_tallied_histogram(tallies, shared, is_first))
             continue
         for leaf, rows in root.route(bins, np.arange(len(signs))):
             if not leaf.is_open:
@@ -223,6 +269,12 @@ def _histograms(roots: list[Node], is_first: bool, blocks: list[Block]) -> np.nd
     return np.array(histograms)
 
 
+def _tallied_histogram(tallies: np.ndarray, margins: np.ndarray, is_first: bool) -> np.ndarray:
+    """A root's sums from each label's tallies and margin. Both may have a leading axis of fits."""
+    targets = _targets(np.array(SIGNS), margins, is_first)[..., None, None]
+    return np.stack([(tallies * targets**power).sum(axis=-3) for power in range(3)], axis=-3)
+
+
 def _shared_margins(signs: np.ndarray, margins: np.ndarray) -> np.ndarray | None:
     """Each label's margin, or ``None`` if the rows of a label differ in theirs."""
     by_label = [margins.compress(signs == sign) for sign in SIGNS]

@@ -37,6 +37,9 @@ log = logging.getLogger(__name__)
 # A candidate's name and the fold that its fit leaves out, if any.
 Trial = tuple[str, int | None]
 
+# Below this many idle cores for each task of a level, a second forest is not worth its cache.
+MIN_IDLE_SHARE = 0.1
+
 _LEADERBOARD = struct(
     model=TEXT,
     customer_count=BIGINT,
@@ -123,7 +126,7 @@ def fit_trials(
             grown += map_concurrently(spark, fit_alone, forests[first : first + at_once])
         return dict(zip(forests, grown))
 
-    at_once = math.ceil(spark.sparkContext.defaultParallelism / data.rows.rdd.getNumPartitions())
+    at_once = _forests_at_once(data)
     others = [partial(fit_shared, name) for name in {name for name, _ in trials} - {RANDOM_FOREST}]
     fitted = {}
     for found in run_concurrently(spark, fit_forests, *others):
@@ -189,6 +192,14 @@ def hold_out_reports(spark: SparkSession, model: ChurnModel) -> DataFrame:
     return literal_rows(spark, rows, _REPORTS)
 
 
+def _forests_at_once(data: Dataset) -> int:
+    """How many forests fill the cores, those left over by the last tasks of a level included."""
+    cores = data.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = data.rows.rdd.getNumPartitions()
+    idle = -tasks % cores
+    return max(math.ceil(cores / tasks), 2 if idle >= MIN_IDLE_SHARE * tasks else 1)
+
+
 def _fold_counts(data: Dataset) -> dict[int, tuple[int, int]]:
     """The number of rows, and of those labelled 1, in each fold that has any."""
     sizes = data.fitting_rows().groupBy("fold").agg(F.count("*"), total(data.label)).collect()

@@ -172,3 +172,57 @@ def test_validation_does_not_unpack_a_model_for_every_partition(made_up, dataset
     assert (expected.rdd.getNumPartitions(), found.rdd.getNumPartitions()) == (10, 2)
     columns = found.columns[1:]
     assert sorted(found.select(columns).collect()) == sorted(expected.select(columns).collect())
+
+
+def test_further_rounds_do_not_read_rows_whose_label_gives_their_margin(spark, made_up):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    in_many_tasks = training_layout(made_up, 9_000, min_rows_per_task=100)
+
+    def tasks_for(rounds):
+        group = f"tasks of {rounds} boosted rounds"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            [trees] = boosting.boost(in_many_tasks, FEATURES, "clear", [F.lit(True)], 42, rounds)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert len(trees) == rounds
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        return sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+
+    assert tasks_for(8) - tasks_for(2) == 6
+
+
+@pytest.mark.parametrize("label", ["clear", "if(fold = 2, noisy, clear)", "0"])
+def test_tallies_give_the_trees_that_the_rows_give(made_up, monkeypatch, label):
+    rows = made_up.withColumn("label", F.expr(label))
+
+    def grown():
+        subsets = [F.col("fold") != 2, F.lit(True)]
+        return [
+            [[(node.feature, node.threshold, *node.sums) for node in tree.nodes()] for tree in own]
+            for own in boosting.boost(rows, FEATURES, "label", subsets, 42, 3)
+        ]
+
+    found = grown()
+    monkeypatch.setattr(boosting, "_label_predictions", lambda root, tallies: None)
+    assert found == grown()
+
+
+def test_a_second_forest_takes_the_cores_that_the_last_tasks_leave(
+    spark, made_up, dataset, monkeypatch
+):
+    growing, crowds = set(), []
+
+    def fit(name, data, fold, rounds):
+        growing.add(fold)
+        time.sleep(0.3)
+        crowds.append(len(growing))
+        growing.remove(fold)
+        return name, fold
+
+    data = replace(dataset, rows=training_layout(made_up, 9_000, min_rows_per_task=100))
+    monkeypatch.setattr(training, "fit_candidate", fit)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    trials = list(product(["random_forest"], range(FOLDS)))
+    assert training.fit_trials(data, trials) == dict(zip(trials, trials))
+    assert (data.rows.rdd.getNumPartitions(), max(crowds)) == (9, 2)
