Read the source and the ledger less often in portfolio_close

Symptom: portfolio_close scanned the card transactions four times and read its written ledger three times for the control totals.
Evidence: On 2.5 million transactions it read 18,799,118 rows in 18 file scans and 49 stages; postings without an id, logged postings and each total took a pass of their own.
Fix: Share those passes. One scan sets aside the postings with a logged id or none, and the totals over the same rows come from one aggregation. The balance still uses the ledger as read back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1760 -> 1205 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 6.02 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 572 -> 572 MB; at 6 GB of input CPU 6555 -> 4661 s, shuffle 29.20 -> 29.20 GB, spill 0.00 -> 0.00 GB, read 57.86 -> 37.49 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 647 -> 647 MB; with hot keys, at 1 GB of input CPU 1391 -> 1575 s, shuffle 4.44 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 5.98 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 572 -> 572 MB.

@@ -41,9 +41,14 @@ def latest_postings(transactions: DataFrame) -> DataFrame:
     return reduce_postings(transactions).drop("posted_total")
 
 
-def reduce_postings(transactions: DataFrame) -> DataFrame:
-    """The :func:`latest_postings`, each with ``posted_total``: the amounts of all its postings."""
+def reduce_postings(transactions: DataFrame, without_id: DataFrame | None = None) -> DataFrame:
+    """The :func:`latest_postings`, each with ``posted_total``: the amounts of all its postings.
+
+    Finding the transactions ``without_id`` takes a second scan, unless the caller hands them in.
+    """
     key, recorded = "transaction_id", "created_timestamp"
+    if without_id is None:
+        without_id = transactions.where(F.isnull(key))
     others = [column for column in transactions.columns if column not in (key, recorded)]
     winners = (
         transactions.where(F.isnotnull(key))
@@ -56,7 +61,7 @@ def reduce_postings(transactions: DataFrame) -> DataFrame:
         .select(key, "latest.*", "postings", "posted_total")
     )
     alone = {"postings": F.lit(1), "posted_total": F.col("transaction_amount")}
-    return transactions.where(F.isnull(key)).withColumns(alone).unionByName(winners)
+    return without_id.withColumns(alone).unionByName(winners)
 
 
 def apply_updates(table: DataFrame, log: DataFrame, key: str) -> DataFrame:

@@ -22,11 +22,21 @@ class Totals(NamedTuple):
     def aggregates(amount: str) -> list[Column]:
         return [F.count("*").alias("row_count"), money_total(amount).alias("amount_total")]
 
+    @staticmethod
+    def aggregates_where(counted: Column, amount: str = "transaction_amount") -> list[Column]:
+        return [F.count_if(counted), money_total(F.when(counted, F.col(amount)))]
+
     @classmethod
     def of(cls, rows: DataFrame, amount: str = "transaction_amount") -> Totals:
         return cls(*rows.agg(*cls.aggregates(amount)).first())
 
 
+def totals_in_one_pass(rows: DataFrame, **aggregates: list[Column]) -> dict[str, Totals]:
+    """Several totals over the same rows, each given by its aggregates for count and amount."""
+    found = rows.agg(*(F.struct(*own).alias(name) for name, own in aggregates.items())).first()
+    return {name: Totals(*found[name]) for name in aggregates}
+
+
 def totals_report(spark: SparkSession, key: str, totals: Mapping[str, Totals]) -> DataFrame:
     """One row for each named total, with its name in the column ``key``."""
     rows = [{key: name, **own._asdict()} for name, own in totals.items()]

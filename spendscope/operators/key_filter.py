@@ -35,9 +35,13 @@ class KeyFilter:
             blocks = keys.groupBy(self._block().alias("_filter_block"))
             self._words = execution.checkpoint(blocks.agg(*words))
 
-    def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def split(
+        self, table: DataFrame, let_through: Column | bool = False
+    ) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is certainly absent, and the rest. Neither is shuffled.
 
+        Rows for which ``let_through`` holds go with the rest, whatever their key.
+
         No row is ruled out if the filter was too large to build, or if the table's key has another
         type, under which equal values would hash differently.
         """
@@ -46,7 +50,7 @@ class KeyFilter:
         own_block = self._block() == F.col("_filter_block")
         probed = table.join(F.broadcast(self._words), own_block, "left")
         has_bits = (F.col(word).bitwiseAND(bit) != 0 for word, bit in self._bits().items())
-        may_match = F.coalesce(reduce(and_, has_bits), F.lit(False))
+        may_match = F.coalesce(reduce(and_, has_bits) | let_through, F.lit(False))
         return tuple(probed.where(side).select(*table.columns) for side in (~may_match, may_match))
 
     def _block(self) -> Column:

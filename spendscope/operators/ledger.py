@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.errors import UnbalancedLedgerError
 from spendscope.functions.numbers import money_total, total
 from spendscope.operators.changes import current_rows, reduce_postings
-from spendscope.operators.control_totals import Totals
+from spendscope.operators.control_totals import Totals, totals_in_one_pass
 from spendscope.operators.key_sets import KeySet
 
 # How each total enters the ledger's.
@@ -25,15 +25,32 @@ def consolidate(postings: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFra
     """
     logged = KeySet(log, "transaction_id")
     applied = current_rows(log, "transaction_id").select(*postings.columns, "update_id")
-    standing, superseded = map(reduce_postings, (logged.drop(postings), logged.keep(postings)))
+    # One search finds the postings without an id, which skip the shuffle, and the logged ones.
+    aside = logged.set_aside(postings)
+    standing = reduce_postings(logged.drop(postings), aside.where(F.isnull("transaction_id")))
+    superseded = reduce_postings(logged.keep(aside))
     return standing.unionByName(applied, allowMissingColumns=True), superseded
 
 
-def duplicates_in(entries: DataFrame, superseded: DataFrame) -> Totals:
-    """The earlier postings that :func:`consolidate` dropped on the way to its two results."""
-    reduced = entries.where(F.isnull("update_id")).drop("update_id").unionByName(superseded)
-    dropped_amount = money_total("posted_total") - money_total("transaction_amount")
-    return Totals(*reduced.agg(total(F.col("postings") - 1), dropped_amount).first())
+def account_for(entries: DataFrame, superseded: DataFrame) -> dict[str, Totals]:
+    """What :func:`consolidate` dropped, added and kept, from one pass over its two results."""
+    rows = entries.withColumn("in_ledger", F.lit(True)).unionByName(
+        superseded.withColumn("in_ledger", F.lit(False)), allowMissingColumns=True
+    )
+    in_ledger, from_log = F.col("in_ledger"), F.isnotnull("update_id")
+    return totals_in_one_pass(
+        rows,
+        duplicates=duplicates_in(~from_log),
+        superseded=Totals.aggregates_where(~in_ledger),
+        applied=Totals.aggregates_where(from_log),
+        ledger=Totals.aggregates_where(in_ledger),
+    )
+
+
+def duplicates_in(reduced: Column) -> list[Column]:
+    """Aggregates: count and amount of the earlier postings that the ``reduced`` rows replace."""
+    posted, kept = (F.when(reduced, F.col(name)) for name in ("posted_total", "transaction_amount"))
+    return [total(F.when(reduced, F.col("postings") - 1)), money_total(posted) - money_total(kept)]
 
 
 def check_balance(totals: Mapping[str, Totals]) -> None:

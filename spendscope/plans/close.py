@@ -14,7 +14,7 @@ from spendscope import schemas
 from spendscope.execution import checkpoint, fresh_folder, run_concurrently, session_copy
 from spendscope.operators import ledger
 from spendscope.operators.changes import apply_updates
-from spendscope.operators.control_totals import Totals, totals_report
+from spendscope.operators.control_totals import Totals, totals_in_one_pass, totals_report
 from spendscope.operators.extracts import active_customers, approved_transactions
 from spendscope.operators.file_lines import parse_transaction_lines
 from spendscope.periods import DEFAULT_AS_OF, add_months, trailing_year
@@ -76,14 +76,14 @@ def _write_ledger(portfolio: Portfolio, folder: str) -> tuple[DataFrame, dict[st
     entries, superseded = ledger.consolidate(pool, portfolio.read(schemas.TRANSACTION_UPDATES))
     entries = write_table(entries, folder, "ledger")
     superseded = write_table(superseded, folder, "superseded")
-    measures = {
-        "stored": lambda: Totals.of(portfolio.card_transactions),
-        "file_accepted": lambda: Totals.of(accepted),
-        "file_rejected": lambda: Totals.of(rejected),
-        "duplicates": lambda: ledger.duplicates_in(entries, superseded),
-        "superseded": lambda: Totals.of(superseded),
-        "applied": lambda: Totals.of(entries.where(F.isnotnull("update_id"))),
-        "ledger": lambda: Totals.of(entries),
-    }
-    found = run_concurrently(portfolio.spark, *measures.values())
-    return entries.select(*pool.columns), dict(zip(measures, found))
+    stored, of_lines, of_ledger = run_concurrently(
+        portfolio.spark,
+        lambda: Totals.of(portfolio.card_transactions),
+        lambda: totals_in_one_pass(
+            lines,
+            file_accepted=Totals.aggregates_where(~is_rejected),
+            file_rejected=Totals.aggregates_where(is_rejected),
+        ),
+        lambda: ledger.account_for(entries, superseded),
+    )
+    return entries.select(*pool.columns), {"stored": stored, **of_lines, **of_ledger}

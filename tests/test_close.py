@@ -4,12 +4,13 @@ from datetime import datetime
 
 import pytest
 
+from spendscope import execution
 from spendscope.errors import UnbalancedLedgerError
 from spendscope.operators import ledger
-from spendscope.plans.close import portfolio_close
+from spendscope.plans.close import DEFAULT_CLOSE_DATE, portfolio_close
 from spendscope.plans.refresh import read_published
 from tests.builders import contact, customer, transaction, update, write_sources
-from tests.compare import rows, values
+from tests.compare import assert_matches_sql, assert_same_rows, rows, values
 from tests.faults import stopping_before_version
 
 # Made-up lines of a processor's file: a later posting of A, a new transaction, and a broken line.
@@ -67,6 +68,45 @@ def test_every_row_and_amount_is_accounted_for(spark, closed):
     assert values(spark.read.parquet(f"{output_dir}/*/quarantine"), "line_text") == LINES[2:]
 
 
+@pytest.mark.parametrize("broadcast_limit", [execution.MAX_BROADCAST_ROWS, 1, 0])
+def test_null_and_repeated_ids_and_null_amounts_balance(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", broadcast_limit)
+
+    def posting(name, amount, day=1):
+        recorded = datetime(2024, 11, day)
+        return transaction(amount=amount, transaction_id=name, created_timestamp=recorded)
+
+    unidentified = [posting(None, 1), posting(None, 1), posting(None, None)]
+    reposted = [posting("", 2), posting("", 3, day=2), posting("A", 4), posting("A", None, day=2)]
+    logged = [posting("B", 5), posting("B", None, day=2), posting("C", 6), posting("C", 6)]
+    source_dir = write_sources(
+        tmp_path / "sources",
+        card_transactions=[*unidentified, *reposted, *logged],
+        # A made-up line of a processor's file, without an id.
+        transaction_file_lines=[
+            {"line_id": 1, "file_name": "day.csv", "line_text": ",,1,,9.00,,,,,,,,APPROVED"}
+        ],
+        transaction_updates=[
+            *[update(1, posting("B", 7))] * 2,
+            update(2, {"transaction_id": "C"}, "DELETE"),
+            update(3, posting("new", None)),
+        ],
+    )
+    totals = portfolio_close(spark, source_dir, str(tmp_path / "output"))
+    assert_matches_sql(totals, "portfolio_close", source_dir, DEFAULT_CLOSE_DATE)
+
+    def written(name):
+        table = spark.read.parquet(f"{tmp_path}/output/*/{name}")
+        return rows(table.selectExpr("transaction_id", "int(transaction_amount)", "postings"))
+
+    without_id = [(None, amount, 1) for amount in (1, 1, None, 9)]
+    with_id = [("", 3, 2), ("A", None, 2), ("B", 7, None), ("new", None, None)]
+    assert_same_rows(written("ledger"), [*without_id, *with_id])
+    assert_same_rows(written("superseded"), [("B", None, 2), ("C", 6, 2)])
+
+
 def test_the_old_tables_stay_until_a_close_has_balanced_and_finished(spark, closed, empty_dir):
     output_dir, consolidate = closed[0], ledger.consolidate
 

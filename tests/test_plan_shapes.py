@@ -102,6 +102,24 @@ def planned(spark, awkward_dir, monkeypatch):
     return run
 
 
+@pytest.fixture
+def measured(spark, planned, monkeypatch):
+    """Runs a job and gives the plans of all that it collects or counts, as text."""
+    frame_type, frames = type(spark.range(1)), []
+
+    def recording(action):
+        return lambda rows: frames.append(rows) or action(rows)
+
+    monkeypatch.setattr(frame_type, "collect", recording(frame_type.collect))
+    monkeypatch.setattr(frame_type, "count", recording(frame_type.count))
+
+    def run(name):
+        planned(name)
+        return [each._jdf.queryExecution().executedPlan().toString() for each in frames]
+
+    return run
+
+
 def nodes(plans, name_start):
     for plan in plans:
         if plan.nodeName().startswith(name_start):
@@ -169,6 +187,16 @@ def test_a_log_beyond_the_broadcast_bound_is_joined_by_key(planned, monkeypatch,
     assert not re.search("Broadcast|Cartesian|Python|InArrow", "".join(planned(name)))
 
 
+@pytest.mark.parametrize(("is_small", "scans"), [(True, 2), (False, 3)])
+def test_the_close_searches_once_for_logged_and_missing_ids(planned, monkeypatch, is_small, scans):
+    monkeypatch.setattr(key_sets, "fits_broadcast", lambda keys: is_small)
+    assert "".join(planned("portfolio_close")).count("card_transactions.parquet") == scans
+
+
+def test_the_close_totals_the_written_ledger_in_one_pass(measured):
+    assert "".join(measured("portfolio_close")).count("/ledger]") == 1
+
+
 def test_a_large_log_does_not_repeat_the_search_for_stale_cells(planned, monkeypatch):
     monkeypatch.setattr(key_sets, "fits_broadcast", lambda keys: False)
     plans = "".join(planned("customers_enhanced_incremental"))
