@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope import schemas
-from spendscope.execution import checkpoint
+from spendscope.execution import checkpoint, observed
 from spendscope.functions.dates import month_label
 from spendscope.operators.changes import apply_updates, is_deletion, latest_per_key, log_extent
 from spendscope.operators.extracts import approved_transactions
@@ -151,12 +151,12 @@ class ExtractStore:
         months = [day.isoformat()[:7] for day in month_starts(days)]
         in_range = days.covers("transaction_date")
         rows = _with_month(approved_transactions(transactions, days))
+        rows, extracted = observed(rows, F.count("*").alias("row_count"))
         if self.table.exists():
-            end_months = self.table.read().where(F.col("month").isin(months[0], months[-1]))
+            end_months = self.table.read([months[0], months[-1]])
             rows = rows.unionByName(end_months.where(~in_range))
         self.table.replace_partitions(rows, months)
-        loaded = self.table.read().where(F.col("month").between(months[0], months[-1]) & in_range)
-        log.info("Extracted %d rows for %s", loaded.count(), days)
+        log.info("Extracted %d rows for %s", extracted.get["row_count"], days)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("month")

@@ -97,13 +97,19 @@ class VersionedTable:
         present = {folder for write in writes for folder in self._folders_of(write)}
         return sorted(present - set(self.folders()))
 
-    def read(self) -> DataFrame:
-        """The current version. Later changes do not affect the returned frame."""
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The current version. Later changes do not affect the returned frame.
+
+        If ``partitions`` are named, the files of all others are neither listed nor read.
+        """
         number, version = self._log.latest()
         if not number:
             raise MissingTableError(f"No table is stored at {self.path}")
         schema = StructType.fromJson(version["schema"])
         paths = [posixpath.join(self.path, folder) for folder in version["folders"]]
+        if partitions is not None:
+            wanted = self._folder_names(partitions)
+            paths = [path for path in paths if posixpath.basename(path) in wanted]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.fieldNames())
 
@@ -116,7 +122,7 @@ class VersionedTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes: Any) -> None:
         """Drop the named partitions and add the rows, leaving all other files untouched."""
-        dropped = {f"{self._partition_by}={value}" for value in partitions}
+        dropped = self._folder_names(partitions)
         self._commit(rows, notes, keep=lambda folder: posixpath.basename(folder) not in dropped)
 
     def _commit(self, rows: DataFrame, notes: Document, keep: Callable[[str], bool]) -> None:
@@ -130,6 +136,9 @@ class VersionedTable:
         }
         self._log.commit(number + 1, version)
 
+    def _folder_names(self, partitions: Iterable) -> set[str]:
+        return {f"{self._partition_by}={value}" for value in partitions}
+
     def _folders_of(self, write: str) -> list[str]:
         if self._partition_by is None:
             return [write]

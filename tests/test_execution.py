@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendscope import execution
 from spendscope.errors import ConfigurationError
@@ -69,6 +70,14 @@ def test_a_session_copy_has_the_settings_but_not_the_state(spread_spark):
     assert spread_spark.conf.get("spark.sql.shuffle.partitions") == "5"
 
 
+def test_an_observed_write_leaves_the_callers_session_serializable(spark, tmp_path):
+    own = spark.newSession()
+    numbers, written = execution.observed(own.range(4), F.sum("id").alias("total"))
+    numbers.write.parquet(str(tmp_path / "numbers"))
+    assert written.get == {"total": 6}
+    assert own._jvm.org.apache.spark.util.Utils.serialize(own._jsparkSession)
+
+
 def test_columns_of_a_checkpoint_are_not_checkpointed_again(spark, monkeypatch):
     stored = execution.checkpoint(spark.range(3).selectExpr("id", "-id AS other"))
     monkeypatch.setattr(type(stored), "checkpoint", None)

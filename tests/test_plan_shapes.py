@@ -197,6 +197,10 @@ def test_the_close_totals_the_written_ledger_in_one_pass(measured):
     assert "".join(measured("portfolio_close")).count("/ledger]") == 1
 
 
+def test_a_range_load_does_not_read_its_rows_back_to_count_them(measured):
+    assert "approved_transactions" not in "".join(measured("transaction_range_reload"))
+
+
 def test_a_large_log_does_not_repeat_the_search_for_stale_cells(planned, monkeypatch):
     monkeypatch.setattr(key_sets, "fits_broadcast", lambda keys: False)
     plans = "".join(planned("customers_enhanced_incremental"))
