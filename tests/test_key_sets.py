@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendscope import execution
+from spendscope.operators import key_sets
 from spendscope.operators.key_filter import KeyFilter
 from spendscope.operators.key_sets import KeySet
 from spendscope.sources.versioned import UpsertTable
@@ -28,6 +29,23 @@ def test_keep_and_drop_divide_the_rows(spread_spark, table, monkeypatch, broadca
     assert keys.drop(table).columns == table.columns
 
 
+@pytest.mark.parametrize("broadcast_limit", [execution.MAX_BROADCAST_ROWS, 1, 0])
+def test_all_listed_and_null_keys_are_set_aside(spread_spark, table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", broadcast_limit)
+    keys = KeySet(tuples(spread_spark, "k string", [("hot",), ("1",), (None,)]), "k")
+    counts = by_key(keys.set_aside(table).groupBy("k").count(), "k", "count")
+    assert counts.items() >= {"hot": ROWS / 3, None: ROWS / 3, "1": 1}.items()
+    assert (len(counts) < ROWS / 100) == (broadcast_limit > 0)
+
+
+def test_rows_are_set_aside_before_a_union_and_without_a_shuffle(spread_spark, table, monkeypatch):
+    keys = KeySet(tuples(spread_spark, "k string", [("1",)]), "k")
+    monkeypatch.setattr(key_sets, "checkpoint", lambda rows: rows)
+    plan = keys.set_aside(table.union(table))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Union") < plan.index("BroadcastHashJoin")
+    assert "hashpartitioning" not in plan
+
+
 def test_a_large_set_spreads_hot_and_null_keys_over_tasks(spread_spark, table, monkeypatch):
     monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 0)
     kept = KeySet(tuples(spread_spark, "k string", [("1",)]), "k").drop(table)
